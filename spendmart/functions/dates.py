@@ -1,6 +1,6 @@
 """Date keys, fiscal periods and time literals. None depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,3 +48,8 @@ def day_literal(day: date | None) -> Column:
 def time_literal(moment: datetime) -> Column:
     """``moment`` as a timestamp without zone, like all times in the order system."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def now_literal() -> Column:
+    """The present moment in UTC, fixed now rather than when the plan runs."""
+    return time_literal(datetime.now(UTC))

@@ -43,9 +43,8 @@ def ratio(numerator: Column | str, denominator: Column | str, scale: int = 2) ->
     Integer division cuts off instead, so one spare digit is enough to round correctly.
     """
     digits = scale + 1
-    dividend = _column(numerator).cast("decimal(30,2)") * F.lit(Decimal(10**digits))
-    divisor = F.nullif(_column(denominator), F.lit(0)).cast("decimal(30,2)")
-    cut_off = F.call_function("div", dividend, divisor)
+    dividend = _column(numerator) * F.lit(Decimal(10**digits))
+    cut_off = F.call_function("div", dividend, F.nullif(_column(denominator), F.lit(0)))
     return (cut_off * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(18,{scale})")
 
 
@@ -54,6 +53,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(_column(part) * 100, whole)
 
 
+def if_positive(amount: Column | str) -> Column:
+    """``amount`` where it is above 0, else null; for shares that mean nothing on a negative base."""
+    return F.when(_column(amount) > 0, _column(amount))
+
+
 def growth_percent(current: Column | str, prior: Column | str) -> Column:
     """The change from ``prior`` to ``current`` in percent; null without a prior value, or if that is 0."""
     return percent(_column(current) - _column(prior), prior)

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_PHONE_DIGITS = 7
 
-
-def full_name() -> Column:
-    """First and last name joined by a space; null if either is."""
-    return F.concat("first_name", F.lit(" "), "last_name")
+# First and last name joined by a space; null if either is.
+FULL_NAME = "first_name || ' ' || last_name"
 
 
 def supplier_entries() -> Column:

@@ -17,7 +17,7 @@ from spendmart.storage.scratch import materialize
 
 # Groups of fewer rows are never worth slicing.
 HOT_GROUP_MIN_ROWS = "spark.spendmart.hotGroupMinRows"
-_DEFAULT_HOT_GROUP_MIN_ROWS = 50_000
+_DEFAULT_HOT_GROUP_MIN_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 500
 
 _SLICE, _POSITION, _GROUP = "_slice", "_position", "_group"
@@ -98,17 +98,20 @@ def last_known(value: Column | str) -> Measure:
     )
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Order, hot: list[int] | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed in ``order`` within the groups ``by``, or over all rows if there are none.
 
-    With groups, ``rows`` is read once beforehand to find the large ones; materialize it if it is costly to compute.
+    With groups, ``rows`` is read once beforehand to find the large ones. If it is costly to compute, materialize it,
+    or pass as ``hot`` what :func:`hot_groups` finds in a cheaper frame with the same keys.
     """
     if not by:
         return _scan_in_slices(rows, by, order, measures)
-    hot_groups = _hot_groups(rows, by)
-    if not hot_groups:
+    hot = hot_groups(rows, by) if hot is None else hot
+    if not hot:
         return _scan_whole_groups(rows, by, order, measures)
-    is_hot = F.xxhash64(*by).isin(hot_groups)
+    is_hot = F.xxhash64(*by).isin(hot)
     ordinary = _scan_whole_groups(rows.where(~is_hot), by, order, measures)
     return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), by, order, measures))
 
@@ -125,7 +128,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return sliced.withColumn(name, F.col(_POSITION) + shift_per_slice[F.col(_SLICE)]).drop(_SLICE, _POSITION)
 
 
-def _hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
+def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
     """Hashes of the groups that outweigh an average shuffle partition, of which there can't be more than partitions.
 
     Their sizes are estimated from a sample. A wrong guess changes how a group is computed, never its result.

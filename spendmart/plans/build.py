@@ -1,0 +1,112 @@
+"""The full warehouse build: the six dimensions, then the fact."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendmart.functions.money import total
+from spendmart.operators.frames import union_all
+from spendmart.session import run_together
+from spendmart.sources.tables import Sources
+from spendmart.storage.table import Table, TableSpec
+from spendmart.warehouse.calendar import extend_calendar, order_span
+from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER, Dimension, load_dimension
+from spendmart.warehouse.fact import fact_rows
+from spendmart.warehouse.schema import DIM_DATE, FACT_ORDER_LINES, STAR_TABLES
+from spendmart.warehouse.star import StoredStar
+from spendmart.warehouse.store import Warehouse
+
+
+def build_warehouse(
+    sources: Sources, warehouse: Warehouse, instalments: int = 1, stop_after: int | None = None
+) -> bool:
+    """Create the star's tables if they are absent, refresh the dimensions and replace the fact.
+
+    Every table records which build last finished loading it. So a build that was cut short, by a failure or on
+    request, goes on from there when it is started again on the same source. Readers see the earlier fact until the
+    new one is complete.
+
+    ``instalments`` cuts the fact load into that many ranges of orders, which bounds both the shuffle space it needs and
+    the work that a failure costs. ``stop_after`` ends the run after so many of them, to fit a maintenance window.
+    Returns whether the build is complete.
+    """
+    fact = warehouse.table(FACT_ORDER_LINES)
+    build = fact.marks.get("build", 0) + 1
+    load_dimensions(sources, warehouse, build)
+
+    progress = fact.marks.get("unfinished") or {"cuts": _order_id_cuts(sources.orders, instalments), "done": 0}
+    ranges = list(zip([None, *progress["cuts"]], [*progress["cuts"], None]))
+    pending = range(progress["done"], len(ranges))
+    star = StoredStar(warehouse)
+    for number in pending[:stop_after]:
+        details = sources.order_details.where(_in_range("order_id", *ranges[number]))
+        orders = sources.orders.where(_in_range("id", *ranges[number]))
+        fact.stage(fact_rows(star, details, orders), first=number == 0, unfinished=progress | {"done": number + 1})
+    return _publish_if_complete(fact, build)
+
+
+def load_dimensions(sources: Sources, warehouse: Warehouse, build: int | None = None) -> None:
+    """Refresh all six dimensions side by side, suppliers before products, skipping any that ``build`` has done."""
+    load_time = datetime.now(UTC)
+
+    def is_due(spec: TableSpec) -> bool:
+        return build is None or warehouse.table(spec).marks.get("build") != build
+
+    def load(*dimensions: Dimension) -> None:
+        for dimension in dimensions:
+            if is_due(dimension.table):
+                load_dimension(warehouse, dimension, sources.table(dimension.extract), load_time, build=build)
+
+    def load_calendar() -> None:
+        if is_due(DIM_DATE):
+            extend_calendar(warehouse, order_span(sources.orders), build=build)
+
+    run_together(
+        warehouse.spark,
+        lambda: load(SUPPLIER, PRODUCT),
+        lambda: load(CUSTOMER),
+        lambda: load(EMPLOYEE),
+        lambda: load(SHIPPER),
+        load_calendar,
+    )
+
+
+def stored_totals(star: StoredStar) -> DataFrame:
+    """One row per table of the star with its rows, keys and range of source ids, and the fact's net total."""
+
+    def summarize(spec: TableSpec) -> DataFrame:
+        source_id = spec.key[0]
+        figures = [
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(spec.counter or source_id).alias("distinct_keys"),
+            F.min(source_id).cast("bigint").alias("min_id"),
+            F.max(source_id).cast("bigint").alias("max_id"),
+        ]
+        if spec is FACT_ORDER_LINES:
+            figures.append(total("net_amount").alias("net_total"))
+        return star.read(spec).agg(*figures)
+
+    return union_all(map(summarize, STAR_TABLES))
+
+
+def _publish_if_complete(fact: Table, build: int) -> bool:
+    progress = fact.marks["unfinished"]
+    is_complete = progress["done"] > len(progress["cuts"])
+    if is_complete:
+        fact.publish_staged(build=build, unfinished=None, fed_by="build")
+    return is_complete
+
+
+def _order_id_cuts(orders: DataFrame, instalments: int) -> list[int]:
+    """Ranges of ids, unlike hashes, reach the Parquet reader, which then skips the files of other instalments."""
+    if instalments <= 1:
+        return []
+    shares = [number / instalments for number in range(1, instalments)]
+    return sorted(set(orders.agg(F.percentile_approx("id", shares)).first()[0] or []))
+
+
+def _in_range(column: str, start: int | None, end: int | None) -> Column:
+    after_start = F.lit(True) if start is None else F.col(column) >= start
+    return after_start if end is None else after_start & (F.col(column) < end)

@@ -20,7 +20,7 @@ _ORDER = """
     customer_id bigint, employee_id bigint, shipper_id bigint, order_date timestamp_ntz,
     shipped_date timestamp_ntz, shipping_fee decimal(10,2), required_date date"""
 
-_ORDER_DETAIL = "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount decimal(5,4)"
+ORDER_DETAIL = "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount decimal(5,4)"
 
 _ID = "id bigint NOT NULL"
 _ARRIVAL = "received_at timestamp_ntz NOT NULL"
@@ -34,7 +34,7 @@ EXTRACTS = {
     "src_employees": f"{_ID}, {_EMPLOYEE}",
     "src_shippers": f"{_ID}, company string, business_phone string",
     "src_orders": f"{_ID}, {_ORDER}, {_ARRIVAL}",
-    "src_order_details": f"{_ID}, {_ORDER_DETAIL}, {_ARRIVAL}",
+    "src_order_details": f"{_ID}, {ORDER_DETAIL}, {_ARRIVAL}",
 }
 
 # Each row is a whole new image of one extract row. Rows may arrive late or twice.

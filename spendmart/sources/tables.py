@@ -39,5 +39,17 @@ class Sources:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def refresh(self) -> None:
+        """List the files anew from now on."""
+        self._opened.clear()
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table's files as a stream: first those that are there, then each one that lands later."""
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The braces make the path a pattern, which is the only way to have the file source accept a single file.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
     def _open(self, name: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

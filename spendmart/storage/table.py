@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from spendmart.operators.frames import empty_frame
 from spendmart.storage.files import Folder
 
-# Patches cost little to write but slow down reading; beyond this many, the table is rewritten.
+# Patches cost little to write but slow down reading; beyond this many, they are folded into one.
 MAX_PATCHES = 16
 
 
@@ -34,7 +34,8 @@ class TableSpec:
     """What a table holds and how its files are laid out.
 
     ``key`` identifies a row and is never null. ``counter`` names a surrogate key column: the table remembers its
-    highest value, and rows written with a null in it get a higher one, unique but not consecutive.
+    highest value, and rows written with a null in it get a higher one, unique but not consecutive. ``rebalance``
+    gathers each partition's rows before writing, so that not every task writes a small file into every partition.
     """
 
     name: str
@@ -42,7 +43,8 @@ class TableSpec:
     key: Sequence[str] = ()
     counter: str | None = None
     partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
+    rebalance: bool = True
+    sort_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
@@ -98,13 +100,9 @@ class Table:
         rows = self._read_data(self.version.data)
         if not self.version.patches:
             return rows
-        patches = self._read_folders("patches", self.version.patches, "_removed boolean")
-        latest = patches
-        if len(self.version.patches) > 1:
-            newest = F.max_by(F.struct(*patches.columns), "write").alias("row")
-            latest = patches.groupBy(*self.spec.key).agg(newest).select("row.*")
-        unpatched = rows.join(patches.select(*self.spec.key), list(self.spec.key), "left_anti")
-        return latest.where("NOT _removed").drop("_removed", "write").unionByName(unpatched)
+        patch = self._read_patches()
+        unpatched = rows.join(patch.select(*self.spec.key), list(self.spec.key), "left_anti")
+        return patch.where("NOT _removed").drop("_removed").unionByName(unpatched)
 
     def replace(self, rows: DataFrame, **marks) -> None:
         name, highest_key = self._write("data", self._conform(rows))
@@ -133,7 +131,8 @@ class Table:
         name, highest_key = self._write("patches", patch)
         self._commit(marks, patches=[*self.version.patches, name], highest_key=highest_key)
         if len(self.version.patches) > MAX_PATCHES:
-            self.compact()
+            folded, _ = self._write("patches", self._read_patches())
+            self._commit({}, patches=[folded])
 
     def stage(self, rows: DataFrame, first: bool, **marks) -> None:
         """Store one instalment of the table's next content. Readers don't see it before :meth:`publish_staged`."""
@@ -160,16 +159,19 @@ class Table:
         return [f"{area}/{name}" for area in areas for name in Folder(self.spark, area).names() if name not in used]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"cast({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.spec.schema))
+        casts = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema)
+        return rows.selectExpr(*casts)
 
     def _write(self, area: str, rows: DataFrame) -> tuple[str, int]:
         """Write a new folder; returns its name and the highest surrogate key given out so far."""
         spec, highest_key = self.spec, self.version.highest_key
         name = f"write={self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         partition_by = list(spec.partition_by) if area == "data" else []
-        if spec.cluster_by:
-            layout = [*spec.partition_by, *spec.cluster_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        if partition_by and spec.rebalance:
+            # Unlike a plain repartition, this splits a large partition over as many tasks as its size calls for.
+            rows = rows.hint("rebalance", *partition_by)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
         if spec.counter:
             # Drawn in the writing task, after the last shuffle, so that a repeated task can't hand out another's keys.
             fresh_key = F.monotonically_increasing_id() + (highest_key + 1)
@@ -185,6 +187,14 @@ class Table:
             return empty_frame(self.spark, self.spec.schema)
         return self._read_folders("data", names).selectExpr(*self.spec.schema.names)
 
+    def _read_patches(self) -> DataFrame:
+        """The newest image or removal of every patched key."""
+        patches = self._read_folders("patches", self.version.patches, "_removed boolean")
+        if len(self.version.patches) > 1:
+            newest = F.max_by(F.struct(*patches.columns), "write").alias("row")
+            patches = patches.groupBy(*self.spec.key).agg(newest).select("row.*")
+        return patches.drop("write")
+
     def _read_folders(self, area: str, names: list[str], *extra_columns: str) -> DataFrame:
         schema = ", ".join([self.spec.columns, *extra_columns, "write string"])
         base = f"{self.folder}/{area}"

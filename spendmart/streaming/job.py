@@ -1,0 +1,76 @@
+"""What all streaming jobs share: running micro-batches, and applying each to its tables exactly once.
+
+The jobs keep their state in warehouse tables and do their work in ``foreachBatch``. Rows of the order system can be
+months late and none may be lost, so no watermark could ever drop state; and inside ``foreachBatch`` adaptive execution
+stays on, which splits the hot keys that Spark's stateful operators would pin to one task.
+"""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from spendmart.sources.tables import Sources
+from spendmart.storage.table import Table
+from spendmart.warehouse.store import Warehouse
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch. After a failure Spark delivers it again, with the same number and the same rows.
+
+    A table is written together with the batch's :attr:`mark`, so the repeat can tell which tables already have it.
+    """
+
+    rows: DataFrame
+    number: int
+    job: str
+
+    @property
+    def mark(self) -> dict[str, int]:
+        return {self.job: self.number}
+
+    def is_new_to(self, table: Table) -> bool:
+        return table.marks.get(self.job, -1) < self.number
+
+
+class StreamJob(ABC):
+    """Follows a source table as its files land. It can be stopped at any time and goes on from there when restarted."""
+
+    name: str
+    follows: str
+
+    def __init__(self, sources: Sources, warehouse: Warehouse):
+        self.sources = sources
+        self.warehouse = warehouse
+
+    def prepare(self) -> None:
+        """Load what must be there before the first batch. It runs at every start."""
+
+    def read(self, files_per_batch: int | None) -> DataFrame:
+        return self.sources.stream(self.follows, files_per_batch)
+
+    @abstractmethod
+    def apply(self, batch: Batch) -> None:
+        """Bring the job's tables up to date with ``batch``."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Look for new files ``every`` so often (such as ``5 minutes``), or else take those that are there and stop."""
+        self.prepare()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.read(files_per_batch).writeStream.foreachBatch(self._apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.warehouse.folder}/checkpoints/{self.name}").start()
+
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+        """Process all files that have landed since the last run, and return the result."""
+        self.start(files_per_batch=files_per_batch).awaitTermination()
+        return self.result()
+
+    def _apply(self, rows: DataFrame, number: int) -> None:
+        self.sources.refresh()
+        self.apply(Batch(rows, number, self.name))

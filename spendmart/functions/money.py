@@ -23,6 +23,15 @@ def net_amount(precision: str = MONEY) -> Column:
     return F.expr("unit_price * quantity * (1 - discount)").try_cast(precision)
 
 
+def has_storable_amounts() -> Column:
+    """True for an order line whose gross and net are both known and fit ``LINE_AMOUNT``.
+
+    No discount can make an ordinary line overflow, so nearly all pass without the costly multiplications.
+    """
+    is_ordinary = F.expr("abs(unit_price) < 50000 AND abs(bigint(quantity)) < 10000 AND discount IS NOT NULL")
+    return is_ordinary | (gross_amount(LINE_AMOUNT).isNotNull() & net_amount(LINE_AMOUNT).isNotNull())
+
+
 def money(amount: Column | str) -> Column:
     return _column(amount).cast(MONEY)
 

@@ -1,6 +1,7 @@
 """Connected components: which ids are tied together by any chain of shared keys."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from spendmart.operators.frames import join_back
 from spendmart.storage.scratch import materialize
 
-# Once contraction has left no more than this (16 MB), one task settles the rest faster than further passes would.
-REMAINDER_EDGES = 1_000_000
+# A task works on this many Arrow batches at a time: two million edges at Spark's default batch size.
+_BATCHES_PER_CHUNK = 200
 
 
 def edges_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
@@ -20,26 +21,23 @@ def edges_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
     return join_back(members, lowest, key).select("a", F.col(node).alias("b"))
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``edges`` ties to another. A component is named after a member.
 
-    Every pass merges each node into the neighbour with the lowest hash, which removes a constant share of the nodes
-    whatever the graph's shape (randomised contraction; Bögeholz, Brand and Todor, 2020). So the passes are logarithmic
-    in number even on a long chain, each is smaller than the last, and a hub only ever meets aggregations and joins.
+    Every pass merges each node into the one with the lowest hash that any task can reach from it. That removes a
+    constant share of the nodes whatever the graph's shape (randomised contraction; Bögeholz, Brand and Todor, 2020). So
+    the passes are logarithmic in number even on a long chain, and a hub only ever meets aggregations and joins.
     """
     edges = materialize(_simplified(edges))
     mergers = []
-    for seed in count():
-        mergers.append(materialize(_choose_neighbours(edges, seed)))
+    while not edges.isEmpty():
+        mergers.append(materialize(_lowest_within_reach(edges, seed=len(mergers))))
         edges = materialize(_simplified(_contracted(edges, mergers[-1])))
-        if edges.count() <= remainder_edges:
-            break
 
-    components = _label_remainder(edges)
+    components = (mergers.pop() if mergers else edges).toDF("node", "component")
     for merger in reversed(mergers):
-        components = merger.join(components.withColumnRenamed("node", "merged"), "merged", "left").select(
-            "node", F.coalesce("component", "merged").alias("component")
-        )
+        later = components.withColumnRenamed("node", "merged")
+        components = merger.join(later, "merged", "left").selectExpr("node", "coalesce(component, merged) AS component")
     return components
 
 
@@ -47,27 +45,29 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice"
-    choices = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged"))
-
-
 def _contracted(edges: DataFrame, merger: DataFrame) -> DataFrame:
     renamed = edges.join(merger.toDF("a", "new_a"), "a").join(merger.toDF("b", "new_b"), "b")
     return renamed.selectExpr("new_a AS a", "new_b AS b")
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
+def _lowest_within_reach(edges: DataFrame, seed: int) -> DataFrame:
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def label(remainder: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.concatenate([remainder["a"], remainder["b"]]), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
+            nodes, ends = np.unique(np.concatenate([chunk["a"], chunk["b"]]), return_inverse=True)
+            hashes = np.empty_like(nodes)
+            hashes[ends] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+            by_hash = np.argsort(hashes, kind="stable")
+            nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+
+            # Union-find on whole arrays: hang the higher root of each edge under the lower, then shorten all paths.
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "merged": nodes[root]})
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    choices = hashed.mapInArrow(merge_chunks, "node bigint, merged bigint")
+    return choices.groupBy("node").agg(F.expr(f"min_by(merged, xxhash64({seed}, merged)) AS merged"))

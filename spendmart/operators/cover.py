@@ -7,36 +7,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.operators.components import connected_components, edges_by_shared_key
 from spendmart.operators.frames import join_back, union_all
 from spendmart.storage.scratch import materialize
 
-# Once no more offers than this are open, one task settles them faster than further passes would.
-REMAINDER_OFFERS = 500_000
+# A market, which is a set of holders that compete only with each other, is settled in one task up to this many offers.
+SMALL_MARKET = 500_000
 
 # A pass that closes less than this share of the open offers is being held up by a long chain of near-equal holders.
 _SLOW_PASS = 0.05
 
 
-def small_cover(offers: DataFrame, remainder_offers: int = REMAINDER_OFFERS) -> DataFrame:
+def small_cover(offers: DataFrame, small_market: int = SMALL_MARKET) -> DataFrame:
     """Choose holders from distinct ``(item, holder)`` rows so that every item has one and no holder can be spared.
 
-    Sole holders are in every cover, so they are taken first. The rest is the greedy rule, run in parallel: a holder is
-    taken once it is the best choice for all of its open items, since picking one at a time would then reach it before
-    any rival. The same offers always give the same cover.
+    Sole holders are in every cover, so they are taken first. The rest is the greedy rule: take the holder with the
+    most open items, the lowest on a tie. What is open falls into markets that don't affect each other. The small ones
+    are settled side by side, and a large one is thinned out by joins until it falls apart.
     """
     sole = materialize(_sole_holders(offers))
     contested = materialize(_still_open(offers, sole))
 
-    taken, open_offers, open_count, is_slow = [], contested, contested.count(), False
-    while open_count > remainder_offers:
-        merit = _shuffled_merit(seed=len(taken)) if is_slow else F.expr("struct(gain, ~holder AS turn)")
-        taken.append(materialize(_unrivalled(open_offers, merit)))
-        open_offers = materialize(_still_open(open_offers, taken[-1]))
-        earlier_count, open_count = open_count, open_offers.count()
-        is_slow = is_slow or open_count > (1 - _SLOW_PASS) * earlier_count
-    taken.append(_cover_remainder(open_offers))
+    taken, open_offers = [], contested
+    while not open_offers.isEmpty():
+        markets = materialize(_with_markets(open_offers))
+        is_small = F.col("market_size") <= small_market
+        taken.append(_settle_markets(markets.where(is_small)))
+        leaders, open_offers = _halve(markets.where(~is_small).select("item", "holder"), seed=len(taken))
+        taken += leaders
 
-    return sole.unionByName(_without_spares(contested, materialize(union_all(taken))))
+    return sole.unionByName(_without_spares(contested, materialize(union_all(taken)))) if taken else sole
 
 
 def _sole_holders(offers: DataFrame) -> DataFrame:
@@ -49,23 +49,18 @@ def _still_open(offers: DataFrame, taken: DataFrame) -> DataFrame:
     return join_back(offers, covered, "item", "left_anti")
 
 
-def _shuffled_merit(seed: int) -> Column:
-    """Gains within a tenth of each other count as equal and are ranked by lot, which breaks up chains."""
-    return F.expr(f"struct(floor(log(1.1, gain)) AS gain, xxhash64({seed}, holder) AS turn)")
+def _with_markets(offers: DataFrame) -> DataFrame:
+    """Every open item has rival holders, so every holder is part of a component."""
+    markets = connected_components(edges_by_shared_key(offers, "holder", "item")).toDF("holder", "market")
+    offers = offers.join(markets, "holder")
+    return join_back(offers, offers.groupBy("market").agg(F.count("*").alias("market_size")), "market")
 
 
-def _unrivalled(offers: DataFrame, merit: Column) -> DataFrame:
-    gains = offers.groupBy("holder").agg(F.count("*").alias("gain"))
-    favourite = F.max_by(F.struct("holder", "gain"), merit).alias("favourite")
-    votes = join_back(offers, gains, "holder").groupBy("item").agg(favourite).select("favourite.*")
-    return votes.groupBy("holder", "gain").count().where("count = gain").select("holder")
-
-
-def _cover_remainder(offers: DataFrame) -> DataFrame:
+def _settle_markets(offers: DataFrame) -> DataFrame:
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def take_greedily(remainder: pa.Table) -> pa.Table:
+    def take_greedily(market: pa.Table) -> pa.Table:
         offered = defaultdict(set)
-        for holder, item in zip(remainder["holder"].to_pylist(), remainder["item"].to_pylist()):
+        for holder, item in zip(market["holder"].to_pylist(), market["item"].to_pylist(), strict=True):
             offered[holder].add(item)
         queue = sorted((-len(items), holder) for holder, items in offered.items())
         covered, taken = set(), []
@@ -79,7 +74,34 @@ def _cover_remainder(offers: DataFrame) -> DataFrame:
                 heapq.heappush(queue, (-len(items), holder))
         return pa.table({"holder": pa.array(taken, pa.int64())})
 
-    return offers.groupBy().applyInArrow(take_greedily, "holder bigint")
+    return offers.select("market", "item", "holder").groupBy("market").applyInArrow(take_greedily, "holder bigint")
+
+
+def _halve(offers: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
+    """Take holders, pass by pass, until at most half of ``offers`` is open; returns them and the open offers."""
+    taken, is_slow = [], False
+    open_count = offers.count()
+    goal = open_count // 2
+    while open_count > goal:
+        merit = _shuffled_merit(seed + len(taken)) if is_slow else F.expr("struct(gain, ~holder AS turn)")
+        taken.append(materialize(_unrivalled(offers, merit)))
+        offers = materialize(_still_open(offers, taken[-1]))
+        earlier_count, open_count = open_count, offers.count()
+        is_slow = is_slow or open_count > (1 - _SLOW_PASS) * earlier_count
+    return taken, offers
+
+
+def _shuffled_merit(seed: int) -> Column:
+    """Gains within a tenth of each other count as equal and are ranked by lot, which breaks up chains."""
+    return F.expr(f"struct(floor(log(1.1, gain)) AS gain, xxhash64({seed}, holder) AS turn)")
+
+
+def _unrivalled(offers: DataFrame, merit: Column) -> DataFrame:
+    """The holders that are the best choice for all of their open items, and so would be taken before any rival."""
+    gains = offers.groupBy("holder").agg(F.count("*").alias("gain"))
+    favourite = F.max_by(F.struct("holder", "gain"), merit).alias("favourite")
+    votes = join_back(offers, gains, "holder").groupBy("item").agg(favourite).select("favourite.*")
+    return votes.groupBy("holder", "gain").count().where("count = gain").select("holder")
 
 
 def _without_spares(offers: DataFrame, taken: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""End-to-end runs, as a scheduler would start them: building the warehouse and publishing from it."""
+"""Whole runs that a scheduler would start: refreshing the warehouse, auditing it, and publishing from it."""

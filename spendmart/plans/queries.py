@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.plans import publish
-from spendmart.plans.build import build_warehouse, stored_totals
-from spendmart.quality.star_checks import yearly_audit
+from spendmart.plans.refresh import refresh_warehouse
+from spendmart.quality.star_checks import table_totals, yearly_audit
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import scratch_path
+from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
@@ -16,7 +17,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     build_warehouse(sources, warehouse)
     build_warehouse(sources, warehouse)
-    return stored_totals(StoredStar(warehouse))
+    return table_totals(StoredStar(warehouse))
 
 
 def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,22 +28,28 @@ def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly_audit(StoredStar(warehouse))
 
 
+def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, merge all five change logs into it, and summarize its seven tables."""
+    sources = Sources(spark, source_dir)
+    warehouse = build_temporary_warehouse(sources)
+    refresh_warehouse(sources, warehouse)
+    return table_totals(StoredStar(warehouse))
+
+
 def run_spend_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the seven standard reports from the stored star and read back their control totals."""
-    warehouse = Warehouse.temporary(spark)
-    build_warehouse(Sources(spark, source_dir), warehouse)
+    warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return publish.control_totals(publish.publish_reports(warehouse, scratch_path(spark, "reports")))
 
 
 def report_page_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the data of the five dashboard pages and read back each one's size and headline figure."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    build_warehouse(sources, warehouse)
+    sources = Sources(spark, source_dir)
+    warehouse = build_temporary_warehouse(sources)
     return publish.page_headlines(publish.publish_dashboard(sources, warehouse, scratch_path(spark, "dashboard")))
 
 
 def export_flat_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the fact with all its descriptions as one wide table and read the export back."""
-    warehouse = Warehouse.temporary(spark)
-    build_warehouse(Sources(spark, source_dir), warehouse)
+    warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return publish.publish_flat_lines(warehouse, scratch_path(spark, "export")).read()

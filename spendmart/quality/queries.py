@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.plans.build import build_warehouse
 from spendmart.quality import anomalies, reconciliation, source_checks, star_checks
 from spendmart.session import run_together
 from spendmart.sources.tables import Sources
+from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
@@ -43,15 +43,13 @@ def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine foreign keys of the loaded star, with the rows that break each."""
-    warehouse = Warehouse.temporary(spark)
-    build_warehouse(Sources(spark, source_dir), warehouse)
+    warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return star_checks.foreign_keys(StoredStar(warehouse))
 
 
 def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which keys identify a row of the loaded fact, and how often the others repeat."""
-    warehouse = Warehouse.temporary(spark)
-    build_warehouse(Sources(spark, source_dir), warehouse)
+    warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return star_checks.grains(warehouse.read(FACT_ORDER_LINES))
 
 

@@ -15,6 +15,7 @@ from spendmart.warehouse.schema import (
     DIM_SHIPPER,
     DIM_SUPPLIER,
     FACT_ORDER_LINES,
+    STAR_TABLES,
 )
 from spendmart.warehouse.star import StoredStar
 
@@ -41,11 +42,30 @@ GRAINS = {
 }
 
 
+def table_totals(star: StoredStar) -> DataFrame:
+    """One row per table of the star with its rows, keys and range of source ids, and the fact's net total."""
+
+    def summarize(spec: TableSpec) -> DataFrame:
+        source_id = spec.key[0]
+        figures = [
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(_primary_key(spec)).alias("distinct_keys"),
+            F.min(source_id).cast("bigint").alias("min_id"),
+            F.max(source_id).cast("bigint").alias("max_id"),
+        ]
+        if spec is FACT_ORDER_LINES:
+            figures.append(total("net_amount").alias("net_total"))
+        return star.read(spec).agg(*figures)
+
+    return union_all(map(summarize, STAR_TABLES))
+
+
 def foreign_keys(star: StoredStar) -> DataFrame:
     """One row per foreign key with the rows whose key is null, which pass, and those whose key leads nowhere."""
 
     def check(name: str, table: TableSpec, column: str, dimension: TableSpec) -> DataFrame:
-        known = star.read(dimension).selectExpr(f"{dimension.counter or dimension.key[0]} AS key", "true AS is_known")
+        known = star.read(dimension).selectExpr(f"{_primary_key(dimension)} AS key", "true AS is_known")
         # Counted first, so that the join sees each key once however many rows hold it.
         used = star.read(table).groupBy(F.col(column).alias("key")).count()
         return used.join(known, "key", "left").selectExpr(
@@ -92,3 +112,7 @@ def yearly_audit(star: StoredStar) -> DataFrame:
         total("net_amount").alias("net_amount"),
         F.count_if(F.expr(" OR ".join(f"{dimension.id} IS NULL" for dimension in dimensions))).alias("orphan_lines"),
     )
+
+
+def _primary_key(spec: TableSpec) -> str:
+    return spec.schema.names[0]

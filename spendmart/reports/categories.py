@@ -70,7 +70,7 @@ def seasonality(star: Star) -> DataFrame:
     )
     busiest_first = Window.partitionBy("category_name").orderBy(F.desc("net_spend"), "month_num")
     return all_months.select(
-        *("category_name", "month_num", "net_spend"),
+        "category_name", "month_num", "net_spend",
         F.expr("coalesce(sold.units, 0) AS units"),
         F.expr("coalesce(sold.years, 0) AS years_with_orders"),
         ratio(F.col("net_spend") * 12, if_positive("whole_year"), scale=4).alias("seasonal_index"),

@@ -38,7 +38,7 @@ def rfm_figures(star: Star) -> DataFrame:
 def value_segments(star: Star, rule: SegmentRule = STANDARD_SEGMENTS) -> DataFrame:
     """Customers by lifetime spend, each in one of four segments by spend and number of orders."""
     segments = lifetime_figures(star).select(
-        *("customer_id", "customer", "country", "order_count", "lifetime_spend"),
+        "customer_id", "customer", "country", "order_count", "lifetime_spend",
         ratio("lifetime_spend", "order_count").alias("avg_order_value"),
         "last_order_date",
         F.col("recency_days").alias("days_since_last_order"),
@@ -87,7 +87,7 @@ def cohort_retention(star: Star) -> DataFrame:
             month_start("first_month").alias("cohort_start"),
             F.expr("quarter - cohort AS quarters_since"),
             F.first("active_customers").over(Window.partitionBy("cohort").orderBy("quarter")).alias("cohort_size"),
-            *("active_customers", "net_spend"),
+            "active_customers", "net_spend",
         )
         .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )

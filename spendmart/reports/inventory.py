@@ -18,7 +18,7 @@ def at_reorder_level(source_products: DataFrame, star: Star) -> DataFrame:
     per_supplier = low.groupBy("supplier_id").agg(F.count("*").alias("supplier_products_at_risk"))
     return join_back(low, per_supplier, "supplier_id").select(
         F.col("id").alias("product_id"),
-        *("supplier_id", "supplier", "product_name"),
+        "supplier_id", "supplier", "product_name",
         F.col("category").alias("category_name"),
         "reorder_level",
         available_units().alias("available_units"),
@@ -42,7 +42,7 @@ def days_of_cover(current_products: DataFrame, orders: DataFrame, details: DataF
         .withColumnRenamed("id", "product_id")
         .join(demand, "product_id", "left")
         .select(
-            *("product_id", "units_in_stock", "reorder_level"),
+            "product_id", "units_in_stock", "reorder_level",
             F.coalesce("units", F.lit(0)).alias(f"units_last_{days}_days"),
             ratio(stock * days, if_positive("units"), scale=1).alias("days_of_cover"),
         )

@@ -37,7 +37,7 @@ def totals(orders: DataFrame, details: DataFrame) -> DataFrame:
     figures = orders.withColumnRenamed("id", "order_id").join(lines, "order_id", "left")
     return (
         figures.select(
-            *("order_id", "customer_id"),
+            "order_id", "customer_id",
             F.to_date("order_date").alias("order_date"),
             F.expr("coalesce(lines, 0) AS line_count"),
             F.expr("coalesce(products, 0) AS product_count"),
@@ -152,6 +152,6 @@ def open_backlog(orders: DataFrame, details: DataFrame) -> DataFrame:
     return scan(days, [], ["full_date"], **levels).select(
         "full_date",
         F.col("placed").alias("orders_placed"),
-        *("open_orders", "overdue_orders"),
+        "open_orders", "overdue_orders",
         money("value").alias("open_net"),
     )

@@ -19,8 +19,8 @@ def reorder_volume(star: Star) -> DataFrame:
         star.catalog.where(is_active())
         .join(ordered, "product_key", "left")
         .selectExpr(
-            *("product_id", "supplier", "product_name", "category_name", "reorder_level"),
-            *("coalesce(lines, 0) AS times_ordered", "total_units_ordered"),
+            "product_id", "supplier", "product_name", "category_name", "reorder_level",
+            "coalesce(lines, 0) AS times_ordered", "total_units_ordered",
         )
         .orderBy(F.desc_nulls_last("total_units_ordered"), "product_id")
     )
@@ -87,7 +87,7 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     ahead, overall = F.expr("100 * (so_far - net_spend)"), F.col("overall")
     abc_class = F.when(ahead < overall * a_percent, "A").when(ahead < overall * b_percent, "B").otherwise("C")
     return ranked.select(
-        *("product_id", "category_name", "net_spend", "rank_in_category"),
+        "product_id", "category_name", "net_spend", "rank_in_category",
         percent("so_far", "overall").alias("cumulative_pct"),
         abc_class.alias("abc_class"),
     )

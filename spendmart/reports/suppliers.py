@@ -27,10 +27,10 @@ def spend_concentration(star: Star) -> DataFrame:
     ranking = [F.desc("total_net_spend"), "supplier_id"]
     ranked = scan(spend, [], ranking, so_far=running_sum("total_net_spend"), overall=group_sum("total_net_spend"))
     return ranked.select(
-        *("supplier_id", "supplier", "supplier_country", "total_net_spend"),
+        "supplier_id", "supplier", "supplier_country", "total_net_spend",
         percent("total_net_spend", "overall").alias("pct_of_total_spend"),
         percent("so_far", "overall").alias("cumulative_pct"),
-        *("order_count", "line_item_count"),
+        "order_count", "line_item_count",
     ).orderBy(*ranking)
 
 
@@ -95,8 +95,8 @@ def scorecard(star: Star) -> DataFrame:
     placed = number_rows(cards, [F.desc("net_spend"), "supplier_id"], "place")
     ranks = placed.groupBy("net_spend").agg(F.min("place").alias("spend_rank"))
     return join_back(placed, ranks, "net_spend").select(
-        *("supplier_id", "supplier", "active_products", "net_spend", "spend_rank"),
-        *("customer_count", "last_order_date", "late_pct", "leakage_pct"),
+        "supplier_id", "supplier", "active_products", "net_spend", "spend_rank",
+        "customer_count", "last_order_date", "late_pct", "leakage_pct",
     )
 
 

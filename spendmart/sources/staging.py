@@ -66,7 +66,7 @@ def profile(sources: Sources) -> DataFrame:
 
 def _staging_table(name: str) -> TableSpec:
     columns = f"{EXTRACTS[name]}, source_file string, {_RAW} string, status string"
-    return TableSpec(name, columns, partition_by=["status"], rebalance=False)
+    return TableSpec(name, columns, partition_by=["status"])
 
 
 def _read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

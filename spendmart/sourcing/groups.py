@@ -59,7 +59,7 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     in_id_order = ("least(record_a, record_b) AS a", "greatest(record_a, record_b) AS b")
     pairs = equal.selectExpr(*in_id_order, "0 AS distance").union(near.selectExpr(*in_id_order, "1 AS distance"))
     return pairs.selectExpr(
-        *("a.id AS supplier_a", "b.id AS supplier_b", "a.company AS company_a", "b.company AS company_b", "distance"),
+        "a.id AS supplier_a", "b.id AS supplier_b", "a.company AS company_a", "b.company AS company_b", "distance",
         "coalesce(a.country_region = b.country_region, false) AS same_country",
     )
 

@@ -25,9 +25,13 @@ def list_entries(products: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def listed_suppliers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each existing supplier that a product lists, once, with its position in the list."""
-    entries = list_entries(products, suppliers)
-    return entries.where("supplier_id IS NOT NULL").select("product_id", "supplier_id", "position")
+    """Each existing supplier that a product lists, once. The lower ``preference``, the earlier it is in the list."""
+    entries = F.posexplode(F.array_distinct(supplier_entries())).alias("preference", "entry")
+    return (
+        products.select(F.col("id").alias("product_id"), entries)
+        .select("product_id", spelled_id(F.col("entry")).alias("supplier_id"), "preference")
+        .join(suppliers.selectExpr("id AS supplier_id"), "supplier_id", "left_semi")
+    )
 
 
 def single_source_exposure(star: Star, offers: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def consolidation_plan(products: DataFrame, suppliers: DataFrame) -> DataFrame:
         offers.join(chosen.selectExpr("holder AS supplier_id", "true AS is_chosen"), "supplier_id", "left")
         .groupBy("product_id")
         .agg(
-            F.expr("min_by(supplier_id, if(is_chosen, position, NULL)) AS supplier_id"),
+            F.expr("min_by(supplier_id, if(is_chosen, preference, NULL)) AS supplier_id"),
             F.count("*").alias("listed_suppliers"),
         )
     )

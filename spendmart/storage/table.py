@@ -34,8 +34,8 @@ class TableSpec:
     """What a table holds and how its files are laid out.
 
     ``key`` identifies a row and is never null. ``counter`` names a surrogate key column: the table remembers its
-    highest value, and rows written with a null in it get a higher one, unique but not consecutive. ``rebalance``
-    gathers each partition's rows before writing, so that not every task writes a small file into every partition.
+    highest value, and rows written with a null in it get a higher one, unique but not consecutive. Rows that agree in
+    ``cluster_by`` are gathered into the same files, so that not every task writes a small file into every partition.
     """
 
     name: str
@@ -43,7 +43,7 @@ class TableSpec:
     key: Sequence[str] = ()
     counter: str | None = None
     partition_by: Sequence[str] = ()
-    rebalance: bool = True
+    cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -167,9 +167,9 @@ class Table:
         spec, highest_key = self.spec, self.version.highest_key
         name = f"write={self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         partition_by = list(spec.partition_by) if area == "data" else []
-        if partition_by and spec.rebalance:
-            # Unlike a plain repartition, this splits a large partition over as many tasks as its size calls for.
-            rows = rows.hint("rebalance", *partition_by)
+        if spec.cluster_by:
+            # Unlike a plain repartition, this splits a large cluster over as many tasks as its size calls for.
+            rows = rows.hint("rebalance", *spec.cluster_by)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
         if spec.counter:

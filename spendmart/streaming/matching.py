@@ -90,6 +90,6 @@ def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
     in_time = F.col("line_at").between(F.col("order_at") - MATCH_WINDOW, F.col("order_at") + MATCH_WINDOW)
     pairs = lines.join(orders, "order_id").where(in_time)
     return pairs.selectExpr(
-        *("line_id", "order_id", "product_id", "customer_id", "order_date"),
-        *("greatest(line_at, order_at) AS matched_at", "line_at < order_at AS line_came_first", "net_amount"),
+        "line_id", "order_id", "product_id", "customer_id", "order_date",
+        "greatest(line_at, order_at) AS matched_at", "line_at < order_at AS line_came_first", "net_amount",
     )

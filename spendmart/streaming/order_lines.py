@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.rules import STANDARD_SEGMENTS
-from spendmart.operators.frames import union_all
-from spendmart.plans.build import load_dimensions
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import cached
 from spendmart.storage.table import Table, TableSpec
 from spendmart.streaming.job import Batch, StreamJob
+from spendmart.warehouse.build import load_dimensions
 from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import SourceStar, StoredStar
@@ -115,7 +114,7 @@ class CustomerSegments(StreamJob):
 
 def _admitted(details: DataFrame, sources: Sources, by_order: bool) -> DataFrame:
     star = SourceStar(sources)
-    products = star.catalog.select("product_id", "supplier_id")
+    products = star.products.select("product_id", "supplier_id")
     return star.admit(details, orders_of(details, sources.orders), products, by_order)
 
 

@@ -16,8 +16,8 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     fact = FactLoad(Sources(spark, source_dir), warehouse).catch_up()
     return with_source_ids(fact, warehouse, PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER).select(
-        *("line_id", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id"),
-        *("shipper_id", "order_date_key", "gross_amount", "net_amount"),
+        "line_id", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id",
+        "shipper_id", "order_date_key", "gross_amount", "net_amount",
     )
 
 
@@ -41,8 +41,8 @@ def stream_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     products = ProductUpsert(Sources(spark, source_dir), warehouse).catch_up()
     return with_source_ids(products, warehouse, SUPPLIER).select(
-        *("product_id", "product_name", "category_name", "reorder_level", "supplier_id"),
-        *("unit_price", "discontinued", "last_change_id"),
+        "product_id", "product_name", "category_name", "reorder_level", "supplier_id",
+        "unit_price", "discontinued", "last_change_id",
     )
 
 

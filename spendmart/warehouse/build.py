@@ -5,15 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.money import total
-from spendmart.operators.frames import union_all
 from spendmart.session import run_together
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.calendar import extend_calendar, order_span
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER, Dimension, load_dimension
 from spendmart.warehouse.fact import fact_rows
-from spendmart.warehouse.schema import DIM_DATE, FACT_ORDER_LINES, STAR_TABLES
+from spendmart.warehouse.schema import DIM_DATE, FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
@@ -72,23 +70,11 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, build: int | None =
     )
 
 
-def stored_totals(star: StoredStar) -> DataFrame:
-    """One row per table of the star with its rows, keys and range of source ids, and the fact's net total."""
-
-    def summarize(spec: TableSpec) -> DataFrame:
-        source_id = spec.key[0]
-        figures = [
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(spec.counter or source_id).alias("distinct_keys"),
-            F.min(source_id).cast("bigint").alias("min_id"),
-            F.max(source_id).cast("bigint").alias("max_id"),
-        ]
-        if spec is FACT_ORDER_LINES:
-            figures.append(total("net_amount").alias("net_total"))
-        return star.read(spec).agg(*figures)
-
-    return union_all(map(summarize, STAR_TABLES))
+def build_temporary_warehouse(sources: Sources) -> Warehouse:
+    """A fully built warehouse that lasts as long as the application."""
+    warehouse = Warehouse.temporary(sources.spark)
+    build_warehouse(sources, warehouse)
+    return warehouse
 
 
 def _publish_if_complete(fact: Table, build: int) -> bool:

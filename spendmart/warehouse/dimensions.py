@@ -129,7 +129,7 @@ def load_dimension(
     stamp = time_literal(load_time) if load_time else now_literal()
     incoming = dimension.conform(source_rows).withColumns({"created_at": stamp, "updated_at": stamp})
 
-    rows = key_new_rows(table, incoming)
+    rows = key_new_rows(table, incoming, dimension.key)
     if not table.is_blank:
         rows = _refreshed(table.read(), incoming, dimension).unionByName(rows)
     table.replace(rows, **marks)

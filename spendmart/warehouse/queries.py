@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.operators.changes import current_rows, last_images
-from spendmart.plans.build import build_warehouse, load_dimensions
 from spendmart.sources.tables import Sources
+from spendmart.warehouse.build import build_temporary_warehouse, load_dimensions
 from spendmart.warehouse.calendar import extend_calendar, order_span
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER, Dimension, load_dimension
 from spendmart.warehouse.fact import with_source_ids
@@ -57,13 +57,12 @@ def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after a full load, with its surrogate keys traced back to source ids."""
-    warehouse = Warehouse.temporary(spark)
-    build_warehouse(Sources(spark, source_dir), warehouse)
+    warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     fact = with_source_ids(warehouse.read(FACT_ORDER_LINES), warehouse, PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER)
     return fact.select(
-        *("line_id", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id"),
-        *("shipper_id", "order_date_key", "required_date_key", "shipped_date_key", "order_id_dd"),
-        *("unit_price", "quantity", "discount", "gross_amount", "net_amount", "freight"),
+        "line_id", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id",
+        "shipper_id", "order_date_key", "required_date_key", "shipped_date_key", "order_id_dd",
+        "unit_price", "quantity", "discount", "gross_amount", "net_amount", "freight",
     )
 
 
@@ -121,19 +120,19 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for cutoff in (*BATCH_CUTOFFS, None):
         load_batch(sources, warehouse, cutoff)
     return warehouse.read(FACT_ORDER_LINES).select(
-        *("line_id", "order_line_key", "order_id", "order_date_key", "net_amount", "loaded_in_batch"),
+        "line_id", "order_line_key", "order_id", "order_date_key", "net_amount", "loaded_in_batch",
         F.expr("arrived_in_batch < loaded_in_batch AS waited"),
     )
 
 
 def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that merging the order change log inserts into, updates in and deletes from the loaded fact."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    build_warehouse(sources, warehouse)
+    sources = Sources(spark, source_dir)
+    warehouse = build_temporary_warehouse(sources)
     changes = apply_order_changes(sources, warehouse).where("action != 'reschedule'")
     return with_source_ids(changes, warehouse, CUSTOMER, EMPLOYEE, SHIPPER).select(
-        *("line_id", "action", "order_id", "customer_id", "employee_id", "shipper_id"),
-        *("order_date_key", "shipped_date_key", "freight", "net_amount"),
+        "line_id", "action", "order_id", "customer_id", "employee_id", "shipper_id",
+        "order_date_key", "shipped_date_key", "freight", "net_amount",
     )
 
 
@@ -142,7 +141,7 @@ def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, keys = Sources(spark, source_dir), Warehouse.temporary(spark).table(key_map("customer"))
     extend_key_map(keys, sources.customers)
     extend_key_map(keys, sources.customer_changes)
-    return keys.read()
+    return keys.read().withColumnsRenamed({"id": CUSTOMER.id, "key": CUSTOMER.key})
 
 
 def assign_order_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared tables of the star: six dimensions around one fact with a row per order line.
 
-Parquet enforces no lengths, required values or foreign keys; :mod:`spendmart.quality` tests for them instead.
+The first column of each is its primary key. Parquet enforces no keys, lengths or required values;
+:mod:`spendmart.quality` tests for them instead.
 """
 
 from spendmart.storage.table import TableSpec
@@ -8,8 +9,9 @@ from spendmart.storage.table import TableSpec
 
 def _dimension(entity: str, attributes: str) -> TableSpec:
     """A dimension has a surrogate key, the source's id, and the times of the loads that added and last held a row."""
-    columns = f"{entity}_key bigint, {entity}_id bigint, {attributes}, created_at timestamp_ntz, updated_at timestamp_ntz"
-    return TableSpec(f"dim_{entity}", columns, key=[f"{entity}_id"], counter=f"{entity}_key")
+    columns = f"""{entity}_key bigint, {entity}_id bigint, {attributes},
+        created_at timestamp_ntz, updated_at timestamp_ntz"""
+    return TableSpec(f"dim_{entity}", columns, key=[f"{entity}_id"])
 
 
 SUPPLIER_ATTRIBUTES = """
@@ -46,8 +48,8 @@ DIM_DATE = TableSpec(
     key=["date_key"],
 )
 
-# In place of indexes: a read by date opens only the folders of its years, and a read by supplier, product or customer
-# skips files and pages by their sort order and Bloom filters.
+# In place of indexes: a read by date opens only the folders of its years and the files of its days, and a read by
+# supplier, product or customer skips row groups and pages by their sort order and Bloom filters.
 _LOOKUP_KEYS = ("supplier_key", "product_key", "customer_key")
 _BLOOM_FILTERS = {f"parquet.bloom.filter.enabled#{key}": "true" for key in _LOOKUP_KEYS}
 
@@ -63,7 +65,8 @@ FACT_ORDER_LINES = TableSpec(
     key=["line_id"],
     counter="order_line_key",
     partition_by=["order_year"],
-    sort_by=["supplier_key", "product_key"],
+    cluster_by=["order_date_key"],
+    sort_by=["order_date_key", "supplier_key", "product_key"],
     options={"parquet.bloom.filter.adaptive.enabled": "true"} | _BLOOM_FILTERS,
 )
 

@@ -10,22 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import date_of_key
-from spendmart.functions.money import LINE_AMOUNT, gross_amount, net_amount
+from spendmart.functions.money import LINE_AMOUNT, gross_amount, has_storable_amounts, net_amount
+from spendmart.functions.text import first_supplier_id
 from spendmart.sources.tables import Sources
+from spendmart.storage.scratch import materialize
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse import schema
 from spendmart.warehouse.calendar import calendar_days, order_span
-from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER, with_first_supplier
+from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER, Dimension, with_first_supplier
 from spendmart.warehouse.store import Warehouse
 
 LINE_COLUMNS = (
-    *("line_id", "order_id", "product_key", "supplier_key", "customer_key", "employee_key"),
-    *("order_date", "shipped_date", "required_date"),
-    *("unit_price", "quantity", "discount", "gross_amount", "net_amount", "freight"),
+    "line_id", "order_id", "product_key", "supplier_key", "customer_key", "employee_key",
+    "order_date", "shipped_date", "required_date",
+    "unit_price", "quantity", "discount", "gross_amount", "net_amount", "freight",
 )
 
 
 class Star(ABC):
+    """The dimensions, the ``span`` of the calendar as one row, and the fact as :meth:`lines`."""
+
     suppliers: DataFrame
     products: DataFrame
     customers: DataFrame
@@ -45,6 +49,10 @@ class Star(ABC):
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         """Those of ``rows`` whose column ``day`` holds a day of the calendar."""
 
+    @abstractmethod
+    def with_key(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """Those of ``rows`` whose id is in ``dimension``, with the key that it has there."""
+
     @cached_property
     def supplier_names(self) -> DataFrame:
         """What reports show of a supplier."""
@@ -76,7 +84,8 @@ class Star(ABC):
 
         A line needs an order within the calendar, a known customer, employee and product, and amounts that fit the
         fact's columns. Orders are checked before they meet their lines, so lines are shuffled twice at most. All
-        dimensions grow with the business, so whether one is broadcast is left to Spark's check of its size.
+        dimensions grow with the business, so whether one is broadcast is left to Spark's check of its size. Orders and
+        lines never are: they compress so well that their file size says little about their size in memory.
         """
         headers = orders.selectExpr(
             "id AS order_id",
@@ -88,15 +97,12 @@ class Star(ABC):
             "required_date",
             "shipping_fee AS freight",
         )
-        headers = (
-            self.within_calendar(headers, "order_date")
-            .join(self.customers.select("customer_id", "customer_key"), "customer_id")
-            .join(self.employees.select("employee_id", "employee_key"), "employee_id")
-        )
+        headers = self.within_calendar(headers, "order_date")
+        headers = self.with_key(self.with_key(headers, CUSTOMER), EMPLOYEE).hint("merge")
         lines = (
-            details.withColumnRenamed("id", "line_id")
+            details.where(has_storable_amounts())
+            .withColumnRenamed("id", "line_id")
             .withColumns({"gross_amount": gross_amount(LINE_AMOUNT), "net_amount": net_amount(LINE_AMOUNT)})
-            .where("gross_amount IS NOT NULL AND net_amount IS NOT NULL")
         )
         if by_order:
             return lines.join(products, "product_id").join(headers, "order_id")
@@ -123,12 +129,14 @@ class SourceStar(Star):
 
     @cached_property
     def catalog(self) -> DataFrame:
+        """Made with one join, where the inherited form would meet the suppliers twice."""
         supplied = with_first_supplier(self.sources.products, self.supplier_names)
         return PRODUCT.conform(supplied, "id AS product_key", "supplier_id", "supplier", "supplier_country")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.catalog.drop("supplier_id", "supplier", "supplier_country")
+        supplied = self.with_key(self.sources.products.withColumn("supplier_id", first_supplier_id()), SUPPLIER)
+        return PRODUCT.conform(supplied, "id AS product_key", "supplier_id")
 
     @cached_property
     def span(self) -> DataFrame:
@@ -139,13 +147,22 @@ class SourceStar(Star):
         return calendar_days(self.span)
 
     def lines(self, *attributes: str, by_order: bool = False) -> DataFrame:
-        products = self.catalog.selectExpr(*dict.fromkeys(["product_id", "product_key", "supplier_key", *attributes]))
+        columns = list(dict.fromkeys(["product_id", "product_key", "supplier_key", *attributes]))
+        if set(columns) <= set(self.products.columns):
+            products = self.products.select(columns)
+        else:
+            # Stored, because Spark takes the result of a join to be huge and might broadcast the lines instead.
+            products = materialize(self.catalog.select(columns))
         admitted = self.admit(self.sources.order_details, self.sources.orders, products, by_order)
         return admitted.selectExpr(*LINE_COLUMNS, *attributes)
 
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         return rows.where(F.col(day).between(self.first_day, self.last_day))
 
+    def with_key(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        ids = self.sources.table(dimension.extract).selectExpr(f"id AS {dimension.id}")
+        return rows.join(ids, dimension.id, "left_semi").withColumn(dimension.key, F.col(dimension.id))
+
 
 def source_star(spark: SparkSession, source_dir: str) -> SourceStar:
     return SourceStar(Sources(spark, source_dir))
@@ -188,3 +205,6 @@ class StoredStar(Star):
 
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         return rows.join(self.calendar.selectExpr(f"full_date AS {day}"), day, "left_semi")
+
+    def with_key(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        return rows.join(self.read(dimension.table).select(dimension.id, dimension.key), dimension.id)

@@ -28,7 +28,7 @@ def has_storable_amounts() -> Column:
 
     No discount can make an ordinary line overflow, so nearly all pass without the costly multiplications.
     """
-    is_ordinary = F.expr("abs(unit_price) < 50000 AND abs(bigint(quantity)) < 10000 AND discount IS NOT NULL")
+    is_ordinary = F.expr("unit_price BETWEEN 0 AND 50000 AND quantity BETWEEN 0 AND 10000 AND discount IS NOT NULL")
     return is_ordinary | (gross_amount(LINE_AMOUNT).isNotNull() & net_amount(LINE_AMOUNT).isNotNull())
 
 

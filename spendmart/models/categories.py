@@ -25,7 +25,8 @@ def predicted_categories(products: DataFrame) -> DataFrame:
     second = "struct(runner_up.products - int(runner_up.category <=> category_name) AS products, runner_up.category)"
     other_products = "labelled - int(category_name IS NOT NULL)"
     # The extra product in the denominator makes a clue that was seen once count for less than one seen often.
-    vote = f"if(lead.products > 0, struct(lead.products / ({other_products} + 1) AS reliability, lead.category), NULL)"
+    reliability = f"if(clue = '{_ANY_PRODUCT}', 0, lead.products / ({other_products} + 1))"
+    vote = f"if(lead.products > 0, struct({reliability} AS reliability, lead.category), NULL)"
     status = """CASE
         WHEN category_name IS NULL THEN 'missing'
         WHEN category_name = predicted_category THEN 'agrees'
@@ -49,7 +50,7 @@ def _clues(products: DataFrame) -> DataFrame:
 
 
 def _leading_categories(clues: DataFrame) -> DataFrame:
-    """Per clue, its ``labelled`` products, and its ``best`` and ``runner_up`` category with their number of products."""
+    """Per clue, how many ``labelled`` products have it, and its ``best`` and ``runner_up`` category with theirs."""
     tallies = (
         clues.where("category_name IS NOT NULL")
         .groupBy("clue", F.col("category_name").alias("category"))

@@ -27,11 +27,11 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, attempts: int = 6) ->
     """
     points = _standardized(customers)
     cells = _pooled(points, [F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES])
-    cell_count = cells.count()
-    if cell_count == 0:
-        return customers.withColumn("cluster", F.lit(0))
-    if cell_count < clusters * _MIN_CELLS_PER_CLUSTER:
+    if cells.count() < clusters * _MIN_CELLS_PER_CLUSTER:
         cells = _pooled(points, [F.struct(*_AXES)])
+        clusters = min(clusters, cells.count())
+    if clusters < 2:
+        return customers.withColumn("cluster", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="customers", initMode="random", tol=0.01, seed=seed).fit(cells)

@@ -1,6 +1,7 @@
 """The chance that an order ships after its required day, from what is known when it is placed."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.dates import day_literal
 from spendmart.functions.rules import days_late
 from spendmart.functions.text import first_supplier_id
-from spendmart.operators.frames import join_back
+from spendmart.session import run_together
 from spendmart.storage.scratch import materialize
 
 # What sets the pace of an order: its carrier, the season, and the supplier of its first line.
@@ -38,8 +39,9 @@ def late_risk(orders: DataFrame, details: DataFrame, products: DataFrame, scored
 
     scored = described.where(is_scored).withColumn("pace", F.lit(None).cast("double"))
     if 0 < late_count < order_count:
-        probability = _fitted_probability(_with_features(past, past))
-        scored = _with_features(scored, past)
+        paces = run_together(orders.sparkSession, *(partial(_paces, past, factor) for factor in _FACTORS))
+        probability = _fitted_probability(_with_features(past, paces))
+        scored = _with_features(scored, paces)
     else:
         probability = F.lit((late_count + 1) / (order_count + 2))
     return scored.select("order_id", "days_allowed", "was_late", probability.alias("late_probability"))
@@ -66,12 +68,16 @@ def _described(orders: DataFrame, details: DataFrame, products: DataFrame) -> Da
     return described.join(suppliers.drop("product_id"), "order_id", "left")
 
 
-def _with_features(orders: DataFrame, past: DataFrame) -> DataFrame:
+def _paces(past: DataFrame, factor: str) -> DataFrame:
+    """Stored, so that Spark sees how few carriers and months there are and doesn't shuffle the orders for them."""
+    return materialize(past.groupBy(factor).agg(F.sum("pace").alias("pace_sum"), F.count("pace").alias("pace_count")))
+
+
+def _with_features(orders: DataFrame, paces: list[DataFrame]) -> DataFrame:
     """An order's own pace is left out of its features, or the model would learn to trust rare suppliers too much."""
-    for factor in _FACTORS:
-        paces = past.groupBy(factor).agg(F.sum("pace").alias("pace_sum"), F.count("pace").alias("pace_count"))
+    for factor, pace_per_value in zip(_FACTORS, paces, strict=True):
         others = f"(pace_sum - coalesce(pace, 0)) / (pace_count - int(pace IS NOT NULL) + {_PRIOR_ORDERS})"
-        orders = join_back(orders, paces, factor, "left").selectExpr(
+        orders = orders.join(pace_per_value, factor, "left").selectExpr(
             "* EXCEPT (pace_sum, pace_count)", f"coalesce({others}, 0) AS pace_of_{factor}"
         )
     return orders.withColumn("allowance", F.expr("log1p(greatest(days_allowed, 0))"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.frames import union_all
-from spendmart.operators.ordered import following, hot_groups, last_known, previous, row_number, scan
+from spendmart.operators.ordered import following, last_known, previous, row_number, scan
 
 
 def log_position() -> Column:
@@ -41,10 +41,12 @@ def current_rows(extract: DataFrame, log: DataFrame) -> DataFrame:
     return all_images(extract.join(log.select("id"), "id", "left_anti"), changed)
 
 
-def versions(images: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Collapse images into numbered, dated versions; a new one opens wherever a ``tracked`` column differs."""
+def versions(images: DataFrame, tracked: Sequence[str], hot: list[int]) -> DataFrame:
+    """Collapse images into numbered, dated versions; a new one opens wherever a ``tracked`` column differs.
+
+    ``hot`` is what :func:`spendmart.operators.ordered.hot_groups` finds among the ids.
+    """
     by, order = ["id"], ["changed_at"]
-    hot = hot_groups(images, by)
     states = effective_images(images.select("id", "changed_at", "change_id", F.struct(*tracked).alias("state")))
     openers = scan(states, by, order, hot, before=previous("state")).where("NOT before <=> state").drop("before")
     return scan(openers, by, order, hot, version=row_number(), valid_to=following("changed_at")).select(

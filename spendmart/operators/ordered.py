@@ -19,6 +19,7 @@ from spendmart.storage.scratch import materialize
 HOT_GROUP_MIN_ROWS = "spark.spendmart.hotGroupMinRows"
 _DEFAULT_HOT_GROUP_MIN_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 500
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _SLICE, _POSITION, _GROUP = "_slice", "_position", "_group"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -134,7 +135,7 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
     Their sizes are estimated from a sample. A wrong guess changes how a group is computed, never its result.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get(_ADAPTIVE_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(HOT_GROUP_MIN_ROWS, str(_DEFAULT_HOT_GROUP_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
     sizes = rows.select(F.xxhash64(*by).alias(_GROUP)).sample(fraction, seed=0).rollup(_GROUP).count()

@@ -121,11 +121,13 @@ def price_volume_bridge(star: Star) -> DataFrame:
     For products sold in both years, the volume effect is the change in quantity at last year's price, and the price
     effect is the rest. The assortment effect is the whole change of all other products.
     """
-    sold = star.lines("category_name").groupBy("product_key", "category_name", F.year("order_date").alias("year"))
+    sold = star.product_sales(
+        total("net_amount").alias("net"), F.sum("quantity").alias("units"), per=[F.year("order_date").alias("year")]
+    )
     in_both_roles = """stack(2, year, net, units, NULL, NULL, year + 1, NULL, NULL, net, units)
         AS (year, net, units, prior_net, prior_units)"""
     products = (
-        sold.agg(total("net_amount").alias("net"), F.sum("quantity").alias("units"))
+        sold.where("year IS NOT NULL")
         .selectExpr("product_key", "category_name", in_both_roles)
         .groupBy("product_key", *_CATEGORY_YEAR)
         .agg(*(F.max(name).alias(name) for name in ("net", "units", "prior_net", "prior_units")))

@@ -71,7 +71,9 @@ def frequent_products(details: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.count("*").alias("lines"))
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(lines) AS total_lines")
+        # Grouped by a constant, so that no sketches give no row; Spark can't combine none.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("lines").alias("total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_lines")
         .toDF("product_id", "approx_lines", "total_lines")
         .where(F.col("approx_lines") >= 0.75 * share * F.col("total_lines"))

@@ -13,11 +13,9 @@ from spendmart.warehouse.star import Star
 
 def reorder_volume(star: Star) -> DataFrame:
     """Every active product with its reorder level beside how often and how much it was ordered."""
-    ordered = star.lines().groupBy("product_key")
-    ordered = ordered.agg(F.count("*").alias("lines"), F.sum("quantity").alias("total_units_ordered"))
     return (
-        star.catalog.where(is_active())
-        .join(ordered, "product_key", "left")
+        star.product_sales(F.count("*").alias("lines"), F.sum("quantity").alias("total_units_ordered"))
+        .where(is_active())
         .selectExpr(
             "product_id", "supplier", "product_name", "category_name", "reorder_level",
             "coalesce(lines, 0) AS times_ordered", "total_units_ordered",
@@ -28,17 +26,18 @@ def reorder_volume(star: Star) -> DataFrame:
 
 def top_by_revenue(star: Star, places: int = 10) -> DataFrame:
     """The products with the highest net revenue. The average price weighs every line alike, whatever its quantity."""
-    sales = star.lines().groupBy("product_key")
-    sales = sales.agg(
+    sales = star.product_sales(
         F.count("*").alias("times_ordered"),
         F.sum("quantity").alias("total_units"),
         total("net_amount").alias("total_revenue"),
         ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price"),
     )
     return (
-        star.catalog.select("product_key", "product_id", "product_name", "category_name", "supplier")
-        .join(sales, "product_key")
-        .drop("product_key")
+        sales.where("times_ordered > 0")
+        .select(
+            "product_id", "product_name", "category_name", "supplier",
+            "times_ordered", "total_units", "total_revenue", "avg_unit_price",
+        )
         .orderBy(F.desc("total_revenue"), "product_id")
         .limit(places)
     )
@@ -46,20 +45,19 @@ def top_by_revenue(star: Star, places: int = 10) -> DataFrame:
 
 def discount_leakage(star: Star) -> DataFrame:
     """Gross against net at three levels, ``product``, ``category`` and ``total``, each adding up to the next."""
-    sales = star.lines().groupBy("product_key")
-    sales = sales.agg(
+    sales = star.product_sales(
         F.count("*").alias("lines"),
         F.count_if(F.col("discount") != 0).alias("discounted"),
         F.sum("gross_amount").alias("gross"),
         F.sum("net_amount").alias("net"),
     )
     product = ["category_name", "product_id", "product_name"]
-    level = F.expr("CASE grouping(category_name) + grouping(product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'category' END")
+    level = F.when(F.grouping("product_id") == 0, "product").when(F.grouping("category_name") == 0, "category")
     levels = (
-        sales.join(star.products, "product_key")
+        sales.where("lines > 0")
         .groupingSets([product, ["category_name"], []], *product)
         .agg(
-            F.coalesce(level, F.lit("total")).alias("level"),
+            level.otherwise("total").alias("level"),
             F.sum("lines").alias("line_count"),
             F.sum("discounted").alias("discounted_lines"),
             total("gross").alias("gross_amount"),
@@ -75,9 +73,9 @@ def discount_leakage(star: Star) -> DataFrame:
 
 def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class the products with positive spend by the share of their category's spend that ranks ahead of them."""
-    products = star.lines("product_id", "category_name").groupBy("product_id", "category_name")
+    products = star.product_sales(total("net_amount").alias("net_spend")).where("net_spend > 0")
     ranked = scan(
-        materialize(products.agg(total("net_amount").alias("net_spend")).where("net_spend > 0")),
+        materialize(products.select("product_id", "category_name", "net_spend")),
         ["category_name"],
         [F.desc("net_spend"), "product_id"],
         rank_in_category=row_number(),

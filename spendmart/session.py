@@ -6,21 +6,32 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# One product, order or customer may hold a large share of all rows. Adaptive execution splits such a key over many
-# join tasks; "force" makes it do so even where the next step then needs a shuffle of its own.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Applied to any session that the jobs run in, unless its owner has set them otherwise.
+JOB_DEFAULTS = {
+    # One product, order or customer may hold a large share of all rows. Adaptive execution splits such a key over many
+    # join tasks; "force" makes it do so even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so by its bytes a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A join skips its sorts where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of Parquet holds about 100,000 order lines, which is enough work for a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
+# For sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state stays off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A run consists of many small plans; these cut the time spent on building and compiling them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -30,13 +41,13 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    enable_skew_handling(spark)
+    apply_job_defaults(spark)
     return spark
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Turn on skew-join splitting, leaving alone whatever the session's owner has set explicitly."""
-    for name, value in SKEW_SETTINGS.items():
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Set those of ``JOB_DEFAULTS`` that have no explicit value in the session."""
+    for name, value in JOB_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.session import enable_skew_handling
+from spendmart.session import apply_job_defaults
 from spendmart.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -28,7 +28,7 @@ class Sources:
     order_changes = _source_table("src_order_changes")
 
     def __init__(self, spark: SparkSession, folder: str):
-        enable_skew_handling(spark)
+        apply_job_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}

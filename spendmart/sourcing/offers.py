@@ -36,10 +36,10 @@ def listed_suppliers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def single_source_exposure(star: Star, offers: DataFrame) -> DataFrame:
     """Per first supplier, the products and spend for which ``offers`` holds no alternative."""
-    sales = star.lines().groupBy("product_key").agg(F.sum("net_amount").alias("net"))
     is_single = F.col("count") == 1
     return (
-        sales.join(star.catalog, "product_key")
+        star.product_sales(F.sum("net_amount").alias("net"))
+        .where("net IS NOT NULL")
         .join(offers.groupBy("product_id").count(), "product_id", "left")
         .groupBy("supplier_id", "supplier")
         .agg(

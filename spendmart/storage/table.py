@@ -9,16 +9,16 @@ folder of its own, and a small numbered JSON file then names the folders that ma
 
 A job that dies leaves the last version as it was. A version also holds the writer's progress marks, so that data and
 progress are recorded together and a repeated step can be recognized. Nothing is ever deleted: see
-:meth:`Table.unused_folders`. A table has one writer at a time.
+:func:`unused_folders`. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,8 +77,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = f"{str(parent_folder).rstrip('/')}/{spec.name}"
-        self._versions = Folder(spark, f"{self.folder}/versions")
-        self.version = self._latest_version()
+        self.version = latest_version(spark, self.folder)
 
     @property
     def marks(self) -> dict:
@@ -116,19 +115,16 @@ class Table:
         name, highest_key = self._write("data", self._conform(rows))
         self._commit(marks, data=[*self.version.data, name], highest_key=highest_key)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **marks) -> None:
-        """Put ``rows`` in place of those with the same key, and drop the keys in ``removed``; no key may recur.
+    def upsert(self, rows: DataFrame, removed: Column | None = None, **marks) -> None:
+        """Put ``rows``, one per key, in place of those stored; where ``removed`` holds, the key is dropped instead.
 
         The cost is that of the change, not of the table.
         """
+        rows = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
         if self.is_blank:
-            self.replace(rows, **marks)
+            self.replace(rows.where("NOT _removed"), **marks)
             return
-        patch = self._conform(rows).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.spec.key, F.lit(True).alias("_removed"))
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        name, highest_key = self._write("patches", patch)
+        name, highest_key = self._write("patches", self._conform(rows, "_removed"))
         self._commit(marks, patches=[*self.version.patches, name], highest_key=highest_key)
         if len(self.version.patches) > MAX_PATCHES:
             folded, _ = self._write("patches", self._read_patches())
@@ -143,8 +139,9 @@ class Table:
         self._commit(marks, data=self.version.staged, patches=[], staged=[])
 
     def compact(self) -> None:
-        """Rewrite the table as one well-clustered folder, with all patches applied."""
-        self.replace(self.read())
+        """Rewrite the table as one well-clustered folder with all patches applied, unless that is what it is."""
+        if len(self.version.data) + len(self.version.patches) > 1:
+            self.replace(self.read())
 
     def data_folders(self) -> list[str]:
         """Where other tools find the rows as plain Parquet."""
@@ -152,15 +149,9 @@ class Table:
             raise RuntimeError(f"Compact {self.folder} first: it has patches that other tools would miss.")
         return [f"{self.folder}/data/{name}" for name in self.version.data]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for the owner to delete once no job is using them."""
-        used = {*self.version.data, *self.version.patches, *self.version.staged}
-        areas = (f"{self.folder}/data", f"{self.folder}/patches")
-        return [f"{area}/{name}" for area in areas for name in Folder(self.spark, area).names() if name not in used]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema)
-        return rows.selectExpr(*casts)
+    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        casts = (f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self.spec.schema)
+        return rows.selectExpr(*casts, *kept)
 
     def _write(self, area: str, rows: DataFrame) -> tuple[str, int]:
         """Write a new folder; returns its name and the highest surrogate key given out so far."""
@@ -200,16 +191,6 @@ class Table:
         base = f"{self.folder}/{area}"
         return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
 
-    def _latest_version(self) -> Version:
-        """Versions are numbered without gaps, so a few probes find the last, however long a stream has been writing."""
-        known, beyond = 0, 1
-        while self._versions.holds(_version_file(beyond)):
-            known, beyond = beyond, beyond * 2
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if self._versions.holds(_version_file(middle)) else (known, middle)
-        return Version(**json.loads(self._versions.read_text(_version_file(known)))) if known else Version()
-
     def _commit(self, marks: dict, **changes) -> None:
         version = replace(
             self.version,
@@ -218,12 +199,36 @@ class Table:
             marks=self.marks | marks,
             **changes,
         )
+        versions = Folder(self.spark, f"{self.folder}/versions")
         try:
-            self._versions.write_new(_version_file(version.number), json.dumps(asdict(version), indent=1))
+            versions.write_new(_version_file(version.number), json.dumps(asdict(version), indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.folder} has changed since it was opened.") from error
         self.version = version
 
 
+def latest_version(spark: SparkSession, table_folder: str) -> Version:
+    """Versions are numbered without gaps, so a few probes find the last, however long a stream has been writing."""
+    versions = Folder(spark, f"{table_folder}/versions")
+    known, beyond = 0, 1
+    while versions.holds(_version_file(beyond)):
+        known, beyond = beyond, beyond * 2
+    while beyond - known > 1:
+        middle = (known + beyond) // 2
+        known, beyond = (middle, beyond) if versions.holds(_version_file(middle)) else (known, middle)
+    return Version(**json.loads(versions.read_text(_version_file(known)))) if known else Version()
+
+
+def unused_folders(spark: SparkSession, parent_folder: str) -> Iterator[str]:
+    """What earlier versions and failed writes left in a folder's tables, for its owner to delete between jobs."""
+    parent = Folder(spark, parent_folder)
+    for table in parent.names():
+        version = latest_version(spark, f"{parent.path}/{table}")
+        used = {*version.data, *version.patches, *version.staged}
+        for area in ("data", "patches") if version.number else ():
+            writes = Folder(spark, f"{parent.path}/{table}/{area}")
+            yield from (f"{writes.path}/{name}" for name in writes.names() if name not in used)
+
+
 def _version_file(number: int) -> str:
     return f"{number:08d}.json"

@@ -1,8 +1,8 @@
 """What all streaming jobs share: running micro-batches, and applying each to its tables exactly once.
 
-The jobs keep their state in warehouse tables and do their work in ``foreachBatch``. Rows of the order system can be
-months late and none may be lost, so no watermark could ever drop state; and inside ``foreachBatch`` adaptive execution
-stays on, which splits the hot keys that Spark's stateful operators would pin to one task.
+Rows of the order system can be months late and none may be lost, so no job has a watermark. A job that only aggregates
+uses Spark's state store. One that joins does so in ``foreachBatch`` and keeps its state in warehouse tables: there
+adaptive execution stays on, and splits the hot keys that the joins of a stateful query would pin to one task.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmart.sources.tables import Sources
-from spendmart.storage.table import Table
+from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.store import Warehouse
 
 
@@ -36,10 +36,14 @@ class Batch:
 
 
 class StreamJob(ABC):
-    """Follows a source table as its files land. It can be stopped at any time and goes on from there when restarted."""
+    """Follows a source table as its files land. It can be stopped at any time and goes on from there when restarted.
+
+    ``name`` identifies its checkpoint, ``follows`` is the source table, and ``tables`` are those that its batches write.
+    """
 
     name: str
     follows: str
+    tables: tuple[TableSpec, ...]
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         self.sources = sources
@@ -63,14 +67,23 @@ class StreamJob(ABC):
         """Look for new files ``every`` so often (such as ``5 minutes``), or else take those that are there and stop."""
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.read(files_per_batch).writeStream.foreachBatch(self._apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.warehouse.folder}/checkpoints/{self.name}").start()
+        return (
+            self.read(files_per_batch)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._apply)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.warehouse.folder}/checkpoints/{self.name}")
+            .start()
+        )
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process all files that have landed since the last run, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def open_tables(self) -> list[Table]:
+        return [self.warehouse.table(spec) for spec in self.tables]
+
     def _apply(self, rows: DataFrame, number: int) -> None:
         self.sources.refresh()
         self.apply(Batch(rows, number, self.name))

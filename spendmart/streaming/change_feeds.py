@@ -11,21 +11,16 @@ from spendmart.functions.dates import now_literal
 from spendmart.functions.rules import available_units, is_low_on_stock
 from spendmart.operators.changes import effective_images, last_images, log_position
 from spendmart.operators.frames import join_back, union_all
-from spendmart.storage.scratch import cached
 from spendmart.storage.table import TableSpec
-from spendmart.streaming.job import Batch, StreamJob
-from spendmart.warehouse.dimensions import PRODUCT, SUPPLIER, load_dimension, with_first_supplier
-from spendmart.warehouse.schema import DIM_PRODUCT, DIM_SUPPLIER
-
-_ORDER_COLUMNS = """
-    customer_id bigint, employee_id bigint, order_date timestamp_ntz, required_date date, shipping_fee decimal(10,2)"""
-
-OPEN_ORDERS = TableSpec("open_orders", f"order_id bigint, {_ORDER_COLUMNS}, last_change_id bigint", key=["order_id"])
-
-LAST_ORDER_CHANGES = TableSpec(
-    "open_orders_last_changes",
-    f"id bigint, changed_at timestamp_ntz, change_id bigint, is_open boolean, {_ORDER_COLUMNS}",
-    key=["id"],
+from spendmart.streaming.base import Batch, StreamJob
+from spendmart.warehouse.dimensions import PRODUCT, SUPPLIER, load_dimension, with_supplier_key
+from spendmart.warehouse.schema import DIM_PRODUCT
+
+OPEN_ORDERS = TableSpec(
+    "open_orders",
+    """order_id bigint, customer_id bigint, employee_id bigint, order_date timestamp_ntz, required_date date,
+    shipping_fee decimal(10,2), last_change_id bigint""",
+    key=["order_id"],
 )
 
 REORDER_ALERTS = TableSpec(
@@ -43,18 +38,21 @@ _PRODUCT_CHANGE = """struct<changed_at timestamp_ntz, change_id bigint, product_
     quantity_per_unit string, list_price decimal(10,2), reorder_level int, discontinued int, supplier_key bigint>"""
 
 PRODUCT_CHANGE_BOUNDS = TableSpec(
-    "dim_product_change_bounds", f"id bigint, earliest {_PRODUCT_CHANGE}, latest {_PRODUCT_CHANGE}, is_new boolean", ["id"]
+    "dim_product_change_bounds",
+    f"id bigint, earliest {_PRODUCT_CHANGE}, latest {_PRODUCT_CHANGE}, is_new boolean",
+    key=["id"],
 )
 
 
 class OpenOrders(StreamJob):
     """Keeps the orders that are neither shipped nor cancelled.
 
-    The last change of closed orders is remembered too, so that an older one which arrives late can't reopen them.
+    The state holds the last change of closed orders too, so that an older one which arrives late can't reopen them.
     """
 
     name = "open_orders"
     follows = "src_order_changes"
+    tables = (OPEN_ORDERS,)
 
     def prepare(self) -> None:
         open_orders = self.warehouse.table(OPEN_ORDERS)
@@ -62,17 +60,13 @@ class OpenOrders(StreamJob):
             unshipped = self.sources.orders.where("shipped_date IS NULL")
             open_orders.replace(unshipped.selectExpr("*", "id AS order_id", "NULL AS last_change_id"))
 
+    def read(self, files_per_batch: int | None) -> DataFrame:
+        return last_images(super().read(files_per_batch).drop("shipper_id"))
+
     def apply(self, batch: Batch) -> None:
-        state, open_orders = self.warehouse.table(LAST_ORDER_CHANGES), self.warehouse.table(OPEN_ORDERS)
-        ids = batch.rows.select("id").distinct()
-        if batch.is_new_to(state):
-            changes = batch.rows.withColumn("is_open", F.expr("shipped_date IS NULL AND NOT deleted"))
-            known = state.read().join(ids, "id", "left_semi")
-            state.upsert(last_images(changes.select(*known.columns).union(known)), **batch.mark)
-        if batch.is_new_to(open_orders):
-            current = state.read().join(ids, "id", "left_semi")
-            current = current.withColumnsRenamed({"id": "order_id", "change_id": "last_change_id"})
-            open_orders.upsert(current.where("is_open"), removed=current.where("NOT is_open"), **batch.mark)
+        # A repeated batch is written again: that changes no row, and Spark saves its state only as the rows are read.
+        current = batch.rows.withColumnsRenamed({"id": "order_id", "change_id": "last_change_id"})
+        self.warehouse.table(OPEN_ORDERS).upsert(current, removed=F.expr("deleted OR shipped_date IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(OPEN_ORDERS)
@@ -86,6 +80,7 @@ class ReorderAlerts(StreamJob):
 
     name = "reorder_alerts"
     follows = "src_product_changes"
+    tables = (STOCK_LEVELS, REORDER_ALERTS)
 
     def prepare(self) -> None:
         alerts = self.warehouse.table(REORDER_ALERTS)
@@ -94,14 +89,13 @@ class ReorderAlerts(StreamJob):
             alerts.replace(low.selectExpr("*", "id AS product_id", "NULL AS low_since"))
 
     def apply(self, batch: Batch) -> None:
-        state, alerts = self.warehouse.table(STOCK_LEVELS), self.warehouse.table(REORDER_ALERTS)
+        state, alerts = self.open_tables()
         if batch.is_new_to(state):
             state.append(_stock_levels(batch.rows, "changed_at", "change_id"), **batch.mark)
         if batch.is_new_to(alerts):
             levels = union_all([state.read(), _stock_levels(self.sources.products)])
-            status = _stock_status(levels.join(batch.rows.select("id").distinct(), "id", "left_semi"))
-            with cached(status):
-                alerts.upsert(status.where("is_low"), removed=status.where("NOT is_low"), **batch.mark)
+            touched = join_back(levels, batch.rows.select("id").distinct(), "id", "left_semi")
+            alerts.upsert(_stock_status(touched), removed=~F.col("is_low"), **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(REORDER_ALERTS)
@@ -116,6 +110,7 @@ class ProductUpsert(StreamJob):
 
     name = "product_upsert"
     follows = "src_product_changes"
+    tables = (PRODUCT_CHANGE_BOUNDS, DIM_PRODUCT)
 
     def prepare(self) -> None:
         for dimension in (SUPPLIER, PRODUCT):
@@ -123,11 +118,11 @@ class ProductUpsert(StreamJob):
                 load_dimension(self.warehouse, dimension, self.sources.table(dimension.extract))
 
     def apply(self, batch: Batch) -> None:
-        state, products = self.warehouse.table(PRODUCT_CHANGE_BOUNDS), self.warehouse.table(DIM_PRODUCT)
+        state, products = self.open_tables()
         ids = batch.rows.select("id").distinct()
         stored = products.read().withColumnRenamed("product_id", "id").join(ids, "id", "left_semi")
         if batch.is_new_to(state):
-            changes = with_first_supplier(batch.rows, self.warehouse.read(DIM_SUPPLIER).select(SUPPLIER.id, SUPPLIER.key))
+            changes = with_supplier_key(batch.rows, self.warehouse)
             state.upsert(_widened_bounds(state.read().join(ids, "id", "left_semi"), changes, stored), **batch.mark)
         if batch.is_new_to(products):
             products.upsert(_product_rows(state.read().join(ids, "id", "left_semi"), stored), **batch.mark)

@@ -1,6 +1,7 @@
 """Matching the stream of order lines with the stream of order headers, whichever comes first."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from spendmart.functions.money import net_amount
 from spendmart.operators.frames import union_all
 from spendmart.session import run_together
 from spendmart.storage.table import TableSpec
-from spendmart.streaming.job import Batch, StreamJob
+from spendmart.streaming.base import Batch, StreamJob
 
 MATCH_WINDOW = timedelta(days=7)
 
@@ -44,6 +45,7 @@ class OrderLineMatch(StreamJob):
 
     name = "order_line_match"
     follows = "src_order_details"
+    tables = (MATCHED_LINES, SEEN_ORDERS, WAITING_LINES)
 
     def read(self, files_per_batch: int | None) -> DataFrame:
         lines = self.sources.stream(self.follows, files_per_batch).where("order_id IS NOT NULL")
@@ -56,7 +58,7 @@ class OrderLineMatch(StreamJob):
         return union_all([lines, orders]).withColumn("day", F.to_date(F.coalesce("line_at", "order_at")))
 
     def apply(self, batch: Batch) -> None:
-        matched, seen, waiting = map(self.warehouse.table, (MATCHED_LINES, SEEN_ORDERS, WAITING_LINES))
+        matched, seen, waiting = self.open_tables()
         arrivals = batch.rows.withColumn("batch", F.lit(batch.number))
         first_day, last_day = arrivals.agg(F.min("day"), F.max("day")).first()
         if first_day is None:
@@ -74,7 +76,7 @@ class OrderLineMatch(StreamJob):
             seen: new_orders,
         }
         due = [table for table in additions if batch.is_new_to(table)]
-        run_together(self.warehouse.spark, *(lambda t=table: t.append(additions[t], **batch.mark) for table in due))
+        run_together(self.warehouse.spark, *(partial(table.append, additions[table], **batch.mark) for table in due))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(MATCHED_LINES).read()

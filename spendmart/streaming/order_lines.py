@@ -1,4 +1,8 @@
-"""Jobs that follow the order lines, looking up orders and dimensions as they stand when each batch runs."""
+"""Jobs that follow the order lines.
+
+Orders and dimensions are looked up as they stand when a batch runs, so an order must land before its lines. Where it
+may not, use :mod:`spendmart.warehouse.incremental` or :mod:`spendmart.streaming.matching`, which let lines wait.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from spendmart.functions.rules import STANDARD_SEGMENTS
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import cached
 from spendmart.storage.table import Table, TableSpec
-from spendmart.streaming.job import Batch, StreamJob
+from spendmart.streaming.base import Batch, StreamJob
 from spendmart.warehouse.build import load_dimensions
 from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of
 from spendmart.warehouse.schema import FACT_ORDER_LINES
@@ -22,7 +26,8 @@ WEEKLY_SUPPLIER_SPEND = TableSpec(
 
 CUSTOMER_SEGMENTS = TableSpec(
     "customer_segments",
-    "customer_id bigint, order_count bigint, lifetime_spend decimal(18,2), last_order_date date, customer_segment string",
+    """customer_id bigint, order_count bigint, lifetime_spend decimal(18,2), last_order_date date,
+    customer_segment string""",
     key=["customer_id"],
 )
 
@@ -34,6 +39,7 @@ class FactLoad(StreamJob):
 
     name = "fact_load"
     follows = "src_order_details"
+    tables = (FACT_ORDER_LINES,)
 
     def prepare(self) -> None:
         fact_fed_by(self.warehouse, "stream")
@@ -54,6 +60,7 @@ class WeeklySupplierSpend(StreamJob):
 
     name = "weekly_supplier_spend"
     follows = "src_order_details"
+    tables = (WEEKLY_SUPPLIER_SPEND,)
 
     def apply(self, batch: Batch) -> None:
         totals = self.warehouse.table(WEEKLY_SUPPLIER_SPEND)
@@ -85,9 +92,10 @@ class CustomerSegments(StreamJob):
 
     name = "customer_segments"
     follows = "src_order_details"
+    tables = (CUSTOMER_SEGMENTS, COUNTED_ORDERS)
 
     def apply(self, batch: Batch) -> None:
-        segments, counted = self.warehouse.table(CUSTOMER_SEGMENTS), self.warehouse.table(COUNTED_ORDERS)
+        segments, counted = self.open_tables()
         if not batch.is_new_to(counted):
             return
         orders = (

@@ -115,6 +115,11 @@ def with_first_supplier(products: DataFrame, suppliers: DataFrame, how: str = "i
     return products.withColumn("supplier_id", first_supplier_id()).join(suppliers, "supplier_id", how)
 
 
+def with_supplier_key(products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The source products whose first supplier is in the stored dimension, with its key."""
+    return with_first_supplier(products, warehouse.read(DIM_SUPPLIER).select(SUPPLIER.id, SUPPLIER.key))
+
+
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, source_rows: DataFrame, load_time: datetime | None = None, **marks
 ) -> None:
@@ -124,7 +129,7 @@ def load_dimension(
     supplier dimension to be loaded first, and those whose first supplier isn't in it are skipped.
     """
     if dimension is PRODUCT:
-        source_rows = with_first_supplier(source_rows, warehouse.read(DIM_SUPPLIER).select(SUPPLIER.id, SUPPLIER.key))
+        source_rows = with_supplier_key(source_rows, warehouse)
     table = warehouse.table(dimension.table)
     stamp = time_literal(load_time) if load_time else now_literal()
     incoming = dimension.conform(source_rows).withColumns({"created_at": stamp, "updated_at": stamp})

@@ -4,6 +4,7 @@ Both forms admit order lines by the same code, so every report gives the same re
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,14 @@ class Star(ABC):
         how the rows are arranged.
         """
 
+    @abstractmethod
+    def product_sales(self, *measures: Column, per: Sequence[Column] = ()) -> DataFrame:
+        """The :attr:`catalog`, with ``measures`` over each product's lines, further split ``per`` those expressions.
+
+        Lines are added up before they meet the catalog, so a popular product weighs no more in that join than any
+        other. A product without lines has one row, with nulls.
+        """
+
     @abstractmethod
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         """Those of ``rows`` whose column ``day`` holds a day of the calendar."""
@@ -87,6 +96,12 @@ class Star(ABC):
         dimensions grow with the business, so whether one is broadcast is left to Spark's check of its size. Orders and
         lines never are: they compress so well that their file size says little about their size in memory.
         """
+        lines, headers = _with_amounts(details), self._headers(orders)
+        if by_order:
+            return lines.join(products, "product_id").join(headers, "order_id")
+        return lines.join(headers, "order_id").join(products, "product_id")
+
+    def _headers(self, orders: DataFrame) -> DataFrame:
         headers = orders.selectExpr(
             "id AS order_id",
             "customer_id",
@@ -98,15 +113,12 @@ class Star(ABC):
             "shipping_fee AS freight",
         )
         headers = self.within_calendar(headers, "order_date")
-        headers = self.with_key(self.with_key(headers, CUSTOMER), EMPLOYEE).hint("merge")
-        lines = (
-            details.where(has_storable_amounts())
-            .withColumnRenamed("id", "line_id")
-            .withColumns({"gross_amount": gross_amount(LINE_AMOUNT), "net_amount": net_amount(LINE_AMOUNT)})
-        )
-        if by_order:
-            return lines.join(products, "product_id").join(headers, "order_id")
-        return lines.join(headers, "order_id").join(products, "product_id")
+        return self.with_key(self.with_key(headers, CUSTOMER), EMPLOYEE).hint("merge")
+
+
+def _with_amounts(details: DataFrame) -> DataFrame:
+    amounts = {"gross_amount": gross_amount(LINE_AMOUNT), "net_amount": net_amount(LINE_AMOUNT)}
+    return details.where(has_storable_amounts()).withColumnRenamed("id", "line_id").withColumns(amounts)
 
 
 class SourceStar(Star):
@@ -156,6 +168,10 @@ class SourceStar(Star):
         admitted = self.admit(self.sources.order_details, self.sources.orders, products, by_order)
         return admitted.selectExpr(*LINE_COLUMNS, *attributes)
 
+    def product_sales(self, *measures: Column, per: Sequence[Column] = ()) -> DataFrame:
+        lines = _with_amounts(self.sources.order_details).join(self._headers(self.sources.orders), "order_id")
+        return self.catalog.join(lines.groupBy("product_id", *per).agg(*measures), "product_id", "left")
+
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         return rows.where(F.col(day).between(self.first_day, self.last_day))
 
@@ -201,7 +217,10 @@ class StoredStar(Star):
         if not attributes:
             return lines
         described = self.products if set(attributes) <= set(self.products.columns) else self.catalog
-        return lines.join(described.select("product_key", *attributes), "product_key")
+        return lines.join(described.select("product_key", *attributes), "product_key", "left")
+
+    def product_sales(self, *measures: Column, per: Sequence[Column] = ()) -> DataFrame:
+        return self.catalog.join(self.lines().groupBy("product_key", *per).agg(*measures), "product_key", "left")
 
     def within_calendar(self, rows: DataFrame, day: str) -> DataFrame:
         return rows.join(self.calendar.selectExpr(f"full_date AS {day}"), day, "left_semi")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.session import enable_skew_handling
+from spendmart.session import apply_job_defaults
 from spendmart.storage.scratch import scratch_path
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.schema import STAR_TABLES
@@ -12,7 +12,7 @@ class Warehouse:
     """The star's tables, and those that its loads keep beside them, under one folder of a shared file system."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        enable_skew_handling(spark)
+        apply_job_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -6,6 +6,7 @@ import pytest
 from spendmart.operators.ordered import HOT_GROUP_MIN_ROWS
 from spendmart.session import create_session
 from spendmart.sources.tables import Sources
+from spendmart.warehouse.build import build_temporary_warehouse
 from spendmart.warehouse.store import Warehouse
 from tests.odd_rows import odd_tables
 from tests.support import write_sources
@@ -33,6 +34,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -43,11 +49,22 @@ def empty_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
 def odd_sources(spark, odd_dir) -> Sources:
     return Sources(spark, odd_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_warehouse(odd_sources) -> Warehouse:
+    """Shared by all tests, so its star must not be changed."""
+    return build_temporary_warehouse(odd_sources)
+
+
 @pytest.fixture
 def make_sources(spark, tmp_path_factory):
     """Makes sources from rows given as dictionaries, by table name without its ``src_``."""

@@ -1,18 +1,25 @@
-"""Writing small source tables, and comparing results with SQL."""
+"""Writing small source tables, comparing results, and making jobs fail."""
 
+import json
+import math
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.catalog import Query
 from spendmart.definitions import sql_definition, with_shared_terms
 from spendmart.sources.schemas import SOURCE_SCHEMAS
+from spendmart.storage.files import Folder
+from spendmart.storage.table import TableSpec
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
@@ -25,14 +32,13 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
 
 
 def land(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to a source table."""
-    columns = SOURCE_SCHEMAS[f"src_{name}"].replace("timestamp_ntz", "timestamp")
-    with duckdb.connect() as database:
-        schema = pa.table(database.execute(f"CREATE TABLE layout ({columns})").table("layout")).schema
+    """Add one file to a source table. It is hidden until it is complete, as a stream may be watching."""
+    schema = _arrow_schema(f"src_{name}")
     assert {column for row in rows for column in row} <= set(schema.names)
-    table_folder = Path(folder, f"src_{name}.parquet")
-    table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / f"{uuid.uuid4().hex}.parquet")
+    draft = Path(folder, f"src_{name}.parquet", "_draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def run_sql(folder: Path | str, statement: str) -> list[dict]:
@@ -78,6 +84,60 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_good_cover(holders: list[int], offers: set[tuple[int, int]]) -> None:
+    """``holders`` offer every item, none can be spared, and they are at most a tenth more than the greedy rule takes."""
+    held = Counter(item for item, holder in offers if holder in holders)
+    assert held.keys() == {item for item, _ in offers}
+    assert sorted({holder for item, holder in offers if holder in holders and held[item] == 1}) == sorted(holders)
+
+    greedy_count = 0
+    while offers:
+        gains = Counter(holder for _, holder in offers)
+        best = max(sorted(gains), key=gains.get)
+        covered = {item for item, holder in offers if holder == best}
+        offers = {(item, holder) for item, holder in offers if item not in covered}
+        greedy_count += 1
+    assert len(holders) <= greedy_count + math.ceil(greedy_count / 10)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_before_commit(spec: TableSpec) -> Iterator[None]:
+    """Make the job in the block die after it has written rows for ``spec`` but before they count."""
+    write_new = Folder.write_new
+
+    def write_or_crash(folder: Folder, name: str, text: str) -> None:
+        creates_table = json.loads(text)["number"] == 1
+        if folder.path.endswith(f"/{spec.name}/versions") and not creates_table:
+            raise OSError("simulated crash")
+        write_new(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "write_new", write_or_crash)
+        yield
+
+
+@cache
+def _arrow_schema(table: str) -> pa.Schema:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE TABLE layout ({SOURCE_SCHEMAS[table].replace('timestamp_ntz', 'timestamp')})")
+        return pa.table(database.table("layout")).schema
+
+
 def _sorted(rows: Iterable[dict]) -> list[dict]:
     return sorted(rows, key=lambda row: [_nulls_first(value) for value in row.values()])
 

@@ -12,8 +12,8 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, odd_dir, empty_dir):
-    return {"sample": str(data_dir / "sf0.001"), "odd": odd_dir, "empty": empty_dir}
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmart.catalog import QUERIES
 from spendmart.plans import audit, publish
 from spendmart.plans.maintenance import compact_warehouse
-from spendmart.plans.refresh import refresh_histories, refresh_warehouse
+from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals
 from spendmart.session import create_session
 from spendmart.sources.staging import StagedSources, profile, stage_extracts
@@ -18,6 +18,7 @@ from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, unused_folders
 from spendmart.streaming.jobs import STREAM_JOBS
 from spendmart.warehouse.build import build_warehouse, load_dimensions
+from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.incremental import load_batch
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
@@ -48,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        if {"source", "warehouse"} <= set(folders):
+        if "source" in folders and name not in ("stream", "query"):
             added.add_argument("--staged", action="store_true", help="the source is a folder that 'stage' wrote")
         return added
 
@@ -88,7 +89,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _stage(spark: SparkSession, options: Namespace) -> None:
     """Land CSV extracts as typed staging tables and profile them."""
-    _show(profile(stage_extracts(spark, options.extracts, options.staging)))
+    staged = stage_extracts(spark, options.extracts, options.staging)
+    _show(profile(staged))
+    for name in staged.names():
+        print(f"{name}: {staged.rejected(name).count()} records set aside")
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -114,12 +118,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Merge the change logs into the dated versions of suppliers and products."""
-    refresh_histories(*_source_and_warehouse(spark, options))
+    load_histories(*_source_and_warehouse(spark, options))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that have landed since its last run."""
-    job = STREAM_JOBS[options.job](*_source_and_warehouse(spark, options))
+    job = STREAM_JOBS[options.job](Sources(spark, options.source), Warehouse(spark, options.warehouse))
     job.start(options.every, options.files_per_batch).awaitTermination()
 
 

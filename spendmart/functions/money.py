@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 LINE_AMOUNT = "decimal(12,2)"
 
+_CENT = Decimal("0.01")
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -40,9 +42,19 @@ def money_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
+def in_cents(amount: Column | str) -> Column:
+    """Money as an integer, which Spark adds up and shuffles much faster than the wide decimal of a sum."""
+    return (_column(amount) * 100).cast("bigint")
+
+
+def total_of_cents(cents: Column | str) -> Column:
+    """Aggregate: the sum of ``cents`` as money, 0 if there is nothing to add."""
+    return money_or_zero(F.sum(cents) * F.lit(_CENT))
+
+
 def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of ``amount`` as money, 0 if there is nothing to add."""
-    return money_or_zero(F.sum(amount))
+    """Aggregate: the sum of ``amount``, which has at most two decimals, as money; 0 if there is nothing to add."""
+    return total_of_cents(in_cents(amount))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:

@@ -10,7 +10,7 @@ _TOTAL = "decimal(38,2)"
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:
-    """From ``(node, parent, amount)``, give each node its ``top`` and ``depth`` and its subtree's ``size`` and ``total``.
+    """Give each ``(node, parent, amount)`` its ``top`` and ``depth``, and its subtree's ``size`` and ``total``.
 
     A null or unknown parent ends a chain. A chain that runs into a loop has no top and no depth, and the subtree of a
     node on a loop is everything that leads into that loop.

@@ -10,7 +10,7 @@ The order must tell the rows of a group apart, so end it with a unique column.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendmart.storage.scratch import materialize
@@ -31,7 +31,11 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in the four pieces that are needed to compute it slice by slice."""
+    """A window function in the four pieces that are needed to compute it slice by slice.
+
+    ``within`` is the function over the rows of one slice. ``summary`` aggregates a slice to one value, ``carried``
+    derives from the summaries of a group what each slice needs of the others, and ``combine`` puts the two together.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[], Column]
@@ -119,7 +123,7 @@ def scan(
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows in ``order`` without gaps, starting just past ``after``, with a single shuffle."""
-    sliced = _slice(rows, order)
+    sliced = _slice(rows.repartitionByRange(*order), order)
     extents = sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_POSITION)).collect()
     shifts = [0] * (max((extent[0] for extent in extents), default=0) + 1)
     for slice_number, size, first_position in sorted(extents):
@@ -134,9 +138,8 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
 
     Their sizes are estimated from a sample. A wrong guess changes how a group is computed, never its result.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get(_ADAPTIVE_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(HOT_GROUP_MIN_ROWS, str(_DEFAULT_HOT_GROUP_MIN_ROWS)))
+    partitions = _shuffle_partitions(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_MIN_ROWS, str(_DEFAULT_HOT_GROUP_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
     sizes = rows.select(F.xxhash64(*by).alias(_GROUP)).sample(fraction, seed=0).rollup(_GROUP).count()
     largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(partitions + 1)
@@ -145,10 +148,14 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
     return [group for group, size in found.items() if size * partitions > all_rows]
 
 
-def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the sorted rows into slices. They are stored because Spark draws new range bounds for every job."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slice(ranges: DataFrame, order: Order) -> DataFrame:
+    """Make each range partition a sorted slice. They are stored because Spark draws new range bounds for every job."""
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(places))
 
 
 def _scan_whole_groups(rows: DataFrame, by: Sequence[str], order: Order, measures: dict[str, Measure]) -> DataFrame:
@@ -157,8 +164,13 @@ def _scan_whole_groups(rows: DataFrame, by: Sequence[str], order: Order, measure
 
 
 def _scan_in_slices(rows: DataFrame, by: Sequence[str], order: Order, measures: dict[str, Measure]) -> DataFrame:
-    group = F.struct(*by) if by else F.lit(0)
-    sliced = _slice(rows.withColumn(_GROUP, group), [*by, *order])
+    keys = [*by, *order]
+    if by:
+        # Left to itself Spark would merge slices by their bytes, and the rows of a hot group compress very well.
+        ranges = rows.repartitionByRange(_shuffle_partitions(rows.sparkSession), *keys)
+    else:
+        ranges = rows.repartitionByRange(*keys)
+    sliced = _slice(ranges.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)), keys)
 
     # One row per slice and hot group, so at most twice the number of shuffle partitions: safe to broadcast.
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(*(m.summary().alias(name) for name, m in measures.items()))

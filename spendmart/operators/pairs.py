@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmart.operators.frames import join_back
 from spendmart.storage.scratch import materialize
 
 # In a group of up to this many members, pairing costs little more than reading them.
@@ -19,9 +18,11 @@ def frequent_pairs(members: DataFrame, min_groups: int, small_group: int = SMALL
     that qualifies can't owe all its groups to those, so it is found in the others (prefix filtering; Chaudhuri, Ganti
     and Kaushik, 2006). The groups set aside are then looked up only for pairs that they could lift over the threshold.
     """
-    items = materialize(_frequent_items(members, min_groups, small_group))
-    searched = members.join(items, "item").where("NOT array_contains(set_aside, group)")
-    searched = materialize(searched.select("group", "item", F.size("set_aside").alias("spare")))
+    large = materialize(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small_group))
+    in_large = members.join(large, "group")
+    items = materialize(_frequent_items(members, in_large, min_groups))
+    searched = members.join(large, "group", "left").join(items, "item").where("NOT array_contains(set_aside, group)")
+    searched = materialize(searched.select("group", "size", "item", F.size("set_aside").alias("spare")))
 
     found = (
         pair_members(searched, small_group)
@@ -35,7 +36,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, small_group: int = SMALL
         "item", F.expr("if(array_contains(set_aside_a, group), item_b, item_a)")
     )
     return (
-        lookups.join(members.withColumn("is_member", F.lit(True)), ["group", "item"], "left")
+        lookups.join(in_large.selectExpr("group", "item", "true AS is_member"), ["group", "item"], "left")
         .groupBy("item_a", "item_b", "groups_a", "groups_b")
         .agg((F.max("seen") + F.count("is_member")).alias("shared_groups"))
         .where(F.col("shared_groups") >= min_groups)
@@ -67,23 +68,21 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 def pair_members(members: DataFrame, block_size: int = SMALL_GROUP) -> DataFrame:
     """Pair up rows of the same ``group``, lower ``item`` first; the columns get the suffixes ``_a`` and ``_b``.
 
-    Only for groups whose pairs are all wanted. A large group is cut into blocks that different tasks pair up.
+    Only for groups whose pairs are all wanted. A large group is cut into blocks that different tasks pair up, by the
+    column ``size``, which may be null for small groups.
     """
-    sizes = members.groupBy("group").count().where(F.col("count") > block_size)
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    sized = join_back(members, sizes, "group", "left")
-    in_all_blocks = sized.select(*members.columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    in_own_block = sized.select(*members.columns, F.pmod(F.xxhash64("item"), blocks).alias("block"))
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    in_all_blocks = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_own_block = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
     same_block = F.expr("group_a = group_b AND block_a = block_b AND item_a < item_b")
     return _suffixed(in_all_blocks, "a").join(_suffixed(in_own_block, "b"), same_block).drop("block_a", "block_b")
 
 
-def _frequent_items(members: DataFrame, min_groups: int, small_group: int) -> DataFrame:
-    """Items that are in enough ``groups`` to be part of a pair, each with the large groups that it has ``set_aside``."""
-    large = members.groupBy("group").count().where(F.col("count") > small_group)
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "group"))
+def _frequent_items(members: DataFrame, in_large: DataFrame, min_groups: int) -> DataFrame:
+    """Items in enough ``groups`` to be part of a pair, each with the large groups that it has ``set_aside``."""
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "group"))
     # Spark applies a limit on row_number before the shuffle too, so a popular item doesn't flood one task.
-    largest = join_back(members, large, "group").withColumn("place", place).where(F.col("place") < min_groups)
+    largest = in_large.withColumn("place", place).where(F.col("place") < min_groups)
     set_aside = largest.groupBy("item").agg(F.collect_list("group").alias("set_aside"))
     items = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_groups)
     return items.join(set_aside, "item", "left").withColumn("set_aside", F.coalesce("set_aside", F.array()))

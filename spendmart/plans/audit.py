@@ -17,6 +17,7 @@ from spendmart.warehouse.store import Warehouse
 # Which rows of a check are findings. In the checks not named here, every row is one.
 _FINDINGS = {
     "required_values": "NOT passed",
+    "dimension_keys": "NOT passed",
     "foreign_keys": "NOT passed",
     "fact_grain": "grain IN ('order_line_key', 'source_line') AND NOT holds",
     "reconciliation": f"fact_rows != if(outcome = '{reconciliation.LOADED}', line_count, 0)",
@@ -37,6 +38,7 @@ def publish_checks(sources: Sources, warehouse: Warehouse, output_dir: str) -> l
         "orphan_references": partial(source_checks.orphan_references, sources),
         "double_entries": partial(anomalies.double_entries, sources.order_details),
         "price_outliers": partial(anomalies.price_outliers, sources.order_details),
+        "dimension_keys": partial(star_checks.dimension_keys, star),
         "foreign_keys": partial(star_checks.foreign_keys, star),
         "fact_grain": partial(star_checks.grains, star.fact),
         "reconciliation": reconcile,

@@ -2,13 +2,13 @@
 
 from spendmart.storage.table import Table
 from spendmart.streaming.jobs import STREAM_JOBS
-from spendmart.warehouse.history import PRODUCT_HISTORY, SUPPLIER_HISTORY
+from spendmart.warehouse.history import HISTORIES
 from spendmart.warehouse.schema import STAR_TABLES
 from spendmart.warehouse.store import Warehouse
 
 _GROWING_TABLES = (
     *STAR_TABLES,
-    *(spec for history in (SUPPLIER_HISTORY, PRODUCT_HISTORY) for spec in (history.images, history.versions)),
+    *(spec for history in HISTORIES for spec in (history.images, history.versions)),
     *(spec for job in STREAM_JOBS.values() for spec in job.tables),
 )
 

@@ -6,7 +6,9 @@ SELECT 'supplier_performance', (SELECT count(*) FROM src_suppliers), 'late lines
 FROM fact_lines WHERE shipped_day > required_date
 UNION ALL
 SELECT 'inventory_risk', count(*), 'units short', coalesce(sum(shortfall), 0)::bigint
-FROM (SELECT *, reorder_level::bigint - units_in_stock - coalesce(units_on_order, 0) AS shortfall FROM supplied_products)
+FROM (
+    SELECT *, reorder_level::bigint - units_in_stock - coalesce(units_on_order, 0) AS shortfall FROM supplied_products
+)
 WHERE discontinued = 0 AND shortfall >= 0
 UNION ALL
 SELECT 'discount_analysis', count(DISTINCT product_id) + count(DISTINCT [category_name]) + least(count(*), 1),

@@ -36,10 +36,11 @@ def price_outliers(details: DataFrame, factor: int = 10, min_lines: int = 5) ->
     """
     lines = details.where("product_id IS NOT NULL AND unit_price > 0")
     medians = exact_quantiles(lines, ["product_id"], "unit_price", {"usual_price": Fraction(1, 2)})
+    medians = medians.withColumnRenamed("value_count", "product_lines")
     price, usual = F.col("unit_price"), F.col("usual_price")
     return (
-        join_back(lines, medians.where(F.col("value_count") >= min_lines), "product_id")
+        join_back(lines, medians.where(F.col("product_lines") >= min_lines), "product_id")
         .withColumn("direction", F.when(price >= usual * factor, "high").when(price * factor <= usual, "low"))
         .where("direction IS NOT NULL")
-        .selectExpr("id AS line_id", "product_id", "unit_price", "usual_price", "direction", "value_count AS product_lines")
+        .selectExpr("id AS line_id", "product_id", "unit_price", "usual_price", "direction", "product_lines")
     )

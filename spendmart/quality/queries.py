@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.operators.frames import union_all
 from spendmart.quality import anomalies, reconciliation, source_checks, star_checks
 from spendmart.session import run_together
 from spendmart.sources.tables import Sources
-from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse
+from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse, load_dimensions
+from spendmart.warehouse.history import HISTORIES, load_histories
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
@@ -41,6 +43,20 @@ def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.price_outliers(Sources(spark, source_dir).order_details)
 
 
+def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls and repeats in the primary keys and source ids of the loaded dimensions."""
+    warehouse = Warehouse.temporary(spark)
+    load_dimensions(Sources(spark, source_dir), warehouse)
+    return star_checks.dimension_keys(StoredStar(warehouse))
+
+
+def check_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, overlaps and missing current versions in the loaded histories of suppliers and products."""
+    warehouse = Warehouse.temporary(spark)
+    load_histories(Sources(spark, source_dir), warehouse)
+    return union_all(star_checks.version_chains(warehouse, history) for history in HISTORIES)
+
+
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine foreign keys of the loaded star, with the rows that break each."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))

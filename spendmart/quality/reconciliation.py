@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.money import LINE_AMOUNT, gross_amount, money_or_zero, net_amount
+from spendmart.functions.money import LINE_AMOUNT, gross_amount, money_or_zero, net_amount, total
 from spendmart.operators.frames import labels
 from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.sources.tables import Sources
@@ -71,7 +71,7 @@ def outcomes(sources: Sources, warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
-            F.sum("net").alias("net_amount"),
+            total("net").alias("net_amount"),
             F.sum("count").alias("fact_rows"),
         )
     )

@@ -1,6 +1,6 @@
 """Checks on the source tables, to be run before a load. Each reads a table once for all of its rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.text import FULL_NAME
@@ -62,17 +62,18 @@ def missing_values(sources: Sources) -> DataFrame:
 def values_out_of_bounds(sources: Sources) -> DataFrame:
     """Every value that is too long or outside its domain, with its length or itself as ``measured``. Nulls pass."""
 
+    def if_outside(measure: str, lowest: int, highest: int) -> Column:
+        return F.expr(f"if({measure} BETWEEN {lowest} AND {highest}, NULL, {measure})::decimal(18,4)")
+
     def check(table: str) -> DataFrame:
-        rules = [(column, column, *bounds) for column, bounds in DOMAINS.get(table, {}).items()]
+        breaches = {column: if_outside(column, *bounds) for column, bounds in DOMAINS.get(table, {}).items()}
         for column, limit in MAX_LENGTHS.get(table, {}).items():
-            rules.append((column, f"length({FULL_NAME if column == 'name' else column})", 0, limit))
-        breaks = {column: f"({measure} < {low} OR {measure} > {high})" for column, measure, low, high in rules}
-        measures = (f"if({breaks[column]}, {measure}::decimal(18,4), NULL) AS {column}" for column, measure, *_ in rules)
+            breaches[column] = if_outside(f"length({FULL_NAME if column == 'name' else column})", 0, limit)
         return (
             sources.table(table)
-            .where(" OR ".join(breaks.values()))
-            .selectExpr(f"'{table}' AS table_name", "id", *measures)
-            .unpivot(["table_name", "id"], list(breaks), "column_name", "measured")
+            .withColumns({"table_name": F.lit(table), **breaches})
+            .where(F.coalesce(*breaches).isNotNull())
+            .unpivot(["table_name", "id"], list(breaches), "column_name", "measured")
             .where("measured IS NOT NULL")
         )
 

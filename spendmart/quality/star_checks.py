@@ -7,6 +7,7 @@ from spendmart.functions.money import total
 from spendmart.operators.frames import union_all
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER
+from spendmart.warehouse.history import History
 from spendmart.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -14,10 +15,12 @@ from spendmart.warehouse.schema import (
     DIM_PRODUCT,
     DIM_SHIPPER,
     DIM_SUPPLIER,
+    DIMENSION_TABLES,
     FACT_ORDER_LINES,
     STAR_TABLES,
 )
 from spendmart.warehouse.star import StoredStar
+from spendmart.warehouse.store import Warehouse
 
 # The star's foreign keys: the checked table, its column, and the dimension that the column points to.
 FOREIGN_KEYS = {
@@ -41,6 +44,13 @@ GRAINS = {
     "order_product_terms": ("order_id", "product_key", "unit_price", "quantity", "discount"),
 }
 
+_DISTINCT_COUNTS = {
+    "distinct_lines": "line_id",
+    "order_count": "order_id",
+    "customer_count": "customer_key",
+    "product_count": "product_key",
+}
+
 
 def table_totals(star: StoredStar) -> DataFrame:
     """One row per table of the star with its rows, keys and range of source ids, and the fact's net total."""
@@ -61,6 +71,39 @@ def table_totals(star: StoredStar) -> DataFrame:
     return union_all(map(summarize, STAR_TABLES))
 
 
+def dimension_keys(star: StoredStar) -> DataFrame:
+    """One row for each dimension's primary key and source id. A null or a repeat there would lose or double facts."""
+
+    def check(spec: TableSpec, column: str) -> DataFrame:
+        return star.read(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"'{column}' AS column_name",
+            "count(*) AS row_count",
+            f"count(*) - count({column}) AS null_keys",
+            f"count({column}) - count(DISTINCT {column}) AS surplus_rows",
+        )
+
+    checks = union_all(check(spec, column) for spec in DIMENSION_TABLES for column in spec.schema.names[:2])
+    return checks.withColumn("passed", F.expr("null_keys = 0 AND surplus_rows = 0"))
+
+
+def version_chains(warehouse: Warehouse, history: History) -> DataFrame:
+    """One row with the faults in a dimension's history that would make a lookup by date find no version, or two.
+
+    A link is broken where a version doesn't end just as the next begins, or isn't current although it is the last.
+    """
+    versions = warehouse.read(history.versions).withColumnRenamed(history.dimension.id, "id")
+    successors = versions.selectExpr("id", "version - 1 AS version", "valid_from AS next_from", "true AS has_next")
+    chains = versions.join(successors, ["id", "version"], "left").selectExpr(
+        f"'{history.versions.name}' AS table_name",
+        "count(DISTINCT id) AS id_count",
+        "count_if(is_current) AS current_versions",
+        "count_if(NOT valid_to <=> next_from OR is_current != (has_next IS NULL)) AS broken_links",
+        "count_if(valid_to <= valid_from) AS empty_versions",
+    )
+    return chains.withColumn("passed", F.expr("current_versions = id_count AND broken_links + empty_versions = 0"))
+
+
 def foreign_keys(star: StoredStar) -> DataFrame:
     """One row per foreign key with the rows whose key is null, which pass, and those whose key leads nowhere."""
 
@@ -103,15 +146,15 @@ def yearly_audit(star: StoredStar) -> DataFrame:
     lines = star.fact
     for dimension in dimensions:
         lines = lines.join(star.read(dimension.table).select(dimension.key, dimension.id), dimension.key, "left")
-    return lines.groupBy(F.col("order_year").alias("year")).agg(
+    years = lines.groupBy("order_year").agg(
         F.count("*").alias("line_count"),
-        F.count_distinct("line_id").alias("distinct_lines"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.count_distinct("product_key").alias("product_count"),
         total("net_amount").alias("net_amount"),
         F.count_if(F.expr(" OR ".join(f"{dimension.id} IS NULL" for dimension in dimensions))).alias("orphan_lines"),
     )
+    # Each count reads its own column. Together in one aggregation, they would copy every line five times.
+    for name, column in _DISTINCT_COUNTS.items():
+        years = years.join(star.fact.groupBy("order_year").agg(F.count_distinct(column).alias(name)), "order_year")
+    return years.selectExpr("order_year AS year", "line_count", *_DISTINCT_COUNTS, "net_amount", "orphan_lines")
 
 
 def _primary_key(spec: TableSpec) -> str:

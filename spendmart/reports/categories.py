@@ -24,18 +24,18 @@ def quarterly_spend(star: Star) -> DataFrame:
     )
     prior = F.lag("net_spend").over(Window.partitionBy("category_name").orderBy("year", "quarter"))
     return (
-        quarters.selectExpr(*_CATEGORY_YEAR, "quarter", "year || '-Q' || quarter AS period", "net_spend", "units_ordered")
-        .withColumn("prior_quarter_spend", prior)
+        quarters.withColumn("period", F.expr("year || '-Q' || quarter"))
+        .select(*_CATEGORY_YEAR, "quarter", "period", "net_spend", "units_ordered", prior.alias("prior_quarter_spend"))
         .withColumn("qoq_growth_pct", growth_percent("net_spend", "prior_quarter_spend"))
         .orderBy("category_name", "year", "quarter")
     )
 
 
 def fiscal_spend(star: Star, first_month: int = 7) -> DataFrame:
-    """Spend per category and fiscal quarter, for the fiscal year to date, and against the same quarter a year before."""
+    """Spend per category and fiscal quarter, for the fiscal year to date, and against that quarter a year before."""
     days = star.lines("category_name").groupBy("category_name", F.col("order_date").alias("full_date"))
     quarters = (
-        days.agg(F.sum("net_amount").alias("net"))
+        days.agg(total("net_amount").alias("net"))
         .join(with_fiscal_periods(star.calendar, first_month), "full_date")
         .groupBy("category_name", "fiscal_year", "fiscal_quarter")
         .agg(total("net").alias("net_spend"))
@@ -103,6 +103,7 @@ def supplier_concentration(star: Star) -> DataFrame:
 def top_suppliers(star: Star, places: int = 3) -> DataFrame:
     """The leading suppliers of each category and year, with their rank in the year before, however low that was."""
     ranked = scan(_supplier_spend(star), _CATEGORY_YEAR, [F.desc("net_spend"), "supplier_id"], place=row_number())
+    # Joined on a struct, within which a null category equals itself.
     year_before = ranked.selectExpr(
         "struct(category_name, year + 1 AS year, supplier_id) AS entry", "place AS prior_year_rank"
     )

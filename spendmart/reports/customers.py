@@ -71,7 +71,7 @@ def cohort_retention(star: Star) -> DataFrame:
     activity = materialize(
         star.lines(by_order=True)
         .groupBy("customer_key", quarter)
-        .agg(F.sum("net_amount").alias("net"))
+        .agg(total("net_amount").alias("net"))
         .withColumn("cohort", F.min("quarter").over(Window.partitionBy("customer_key")))
         .groupBy("cohort", "quarter")
         .agg(F.count("*").alias("customers"), total("net").alias("net"))

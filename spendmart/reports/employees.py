@@ -30,7 +30,7 @@ def sales_by_reporting_line(star: Star, source_employees: DataFrame) -> DataFram
     sales = (
         star.lines(by_order=True)
         .groupBy("employee_key")
-        .agg(F.sum("net_amount").alias("amount"))
+        .agg(total("net_amount").alias("amount"))
         .join(star.employees.selectExpr("employee_key", "employee_id AS node"), "employee_key")
     )
     nodes = source_employees.selectExpr("id AS node", "reports_to_id AS parent").join(sales, "node", "left")

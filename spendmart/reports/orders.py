@@ -31,8 +31,8 @@ def totals(orders: DataFrame, details: DataFrame) -> DataFrame:
     lines = lines.agg(
         F.count("*").alias("lines"),
         F.count_distinct("product_id").alias("products"),
-        F.sum(gross_amount()).alias("gross"),
-        F.sum("net_amount").alias("net"),
+        total(gross_amount()).alias("gross"),
+        total("net_amount").alias("net"),
     )
     figures = orders.withColumnRenamed("id", "order_id").join(lines, "order_id", "left")
     return (
@@ -55,9 +55,9 @@ def freight_per_line(orders: DataFrame, details: DataFrame) -> DataFrame:
 
     The running share is rounded rather than each line's own, so an order's parts add up to its fee exactly.
     """
-    lines = priced_lines(details).selectExpr("id AS line_id", "order_id", "net_amount", "greatest(net_amount, 0) AS weight")
+    lines = priced_lines(details).selectExpr("id AS line_id", "order_id", "net_amount")
     weighed = scan(
-        lines,
+        lines.withColumn("weight", F.greatest("net_amount", F.lit(0))),
         ["order_id"],
         ["line_id"],
         hot_groups(details, ["order_id"]),

@@ -48,8 +48,8 @@ def discount_leakage(star: Star) -> DataFrame:
     sales = star.product_sales(
         F.count("*").alias("lines"),
         F.count_if(F.col("discount") != 0).alias("discounted"),
-        F.sum("gross_amount").alias("gross"),
-        F.sum("net_amount").alias("net"),
+        total("gross_amount").alias("gross"),
+        total("net_amount").alias("net"),
     )
     product = ["category_name", "product_id", "product_name"]
     level = F.when(F.grouping("product_id") == 0, "product").when(F.grouping("category_name") == 0, "category")

@@ -45,6 +45,11 @@ def supplier_rolling_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return suppliers.rolling_spend(source_star(spark, source_dir))
 
 
+def supplier_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each supplier's prices moved from one year to the next, on like-for-like purchases."""
+    return suppliers.price_index(source_star(spark, source_dir))
+
+
 def category_spend_qoq(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and units per category and quarter, with quarter-over-quarter growth."""
     return categories.quarterly_spend(source_star(spark, source_dir))
@@ -212,7 +217,7 @@ def approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of line value per category and year, to set review thresholds."""
+    """Estimated median and upper percentiles of line value per category and year, to set approval limits."""
     return estimates.line_value_quantiles(source_star(spark, source_dir))
 
 

@@ -5,6 +5,7 @@ WITH months AS (
     LEFT JOIN fact_lines f ON f.category_name IS NOT DISTINCT FROM m.category_name AND month(order_day) = month_num
     GROUP BY m.category_name, month_num
 )
-SELECT * EXCLUDE (overall), round(if(overall > 0, 12 * net_spend / overall, NULL)::decimal(38, 12), 4) AS seasonal_index,
+SELECT * EXCLUDE (overall),
+    round(if(overall > 0, 12 * net_spend / overall, NULL)::decimal(38, 12), 4) AS seasonal_index,
     row_number() OVER (PARTITION BY category_name ORDER BY net_spend DESC, month_num) = 1 AS is_peak
 FROM months

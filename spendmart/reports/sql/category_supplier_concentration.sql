@@ -6,7 +6,8 @@ WITH shares AS (
     HAVING sum(net) > 0
 )
 SELECT category_name, year, count(*) AS supplier_count, sum(spend) AS net_spend,
-    round((100 * max(spend) / sum(spend))::decimal(38, 9), 2) AS top_share_pct, sum((100 * spend / overall) ** 2) AS hhi,
+    round((100 * max(spend) / sum(spend))::decimal(38, 9), 2) AS top_share_pct,
+    sum((100 * spend / overall) ** 2) AS hhi,
     count(*) FILTER (100 * ahead < 80 * overall) AS suppliers_for_80_pct
 FROM shares
 GROUP BY category_name, year

@@ -5,8 +5,8 @@ WITH year_ends AS (
 ),
 segments AS (
     SELECT y.customer_id, y.year, coalesce(sum(net) FILTER (f.year = y.year), 0) AS net_in_year,
-        if(sum(net) >= 10000, 'High', 'Low') || ' Value – ' || if(count(DISTINCT order_id) >= 10, 'Active', 'Infrequent')
-            AS to_segment
+        if(sum(net) >= 10000, 'High', 'Low') || ' Value – '
+            || if(count(DISTINCT order_id) >= 10, 'Active', 'Infrequent') AS to_segment
     FROM year_ends y JOIN fact_lines f ON f.customer_id = y.customer_id AND f.year <= y.year
     GROUP BY y.customer_id, y.year
 )

@@ -4,7 +4,8 @@ WITH marked AS (
     WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
 )
 SELECT id AS product_id, spell_no::int AS spell_no, first(changed_at ORDER BY changed_at NULLS FIRST) AS started_at,
-    last(next_at ORDER BY changed_at NULLS FIRST) AS ended_at, count(*) AS image_count, min(units_in_stock) AS lowest_stock
+    last(next_at ORDER BY changed_at NULLS FIRST) AS ended_at, count(*) AS image_count,
+    min(units_in_stock) AS lowest_stock
 FROM (SELECT *, sum(opens::int) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS spell_no FROM marked)
 WHERE is_low
 GROUP BY id, spell_no

@@ -1,7 +1,9 @@
 WITH sold AS (SELECT product_id, year, sum(net) AS net, sum(quantity)::bigint AS units FROM fact_lines GROUP BY ALL),
 changes AS (
-    SELECT category AS category_name, year, c.net, p.net AS prior_net, coalesce(c.net, 0) - coalesce(p.net, 0) AS change,
-        if(c.units > 0 AND p.units > 0, round((p.net * (c.units - p.units) / p.units)::decimal(38, 8), 2), NULL) AS volume
+    SELECT category AS category_name, year, c.net, p.net AS prior_net,
+        coalesce(c.net, 0) - coalesce(p.net, 0) AS change,
+        if(c.units > 0 AND p.units > 0, round((p.net * (c.units - p.units) / p.units)::decimal(38, 8), 2), NULL)
+            AS volume
     FROM sold c
     FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM sold) p USING (product_id, year)
     JOIN src_products ON id = product_id

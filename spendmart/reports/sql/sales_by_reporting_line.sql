@@ -1,7 +1,8 @@
 WITH RECURSIVE chains (member, superior) AS (
     SELECT id, id FROM src_employees
     UNION
-    SELECT member, m.id FROM chains JOIN src_employees e ON e.id = superior JOIN src_employees m ON m.id = e.reports_to_id
+    SELECT member, m.id
+    FROM chains JOIN src_employees e ON e.id = superior JOIN src_employees m ON m.id = e.reports_to_id
 ),
 tops AS (SELECT e.id FROM src_employees e ANTI JOIN src_employees m ON m.id = e.reports_to_id),
 upward AS (

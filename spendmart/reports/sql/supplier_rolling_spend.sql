@@ -1,5 +1,6 @@
 WITH purchases AS (
-    SELECT supplier_id, customer_id, date_trunc('month', order_day) AS month, sum(net) AS net FROM fact_lines GROUP BY ALL
+    SELECT supplier_id, customer_id, date_trunc('month', order_day) AS month, sum(net) AS net
+    FROM fact_lines GROUP BY ALL
 ),
 months AS (
     SELECT supplier_id,

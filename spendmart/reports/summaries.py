@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.money import ratio, total
+from spendmart.functions.money import in_cents, ratio, total_of_cents
 from spendmart.warehouse.star import Star
 
 
@@ -26,12 +26,13 @@ def headline_measures(star: Star) -> DataFrame:
     order, supplier_month = [*period, "customer_key", "order_id"], [*period, "supplier_key"]
     orders_and_suppliers = (
         with_year_and_month(star.lines(by_order=True))
+        .withColumns({"gross": in_cents("gross_amount"), "net": in_cents("net_amount")})
         .groupingSets([order, supplier_month], *period, *party, "order_id")
         .agg(
-            F.sum("gross_amount").alias("gross"),
-            F.sum("net_amount").alias("net"),
+            F.sum("gross").alias("gross"),
+            F.sum("net").alias("net"),
             F.sum("quantity").alias("units"),
-            F.max("freight").alias("fee"),
+            in_cents(F.max("freight")).alias("fee"),
             F.lit(1).alias("orders"),
         )
     )
@@ -43,14 +44,14 @@ def headline_measures(star: Star) -> DataFrame:
         return F.when(F.isnotnull("customer_key"), F.col(name))
 
     measures = parties.groupBy(*period).agg(
-        total(of_orders("gross")).alias("gross_spend"),
-        total(of_orders("net")).alias("net_spend"),
+        total_of_cents(of_orders("gross")).alias("gross_spend"),
+        total_of_cents(of_orders("net")).alias("net_spend"),
         F.sum(of_orders("units")).alias("units"),
         F.sum(of_orders("orders")).alias("order_count"),
         F.count("customer_key").alias("customer_count"),
         F.count("supplier_key").alias("supplier_count"),
-        ratio(total(of_orders("net")), F.sum(of_orders("orders"))).alias("avg_order_value"),
-        total(of_orders("fee")).alias("freight"),
+        ratio(total_of_cents(of_orders("net")), F.sum(of_orders("orders"))).alias("avg_order_value"),
+        total_of_cents(of_orders("fee")).alias("freight"),
     )
     return measures.select(period_level(), "*")
 
@@ -61,19 +62,24 @@ def spend_cube(star: Star) -> DataFrame:
     ``rolled_up`` tells a left-out axis from a true null: it adds 4 for the category, 2 for the country, 1 for the year.
     An order lies in one year, so order counts add up over years, and lines are cubed over the other two axes only.
     """
-    axes, order = ["category_name", "supplier_country"], ["order_id", "year"]
-    subsets = [axes, ["category_name"], ["supplier_country"], []]
-    per_order = (
-        star.lines(*axes, by_order=True)
-        .withColumn("year", F.year("order_date"))
-        .groupingSets([order + subset for subset in subsets], *order, *axes)
-        .agg(F.grouping_id().alias("subset"), F.sum("net_amount").alias("net"), F.count("*").alias("lines"))
-    )
-    cell = ["subset", *axes]
-    per_year = per_order.groupBy(*cell, "year").agg(
-        F.sum("net").alias("net"), F.sum("lines").alias("lines"), F.count("*").alias("orders")
+    # Unlike grouping sets, a generator leaves the lines arranged by order, so reducing them per order needs no shuffle.
+    in_every_subset = """stack(4,
+        0, category_name, supplier_country,
+        2, category_name, NULL,
+        4, NULL, supplier_country,
+        6, NULL, NULL
+    ) AS (subset, category_name, supplier_country)"""
+    cell = ["subset", "category_name", "supplier_country"]
+    per_year = (
+        star.lines("category_name", "supplier_country", by_order=True)
+        .withColumns({"year": F.year("order_date"), "net": in_cents("net_amount")})
+        .selectExpr("order_id", "year", "net", in_every_subset)
+        .groupBy(*cell, "year")
+        .agg(F.sum("net").alias("net"), F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"))
     )
     cube = per_year.groupingSets([[*cell, "year"], cell], *cell, "year").agg(
-        total("net").alias("net_spend"), F.sum("lines").alias("line_count"), F.sum("orders").alias("order_count")
+        total_of_cents("net").alias("net_spend"),
+        F.sum("lines").alias("line_count"),
+        F.sum("orders").alias("order_count"),
     )
-    return cube.selectExpr("int(subset * 2 + int(year IS NULL)) AS rolled_up", "* EXCEPT (subset)")
+    return cube.selectExpr("subset + int(year IS NULL) AS rolled_up", "* EXCEPT (subset)")

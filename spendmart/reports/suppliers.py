@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import month_number, month_start
-from spendmart.functions.money import money, money_or_zero, percent, ratio, total
+from spendmart.functions.money import growth_percent, money, money_or_zero, percent, ratio, total
 from spendmart.functions.rules import days_late, is_active
 from spendmart.operators.frames import join_back
 from spendmart.operators.ordered import group_sum, number_rows, running_sum, scan
@@ -79,11 +79,11 @@ def scorecard(star: Star) -> DataFrame:
     """Spend, reach, lateness and discount leakage of every supplier, idle ones included. Equal spend shares a rank."""
     sales = star.lines().groupBy("supplier_key")
     sales = sales.agg(
-        F.sum("net_amount").alias("net_spend"),
+        total("net_amount").alias("net_spend"),
         F.count_distinct("customer_key").alias("customer_count"),
         F.max("order_date").alias("last_order_date"),
         _late_percent().alias("late_pct"),
-        percent(F.sum("gross_amount") - F.sum("net_amount"), F.sum("gross_amount")).alias("leakage_pct"),
+        percent(total("gross_amount") - total("net_amount"), total("gross_amount")).alias("leakage_pct"),
     )
     assortment = star.products.where(is_active()).groupBy("supplier_key").agg(F.count("*").alias("active_products"))
     cards = (
@@ -116,6 +116,7 @@ def rolling_spend(star: Star, months: int = 12) -> DataFrame:
         .agg(F.sum("step").alias("step"), F.sum("net").alias("net"))
     )
 
+    # Each month with a step is repeated up to the next one, which fills the quiet months between them.
     last_month = steps.where("net IS NOT NULL").agg(F.max("month")).scalar()
     timeline = Window.partitionBy("supplier_key").orderBy("month")
     filled = (
@@ -135,6 +136,30 @@ def rolling_spend(star: Star, months: int = 12) -> DataFrame:
     )
 
 
+def price_index(star: Star) -> DataFrame:
+    """Per supplier and year, what the year before's purchases would have cost at this year's net prices.
+
+    This is a Laspeyres index. It covers the products with positive quantity and spend in both years, so neither a
+    change in volume nor one in assortment moves it.
+    """
+    sold = star.product_sales(
+        total("net_amount").alias("net"), F.sum("quantity").alias("units"), per=[F.year("order_date").alias("year")]
+    )
+    prior = F.lag(F.struct("year", "net", "units")).over(Window.partitionBy("product_id").orderBy("year"))
+    return (
+        sold.where("units > 0 AND net > 0")
+        .withColumn("prior", prior)
+        .where("prior.year = year - 1")
+        .groupBy("supplier_id", "supplier", "year")
+        .agg(
+            F.count("*").alias("compared_products"),
+            total("prior.net").alias("at_prior_prices"),
+            total(ratio(F.expr("net * prior.units"), "units")).alias("at_current_prices"),
+        )
+        .withColumn("price_change_pct", growth_percent("at_current_prices", "at_prior_prices"))
+    )
+
+
 def _late_lines() -> Column:
     return F.count_if(days_late() > 0)
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from spendmart.operators.frames import union_all
 from spendmart.session import run_together
-from spendmart.sources.schemas import EXTRACTS
+from spendmart.sources.schemas import CHANGE_LOGS, EXTRACTS, SOURCE_SCHEMAS
 from spendmart.sources.tables import Sources
+from spendmart.storage.files import Folder
 from spendmart.storage.table import Table, TableSpec
 
 # RFC 4180 with a header and line feeds. An empty field is null, and empty text is written as "".
@@ -28,6 +29,10 @@ _RAW = "raw_record"
 class StagedSources(Sources):
     """The accepted records of a staging folder, to build a warehouse from."""
 
+    def names(self) -> list[str]:
+        """The tables that have been staged."""
+        return list(filter(Folder(self.spark, self.folder).holds, SOURCE_SCHEMAS))
+
     def rejected(self, name: str) -> DataFrame:
         """The records of an extract that didn't fit its schema, as text, with the file that each came from."""
         return self._staged(name).where("status = 'rejected'").select("source_file", _RAW)
@@ -45,17 +50,18 @@ def write_extract(rows: DataFrame, folder: str) -> None:
 
 
 def stage_extracts(spark: SparkSession, extracts_dir: str, staging_dir: str) -> StagedSources:
-    """Read the CSV files in ``<extracts_dir>/<table>/`` into one staging table per source table.
+    """Read the CSV files in ``<extracts_dir>/<table>/`` into one staging table each. Change logs may be absent.
 
     The files are parsed once: accepted and rejected records go to separate partitions of the same write. As text may
     hold line breaks, a file can't be split between tasks, so a large extract should come in many files.
     """
 
     def stage(name: str) -> None:
-        records = _read_extract(spark, f"{extracts_dir}/{name}", StructType.fromDDL(EXTRACTS[name]))
+        records = _read_extract(spark, f"{extracts_dir}/{name}", StructType.fromDDL(SOURCE_SCHEMAS[name]))
         Table(spark, staging_dir, _staging_table(name)).replace(records)
 
-    run_together(spark, *(partial(stage, name) for name in EXTRACTS))
+    logs = filter(Folder(spark, extracts_dir).holds, CHANGE_LOGS)
+    run_together(spark, *(partial(stage, name) for name in [*EXTRACTS, *logs]))
     return StagedSources(spark, staging_dir)
 
 
@@ -65,7 +71,7 @@ def profile(sources: Sources) -> DataFrame:
 
 
 def _staging_table(name: str) -> TableSpec:
-    columns = f"{EXTRACTS[name]}, source_file string, {_RAW} string, status string"
+    columns = f"{SOURCE_SCHEMAS[name]}, source_file string, {_RAW} string, status string"
     return TableSpec(name, columns, partition_by=["status"])
 
 

@@ -19,21 +19,22 @@ def substitution_groups(suppliers: DataFrame, offers: DataFrame) -> DataFrame:
     """Every supplier with the group of those it is linked to, through any chain of jointly offered products."""
     offers = materialize(offers)
     # All suppliers of a product are in one group, so counting it for one of them counts it once for the group.
-    products = offers.groupBy("product_id").agg(F.min("supplier_id").alias("supplier_id")).groupBy("supplier_id").count()
+    products = offers.groupBy("product_id").agg(F.min("supplier_id").alias("supplier_id"))
     return _grouped(
-        suppliers.selectExpr("id AS supplier_id").join(products, "supplier_id", "left"),
+        suppliers.selectExpr("id AS supplier_id").join(products.groupBy("supplier_id").count(), "supplier_id", "left"),
         edges_by_shared_key(offers, "supplier_id", "product_id"),
         F.expr("coalesce(sum(count), 0) AS group_products"),
     ).select("supplier_id", "group_id", "group_size", "group_products")
 
 
 def duplicate_groups(star: Star) -> DataFrame:
-    """Every supplier record with the group it joins through any chain of equal names or phones, and the group's spend."""
+    """Every supplier record with the group that any chain of equal names or phones puts it in, and their spend."""
     keys = F.create_map(F.lit("name"), name_key("company_name"), F.lit("phone"), phone_key("phone"))
     clues = star.suppliers.select("supplier_id", F.explode(F.map_entries(keys)).alias("clue")).where("clue.value != ''")
-    spend = star.lines().groupBy("supplier_key").agg(F.sum("net_amount").alias("net"))
+    spend = star.lines().groupBy("supplier_key").agg(total("net_amount").alias("net"))
+    suppliers = star.suppliers.join(spend, "supplier_key", "left")
     return _grouped(
-        star.suppliers.join(spend, "supplier_key", "left").select("supplier_id", money_or_zero("net").alias("net_spend")),
+        suppliers.select("supplier_id", money_or_zero("net").alias("net_spend")),
         edges_by_shared_key(clues, "supplier_id", "clue"),
         total("net_spend").alias("group_net_spend"),
     ).select("supplier_id", "group_id", "group_size", "net_spend", "group_net_spend")
@@ -47,10 +48,10 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     records = suppliers.select(
         name_key("company").alias("text"), F.struct("id", "company", "country_region").alias("record")
     ).where(F.length("text") >= MIN_NAME_LENGTH)
-    names = materialize(records.groupBy("text").agg(F.min("record.id").alias("item"), F.count("*").alias("records")))
+    names = materialize(records.groupBy("text").agg(F.min("record.id").alias("item"), F.count("*").alias("size")))
 
-    namesakes = records.join(names.where("records > 1"), "text", "left_semi")
-    equal = pair_members(namesakes.selectExpr("text AS group", "record.id AS item", "record"))
+    namesakes = records.join(names.where("size > 1"), "text")
+    equal = pair_members(namesakes.selectExpr("item AS group", "size", "record.id AS item", "record"))
     near = (
         one_edit_pairs(names.select("item", "text"))
         .join(records.toDF("text_a", "record_a"), "text_a")
@@ -67,9 +68,8 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
 def _grouped(suppliers: DataFrame, links: DataFrame, group_figure: Column) -> DataFrame:
     """``suppliers`` with the lowest id, the size and ``group_figure`` of the group that ``links`` puts each in."""
     components = connected_components(links).withColumnRenamed("node", "supplier_id")
-    members = materialize(
-        suppliers.join(components, "supplier_id", "left").withColumn("component", F.coalesce("component", "supplier_id"))
-    )
+    members = suppliers.join(components, "supplier_id", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "supplier_id")))
     groups = members.groupBy("component").agg(
         F.min("supplier_id").alias("group_id"), F.count("*").alias("group_size"), group_figure
     )

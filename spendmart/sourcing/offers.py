@@ -38,7 +38,7 @@ def single_source_exposure(star: Star, offers: DataFrame) -> DataFrame:
     """Per first supplier, the products and spend for which ``offers`` holds no alternative."""
     is_single = F.col("count") == 1
     return (
-        star.product_sales(F.sum("net_amount").alias("net"))
+        star.product_sales(total("net_amount").alias("net"))
         .where("net IS NOT NULL")
         .join(offers.groupBy("product_id").count(), "product_id", "left")
         .groupBy("supplier_id", "supplier")

@@ -32,13 +32,16 @@ class Batch:
         return {self.job: self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        return table.marks.get(self.job, -1) < self.number
+        last_applied = table.marks.get(self.job, -1)
+        if last_applied > self.number:
+            raise RuntimeError(f"{table.folder} is ahead of the checkpoint of {self.job}, which must have been reset.")
+        return last_applied < self.number
 
 
 class StreamJob(ABC):
     """Follows a source table as its files land. It can be stopped at any time and goes on from there when restarted.
 
-    ``name`` identifies its checkpoint, ``follows`` is the source table, and ``tables`` are those that its batches write.
+    ``name`` identifies its checkpoint, ``follows`` is the source table, and ``tables`` are those that it writes.
     """
 
     name: str

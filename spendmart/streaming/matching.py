@@ -3,13 +3,14 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import day_literal
 from spendmart.functions.money import net_amount
 from spendmart.operators.frames import union_all
 from spendmart.session import run_together
+from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.storage.table import TableSpec
 from spendmart.streaming.base import Batch, StreamJob
 
@@ -30,8 +31,7 @@ SEEN_ORDERS = TableSpec(
 
 WAITING_LINES = TableSpec(
     "matching_waiting_lines",
-    """order_id bigint, line_id bigint, product_id bigint, net_amount decimal(18,2), line_at timestamp_ntz, day date,
-    batch bigint""",
+    f"line_id bigint, {ORDER_DETAIL}, line_at timestamp_ntz, day date, batch bigint",
     sort_by=["day"],
 )
 
@@ -49,9 +49,7 @@ class OrderLineMatch(StreamJob):
 
     def read(self, files_per_batch: int | None) -> DataFrame:
         lines = self.sources.stream(self.follows, files_per_batch).where("order_id IS NOT NULL")
-        lines = lines.withColumn("net_amount", net_amount()).selectExpr(
-            "order_id", "id AS line_id", "product_id", "net_amount", "received_at AS line_at"
-        )
+        lines = lines.withColumnsRenamed({"id": "line_id", "received_at": "line_at"})
         orders = self.sources.stream("src_orders", files_per_batch).selectExpr(
             "id AS order_id", "customer_id", "order_date", "received_at AS order_at"
         )
@@ -60,12 +58,10 @@ class OrderLineMatch(StreamJob):
     def apply(self, batch: Batch) -> None:
         matched, seen, waiting = self.open_tables()
         arrivals = batch.rows.withColumn("batch", F.lit(batch.number))
-        first_day, last_day = arrivals.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
-            return
-        in_reach = F.col("day").between(day_literal(first_day - MATCH_WINDOW), day_literal(last_day + MATCH_WINDOW))
         # A repeated batch may find its own rows stored already, so only those of earlier batches are read.
-        earlier = in_reach & (F.col("batch") < batch.number)
+        earlier = F.col("batch") < batch.number
+        if batch.number > 0:
+            earlier &= _within_reach(arrivals)
 
         new_orders = arrivals.where("order_at IS NOT NULL").select(*SEEN_ORDERS.schema.names)
         new_lines = arrivals.where("line_at IS NOT NULL").select(*WAITING_LINES.schema.names)
@@ -88,9 +84,15 @@ class OrderLineMatch(StreamJob):
             table.replace(table.read().where(still_needed))
 
 
+def _within_reach(arrivals: DataFrame) -> Column:
+    """The days that ``arrivals`` can match, as literals, which let Parquet skip the stored rows of all others."""
+    reach = arrivals.agg(F.min("day") - MATCH_WINDOW.days, F.max("day") + MATCH_WINDOW.days).first()
+    return F.col("day").between(*map(day_literal, reach))
+
+
 def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
     in_time = F.col("line_at").between(F.col("order_at") - MATCH_WINDOW, F.col("order_at") + MATCH_WINDOW)
-    pairs = lines.join(orders, "order_id").where(in_time)
+    pairs = lines.join(orders, "order_id").where(in_time).withColumn("net_amount", net_amount())
     return pairs.selectExpr(
         "line_id", "order_id", "product_id", "customer_id", "order_date",
         "greatest(line_at, order_at) AS matched_at", "line_at < order_at AS line_came_first", "net_amount",

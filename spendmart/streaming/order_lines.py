@@ -7,13 +7,14 @@ may not, use :mod:`spendmart.warehouse.incremental` or :mod:`spendmart.streaming
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.money import total
 from spendmart.functions.rules import STANDARD_SEGMENTS
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import cached
 from spendmart.storage.table import Table, TableSpec
 from spendmart.streaming.base import Batch, StreamJob
 from spendmart.warehouse.build import load_dimensions
-from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of
+from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of, without_merged_lines
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import SourceStar, StoredStar
 
@@ -48,7 +49,8 @@ class FactLoad(StreamJob):
     def apply(self, batch: Batch) -> None:
         fact = fact_fed_by(self.warehouse, "stream")
         if batch.is_new_to(fact):
-            rows = fact_rows(StoredStar(self.warehouse), batch.rows, orders_of(batch.rows, self.sources.orders))
+            lines = without_merged_lines(batch.rows, fact).withColumn("loaded_in_batch", F.lit(batch.number))
+            rows = fact_rows(StoredStar(self.warehouse), lines, orders_of(batch.rows, self.sources.orders))
             fact.append(rows, fed_by="stream", **batch.mark)
 
     def result(self) -> DataFrame:
@@ -71,7 +73,7 @@ class WeeklySupplierSpend(StreamJob):
             _admitted(batch.rows, self.sources, by_order=False)
             .groupBy("supplier_id", monday.alias("week_start"))
             .agg(
-                F.sum("net_amount").alias("net_spend"),
+                total("net_amount").alias("net_spend"),
                 F.sum("quantity").alias("units"),
                 F.count("*").alias("line_count"),
                 F.max("received_at").alias("last_received_at"),
@@ -101,7 +103,7 @@ class CustomerSegments(StreamJob):
         orders = (
             _admitted(batch.rows, self.sources, by_order=True)
             .groupBy("order_id", "customer_id", "order_date")
-            .agg(F.sum("net_amount").alias("net"))
+            .agg(total("net_amount").alias("net"))
             .join(counted.read().withColumn("is_counted", F.lit(True)), "order_id", "left")
         )
         with cached(orders):
@@ -109,7 +111,7 @@ class CustomerSegments(StreamJob):
             if batch.is_new_to(segments):
                 increments = orders.groupBy("customer_id").agg(
                     F.count_if(F.isnull("is_counted")).alias("order_count"),
-                    F.sum("net").alias("lifetime_spend"),
+                    total("net").alias("lifetime_spend"),
                     F.max("order_date").alias("last_order_date"),
                 )
                 updated = _added_to(segments, increments, latest="last_order_date")

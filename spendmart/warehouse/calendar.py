@@ -37,9 +37,8 @@ def calendar_days(span: DataFrame) -> DataFrame:
 
 def with_fiscal_periods(calendar: DataFrame, first_month: int) -> DataFrame:
     """The calendar with its fiscal columns filled in for a fiscal year that starts in ``first_month``."""
-    return calendar.withColumns(
-        {"fiscal_year": fiscal_year("full_date", first_month), "fiscal_quarter": fiscal_quarter("full_date", first_month)}
-    )
+    year, quarter = fiscal_year("full_date", first_month), fiscal_quarter("full_date", first_month)
+    return calendar.withColumns({"fiscal_year": year, "fiscal_quarter": quarter})
 
 
 def extend_calendar(warehouse: Warehouse, span: DataFrame, **marks) -> None:

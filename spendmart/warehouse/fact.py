@@ -38,6 +38,13 @@ def fact_fed_by(warehouse: Warehouse, feed: str) -> Table:
     return fact
 
 
+def without_merged_lines(details: DataFrame, fact: Table) -> DataFrame:
+    """Leave out the ``details`` that a merge of order changes has put into the fact ahead of their batch."""
+    if not fact.marks.get("merged"):
+        return details
+    return details.join(fact.read().where("loaded_in_batch IS NULL").selectExpr("line_id AS id"), "id", "left_anti")
+
+
 def orders_of(details: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that ``details`` belong to, so that a small batch of lines doesn't resolve the keys of all orders."""
     return orders.join(details.selectExpr("order_id AS id").distinct(), "id", "left_semi")

@@ -9,7 +9,7 @@ from spendmart.functions.dates import time_literal
 from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, TableSpec
-from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of
+from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of, without_merged_lines
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
@@ -32,7 +32,7 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
     batch = fact.marks.get("batch", 0) + 1
     lines = _due_lines(sources, held, batch, cutoff).withColumn("loaded_in_batch", F.lit(batch))
     orders = orders_of(lines, sources.orders.where(_arrived_before(cutoff)))
-    rows = fact_rows(StoredStar(warehouse), lines, orders)
+    rows = fact_rows(StoredStar(warehouse), without_merged_lines(lines, fact), orders)
     fact.append(rows, fed_by="batches", batch=batch, received_before=cutoff.isoformat())
     _update_held_lines(sources, fact, held)
 

@@ -1,7 +1,7 @@
 """Declared tables of the star: six dimensions around one fact with a row per order line.
 
-The first column of each is its primary key. Parquet enforces no keys, lengths or required values;
-:mod:`spendmart.quality` tests for them instead.
+Each begins with its primary key, followed by what identifies the row in the source. Parquet enforces no keys, lengths
+or required values; :mod:`spendmart.quality` tests for them instead.
 """
 
 from spendmart.storage.table import TableSpec
@@ -54,7 +54,7 @@ _LOOKUP_KEYS = ("supplier_key", "product_key", "customer_key")
 _BLOOM_FILTERS = {f"parquet.bloom.filter.enabled#{key}": "true" for key in _LOOKUP_KEYS}
 
 # "freight" is the fee of the whole order, repeated on each of its lines. Required days may lie beyond the calendar, so
-# "required_date_key" stays null and the day itself is kept. The batch numbers are set by incremental loads only.
+# "required_date_key" stays null and the day itself is kept. Only loads that append set the batch numbers.
 FACT_ORDER_LINES = TableSpec(
     "fact_order_lines",
     """order_line_key bigint, line_id bigint, order_id bigint, product_key bigint, customer_key bigint,
@@ -70,4 +70,5 @@ FACT_ORDER_LINES = TableSpec(
     options={"parquet.bloom.filter.adaptive.enabled": "true"} | _BLOOM_FILTERS,
 )
 
-STAR_TABLES = (DIM_SUPPLIER, DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, DIM_SHIPPER, DIM_DATE, FACT_ORDER_LINES)
+DIMENSION_TABLES = (DIM_SUPPLIER, DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, DIM_SHIPPER, DIM_DATE)
+STAR_TABLES = (*DIMENSION_TABLES, FACT_ORDER_LINES)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import date_of_key
-from spendmart.functions.money import LINE_AMOUNT, gross_amount, has_storable_amounts, net_amount
+from spendmart.functions.money import LINE_AMOUNT, gross_amount, has_storable_amounts, net_amount, total
 from spendmart.functions.text import first_supplier_id
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import materialize
@@ -86,7 +86,7 @@ class Star(ABC):
     def orders(self) -> DataFrame:
         """The fact rolled up to one row per order, so that counting orders needs no distinct."""
         orders = self.lines(by_order=True).groupBy("order_id", "customer_key", "employee_key", "order_date")
-        return orders.agg(F.sum("net_amount").alias("net_amount"))
+        return orders.agg(total("net_amount").alias("net_amount"))
 
     def admit(self, details: DataFrame, orders: DataFrame, products: DataFrame, by_order: bool = False) -> DataFrame:
         """The source ``details`` that belong in the fact, with their amounts, their order and their keys.

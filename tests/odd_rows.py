@@ -11,12 +11,12 @@ from decimal import Decimal
 LOWEST_ID, HIGHEST_ID, UNKNOWN_ID = -(2**63), 2**63 - 1, 999_999
 
 ODD_TEXTS = (
-    *("", " ", " padded ", "Café", "Café", "東京", "🍋", "007", "NULL", "\\N", "#remark", "x" * 260),
-    *('say "hi"', '"', '""', "a,b", "back\\", "two\nlines", "two\r\nlines", "return\r", "\ttab", "﻿marked"),
+    "", " ", " padded ", "Café", "Cafe\u0301", "東京", "🍋", "007", "NULL", "\\N", "#remark", "x" * 260,
+    'say "hi"', '"', '""', "a,b", "back\\", "two\nlines", "two\r\nlines", "return\r", "\ttab", "\ufeffmarked",
 )
 _COMPANIES = (
-    *("Velmora Foods", "VELMORA-FOODS", "Velmora Food", "Velmora Goods", "Velmoar Foods", "Velmöra Foods"),
-    *("Quillbrook", "Quilbrook", "Quillbrook🍋", "Quillbrook🍊", "ÉTOILE SUD", "étoile sud", "Abcd", "Abce", "---"),
+    "Velmora Foods", "VELMORA-FOODS", "Velmora Food", "Velmora Goods", "Velmoar Foods", "Velmöra Foods",
+    "Quillbrook", "Quilbrook", "Quillbrook🍋", "Quillbrook🍊", "ÉTOILE SUD", "étoile sud", "Abcd", "Abce", "---",
 )
 _CATEGORIES = ("Tea", "Tea", "Tea", "tea", "Tea ", "Spices", "Sweets", "")
 _PHONES = ("555-0100-11", "(555) 010011", "555 0100 22", "555.0100.33", "n/a", "123456", "9" * 31)
@@ -126,7 +126,8 @@ class _OrderSystem:
             }
             lines += [line] * self.pick(*[1] * 30, 2, 3)
         # Too large for the fact in gross only, in net only and in both; and large but not too large.
-        extremes = (("99999999.99", 101, "0.5"), ("99999999.99", 99, "-0.5"), ("9.99", -(2**31), "0"), ("1", 40000, "0"))
+        top_price = "99999999.99"
+        extremes = ((top_price, 101, "0.5"), (top_price, 99, "-0.5"), ("9.99", -(2**31), "0"), ("1", 40000, "0"))
         for price, quantity, discount in extremes * 3:
             terms = {"unit_price": Decimal(price), "quantity": quantity, "discount": Decimal(discount)}
             lines.append(self.pick(*lines) | terms)

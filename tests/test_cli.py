@@ -29,12 +29,14 @@ def test_from_csv_extracts_to_published_reports(spark, run, odd_sources, warehou
         write_extract(odd_sources.table(name), f"{extracts}/{name}")
     folders = {"source": staging, "warehouse": warehouse.folder}
 
-    assert "shipping_fee" in run("stage", extracts=extracts, staging=staging)
+    staging_report = run("stage", extracts=extracts, staging=staging)
+    assert "shipping_fee" in staging_report and "src_orders: 0 records set aside" in staging_report
     assert "not finished" in run("build", "--staged", **folders, instalments=2, stop_after=1)
     assert "fact_order_lines" in run("build", "--staged", **folders)
     assert "customer_segments" in run("dashboard", "--staged", **folders, output=output)
     run("report", warehouse=warehouse.folder, output=output)
-    assert_same_rows(read_published(spark, output, "sales_rep_yoy"), defined_rows(reports.sales_rep_yoy, odd_sources.folder))
+    published = read_published(spark, output, "sales_rep_yoy")
+    assert_same_rows(published, defined_rows(reports.sales_rep_yoy, odd_sources.folder))
 
     lines = warehouse.read(FACT_ORDER_LINES).count()
     exported = run("export", warehouse=warehouse.folder, output=output).split()[-1]
@@ -50,7 +52,7 @@ def test_keeping_a_warehouse_current(run, odd_dir, warehouse):
     assert "update" in run("refresh", **folders)
     run("history", **folders)
     run("stream", "open_orders", **folders)
-    assert not any(warehouse.read(spec).isEmpty() for spec in (FACT_ORDER_LINES, SUPPLIER_HISTORY.versions, OPEN_ORDERS))
+    assert all(warehouse.read(spec).count() for spec in (FACT_ORDER_LINES, SUPPLIER_HISTORY.versions, OPEN_ORDERS))
 
     run("compact", warehouse=warehouse.folder)
     assert "fact_order_lines/patches/" in run("unused", folder=warehouse.folder)

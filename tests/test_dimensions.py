@@ -59,5 +59,6 @@ def test_the_calendar_runs_from_first_order_to_last_shipment(make_sources, wareh
 def test_calendar_weeks_follow_iso_8601_while_years_do_not(make_sources, warehouse):
     order = {"id": 1, "order_date": datetime(2019, 12, 29), "shipped_date": datetime(2019, 12, 30)}
     extend_calendar(warehouse, order_span(make_sources(orders=[order]).orders))
-    days = by_key(warehouse.read(DIM_DATE), "full_date", "year", "week_of_year", "day_of_week", "day_name", "is_weekend")
+    calendar = warehouse.read(DIM_DATE)
+    days = by_key(calendar, "full_date", "year", "week_of_year", "day_of_week", "day_name", "is_weekend")
     assert days == {date(2019, 12, 29): (2019, 52, 1, "Sunday", 1), date(2019, 12, 30): (2019, 1, 2, "Monday", 0)}

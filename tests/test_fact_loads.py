@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from spendmart.plans.maintenance import compact_warehouse
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.warehouse import queries
-from spendmart.warehouse.build import build_warehouse, load_dimensions
+from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse, load_dimensions
 from spendmart.warehouse.incremental import HELD_LINES, load_batch
 from spendmart.warehouse.order_changes import apply_order_changes
-from spendmart.warehouse.schema import DIM_PRODUCT, DIM_SUPPLIER, FACT_ORDER_LINES, STAR_TABLES
+from spendmart.warehouse.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSION_TABLES, FACT_ORDER_LINES
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows
 
-DIMENSIONS = STAR_TABLES[:-1]
-
 
 def lines(warehouse):
     return warehouse.read(FACT_ORDER_LINES).drop("order_line_key")
@@ -41,12 +39,12 @@ def small_shop(make_sources):
 
     def make(orders: list[dict], product_of: dict[int, int] | None = None, **logs):
         terms = {"unit_price": Decimal(2), "quantity": 1, "discount": Decimal(0), "received_at": day(1)}
-        products = {row["id"]: 1 for row in orders} | (product_of or {})
+        bought = {row["id"]: 1 for row in orders} | (product_of or {})
         return make_sources(
             **{name: [{"id": 1}] for name in ("suppliers", "customers", "employees")},
             products=[{"id": 1, "supplier_ids": "1"}],
             orders=orders,
-            order_details=[{"id": id, "order_id": id, "product_id": product} | terms for id, product in products.items()],
+            order_details=[{"id": id, "order_id": id, "product_id": product} | terms for id, product in bought.items()],
             **logs,
         )
 
@@ -55,9 +53,9 @@ def small_shop(make_sources):
 
 def test_a_second_build_keeps_dimension_keys_and_doubles_nothing(odd_sources, odd_warehouse, warehouse):
     build_warehouse(odd_sources, warehouse)
-    first = {spec.name: warehouse.read(spec) for spec in DIMENSIONS}
+    first = {spec.name: warehouse.read(spec) for spec in DIMENSION_TABLES}
     build_warehouse(odd_sources, warehouse)
-    for spec in DIMENSIONS:
+    for spec in DIMENSION_TABLES:
         assert_same_rows(warehouse.read(spec), first[spec.name].drop("updated_at"))
     assert_same_rows(lines(warehouse), lines(odd_warehouse))
 
@@ -102,6 +100,19 @@ def test_batches_are_not_appended_to_a_fully_loaded_fact(odd_sources, odd_wareho
         load_batch(odd_sources, odd_warehouse)
 
 
+def test_batches_and_merges_may_take_turns(odd_sources, warehouse):
+    load_dimensions(odd_sources, warehouse)
+    for cutoff in (datetime(2023, 1, 1), None):
+        load_batch(odd_sources, warehouse, cutoff)
+        assert by_key(lines(warehouse), "line_id", "order_id")
+        apply_order_changes(odd_sources, warehouse)
+        compact_warehouse(warehouse)
+
+    in_one_go = build_temporary_warehouse(odd_sources)
+    apply_order_changes(odd_sources, in_one_go)
+    assert_same_rows(lines(warehouse), lines(in_one_go).drop("arrived_in_batch", "loaded_in_batch"))
+
+
 def test_a_merge_keeps_line_keys_and_can_be_repeated(odd_sources, warehouse):
     build_warehouse(odd_sources, warehouse)
     before = by_key(warehouse.read(FACT_ORDER_LINES), "line_id", "order_line_key")

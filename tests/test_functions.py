@@ -72,7 +72,8 @@ def test_only_a_plain_first_entry_names_a_supplier(evaluate):
 def test_name_and_phone_keys(evaluate):
     assert evaluate(text.name_key("name"), "name string", ["A-1 Foods, Inc.\n", "ÉTÉ 東京"]) == ["a1foodsinc", "ÉtÉ東京"]
     # Phone numbers made up for the test.
-    assert evaluate(text.phone_key("phone"), "phone string", ["(555) 01-00", "555 010", "n/a"]) == ["5550100", None, None]
+    phones = ["(555) 01-00", "555 010", "n/a"]
+    assert evaluate(text.phone_key("phone"), "phone string", phones) == ["5550100", None, None]
 
 
 def test_date_keys_lead_back_to_their_dates(spark):

@@ -17,7 +17,8 @@ HELD_OUT = datetime(queries.HELD_OUT_YEAR, 1, 1)
 
 
 def spread(points: np.ndarray, clusters: np.ndarray) -> float:
-    return sum(((points[clusters == each] - points[clusters == each].mean(axis=0)) ** 2).sum() for each in set(clusters))
+    groups = (points[clusters == each] for each in set(clusters))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 def k_means(points: np.ndarray, seed: int) -> np.ndarray:
@@ -65,7 +66,8 @@ def test_every_newer_order_gets_a_probability(spark, any_dir):
 
 def test_late_risk_beats_the_days_allowed_and_the_usual_rate(spark, sample_dir):
     scored = queries.late_shipment_risk(spark, sample_dir).where("was_late IS NOT NULL").toArrow().to_pandas()
-    statement = "SELECT avg((shipped_date::date > required_date)::int) AS rate FROM src_orders WHERE year(order_date) < 2024"
+    statement = """SELECT avg((shipped_date::date > required_date)::int) AS rate
+        FROM src_orders WHERE year(order_date) < 2024"""
     usual_rate = run_sql(sample_dir, statement)[0]["rate"]
     by_days_allowed = area_under_curve(-scored.days_allowed, scored.was_late)
     assert area_under_curve(scored.late_probability, scored.was_late) >= by_days_allowed + 0.02
@@ -128,5 +130,5 @@ def test_most_predicted_categories_are_right(spark, sample_dir):
 def test_a_products_own_category_has_no_say(make_sources, own):
     named = [("Zesty TEA", own), ("green tea", "Tea"), ("pepper", "Spices"), ("cumin", "Spices"), (None, "Spices")]
     products = [{"id": id, "product_name": name, "category": category} for id, (name, category) in enumerate(named)]
-    predicted = by_key(predicted_categories(make_sources(products=products).products), "product_id", "predicted_category")
-    assert predicted[0] == "Tea"
+    predicted = predicted_categories(make_sources(products=products).products)
+    assert by_key(predicted, "product_id", "predicted_category")[0] == "Tea"

@@ -144,7 +144,7 @@ def test_frequent_pairs_miss_none_in_large_groups(spark, small_group):
 
 
 def test_a_large_group_is_paired_block_by_block(spark):
-    pairs = pair_members(spark.range(30).selectExpr("0 AS group", "id AS item"), block_size=4)
+    pairs = pair_members(spark.range(30).selectExpr("0 AS group", "30 AS size", "id AS item"), block_size=4)
     assert sorted(map(tuple, pairs.select("item_a", "item_b").collect())) == list(combinations(range(30), 2))
 
 

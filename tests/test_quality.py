@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from spendmart.plans import audit
 from spendmart.quality import star_checks
 from spendmart.warehouse.build import build_temporary_warehouse
-from spendmart.warehouse.schema import FACT_ORDER_LINES
+from spendmart.warehouse.history import SUPPLIER_HISTORY, load_history
+from spendmart.warehouse.schema import DIM_SHIPPER, FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from tests.support import by_key
 
 
 @pytest.fixture(scope="module")
 def faulty_warehouse(odd_sources):
-    """Three lines are stored a second time, and there they name a customer who doesn't exist."""
+    """Three lines are stored again with a customer who doesn't exist, and one shipper again under another key."""
     warehouse = build_temporary_warehouse(odd_sources)
-    fact = warehouse.table(FACT_ORDER_LINES)
+    fact, shippers = warehouse.table(FACT_ORDER_LINES), warehouse.table(DIM_SHIPPER)
+    shippers.append(shippers.read().limit(1).withColumn("shipper_key", F.lit(99)))
     fact.append(fact.read().orderBy("line_id").limit(3).withColumn("customer_key", F.lit(-1)))
     return warehouse
 
@@ -34,10 +36,24 @@ def test_doubled_lines_break_the_grain(faulty_warehouse):
     assert grains["order_line_key"] == grains["source_line"] == (3, False)
 
 
+def test_a_repeated_source_id_is_found(faulty_warehouse):
+    failed = star_checks.dimension_keys(StoredStar(faulty_warehouse)).where("NOT passed")
+    assert by_key(failed, "column_name", "surplus_rows") == {"shipper_id": 1}
+
+
+def test_a_missing_version_breaks_a_history(odd_sources, warehouse):
+    load_history(warehouse, SUPPLIER_HISTORY, odd_sources.supplier_changes)
+    versions = warehouse.table(SUPPLIER_HISTORY.versions)
+    versions.replace(versions.read().where("NOT (supplier_id = 1 AND version = 3)"))
+    chains = star_checks.version_chains(warehouse, SUPPLIER_HISTORY)
+    assert chains.select("broken_links", "passed").collect() == [(1, False)]
+
+
 def test_the_audit_tells_a_faulty_load_from_a_sound_one(odd_sources, odd_warehouse, faulty_warehouse, tmp_path):
     sound, faulty = (
         by_key(audit.findings(audit.publish_checks(odd_sources, warehouse, tmp_path)), "check", "findings")
         for warehouse in (odd_warehouse, faulty_warehouse)
     )
-    assert (sound["fact_grain"], sound["reconciliation"]) == (0, 0)
-    assert faulty == sound | {"fact_grain": 2, "reconciliation": 1, "foreign_keys": sound["foreign_keys"] + 1}
+    planted = {"dimension_keys": 1, "fact_grain": 2, "reconciliation": 1}
+    assert not any(sound[check] for check in planted)
+    assert faulty == sound | planted | {"foreign_keys": sound["foreign_keys"] + 1}

@@ -2,7 +2,7 @@ import pytest
 
 from spendmart.sources.schemas import EXTRACTS
 from spendmart.sources.staging import profile, stage_extracts, write_extract
-from tests.support import assert_same_rows, by_key, column
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture
@@ -21,10 +21,12 @@ def stage_shippers(spark, odd_sources, tmp_path):
 
 
 def test_every_type_and_value_survives_the_way_through_csv(spark, odd_sources, tmp_path):
-    for name in EXTRACTS:
+    names = [*EXTRACTS, "src_order_changes"]
+    for name in names:
         write_extract(odd_sources.table(name), f"{tmp_path}/extracts/{name}")
     staged = stage_extracts(spark, tmp_path / "extracts", tmp_path / "staging")
-    for name in EXTRACTS:
+    assert staged.names() == names
+    for name in names:
         assert staged.table(name).dtypes == odd_sources.table(name).dtypes
         assert_same_rows(staged.table(name), odd_sources.table(name))
         assert staged.rejected(name).isEmpty()
@@ -36,8 +38,9 @@ def test_records_that_do_not_fit_are_set_aside(stage_shippers):
     staged = stage_shippers("\n".join(["id,company,business_phone", '1,"",', *broken, '2,"a,\n🍋",007']) + "\n")
 
     assert by_key(staged.shippers, "id", "company", "business_phone") == {1: ("", None), 2: ("a,\n🍋", "007")}
-    assert column(staged.rejected("src_shippers"), "raw_record") == broken
-    assert all(file.endswith("src_shippers/part.csv") for file in column(staged.rejected("src_shippers"), "source_file"))
+    files = by_key(staged.rejected("src_shippers"), "raw_record", "source_file")
+    assert sorted(files) == broken
+    assert all(file.endswith("src_shippers/part.csv") for file in files.values())
 
     figures = profile(staged).where("table_name = 'src_shippers'")
     assert by_key(figures, "column_name", "row_count", "null_count", "distinct_count", "text_length") == {

@@ -13,6 +13,7 @@ REPORTS = [
     suppliers.shipping_performance,
     suppliers.scorecard,
     suppliers.rolling_spend,
+    suppliers.price_index,
     categories.quarterly_spend,
     categories.fiscal_spend,
     categories.top_suppliers,

@@ -56,6 +56,14 @@ def test_a_running_job_picks_up_new_lines_and_their_new_orders(make_sources, war
     assert_same_rows(job.result(), defined_rows(queries.stream_weekly_supplier_spend, job.sources.folder))
 
 
+def test_a_job_that_lost_its_checkpoint_stops_rather_than_skip_batches(odd_sources, warehouse):
+    job = WeeklySupplierSpend(odd_sources, warehouse)
+    (totals,) = job.open_tables()
+    totals.replace(totals.read(), **{job.name: 5})
+    with pytest.raises(Exception, match="ahead of the checkpoint"):
+        job.catch_up()
+
+
 def test_a_new_product_keeps_its_key_when_its_first_change_arrives_last(make_sources, warehouse):
     def change(id: int, day: int, name: str, flag: int) -> dict:
         values = {"product_name": name, "discontinued": flag, "supplier_ids": "1"}

@@ -1,6 +1,6 @@
 """Growing the fact batch by batch, by the time at which rows reached the landing area."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +26,15 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
     fact, held = fact_fed_by(warehouse, "batches"), warehouse.table(HELD_LINES)
     _update_held_lines(sources, fact, held)
 
-    cutoff = received_before or _just_after_last_arrival(sources)
-    if cutoff is None or (_cutoff(fact) and cutoff <= _cutoff(fact)):
+    end = received_before - datetime.resolution if received_before else _last_arrival(sources)
+    previous_end = _batch_end(fact)
+    if end is None or (previous_end and end <= previous_end):
         return
     batch = fact.marks.get("batch", 0) + 1
-    lines = _due_lines(sources, held, batch, cutoff).withColumn("loaded_in_batch", F.lit(batch))
-    orders = orders_of(lines, sources.orders.where(_arrived_before(cutoff)))
+    lines = _due_lines(sources, held, batch, end).withColumn("loaded_in_batch", F.lit(batch))
+    orders = orders_of(lines, sources.orders.where(_arrived_by(end)))
     rows = fact_rows(StoredStar(warehouse), without_merged_lines(lines, fact), orders)
-    fact.append(rows, fed_by="batches", batch=batch, received_before=cutoff.isoformat())
+    fact.append(rows, fed_by="batches", batch=batch, batch_end=end.isoformat())
     _update_held_lines(sources, fact, held)
 
 
@@ -42,29 +43,29 @@ def _update_held_lines(sources: Sources, fact: Table, held: Table) -> None:
     batch = fact.marks.get("batch")
     if batch == held.marks.get("batch"):
         return
-    cutoff = _cutoff(fact)
-    arrived_orders = sources.orders.where(_arrived_before(cutoff)).selectExpr("id AS order_id")
-    waiting = _due_lines(sources, held, batch, cutoff).join(arrived_orders, "order_id", "left_anti")
-    held.replace(waiting, batch=batch, received_before=cutoff.isoformat())
+    end = _batch_end(fact)
+    arrived_orders = sources.orders.where(_arrived_by(end)).selectExpr("id AS order_id")
+    waiting = _due_lines(sources, held, batch, end).join(arrived_orders, "order_id", "left_anti")
+    held.replace(waiting, batch=batch, batch_end=end.isoformat())
 
 
-def _due_lines(sources: Sources, held: Table, batch: int, cutoff: datetime) -> DataFrame:
-    arrivals = sources.order_details.where(_arrived_before(cutoff) & F.isnotnull("order_id"))
-    if _cutoff(held):
-        arrivals = arrivals.where(~_arrived_before(_cutoff(held)))
+def _due_lines(sources: Sources, held: Table, batch: int, end: datetime) -> DataFrame:
+    arrivals = sources.order_details.where(_arrived_by(end) & F.isnotnull("order_id"))
+    if _batch_end(held):
+        arrivals = arrivals.where(~_arrived_by(_batch_end(held)))
     return arrivals.drop("received_at").withColumn("arrived_in_batch", F.lit(batch)).unionByName(held.read())
 
 
-def _just_after_last_arrival(sources: Sources) -> datetime | None:
+def _last_arrival(sources: Sources) -> datetime | None:
     arrivals = sources.orders.select("received_at").union(sources.order_details.select("received_at"))
-    last_arrival = arrivals.agg(F.max("received_at")).first()[0]
-    return last_arrival and last_arrival + timedelta(microseconds=1)
+    return arrivals.agg(F.max("received_at")).first()[0]
 
 
-def _cutoff(table: Table) -> datetime | None:
-    mark = table.marks.get("received_before")
+def _batch_end(table: Table) -> datetime | None:
+    """The last moment of arrival that the table's latest batch covered."""
+    mark = table.marks.get("batch_end")
     return mark and datetime.fromisoformat(mark)
 
 
-def _arrived_before(moment: datetime) -> Column:
-    return F.col("received_at") < time_literal(moment)
+def _arrived_by(moment: datetime) -> Column:
+    return F.col("received_at") <= time_literal(moment)

@@ -95,6 +95,17 @@ def test_batches_add_each_line_once_despite_crashes_and_repeats(odd_sources, war
     assert [batch_of_key[key] for key in sorted(batch_of_key)] == sorted(batch_of_key.values())
 
 
+def test_a_line_waits_for_an_order_that_arrives_at_the_cutoff_or_at_the_end_of_time(small_shop, warehouse):
+    arrivals = [day(9) - datetime.resolution, day(9), datetime.max]
+    sources = small_shop([order(id, 1, 2, received_at=arrival) for id, arrival in enumerate(arrivals)])
+    load_dimensions(sources, warehouse)
+    load_batch(sources, warehouse, received_before=day(9))
+    assert column(warehouse.read(HELD_LINES), "id") == [1, 2]
+    load_batch(sources, warehouse)
+    assert by_key(lines(warehouse), "line_id", "loaded_in_batch") == {0: 1, 1: 2, 2: 2}
+    assert warehouse.read(HELD_LINES).isEmpty()
+
+
 def test_batches_are_not_appended_to_a_fully_loaded_fact(odd_sources, odd_warehouse):
     with pytest.raises(RuntimeError, match="would double lines"):
         load_batch(odd_sources, odd_warehouse)

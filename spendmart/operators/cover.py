@@ -17,6 +17,9 @@ SMALL_MARKET = 500_000
 # A pass that closes less than this share of the open offers is being held up by a long chain of near-equal holders.
 _SLOW_PASS = 0.05
 
+# To cut such chains, one in this many of the holders that lead by lot is taken. Each cut can cost an extra holder.
+_LEADERS_PER_CUT = 4
+
 
 def small_cover(offers: DataFrame, small_market: int = SMALL_MARKET) -> DataFrame:
     """Choose holders from distinct ``(item, holder)`` rows so that every item has one and no holder can be spared.
@@ -33,7 +36,7 @@ def small_cover(offers: DataFrame, small_market: int = SMALL_MARKET) -> DataFram
         markets = materialize(_with_markets(open_offers))
         is_small = F.col("market_size") <= small_market
         taken.append(_settle_markets(markets.where(is_small)))
-        leaders, open_offers = _halve(markets.where(~is_small).select("item", "holder"), seed=len(taken))
+        leaders, open_offers = _thin_out(markets.where(~is_small).select("item", "holder"), seed=len(taken))
         taken += leaders
 
     return sole.unionByName(_without_spares(contested, materialize(union_all(taken)))) if taken else sole
@@ -77,23 +80,26 @@ def _settle_markets(offers: DataFrame) -> DataFrame:
     return offers.select("market", "item", "holder").groupBy("market").applyInArrow(take_greedily, "holder bigint")
 
 
-def _halve(offers: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
-    """Take holders, pass by pass, until at most half of ``offers`` is open; returns them and the open offers."""
+def _thin_out(offers: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
+    """Take holders until half of ``offers`` is closed or its chains are cut; returns them and the open offers."""
     taken, is_slow = [], False
     open_count = offers.count()
     goal = open_count // 2
     while open_count > goal:
-        merit = _shuffled_merit(seed + len(taken)) if is_slow else F.expr("struct(gain, ~holder AS turn)")
-        taken.append(materialize(_unrivalled(offers, merit)))
+        leaders = _chain_cuts(offers, seed) if is_slow else _unrivalled(offers, F.expr("struct(gain, ~holder AS turn)"))
+        taken.append(materialize(leaders))
         offers = materialize(_still_open(offers, taken[-1]))
+        if is_slow:
+            break
         earlier_count, open_count = open_count, offers.count()
-        is_slow = is_slow or open_count > (1 - _SLOW_PASS) * earlier_count
+        is_slow = open_count > (1 - _SLOW_PASS) * earlier_count
     return taken, offers
 
 
-def _shuffled_merit(seed: int) -> Column:
-    """Gains within a tenth of each other count as equal and are ranked by lot, which breaks up chains."""
-    return F.expr(f"struct(floor(log(1.1, gain)) AS gain, xxhash64({seed}, holder) AS turn)")
+def _chain_cuts(offers: DataFrame, seed: int) -> DataFrame:
+    """Some of the holders that lead when gains within a tenth of each other count as equal and are ranked by lot."""
+    merit = F.expr(f"struct(floor(log(1.1, gain)) AS gain, xxhash64({seed}, holder) AS turn)")
+    return _unrivalled(offers, merit).where(f"pmod(xxhash64({seed}, holder), {_LEADERS_PER_CUT}) = 0")
 
 
 def _unrivalled(offers: DataFrame, merit: Column) -> DataFrame:

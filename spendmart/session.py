@@ -14,20 +14,18 @@ JOB_DEFAULTS = {
     # The rows of one key compress well, so by its bytes a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # A join skips its sorts where every partition of one side turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of Parquet holds about 100,000 order lines, which is enough work for a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Streaming state grows with the orders, so it stays off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # For sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state stays off the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A run consists of many small plans; these cut the time spent on building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

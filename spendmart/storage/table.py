@@ -54,12 +54,15 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
+    """The content of a version file. ``staged`` folders are to replace the others once they are complete."""
+
     number: int = 0
     columns: str = ""
     data: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
-    staged: list[str] = field(default_factory=list)
     highest_key: int = 0
+    staged: list[str] = field(default_factory=list)
+    highest_staged_key: int = 0
     marks: dict = field(default_factory=dict)
 
 
@@ -104,15 +107,17 @@ class Table:
         return patch.where("NOT _removed").drop("_removed").unionByName(unpatched)
 
     def replace(self, rows: DataFrame, **marks) -> None:
-        name, highest_key = self._write("data", self._conform(rows))
+        """Make ``rows`` the table's whole content."""
+        name, highest_key = self._write("data", self._conform(rows), self.version.highest_key)
         self._commit(marks, data=[name], patches=[], highest_key=highest_key)
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add rows whose keys the table doesn't hold."""
         if self.version.patches:
+            # As whole rows they would be hidden by any earlier removal of their keys.
             self.upsert(rows, **marks)
             return
-        name, highest_key = self._write("data", self._conform(rows))
+        name, highest_key = self._write("data", self._conform(rows), self.version.highest_key)
         self._commit(marks, data=[*self.version.data, name], highest_key=highest_key)
 
     def upsert(self, rows: DataFrame, removed: Column | None = None, **marks) -> None:
@@ -124,19 +129,24 @@ class Table:
         if self.is_blank:
             self.replace(rows.where("NOT _removed"), **marks)
             return
-        name, highest_key = self._write("patches", self._conform(rows, "_removed"))
+        name, highest_key = self._write("patches", self._conform(rows, "_removed"), self.version.highest_key)
         self._commit(marks, patches=[*self.version.patches, name], highest_key=highest_key)
         if len(self.version.patches) > MAX_PATCHES:
-            folded, _ = self._write("patches", self._read_patches())
+            folded, _ = self._write("patches", self._read_patches(), highest_key)
             self._commit({}, patches=[folded])
 
-    def stage(self, rows: DataFrame, first: bool, **marks) -> None:
-        """Store one instalment of the table's next content. Readers don't see it before :meth:`publish_staged`."""
-        name, highest_key = self._write("data", self._conform(rows))
-        self._commit(marks, staged=[*([] if first else self.version.staged), name], highest_key=highest_key)
+    def stage(self, rows: DataFrame, **marks) -> None:
+        """Store one instalment of the table's next content. Readers don't see it before :meth:`publish_staged`.
+
+        That content is counted from the start again. Every writing task takes a block of 2^33 keys, so the nightly
+        reloads of a very large table would otherwise use them up.
+        """
+        name, highest_key = self._write("data", self._conform(rows), self.version.highest_staged_key)
+        self._commit(marks, staged=[*self.version.staged, name], highest_staged_key=highest_key)
 
     def publish_staged(self, **marks) -> None:
-        self._commit(marks, data=self.version.staged, patches=[], staged=[])
+        content = {"data": self.version.staged, "patches": [], "highest_key": self.version.highest_staged_key}
+        self._commit(marks, **content, staged=[], highest_staged_key=0)
 
     def compact(self) -> None:
         """Rewrite the table as one well-clustered folder with all patches applied, unless that is what it is."""
@@ -153,9 +163,9 @@ class Table:
         casts = (f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self.spec.schema)
         return rows.selectExpr(*casts, *kept)
 
-    def _write(self, area: str, rows: DataFrame) -> tuple[str, int]:
-        """Write a new folder; returns its name and the highest surrogate key given out so far."""
-        spec, highest_key = self.spec, self.version.highest_key
+    def _write(self, area: str, rows: DataFrame, highest_key: int) -> tuple[str, int]:
+        """Write a new folder, counting on from ``highest_key``; returns its name and the highest key afterwards."""
+        spec = self.spec
         name = f"write={self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         partition_by = list(spec.partition_by) if area == "data" else []
         if spec.cluster_by:

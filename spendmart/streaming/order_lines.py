@@ -1,22 +1,23 @@
-"""Jobs that follow the order lines.
+"""Jobs that follow the order lines, looking up orders and dimensions as they stand when each batch runs."""
 
-Orders and dimensions are looked up as they stand when a batch runs, so an order must land before its lines. Where it
-may not, use :mod:`spendmart.warehouse.incremental` or :mod:`spendmart.streaming.matching`, which let lines wait.
-"""
+from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.money import total
 from spendmart.functions.rules import STANDARD_SEGMENTS
+from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import cached
 from spendmart.storage.table import Table, TableSpec
 from spendmart.streaming.base import Batch, StreamJob
 from spendmart.warehouse.build import load_dimensions
-from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of, without_merged_lines
+from spendmart.warehouse.fact import early_lines, fact_fed_by, fact_rows, orders_of, without_merged_lines
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import SourceStar, StoredStar
+from spendmart.warehouse.store import Warehouse
 
 WEEKLY_SUPPLIER_SPEND = TableSpec(
     "weekly_supplier_spend",
@@ -35,36 +36,75 @@ CUSTOMER_SEGMENTS = TableSpec(
 COUNTED_ORDERS = TableSpec("customer_segments_orders", "order_id bigint", key=["order_id"])
 
 
-class FactLoad(StreamJob):
-    """Appends arriving lines to the fact. The dimensions and the calendar are refreshed at every start."""
+def _held_lines(job: str) -> TableSpec:
+    """The lines that are waiting after a job's latest batch, and those that this batch ``released``."""
+    columns = f"id bigint, {ORDER_DETAIL}, received_at timestamp_ntz, released boolean"
+    return TableSpec(f"{job}_held_lines", columns, key=["id"])
+
+
+class OrderLineJob(StreamJob):
+    """Holds a line whose order hasn't landed yet, or lies beyond the calendar, and offers it again with every batch.
+
+    Set ``static_lookups`` if only the order lines grow. Nothing can then be waited for, and that work is skipped.
+    """
 
-    name = "fact_load"
     follows = "src_order_details"
-    tables = (FACT_ORDER_LINES,)
+
+    def __init__(self, sources: Sources, warehouse: Warehouse, static_lookups: bool = False):
+        super().__init__(sources, warehouse)
+        self.static_lookups = static_lookups
+
+    @abstractmethod
+    def add(self, batch: Batch) -> None:
+        """Add those lines of ``batch`` that belong in the fact to the job's tables."""
+
+    def apply(self, batch: Batch) -> None:
+        held = self.warehouse.table(_held_lines(self.name))
+        if self.static_lookups and held.is_blank:
+            self.add(batch)
+            return
+        # What waits is recorded first, so that a repeat of this batch abides by it even if more orders have landed.
+        if batch.is_new_to(held):
+            waiting = held.read().where("NOT released").drop("released")
+            early = early_lines(batch.rows.unionByName(waiting), self.sources.orders, SourceStar(self.sources).last_day)
+            released = waiting.join(early, "id", "left_anti").withColumn("released", F.lit(True))
+            held.replace(early.withColumn("released", F.lit(False)).unionByName(released), **batch.mark)
+        on_time = batch.rows.join(held.read(), "id", "left_anti")
+        self.add(replace(batch, rows=on_time.unionByName(held.read().where("released").drop("released"))))
+
+
+class FactLoad(OrderLineJob):
+    """Appends arriving lines to the fact. The dimensions are loaded before each batch, or once if they are static."""
+
+    name = "fact_load"
+    tables = (FACT_ORDER_LINES, _held_lines(name))
 
     def prepare(self) -> None:
         fact_fed_by(self.warehouse, "stream")
-        load_dimensions(self.sources, self.warehouse)
+        if self.static_lookups:
+            load_dimensions(self.sources, self.warehouse)
 
-    def apply(self, batch: Batch) -> None:
+    def add(self, batch: Batch) -> None:
         fact = fact_fed_by(self.warehouse, "stream")
-        if batch.is_new_to(fact):
-            lines = without_merged_lines(batch.rows, fact).withColumn("loaded_in_batch", F.lit(batch.number))
-            rows = fact_rows(StoredStar(self.warehouse), lines, orders_of(batch.rows, self.sources.orders))
-            fact.append(rows, fed_by="stream", **batch.mark)
+        if not batch.is_new_to(fact):
+            return
+        if not self.static_lookups:
+            load_dimensions(self.sources, self.warehouse)
+        lines = without_merged_lines(batch.rows, fact).withColumn("loaded_in_batch", F.lit(batch.number))
+        rows = fact_rows(StoredStar(self.warehouse), lines, orders_of(batch.rows, self.sources.orders))
+        fact.append(rows, fed_by="stream", **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(FACT_ORDER_LINES)
 
 
-class WeeklySupplierSpend(StreamJob):
+class WeeklySupplierSpend(OrderLineJob):
     """Keeps spend per supplier and week of the order, from Monday. A line counts for its week however late it is."""
 
     name = "weekly_supplier_spend"
-    follows = "src_order_details"
-    tables = (WEEKLY_SUPPLIER_SPEND,)
+    tables = (WEEKLY_SUPPLIER_SPEND, _held_lines(name))
 
-    def apply(self, batch: Batch) -> None:
+    def add(self, batch: Batch) -> None:
         totals = self.warehouse.table(WEEKLY_SUPPLIER_SPEND)
         if not batch.is_new_to(totals):
             return
@@ -85,7 +125,7 @@ class WeeklySupplierSpend(StreamJob):
         return self.warehouse.table(WEEKLY_SUPPLIER_SPEND).read()
 
 
-class CustomerSegments(StreamJob):
+class CustomerSegments(OrderLineJob):
     """Keeps each customer's orders, spend and value segment.
 
     An order whose lines arrive in several batches must count once. The orders counted so far are a table of their own
@@ -93,11 +133,10 @@ class CustomerSegments(StreamJob):
     """
 
     name = "customer_segments"
-    follows = "src_order_details"
-    tables = (CUSTOMER_SEGMENTS, COUNTED_ORDERS)
+    tables = (CUSTOMER_SEGMENTS, COUNTED_ORDERS, _held_lines(name))
 
-    def apply(self, batch: Batch) -> None:
-        segments, counted = self.open_tables()
+    def add(self, batch: Batch) -> None:
+        segments, counted = self.warehouse.table(CUSTOMER_SEGMENTS), self.warehouse.table(COUNTED_ORDERS)
         if not batch.is_new_to(counted):
             return
         orders = (

@@ -14,7 +14,7 @@ from spendmart.warehouse.store import Warehouse
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact as loaded from the stream of order lines, with its surrogate keys traced back to source ids."""
     warehouse = Warehouse.temporary(spark)
-    fact = FactLoad(Sources(spark, source_dir), warehouse).catch_up()
+    fact = FactLoad(Sources(spark, source_dir), warehouse, static_lookups=True).catch_up()
     return with_source_ids(fact, warehouse, PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER).select(
         "line_id", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id",
         "shipper_id", "order_date_key", "gross_amount", "net_amount",
@@ -28,12 +28,12 @@ def stream_order_line_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_weekly_supplier_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each supplier's weekly spend as kept from the stream of order lines, late ones included."""
-    return WeeklySupplierSpend(Sources(spark, source_dir), Warehouse.temporary(spark)).catch_up()
+    return WeeklySupplierSpend(Sources(spark, source_dir), Warehouse.temporary(spark), static_lookups=True).catch_up()
 
 
 def stream_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's order count, lifetime spend and value segment as kept from the stream of order lines."""
-    return CustomerSegments(Sources(spark, source_dir), Warehouse.temporary(spark)).catch_up()
+    return CustomerSegments(Sources(spark, source_dir), Warehouse.temporary(spark), static_lookups=True).catch_up()
 
 
 def stream_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

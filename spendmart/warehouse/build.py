@@ -40,7 +40,7 @@ def build_warehouse(
     for number in pending[:stop_after]:
         details = sources.order_details.where(_in_range("order_id", *ranges[number]))
         orders = sources.orders.where(_in_range("id", *ranges[number]))
-        fact.stage(fact_rows(star, details, orders), first=number == 0, unfinished=progress | {"done": number + 1})
+        fact.stage(fact_rows(star, details, orders), unfinished=progress | {"done": number + 1})
     return _publish_if_complete(fact, build)
 
 

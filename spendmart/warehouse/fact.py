@@ -1,6 +1,6 @@
 """Rows of the order-line fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import date_key
@@ -38,6 +38,12 @@ def fact_fed_by(warehouse: Warehouse, feed: str) -> Table:
     return fact
 
 
+def early_lines(details: DataFrame, orders: DataFrame, last_day: Column) -> DataFrame:
+    """The ``details`` that must wait: their order isn't among ``orders``, or is after the calendar's ``last_day``."""
+    settled = orders.where(F.isnull("order_date") | (F.to_date("order_date") <= last_day))
+    return details.where("order_id IS NOT NULL").join(settled.selectExpr("id AS order_id"), "order_id", "left_anti")
+
+
 def without_merged_lines(details: DataFrame, fact: Table) -> DataFrame:
     """Leave out the ``details`` that a merge of order changes has put into the fact ahead of their batch."""
     if not fact.marks.get("merged"):

@@ -9,7 +9,7 @@ from spendmart.functions.dates import time_literal
 from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, TableSpec
-from spendmart.warehouse.fact import fact_fed_by, fact_rows, orders_of, without_merged_lines
+from spendmart.warehouse.fact import early_lines, fact_fed_by, fact_rows, orders_of, without_merged_lines
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
@@ -19,9 +19,9 @@ HELD_LINES = TableSpec("held_order_lines", f"id bigint, {ORDER_DETAIL}, arrived_
 def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime | None = None) -> None:
     """Append the lines that have arrived since the last batch and before ``received_before``, by default all of them.
 
-    Lines whose order hasn't arrived by then are held and tried again with every later batch. The dimensions must be
-    loaded first. Each table records the batch together with its rows, so a batch that is repeated, whether it had
-    finished or not, adds nothing twice.
+    Lines whose order hasn't arrived by then, or lies beyond the calendar, are held and tried again with every later
+    batch. The dimensions must be loaded first. Each table records the batch together with its rows, so a batch that is
+    repeated, whether it had finished or not, adds nothing twice.
     """
     fact, held = fact_fed_by(warehouse, "batches"), warehouse.table(HELD_LINES)
     _update_held_lines(sources, fact, held)
@@ -30,22 +30,22 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
     previous_end = _batch_end(fact)
     if end is None or (previous_end and end <= previous_end):
         return
-    batch = fact.marks.get("batch", 0) + 1
+    batch, star = fact.marks.get("batch", 0) + 1, StoredStar(warehouse)
     lines = _due_lines(sources, held, batch, end).withColumn("loaded_in_batch", F.lit(batch))
     orders = orders_of(lines, sources.orders.where(_arrived_by(end)))
-    rows = fact_rows(StoredStar(warehouse), without_merged_lines(lines, fact), orders)
-    fact.append(rows, fed_by="batches", batch=batch, batch_end=end.isoformat())
+    rows = fact_rows(star, without_merged_lines(lines, fact), orders)
+    calendar_end = star.span.selectExpr("string(last_day)").first()[0]
+    fact.append(rows, fed_by="batches", batch=batch, batch_end=end.isoformat(), calendar_end=calendar_end)
     _update_held_lines(sources, fact, held)
 
 
 def _update_held_lines(sources: Sources, fact: Table, held: Table) -> None:
-    """Bring the held lines up to the fact's last batch, unless they are there already."""
+    """Bring the held lines up to the fact's last batch, by the calendar of that time, unless they are there already."""
     batch = fact.marks.get("batch")
     if batch == held.marks.get("batch"):
         return
-    end = _batch_end(fact)
-    arrived_orders = sources.orders.where(_arrived_by(end)).selectExpr("id AS order_id")
-    waiting = _due_lines(sources, held, batch, end).join(arrived_orders, "order_id", "left_anti")
+    end, calendar_end = _batch_end(fact), F.lit(fact.marks["calendar_end"]).cast("date")
+    waiting = early_lines(_due_lines(sources, held, batch, end), sources.orders.where(_arrived_by(end)), calendar_end)
     held.replace(waiting, batch=batch, batch_end=end.isoformat())
 
 

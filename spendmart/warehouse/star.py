@@ -122,7 +122,7 @@ def _with_amounts(details: DataFrame) -> DataFrame:
 
 
 class SourceStar(Star):
-    """The star as a view of the source tables, with their ids for keys. Nothing is written, and nothing is stale."""
+    """The star as a view of the source tables, with their ids for keys. It needs no warehouse and is never stale."""
 
     def __init__(self, sources: Sources):
         self.sources = sources

@@ -86,9 +86,10 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def assert_good_cover(holders: list[int], offers: set[tuple[int, int]]) -> None:
     """``holders`` offer every item, none can be spared, and they exceed the greedy rule's by a tenth at most."""
-    held = Counter(item for item, holder in offers if holder in holders)
+    chosen = set(holders)
+    held = Counter(item for item, holder in offers if holder in chosen)
     assert held.keys() == {item for item, _ in offers}
-    assert sorted({holder for item, holder in offers if holder in holders and held[item] == 1}) == sorted(holders)
+    assert sorted({holder for item, holder in offers if holder in chosen and held[item] == 1}) == sorted(holders)
 
     greedy_count = 0
     while offers:

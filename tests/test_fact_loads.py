@@ -1,5 +1,6 @@
 """Repeating, interrupting and resuming the loads of the fact."""
 
+from contextlib import nullcontext
 from datetime import datetime
 from decimal import Decimal
 
@@ -106,6 +107,21 @@ def test_a_line_waits_for_an_order_that_arrives_at_the_cutoff_or_at_the_end_of_t
     assert warehouse.read(HELD_LINES).isEmpty()
 
 
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_line_beyond_the_calendar_waits_for_the_next_shipment(small_shop, warehouse, crashes):
+    orders = [order(1, 1, 2, received_at=day(2)), order(2, 5, None, received_at=day(5))]
+    sources = small_shop(orders)
+    load_dimensions(sources, warehouse)
+    with crash_before_commit(HELD_LINES) if crashes else nullcontext():
+        load_batch(sources, warehouse)
+    assert column(lines(warehouse), "line_id") == [1]
+
+    sources = small_shop([*orders, order(3, 1, 9, received_at=day(9), customer_id=None)])
+    load_dimensions(sources, warehouse)
+    load_batch(sources, warehouse)
+    assert column(lines(warehouse), "line_id") == [1, 2]
+
+
 def test_batches_are_not_appended_to_a_fully_loaded_fact(odd_sources, odd_warehouse):
     with pytest.raises(RuntimeError, match="would double lines"):
         load_batch(odd_sources, odd_warehouse)

@@ -132,6 +132,12 @@ def test_cover_is_close_to_greedy_and_has_no_spare_holder(spark, small_market):
     assert_good_cover(column(cover, "holder"), offers)
 
 
+def test_cover_stays_close_to_greedy_on_a_chain_too_long_for_one_task(spark):
+    offers = {(item, holder) for item in range(4000) for holder in (item, item + 1)}
+    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), small_market=1000)
+    assert_good_cover(column(cover, "holder"), offers)
+
+
 @pytest.mark.parametrize("small_group", [128, 4])
 def test_frequent_pairs_miss_none_in_large_groups(spark, small_group):
     draw = random.Random(0)

@@ -81,6 +81,16 @@ def test_the_counter_never_repeats_a_key(warehouse, prices):
     assert 0 < first[0] and first[-1] < second[0]
 
 
+def test_staged_instalments_appear_together_and_are_counted_from_the_start(warehouse, prices):
+    warehouse.table(PRICES).replace(prices(dict.fromkeys(range(20), 1)))
+    for instalment in ({1: 10, 2: 20}, {3: 30}):
+        warehouse.table(PRICES).stage(prices(instalment).coalesce(1))
+        assert len(stored(warehouse)) == 20
+    warehouse.table(PRICES).publish_staged()
+    warehouse.table(PRICES).append(prices({4: 40}).coalesce(1))
+    assert by_key(warehouse.read(PRICES), "id", "serial") == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
 def test_the_second_of_two_writers_is_refused(warehouse, prices):
     first, second = warehouse.table(PRICES), warehouse.table(PRICES)
     first.replace(prices({1: 10}))

@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from spendmart.streaming import queries
+from spendmart.streaming.base import StreamJob
 from spendmart.streaming.change_feeds import ProductUpsert
 from spendmart.streaming.jobs import STREAM_JOBS
 from spendmart.streaming.matching import SEEN_ORDERS, OrderLineMatch
-from spendmart.streaming.order_lines import FactLoad, WeeklySupplierSpend
+from spendmart.streaming.order_lines import CustomerSegments, FactLoad, WeeklySupplierSpend
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER
 from spendmart.warehouse.fact import with_source_ids
 from tests.odd_rows import odd_tables
@@ -17,16 +18,24 @@ from tests.support import assert_same_rows, by_key, column, crash_before_commit,
 CRASH_POINTS = [pytest.param(job, spec, id=spec.name) for job in STREAM_JOBS.values() for spec in job.tables]
 
 
+def assert_defined_result(job: StreamJob) -> None:
+    keyed = {FactLoad: (PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER), ProductUpsert: (SUPPLIER,)}.get(type(job), ())
+    expected = defined_rows(getattr(queries, f"stream_{job.name}"), job.sources.folder)
+    assert_same_rows(with_source_ids(job.result(), job.warehouse, *keyed), expected)
+
+
 @pytest.mark.parametrize(("job_type", "table"), CRASH_POINTS)
 def test_shuffled_batches_and_a_crash_give_the_defined_result(make_sources, warehouse, job_type, table):
     tables = odd_tables()
-    names = [job_type.follows.removeprefix("src_"), *(["orders"] if job_type is OrderLineMatch else [])]
+    followed = job_type.follows.removeprefix("src_")
+    names = [followed, "orders"] if followed == "order_details" else [followed]
     streamed = {name: tables.pop(name) for name in names}
     sources = make_sources(**tables)
 
     def deliver(part: int) -> None:
         for name, rows in streamed.items():
             land(sources.folder, name, rows[part::3])
+        sources.refresh()
 
     deliver(0)
     job_type(sources, warehouse).catch_up()
@@ -34,32 +43,31 @@ def test_shuffled_batches_and_a_crash_give_the_defined_result(make_sources, ware
     with crash_before_commit(table):
         job_type(sources, warehouse).catch_up()
     deliver(2)
-    result = job_type(sources, warehouse).catch_up()
-
-    keyed = {FactLoad: (PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER), ProductUpsert: (SUPPLIER,)}.get(job_type, ())
-    expected = defined_rows(getattr(queries, f"stream_{job_type.name}"), sources.folder)
-    assert_same_rows(with_source_ids(result, warehouse, *keyed), expected)
+    job = job_type(sources, warehouse)
+    job.catch_up()
+    assert_defined_result(job)
 
 
-def test_a_running_job_picks_up_new_lines_and_their_new_orders(make_sources, warehouse):
+@pytest.mark.parametrize("job_type", [FactLoad, WeeklySupplierSpend, CustomerSegments])
+def test_a_running_job_loses_no_line_that_lands_before_its_order_or_any_shipment(make_sources, warehouse, job_type):
     tables = odd_tables()
     orders, lines = tables.pop("orders"), tables.pop("order_details")
-    job = WeeklySupplierSpend(make_sources(**tables), warehouse)
+    job = job_type(make_sources(**tables), warehouse)
     running = job.start(every="100 milliseconds")
     try:
-        running.processAllAvailable()
-        land(job.sources.folder, "orders", orders)
-        land(job.sources.folder, "order_details", lines)
-        running.processAllAvailable()
+        for part, is_shipped in enumerate([False, True]):
+            land(job.sources.folder, "orders", [order for order in orders if bool(order["shipped_date"]) == is_shipped])
+            land(job.sources.folder, "order_details", lines[part::2])
+            running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_rows(job.result(), defined_rows(queries.stream_weekly_supplier_spend, job.sources.folder))
+    assert_defined_result(job)
 
 
 def test_a_job_that_lost_its_checkpoint_stops_rather_than_skip_batches(odd_sources, warehouse):
     job = WeeklySupplierSpend(odd_sources, warehouse)
-    (totals,) = job.open_tables()
-    totals.replace(totals.read(), **{job.name: 5})
+    for table in job.open_tables():
+        table.replace(table.read(), **{job.name: 5})
     with pytest.raises(Exception, match="ahead of the checkpoint"):
         job.catch_up()
 

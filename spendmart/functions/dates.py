@@ -32,6 +32,7 @@ def fiscal_year(day: str, first_month: int) -> Column:
 
 
 def fiscal_quarter(day: str, first_month: int) -> Column:
+    """The quarter, from 1, of the fiscal year that starts in ``first_month``."""
     return F.quarter(_on_fiscal_calendar(day, first_month))
 
 
@@ -42,6 +43,7 @@ def _on_fiscal_calendar(day: str, first_month: int) -> Column:
 
 
 def day_literal(day: date | None) -> Column:
+    """``day`` as a date; null for None."""
     return F.lit(day and day.isoformat()).cast("date")
 
 

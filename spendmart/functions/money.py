@@ -35,10 +35,12 @@ def has_storable_amounts() -> Column:
 
 
 def money(amount: Column | str) -> Column:
+    """``amount`` in the type that all reports give money."""
     return _column(amount).cast(MONEY)
 
 
 def money_or_zero(amount: Column | str) -> Column:
+    """``amount`` as money, with null as 0."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
@@ -47,9 +49,14 @@ def in_cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("bigint")
 
 
+def from_cents(cents: Column | str) -> Column:
+    """``cents`` as money, with null as 0."""
+    return money_or_zero(_column(cents) * F.lit(_CENT))
+
+
 def total_of_cents(cents: Column | str) -> Column:
     """Aggregate: the sum of ``cents`` as money, 0 if there is nothing to add."""
-    return money_or_zero(F.sum(cents) * F.lit(_CENT))
+    return from_cents(F.sum(cents))
 
 
 def total(amount: Column | str) -> Column:

@@ -57,6 +57,7 @@ def rejected_lines(sources: Sources) -> DataFrame:
 
 
 def quarantine_rejected_lines(sources: Sources, warehouse: Warehouse) -> None:
+    """Make the :func:`rejected_lines` the content of the warehouse's quarantine table."""
     warehouse.table(QUARANTINE).replace(rejected_lines(sources))
 
 

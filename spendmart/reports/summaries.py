@@ -13,6 +13,7 @@ def period_level() -> Column:
 
 
 def with_year_and_month(lines: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month_num`` of the order day."""
     return lines.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")})
 
 

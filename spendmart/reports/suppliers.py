@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import month_number, month_start
-from spendmart.functions.money import growth_percent, money, money_or_zero, percent, ratio, total
+from spendmart.functions.money import from_cents, growth_percent, in_cents, money_or_zero, percent, ratio, total
 from spendmart.functions.rules import days_late, is_active
 from spendmart.operators.frames import join_back
 from spendmart.operators.ordered import group_sum, number_rows, running_sum, scan
@@ -109,7 +109,7 @@ def rolling_spend(star: Star, months: int = 12) -> DataFrame:
     purchases = star.lines().groupBy("supplier_key", "customer_key", month_number("order_date").alias("month"))
     next_purchase = F.lead("month").over(Window.partitionBy("supplier_key", "customer_key").orderBy("month"))
     steps = materialize(
-        purchases.agg(total("net_amount").alias("net"))
+        purchases.agg(F.sum(in_cents("net_amount")).alias("net"))
         .withColumn("expiry", F.least(F.col("month") + months, next_purchase))
         .selectExpr("supplier_key", "stack(2, month, 1, net, expiry, -1, NULL) AS (month, step, net)")
         .groupBy("supplier_key", "month")
@@ -130,8 +130,8 @@ def rolling_spend(star: Star, months: int = 12) -> DataFrame:
     return filled.select(
         "supplier_id",
         month_start("month").alias("month_start"),
-        money("net").alias("net_spend"),
-        money(F.sum("net").over(timeline.rowsBetween(1 - months, 0))).alias("trailing_net_spend"),
+        from_cents("net").alias("net_spend"),
+        from_cents(F.sum("net").over(timeline.rowsBetween(1 - months, 0))).alias("trailing_net_spend"),
         "trailing_customers",
     )
 

@@ -181,6 +181,7 @@ class SourceStar(Star):
 
 
 def source_star(spark: SparkSession, source_dir: str) -> SourceStar:
+    """The star over the source tables in a folder."""
     return SourceStar(Sources(spark, source_dir))
 
 

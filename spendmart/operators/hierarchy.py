@@ -18,6 +18,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     Every pass doubles how far each node looks ``ahead`` and hands its partial subtree to the node it sees there. That
     takes log(depth) passes over one row per node; listing all ancestors instead would grow with nodes times depth.
     """
+    nodes = materialize(nodes.select("node", "parent", "amount"))
     state = materialize(_first_step(nodes))
     seen, targets = None, _progress(state)[0]
     settled = not targets

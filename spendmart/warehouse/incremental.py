@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.dates import time_literal
 from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.sources.tables import Sources
+from spendmart.storage.scratch import materialize
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.fact import early_lines, fact_fed_by, fact_rows, orders_of, without_merged_lines
 from spendmart.warehouse.star import StoredStar
@@ -24,36 +25,36 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
     repeated, whether it had finished or not, adds nothing twice.
     """
     fact, held = fact_fed_by(warehouse, "batches"), warehouse.table(HELD_LINES)
-    _update_held_lines(sources, fact, held)
+    previous_batch, previous_end = fact.marks.get("batch", 0), _batch_end(fact)
+    if _batch_end(held) != previous_end:
+        # The previous batch stopped between its two writes.
+        _hold_early_lines(_due_lines(sources, held, previous_batch, previous_end), sources, fact, held)
 
     end = received_before - datetime.resolution if received_before else _last_arrival(sources)
-    previous_end = _batch_end(fact)
     if end is None or (previous_end and end <= previous_end):
         return
-    batch, star = fact.marks.get("batch", 0) + 1, StoredStar(warehouse)
+    batch, star = previous_batch + 1, StoredStar(warehouse)
     lines = _due_lines(sources, held, batch, end).withColumn("loaded_in_batch", F.lit(batch))
     orders = orders_of(lines, sources.orders.where(_arrived_by(end)))
     rows = fact_rows(star, without_merged_lines(lines, fact), orders)
     calendar_end = star.span.selectExpr("string(last_day)").first()[0]
     fact.append(rows, fed_by="batches", batch=batch, batch_end=end.isoformat(), calendar_end=calendar_end)
-    _update_held_lines(sources, fact, held)
+    _hold_early_lines(lines, sources, fact, held)
 
 
-def _update_held_lines(sources: Sources, fact: Table, held: Table) -> None:
-    """Bring the held lines up to the fact's last batch, by the calendar of that time, unless they are there already."""
-    batch = fact.marks.get("batch")
-    if batch == held.marks.get("batch"):
-        return
-    end, calendar_end = _batch_end(fact), F.lit(fact.marks["calendar_end"]).cast("date")
-    waiting = early_lines(_due_lines(sources, held, batch, end), sources.orders.where(_arrived_by(end)), calendar_end)
-    held.replace(waiting, batch=batch, batch_end=end.isoformat())
+def _due_lines(sources: Sources, held: Table, batch: int, end: datetime) -> DataFrame:
+    """The held lines and those that have arrived since they were stored."""
+    arrivals = sources.order_details.where(_arrived_by(end)).withColumn("arrived_in_batch", F.lit(batch))
+    if held.is_blank:
+        return arrivals
+    # Stored, because a later batch is a small part of a table that Spark has to scan in full to find it.
+    return materialize(arrivals.where(~_arrived_by(_batch_end(held))).drop("received_at").unionByName(held.read()))
 
 
-def _due_lines(sources: Sources, held: Table, batch: int, end: datetime) -> DataFrame:
-    arrivals = sources.order_details.where(_arrived_by(end) & F.isnotnull("order_id"))
-    if _batch_end(held):
-        arrivals = arrivals.where(~_arrived_by(_batch_end(held)))
-    return arrivals.drop("received_at").withColumn("arrived_in_batch", F.lit(batch)).unionByName(held.read())
+def _hold_early_lines(lines: DataFrame, sources: Sources, fact: Table, held: Table) -> None:
+    """Keep those ``lines`` of the fact's last batch that were early by the orders and the calendar of that time."""
+    end, calendar_end = _batch_end(fact), F.lit(fact.marks["calendar_end"]).cast("date")
+    held.replace(early_lines(lines, sources.orders.where(_arrived_by(end)), calendar_end), batch_end=end.isoformat())
 
 
 def _last_arrival(sources: Sources) -> datetime | None:

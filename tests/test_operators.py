@@ -72,6 +72,12 @@ def test_hot_groups_are_found_and_spread_over_tasks(skewed):
     assert len(tasks) > 1
 
 
+def test_a_hot_group_is_sliced_however_few_bytes_it_takes(spark):
+    rows = spark.range(5000).withColumn("team", F.expr("if(id % 3 = 0, 0, id)"))
+    stored_slices = ordered.scan(rows, ["team"], ["id"], place=ordered.row_number()).inputFiles()
+    assert len(stored_slices) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_rows_are_numbered_without_gaps(skewed):
     numbered = ordered.number_rows(skewed, [F.desc("id")], "key", after=2**40)
     assert by_key(numbered, "id", "key") == {id: 2**40 + 600 - id for id in range(600)}

@@ -3,4 +3,11 @@
 The package loads an order system's tables into a star schema, keeps the star current, checks it and reports on it.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs inside tasks travels with them, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

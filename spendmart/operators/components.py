@@ -41,6 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1``, the lowest that the edges ``(a, b)`` within one task tie it to."""
+    # Union-find on whole arrays: hang the higher root of each edge under the lower, then shorten all paths.
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -51,7 +62,6 @@ def _contracted(edges: DataFrame, merger: DataFrame) -> DataFrame:
 
 
 def _lowest_within_reach(edges: DataFrame, seed: int) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
             nodes, ends = np.unique(np.concatenate([chunk["a"], chunk["b"]]), return_inverse=True)
@@ -59,14 +69,7 @@ def _lowest_within_reach(edges: DataFrame, seed: int) -> DataFrame:
             hashes[ends] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
             by_hash = np.argsort(hashes, kind="stable")
             nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-
-            # Union-find on whole arrays: hang the higher root of each edge under the lower, then shorten all paths.
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "merged": nodes[root]})
+            yield pa.record_batch({"node": nodes, "merged": nodes[lowest_connected(a, b, len(nodes))]})
 
     hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
     choices = hashed.mapInArrow(merge_chunks, "node bigint, merged bigint")

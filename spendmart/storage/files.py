@@ -14,6 +14,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for libraries that don't know Hadoop's default."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

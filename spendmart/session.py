@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,6 +51,17 @@ def apply_job_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def entry_point[Job: Callable](job: Job) -> Job:
+    """Mark a function that starts a whole job in the session that it is given, and so applies ``JOB_DEFAULTS`` first."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        apply_job_defaults(spark)
+        return job(spark, *arguments, **options)
+
+    return run
+
+
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that small ones fill the cores that large ones leave idle.
 

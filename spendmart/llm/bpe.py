@@ -12,10 +12,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from spendmart.llm.tasks import SLICE_BYTES, id_and_text, map_texts, offsets_of, per_worker, runs
-from spendmart.llm.tokenizer import ID_LISTS, encode_by_word, is_plain_byte_level
-from spendmart.llm.words import WordMemo
+from spendmart.llm.tokenizer import ID_LISTS, WordwiseEncoder, is_plain_byte_bpe
+from spendmart.llm.words import map_words
 
 # The standard split of byte-level tokenizers: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SHORT_WORD = 256
 
 _NO_MERGE = sys.maxsize
+_LAST_LATIN = "\u024f"
 
 
 def encode_documents(
@@ -72,12 +75,10 @@ class BytePairCodec:
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        model = parsed["model"]
-        extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, extras)) or not is_plain_byte_level(parsed):
+        if not is_plain_byte_bpe(parsed):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
-        alphabet = _byte_alphabet()
+        model, alphabet = parsed["model"], _byte_alphabet()
         spelling = {token: token.translate(alphabet).encode("latin-1") for token in model["vocab"]}
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ids = {spelling[token]: number for token, number in model["vocab"].items()}
@@ -90,11 +91,11 @@ class BytePairCodec:
 
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._split = regex.compile(SPLIT_PATTERN)
-        self._word_ids = WordMemo(lambda words: [self._encode_text(word) for word in words], ID_LISTS)
+        self._latin_split, self._any_split = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
+        self._by_word = WordwiseEncoder(parsed, lambda words: map_words(self._encode_text, words, ID_LISTS))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_word(texts, self._word_ids)
+        return self._by_word(texts)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten()
@@ -146,11 +147,17 @@ class BytePairCodec:
             if place % 2:
                 ids.append(self._special_ids[part])
                 continue
-            for word in map(str.encode, self._split.findall(part)):
+            for word in map(str.encode, self._split(part)):
                 bounds = self.merge_by_scanning(word) if len(word) <= SHORT_WORD else self.merge_by_heap(word)
                 ids += [self._ids[word[start:end]] for start, end in pairwise(bounds)]
         return ids
 
+    def _split(self, text: str) -> list[str]:
+        """Pattern engines disagree on recent additions to Unicode, so beyond Latin letters the library's is asked."""
+        if text.isascii() or max(text) <= _LAST_LATIN:
+            return self._latin_split.findall(text)
+        return [word for word, _ in self._any_split.pre_tokenize_str(text)]
+
 
 def _shared_codec(rows: DataFrame, tokenizer_path: str) -> Callable[[], BytePairCodec]:
     return per_worker(rows.sparkSession, BytePairCodec, Path(tokenizer_path).read_text("utf-8"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from spendmart.llm.tasks import id_and_text, map_texts, per_worker, sums_between
-from spendmart.llm.words import WordMemo, cut_texts
+from spendmart.llm.words import WordMemo, cut_texts, map_words
 
 # SentencePiece's sign for a space, and how far below the rarest piece it scores a character that it doesn't know.
 _SPACE_SIGN = "▁"
@@ -107,7 +107,7 @@ class ForwardTrie:
 def _word_counter(piece_scores: dict[str, float]) -> WordMemo:
     """Each slice's new words share a trie. Only their counts outlive it, which bounds the memory."""
     pieces = PieceTable(piece_scores)
-    return WordMemo(lambda words: list(map(ForwardTrie(pieces).insert, words)), pa.int64())
+    return WordMemo(lambda words: map_words(ForwardTrie(pieces).insert, words, pa.int64()))
 
 
 def _first_of_spaces(data: np.ndarray) -> np.ndarray:

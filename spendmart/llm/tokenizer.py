@@ -2,32 +2,43 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spendmart.llm.tasks import offsets_of, per_worker
 from spendmart.llm.words import WordMemo, cut_texts
 
 ID_LISTS = pa.list_(pa.int32())
 
+_WORDS_PER_CALL = 256
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def is_plain_byte_level(definition: dict) -> bool:
-    """Whether a tokenizer does nothing but the standard byte-level split, so that no token reaches past a word's end."""
-    split = definition["pre_tokenizer"] or {}
+def is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether a tokenizer is just BPE after the standard byte-level split, so that no token outlasts a word."""
+    model, split = definition["model"], definition["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         definition["normalizer"] is None
-        and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True)
-        and not definition["model"].get("dropout")
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or {" ", "\n"} & set(token["content"])
             for token in definition["added_tokens"]
@@ -35,48 +46,76 @@ def is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def encode_by_word(texts: pa.Array, word_ids: WordMemo) -> pa.ListArray:
-    """The ids of each text, put together from those of its words. A word includes the white space before it."""
-    words, offsets = cut_texts(texts, _follows_word)
-    ids = word_ids(words)
-    return pa.ListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy())[offsets], ids.flatten())
+class WordwiseEncoder:
+    """Puts the ids of texts together from those of their words, cutting only where a plain byte-level BPE would."""
+
+    def __init__(self, definition: dict, encode_words: Callable[[pa.Array], pa.ListArray]):
+        self._word_ids = WordMemo(encode_words)
+        in_added_tokens = {character for token in definition["added_tokens"] for character in token["content"]}
+        self._is_punctuation = np.isin(np.arange(256), [ord(sign) for sign in set(string.punctuation) - in_added_tokens])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words, offsets = cut_texts(texts, self._starts_word)
+        ids = self._word_ids(words)
+        return pa.ListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy())[offsets], ids.flatten())
+
+    def _starts_word(self, data: np.ndarray) -> np.ndarray:
+        """Marks punctuation after an ASCII letter, and spaces and line breaks after what is surely no white space.
+
+        That is a visible ASCII character or one whose UTF-8 starts with C3 to DF or with E4 to EF. Leaving out any
+        other cut only makes a word longer.
+        """
+        is_cut = np.zeros(len(data), bool)
+        for width, lowest, highest in ((1, 0x21, 0x7E), (2, 0xC3, 0xDF), (3, 0xE4, 0xEF)):
+            is_cut[width:] |= (data[:-width] >= lowest) & (data[:-width] <= highest)
+        is_cut &= (data == ord(" ")) | (data == ord("\n"))
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:]) + 1
+        is_cut[after_letters] = self._is_punctuation[data[after_letters]]
+        return is_cut
 
 
 class DocumentEncoder:
     """Encodes as the library does without special tokens, truncation or padding, and ends each text with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, whereas the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._end_id = end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = WordMemo(self._ask_library, ID_LISTS) if is_plain_byte_level(json.loads(definition)) else None
+        self._encode = self._encode_each
+        if is_plain_byte_bpe(parsed := json.loads(definition)):
+            sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+            self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+            self._encode = WordwiseEncoder(parsed, self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts among them."""
-        if self._word_ids:
-            ids = encode_by_word(texts, self._word_ids)
-        else:
-            ids = pa.array(self._ask_library(texts.to_pylist()), ID_LISTS)
+        ids = self._encode(texts)
         counts = ids.value_lengths().to_numpy()
-        return np.insert(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts), self._end_id), offsets_of(counts + 1)
+        ended = np.insert(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts), self._end_id)
+        return ended, offsets_of(counts + 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that stay apart when joined are encoded many at a time, and their ids told apart by their bytes."""
+        is_joinable = pc.match_substring_regex(words, r"^ .*[\pL!-~]$").to_numpy(zero_copy_only=False)
+        joinable, others = words.filter(is_joinable), words.filter(~is_joinable)
+        joined = list(map("".join, batched(joinable.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+        ids = np.fromiter(chain.from_iterable(self._ask_library(joined)), np.int32)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(joinable).to_numpy()))
+        encoded = pa.concat_arrays([self._encode_each(others), pa.ListArray.from_arrays(offsets, ids)])
+        return encoded.take(np.argsort(np.argsort(is_joinable, kind="stable")))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self._ask_library(texts.to_pylist()), ID_LISTS)
 
     def _ask_library(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], DocumentEncoder]:
     """The encoder for tasks. The file is read here and sent along, so executors don't need it."""
     return per_worker(spark, DocumentEncoder, Path(tokenizer_path).read_text("utf-8"), end_id)
-
-
-def _follows_word(data: np.ndarray) -> np.ndarray:
-    """Marks spaces and line breaks after a character that is surely no white space.
-
-    Those are the visible ASCII characters and the ones whose UTF-8 starts with C3 to DF or with E4 to EF. Leaving out a
-    cut after any other only makes a word longer.
-    """
-    is_after_word = np.zeros(len(data), bool)
-    for width, lowest, highest in ((1, 0x21, 0x7E), (2, 0xC3, 0xDF), (3, 0xE4, 0xEF)):
-        is_after_word[width:] |= (data[:-width] >= lowest) & (data[:-width] <= highest)
-    return is_after_word & ((data == ord(" ")) | (data == ord("\n")))

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from spendmart.llm.tasks import offsets_of
 
-# What a worker remembers of the words it has met: about 700,000 of them with their token ids.
-MEMO_BYTES = 24 << 20
+# What a worker remembers of the words it has met: over a million of them with their token ids.
+MEMO_BYTES = 40 << 20
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,22 +40,38 @@ def cut_texts(texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray])
 class WordMemo:
     """Applies ``compute`` only to distinct words that it hasn't seen lately. Forgetting costs time, never results."""
 
-    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType, max_bytes: int = MEMO_BYTES):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
-        self._results = pa.array([], result_type)
+        self._results = compute(self._words)
+        self._ages = np.zeros(0, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        # Words are numbered in order of appearance, so the known ones keep their places and the new ones follow.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = pa.array(self._compute(numbered.dictionary[known:].to_pylist()), self._results.type)
-        self._words, self._results = numbered.dictionary, pa.concat_arrays([self._results, fresh])
-
-        places = numbered.indices[known:]
-        results = self._results.take(places)
+        numbered = words.dictionary_encode()
+        places = self._places_of(numbered.dictionary)
+        results = self._results.take(places).take(numbered.indices)
+        self._ages += 1
+        self._ages[places] = 0
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            recent = places.unique()
+            recent = np.argsort(self._ages, kind="stable")[: len(self._ages) * 3 // 4]
             self._words, self._results = self._words.take(recent), self._results.take(recent)
+            self._ages = self._ages[recent]
         return results
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the memo holds each of the ``distinct`` words, after adding those that it lacked."""
+        # The memo is looked up among the words rather than the reverse, which keeps the hash table small.
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        fresh = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(fresh))
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._results = pa.concat_arrays([self._results, self._compute(fresh)])
+        self._ages = np.pad(self._ages, (0, len(fresh)))
+        return places
+
+
+def map_words(compute: Callable[[str], object], words: pa.Array, result_type: pa.DataType) -> pa.Array:
+    return pa.array(list(map(compute, words.to_numpy(zero_copy_only=False))), result_type)

@@ -38,15 +38,17 @@ def likeness_weights(
     docs: DataFrame,
     trusted_ids: DataFrame,
     buckets: int = 1 << 16,
-    smoothing: float = 2.0,
+    min_deviations: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> list[int]:
     """For each hash bucket, the log ratio of its chance in trusted documents to its chance in all of ``docs``.
 
     ``trusted_ids`` lists the trusted ones by ``doc_id``; nulls, repeats and unknown ids change nothing. Both models are
-    counted in one pass over every n-gram. ``smoothing`` is added to each trusted count, and in proportion to each raw
-    one, so buckets with little evidence weigh little. Without any trusted words, all weights are 0.
+    counted in one pass over every n-gram, and smoothed by adding one. Without any trusted words, all weights are 0.
+
+    A bucket weighs nothing unless its trusted count is ``min_deviations`` standard deviations from what the corpus
+    predicts. A clean document would otherwise be blamed for its rare words, which few trusted ones happen to share.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     if trusted_ids.count() <= MAX_BROADCAST_IDS:
@@ -66,7 +68,8 @@ def likeness_weights(
     for bucket, in_target, in_all in counts.collect():
         target[bucket], raw[bucket] = in_target, in_all
     expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.rint(np.log((target + smoothing) / (expected + smoothing)) / _NATS_PER_UNIT).astype(int).tolist()
+    is_evident = np.abs(target - expected) > min_deviations * np.sqrt(expected)
+    return np.rint(is_evident * np.log((target + 1) / (expected + 1)) / _NATS_PER_UNIT).astype(int).tolist()
 
 
 def assess_documents(

@@ -63,10 +63,11 @@ def test_likeness_is_the_mean_log_ratio_of_the_two_models(spark, monkeypatch, ma
     target, raw = Counter(ngrams[1] + ngrams[2]), Counter(ngrams[1] + ngrams[2] + ngrams[3])
 
     def ratio(ngram) -> float:
-        return math.log((target[ngram] + 2) / (raw[ngram] * target.total() / raw.total() + 2))
+        return math.log((target[ngram] + 1) / (raw[ngram] * target.total() / raw.total() + 1))
 
     docs = documents(spark, texts.items())
-    found = by_key(assess_documents(docs, likeness_weights(docs, ids(spark, [1, 2, 2, None, 9]))), "doc_id", "likeness")
+    weights = likeness_weights(docs, ids(spark, [1, 2, 2, None, 9]), min_deviations=0)
+    found = by_key(assess_documents(docs, weights), "doc_id", "likeness")
     assert found == pytest.approx({id: sum(map(ratio, own)) / max(len(own), 1) for id, own in ngrams.items()}, abs=1e-4)
 
 

@@ -68,7 +68,7 @@ def test_statistics_describe_each_whole_text_by_itself():
 
 def test_junk_goes_and_prose_stays_whatever_else_is_in_the_tables(spark):
     corpus = [(1000 + id, (junk if id % 4 == 0 else prose)(id, 40 + id)) for id in range(240)]
-    labels = [(id, int(id % 4 != 0)) for id, _ in corpus[::3]] + [(1001, None), (None, 0), (5, 7), (9999, 0), (1003, 1)]
+    labels = [(id, int(id % 4 != 0)) for id, _ in corpus[:100]] + [(1001, None), (None, 0), (5, 7), (9999, 0), (1003, 1)]
     docs = documents(spark, corpus + odd_documents())
     statistics = materialize(document_statistics(docs))
     forest = train_classifier(statistics, labels_of(spark, labels), max_rows=60)

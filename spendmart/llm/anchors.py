@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from spendmart.llm.tasks import offsets_of
 from spendmart.operators.components import lowest_connected
-from spendmart.operators.frames import join_back, union_all
+from spendmart.operators.frames import union_all
+from spendmart.storage.scratch import materialize
 
 COVERING_RADIUS = 1
 
@@ -95,21 +96,22 @@ def near_links(fingerprints: DataFrame, max_distance: int, blocks: int, tile_siz
 
 def _tiles(visits: DataFrame, tile_size: int) -> DataFrame:
     """Lists of ``residents`` and ``visitors``. Each resident of an anchor meets each of its visitors in one tile."""
-    crowds = visits.groupBy("anchor").agg(F.count_if("is_home").alias("residents"), F.count("*").alias("visitors"))
-    grids = crowds.where("residents > 0 AND visitors > 1").selectExpr(
-        "anchor", f"ceil(residents / {tile_size}) AS height", f"ceil(visitors / {tile_size}) AS width"
+    crowds = visits.groupBy("anchor").agg(
+        F.ceil(F.count_if("is_home") / tile_size).alias("height"), F.ceil(F.count("*") / tile_size).alias("width")
     )
+    # Nearly all anchors are one tile. The rest are stored, so that Spark sees how few they are and shuffles nothing here.
+    gridded = visits.join(materialize(crowds.where("width > 1")), "anchor", "left").fillna(1, ["height", "width"])
     row, column = "pmod(xxhash64(fingerprint), height)", "pmod(xxhash64(fingerprint), width)"
     whole_row = f"sequence({row} * width, {row} * width + width - 1)"
     whole_column = f"sequence({column}, height * width - 1, width)"
-    placed = join_back(visits, grids, "anchor").withColumn(
+    placed = gridded.where("height > 0").withColumn(
         "tile", F.explode(F.expr(f"if(is_home, array_union({whole_row}, {whole_column}), {whole_column})"))
     )
     tiles = placed.groupBy("anchor", "tile").agg(
         F.expr(f"collect_list(fingerprint) FILTER (WHERE is_home AND tile div width = {row}) AS residents"),
         F.expr(f"collect_list(fingerprint) FILTER (WHERE tile % width = {column}) AS visitors"),
     )
-    return tiles.select("residents", "visitors")
+    return tiles.select("residents", "visitors").where("size(residents) > 0")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

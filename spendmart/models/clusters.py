@@ -13,28 +13,22 @@ from spendmart.storage.scratch import materialize
 _FIGURES = ("recency_days", "order_count", "lifetime_spend")
 _AXES = ("recency", "frequency", "spend")
 
-# Points are pooled in cells this many to a standard deviation, unless that leaves too few to tell clusters apart.
-_CELLS_PER_DEVIATION = 10
-_MIN_CELLS_PER_CLUSTER = 10
-
 
 def rfm_clusters(customers: DataFrame, clusters: int = 4, attempts: int = 6) -> DataFrame:
     """Add ``cluster`` to customers with recency, order count and spend; cluster 0 spends least.
 
     The three figures are heavily skewed, so they are compared by their standardized logarithms. The model is fitted
-    to weighted grid cells instead of customers. Then only one pass grows with their number, and it costs little to
-    keep the best of several ``attempts``.
+    to the distinct points, each weighted by its customers, and the best of several ``attempts`` is kept.
     """
     points = _standardized(customers)
-    cells = _pooled(points, [F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES])
-    if cells.count() < clusters * _MIN_CELLS_PER_CLUSTER:
-        cells = _pooled(points, [F.struct(*_AXES)])
-        clusters = min(clusters, cells.count())
+    features = array_to_vector(F.array(*_AXES)).alias("features")
+    distinct_points = materialize(points.groupBy(*_AXES).count().select(features, "count"))
+    clusters = min(clusters, distinct_points.count())
     if clusters < 2:
         return customers.withColumn("cluster", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="customers", initMode="random", tol=0.01, seed=seed).fit(cells)
+        return KMeans(k=clusters, weightCol="count", initMode="random", tol=0.01, seed=seed).fit(distinct_points)
 
     models = run_together(customers.sparkSession, *(partial(fit, seed) for seed in range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -56,12 +50,6 @@ def _standardized(customers: DataFrame) -> DataFrame:
     )
 
 
-def _pooled(points: DataFrame, cell: list[Column]) -> DataFrame:
-    centre = array_to_vector(F.array(*map(F.avg, _AXES))).alias("features")
-    cells = points.groupBy(*cell).agg(centre, F.count("*").alias("customers"))
-    return materialize(cells.select("features", "customers"))
-
-
 def _nearest(centres: list[list[float]]) -> Column:
     distances = F.array(
         *(sum((F.col(axis) - place) ** 2 for axis, place in zip(_AXES, centre, strict=True)) for centre in centres)

@@ -21,15 +21,15 @@ _FEATURES = ("allowance", *(f"pace_of_{factor}" for factor in _FACTORS))
 # A factor's value is taken to have had this many average orders besides its own, so that rare ones stay near average.
 _PRIOR_ORDERS = 5
 
-# Training rows whose features agree to this step are pooled, which bounds their number however many orders there are.
-_FEATURE_STEP = 0.05
 
-
-def late_risk(orders: DataFrame, details: DataFrame, products: DataFrame, scored_from: date) -> DataFrame:
+def late_risk(
+    orders: DataFrame, details: DataFrame, products: DataFrame, scored_from: date, feature_step: float = 0.05
+) -> DataFrame:
     """Learn from the shipped orders placed before ``scored_from``, and give each later one a ``late_probability``.
 
     Each factor is replaced by the pace of its past orders, which works for any number of carriers and suppliers. A
-    logistic regression then weighs those paces against the days that the order allows.
+    logistic regression then weighs those paces against the days that the order allows. Training rows whose features
+    agree to ``feature_step`` are pooled, which bounds their number however many orders there are.
     """
     described = materialize(_described(orders, details, products))
     is_scored = F.col("order_day") >= day_literal(scored_from)
@@ -40,7 +40,7 @@ def late_risk(orders: DataFrame, details: DataFrame, products: DataFrame, scored
     scored = described.where(is_scored).withColumn("pace", F.lit(None).cast("double"))
     if 0 < late_count < order_count:
         paces = run_together(orders.sparkSession, *(partial(_paces, past, factor) for factor in _FACTORS))
-        probability = _fitted_probability(_with_features(past, paces))
+        probability = _fitted_probability(_with_features(past, paces), feature_step)
         scored = _with_features(scored, paces)
     else:
         probability = F.lit((late_count + 1) / (order_count + 2))
@@ -83,8 +83,8 @@ def _with_features(orders: DataFrame, paces: list[DataFrame]) -> DataFrame:
     return orders.withColumn("allowance", F.expr("log1p(greatest(days_allowed, 0))"))
 
 
-def _fitted_probability(examples: DataFrame) -> Column:
-    rounded = ((F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in _FEATURES)
+def _fitted_probability(examples: DataFrame, step: float) -> Column:
+    rounded = ((F.rint(F.col(name) / step) * step).alias(name) for name in _FEATURES)
     pooled = materialize(examples.groupBy(F.col("was_late").cast("double").alias("label"), *rounded).count())
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
     model = regression.fit(pooled.withColumn("features", array_to_vector(F.array(*_FEATURES))))

@@ -1,45 +1,73 @@
 """Set cover: few holders that between them offer every item."""
 
 import heapq
+import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.components import connected_components, edges_by_shared_key
 from spendmart.operators.frames import join_back, union_all
+from spendmart.operators.ordered import following, hot_groups, previous, scan
 from spendmart.storage.scratch import materialize
 
-# A market, which is a set of holders that compete only with each other, is settled in one task up to this many offers.
-SMALL_MARKET = 500_000
+OFFERS_PER_TASK = 200_000
 
-# A pass that closes less than this share of the open offers is being held up by a long chain of near-equal holders.
-_SLOW_PASS = 0.05
+# A holder's turn is minus its open items and then its id, so the lowest turn comes first.
+_NEVER = (0, 0)
 
-# To cut such chains, one in this many of the holders that lead by lot is taken. Each cut can cost an extra holder.
-_LEADERS_PER_CUT = 4
 
-
-def small_cover(offers: DataFrame, small_market: int = SMALL_MARKET) -> DataFrame:
+def small_cover(offers: DataFrame, offers_per_task: int = OFFERS_PER_TASK) -> DataFrame:
     """Choose holders from distinct ``(item, holder)`` rows so that every item has one and no holder can be spared.
 
-    Sole holders are in every cover, so they are taken first. The rest is the greedy rule: take the holder with the
-    most open items, the lowest on a tie. What is open falls into markets that don't affect each other. The small ones
-    are settled side by side, and a large one is thinned out by joins until it falls apart.
+    They are those of the greedy rule, less any that later ones made needless: take the holder with the most open items,
+    the lowest on a tie. A holder that comes before all of its rivals is taken whatever happens elsewhere, so each pass
+    takes all of those at once. The result doesn't depend on how the work is cut up, but the number of passes does: a
+    chain of holders that each wait for the one before advances by about ``offers_per_task`` in a pass.
     """
-    sole = materialize(_sole_holders(offers))
-    contested = materialize(_still_open(offers, sole))
-
-    taken, open_offers = [], contested
-    while not open_offers.isEmpty():
-        markets = materialize(_with_markets(open_offers))
-        is_small = F.col("market_size") <= small_market
-        taken.append(_settle_markets(markets.where(is_small)))
-        leaders, open_offers = _thin_out(markets.where(~is_small).select("item", "holder"), seed=len(taken))
-        taken += leaders
-
-    return sole.unionByName(_without_spares(contested, materialize(union_all(taken)))) if taken else sole
+    hot_items = hot_groups(offers, ["item"])
+    taken, open_offers = [offers.select("holder").limit(0)], offers
+    while open_count := open_offers.count():
+        queues = materialize(_queues(open_offers, hot_items))
+        by_holder = queues.repartitionByRange(math.ceil(open_count / offers_per_task), "holder", "item")
+        # A holder with too many items for one task is never settled there, so the leaders are found by aggregation too.
+        leaders = queues.groupBy("holder").agg(F.count("ahead").alias("rivals")).where("rivals = 0").select("holder")
+        taken.append(materialize(leaders.union(by_holder.mapInArrow(_take_in_turn, "holder bigint")).distinct()))
+        open_offers = materialize(_still_open(open_offers, taken[-1]))
+    return _without_spares(offers, union_all(taken))
+
+
+def _queues(offers: DataFrame, hot_items: list[int]) -> DataFrame:
+    """Each offer with its holder's ``turn``, and the turns just ``ahead`` and ``behind`` among the item's holders."""
+    turns = offers.groupBy("holder").agg(F.struct((-F.count("*")).alias("lead"), "holder").alias("turn"))
+    neighbours = {"ahead": previous("turn"), "behind": following("turn")}
+    return scan(join_back(offers, turns, "holder"), ["item"], ["turn"], hot_items, **neighbours)
+
+
+def _take_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the greedy rule among the holders whose offers are all here, as far as no other holder can interfere."""
+    offered, rivals = defaultdict(set), defaultdict(set)
+    for offer in (row for batch in batches for row in batch.to_pylist()):
+        turns = [(turn["lead"], turn["holder"]) for turn in (offer["turn"], offer["ahead"], offer["behind"]) if turn]
+        offered[turns[0]].add(offer["item"])
+        rivals[offer["item"]].update(turns)
+    whole = {turn: items for turn, items in offered.items() if len(items) == -turn[0]}
+    first_unsettled = {item: min((t for t in turns if t not in whole), default=_NEVER) for item, turns in rivals.items()}
+
+    queue, covered, taken = sorted(whole.items()), set(), []
+    while queue:
+        turn, items = heapq.heappop(queue)
+        if not items.isdisjoint(covered):
+            if items := items - covered:
+                heapq.heappush(queue, ((-len(items), turn[1]), items))
+        elif all(turn < first_unsettled[item] for item in items):
+            taken.append(turn[1])
+            covered |= items
+        else:
+            first_unsettled |= {item: min(turn, first_unsettled[item]) for item in items}
+    yield pa.record_batch({"holder": pa.array(taken, pa.int64())})
 
 
 def _sole_holders(offers: DataFrame) -> DataFrame:
@@ -52,64 +80,6 @@ def _still_open(offers: DataFrame, taken: DataFrame) -> DataFrame:
     return join_back(offers, covered, "item", "left_anti")
 
 
-def _with_markets(offers: DataFrame) -> DataFrame:
-    """Every open item has rival holders, so every holder is part of a component."""
-    markets = connected_components(edges_by_shared_key(offers, "holder", "item")).toDF("holder", "market")
-    offers = offers.join(markets, "holder")
-    return join_back(offers, offers.groupBy("market").agg(F.count("*").alias("market_size")), "market")
-
-
-def _settle_markets(offers: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def take_greedily(market: pa.Table) -> pa.Table:
-        offered = defaultdict(set)
-        for holder, item in zip(market["holder"].to_pylist(), market["item"].to_pylist(), strict=True):
-            offered[holder].add(item)
-        queue = sorted((-len(items), holder) for holder, items in offered.items())
-        covered, taken = set(), []
-        while queue:
-            queued_gain, holder = heapq.heappop(queue)
-            items = offered[holder] = offered[holder] - covered
-            if len(items) == -queued_gain:
-                taken.append(holder)
-                covered |= items
-            elif items:
-                heapq.heappush(queue, (-len(items), holder))
-        return pa.table({"holder": pa.array(taken, pa.int64())})
-
-    return offers.select("market", "item", "holder").groupBy("market").applyInArrow(take_greedily, "holder bigint")
-
-
-def _thin_out(offers: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
-    """Take holders until half of ``offers`` is closed or its chains are cut; returns them and the open offers."""
-    taken, is_slow = [], False
-    open_count = offers.count()
-    goal = open_count // 2
-    while open_count > goal:
-        leaders = _chain_cuts(offers, seed) if is_slow else _unrivalled(offers, F.expr("struct(gain, ~holder AS turn)"))
-        taken.append(materialize(leaders))
-        offers = materialize(_still_open(offers, taken[-1]))
-        if is_slow:
-            break
-        earlier_count, open_count = open_count, offers.count()
-        is_slow = open_count > (1 - _SLOW_PASS) * earlier_count
-    return taken, offers
-
-
-def _chain_cuts(offers: DataFrame, seed: int) -> DataFrame:
-    """Some of the holders that lead when gains within a tenth of each other count as equal and are ranked by lot."""
-    merit = F.expr(f"struct(floor(log(1.1, gain)) AS gain, xxhash64({seed}, holder) AS turn)")
-    return _unrivalled(offers, merit).where(f"pmod(xxhash64({seed}, holder), {_LEADERS_PER_CUT}) = 0")
-
-
-def _unrivalled(offers: DataFrame, merit: Column) -> DataFrame:
-    """The holders that are the best choice for all of their open items, and so would be taken before any rival."""
-    gains = offers.groupBy("holder").agg(F.count("*").alias("gain"))
-    favourite = F.max_by(F.struct("holder", "gain"), merit).alias("favourite")
-    votes = join_back(offers, gains, "holder").groupBy("item").agg(favourite).select("favourite.*")
-    return votes.groupBy("holder", "gain").count().where("count = gain").select("holder")
-
-
 def _without_spares(offers: DataFrame, taken: DataFrame) -> DataFrame:
     """Every item keeps one taken holder, an indispensable one if it can; holders that no item keeps are let go."""
     while True:

@@ -10,16 +10,16 @@ The order must tell the rows of a group apart, so end it with a unique column.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spendmart.session import shuffle_partitions
 from spendmart.storage.scratch import materialize
 
 # Groups of fewer rows are never worth slicing.
 HOT_GROUP_MIN_ROWS = "spark.spendmart.hotGroupMinRows"
 _DEFAULT_HOT_GROUP_MIN_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 500
-_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _SLICE, _POSITION, _GROUP = "_slice", "_position", "_group"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -116,7 +116,8 @@ def scan(
     hot = hot_groups(rows, by) if hot is None else hot
     if not hot:
         return _scan_whole_groups(rows, by, order, measures)
-    is_hot = F.xxhash64(*by).isin(hot)
+    # Stored, as they are now needed three times: for the ordinary groups, the bounds of the slices, and the slices.
+    rows, is_hot = materialize(rows), F.xxhash64(*by).isin(hot)
     ordinary = _scan_whole_groups(rows.where(~is_hot), by, order, measures)
     return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), by, order, measures))
 
@@ -138,7 +139,7 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
 
     Their sizes are estimated from a sample. A wrong guess changes how a group is computed, never its result.
     """
-    partitions = _shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_MIN_ROWS, str(_DEFAULT_HOT_GROUP_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
     sizes = rows.select(F.xxhash64(*by).alias(_GROUP)).sample(fraction, seed=0).rollup(_GROUP).count()
@@ -148,10 +149,6 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
     return [group for group, size in found.items() if size * partitions > all_rows]
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slice(ranges: DataFrame, order: Order) -> DataFrame:
     """Make each range partition a sorted slice. They are stored because Spark draws new range bounds for every job."""
     places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
@@ -167,7 +164,7 @@ def _scan_in_slices(rows: DataFrame, by: Sequence[str], order: Order, measures:
     keys = [*by, *order]
     if by:
         # Left to itself Spark would merge slices by their bytes, and the rows of a hot group compress very well.
-        ranges = rows.repartitionByRange(_shuffle_partitions(rows.sparkSession), *keys)
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
     else:
         ranges = rows.repartitionByRange(*keys)
     sliced = _slice(ranges.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)), keys)

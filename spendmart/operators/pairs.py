@@ -1,8 +1,9 @@
 """Finding pairs: items that share several groups, and texts that are one edit apart. Both searches are exact."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.session import shuffle_partitions
 from spendmart.storage.scratch import materialize
 
 # In a group of up to this many members, pairing costs little more than reading them.
@@ -71,13 +72,38 @@ def pair_members(members: DataFrame, block_size: int = SMALL_GROUP) -> DataFrame
     Only for groups whose pairs are all wanted. A large group is cut into blocks that different tasks pair up, by the
     column ``size``, which may be null for small groups.
     """
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    in_all_blocks = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    in_own_block = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    in_all_blocks = members.withColumn("block", _all_blocks("size", block_size))
+    in_own_block = members.withColumn("block", _own_block(block_size))
     same_block = F.expr("group_a = group_b AND block_a = block_b AND item_a < item_b")
     return _suffixed(in_all_blocks, "a").join(_suffixed(in_own_block, "b"), same_block).drop("block_a", "block_b")
 
 
+def pair_linked_groups(links: DataFrame, members: DataFrame, block_size: int = SMALL_GROUP) -> DataFrame:
+    """For each of ``links``, pair every member of ``group_a`` with every one of ``group_b``, which has ``size_b``.
+
+    The columns of ``members`` are those of :func:`pair_members` and get the same suffixes. The second group is cut into
+    blocks that different tasks pair up.
+    """
+    first_members = links.join(_suffixed(members, "a"), "group_a")
+    in_all_blocks = first_members.withColumn("block_b", _all_blocks("size_b", block_size)).drop("size_b")
+    in_own_block = _suffixed(members.withColumn("block", _own_block(block_size)), "b")
+    # The number is given because Spark would merge the blocks by their few bytes, not knowing what they grow into.
+    spread = in_all_blocks.repartition(shuffle_partitions(links.sparkSession), "group_b", "block_b")
+    return spread.join(in_own_block.hint("merge"), ["group_b", "block_b"]).drop("block_b")
+
+
+def _all_blocks(size: str, block_size: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), _block_count(size, block_size) - 1))
+
+
+def _own_block(block_size: int) -> Column:
+    return F.pmod(F.xxhash64("item"), _block_count("size", block_size))
+
+
+def _block_count(size: str, block_size: int) -> Column:
+    return F.coalesce(F.ceil(F.col(size) / block_size), F.lit(1))
+
+
 def _frequent_items(members: DataFrame, in_large: DataFrame, min_groups: int) -> DataFrame:
     """Items in enough ``groups`` to be part of a pair, each with the large groups that it has ``set_aside``."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "group"))

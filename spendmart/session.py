@@ -52,7 +52,7 @@ def apply_job_defaults(spark: SparkSession) -> None:
 
 
 def entry_point[Job: Callable](job: Job) -> Job:
-    """Mark a function that starts a whole job in the session that it is given, and so applies ``JOB_DEFAULTS`` first."""
+    """Mark a function that starts a whole job in the given session, and so applies ``JOB_DEFAULTS`` first."""
 
     @wraps(job)
     def run(spark: SparkSession, *arguments, **options):
@@ -62,6 +62,12 @@ def entry_point[Job: Callable](job: Job) -> Job:
     return run
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges any."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that small ones fill the cores that large ones leave idle.
 

@@ -7,7 +7,7 @@ from spendmart.functions.money import money_or_zero, total
 from spendmart.functions.text import name_key, phone_key
 from spendmart.operators.components import connected_components, edges_by_shared_key
 from spendmart.operators.frames import join_back
-from spendmart.operators.pairs import one_edit_pairs, pair_members
+from spendmart.operators.pairs import one_edit_pairs, pair_linked_groups, pair_members
 from spendmart.storage.scratch import materialize
 from spendmart.warehouse.star import Star
 
@@ -50,13 +50,10 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     ).where(F.length("text") >= MIN_NAME_LENGTH)
     names = materialize(records.groupBy("text").agg(F.min("record.id").alias("item"), F.count("*").alias("size")))
 
-    namesakes = records.join(names.where("size > 1"), "text")
-    equal = pair_members(namesakes.selectExpr("item AS group", "size", "record.id AS item", "record"))
-    near = (
-        one_edit_pairs(names.select("item", "text"))
-        .join(records.toDF("text_a", "record_a"), "text_a")
-        .join(records.toDF("text_b", "record_b"), "text_b")
-    )
+    members = materialize(records.join(names, "text").selectExpr("item AS group", "size", "record.id AS item", "record"))
+    links = one_edit_pairs(names.select("item", "text")).selectExpr("item_a AS group_a", "item_b AS group_b")
+    equal = pair_members(members.where("size > 1"))
+    near = pair_linked_groups(links.join(names.selectExpr("item AS group_b", "size AS size_b"), "group_b"), members)
     in_id_order = ("least(record_a, record_b) AS a", "greatest(record_a, record_b) AS b")
     pairs = equal.selectExpr(*in_id_order, "0 AS distance").union(near.selectExpr(*in_id_order, "1 AS distance"))
     return pairs.selectExpr(

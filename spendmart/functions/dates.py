@@ -1,5 +1,6 @@
 """Date keys, fiscal periods and time literals. None depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -47,6 +48,20 @@ def day_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def among_days(column: str, days: Iterable[date]) -> Column:
+    """Whether the date ``column`` is one of ``days``.
+
+    Spark hands a long list to Parquet as just its two ends. So it is also stated as a range within each month.
+    """
+    months = {}
+    for day in sorted(days):
+        months.setdefault(day.replace(day=1), []).append(f"DATE '{day}'")
+    if not months:
+        return F.lit(False)
+    ranges = " OR ".join(f"{column} >= {own[0]} AND {column} <= {own[-1]}" for own in months.values())
+    return F.expr(f"({ranges}) AND {column} IN ({', '.join(day for own in months.values() for day in own)})")
+
+
 def time_literal(moment: datetime) -> Column:
     """``moment`` as a timestamp without zone, like all times in the order system."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

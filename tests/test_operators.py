@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from spendmart.operators import ordered
 from spendmart.operators.components import connected_components
-from spendmart.operators.cover import SMALL_MARKET, small_cover
+from spendmart.operators.cover import OFFERS_PER_TASK, small_cover
 from spendmart.operators.hierarchy import roll_up
-from spendmart.operators.pairs import frequent_pairs, one_edit_pairs, pair_members
+from spendmart.operators.lookup import MAX_RANGES, IdSet
+from spendmart.operators.pairs import frequent_pairs, one_edit_pairs, pair_linked_groups, pair_members
 from spendmart.operators.quantiles import exact_quantiles
 from tests.odd_rows import HIGHEST_ID, LOWEST_ID
 from tests.support import assert_good_cover, assert_same_rows, by_key, column, settings
@@ -129,21 +130,48 @@ def test_roll_up_of_deep_chains_and_loops(spark):
     assert by_key(roll_up(nodes), "node", "top", "depth", "size", "total") == {node: expected(node) for node in parents}
 
 
-@pytest.mark.parametrize("small_market", [SMALL_MARKET, 60], ids=["small markets", "a large market"])
-def test_cover_is_close_to_greedy_and_has_no_spare_holder(spark, small_market):
+@pytest.mark.parametrize("offers_per_task", [OFFERS_PER_TASK, 200], ids=["one task", "several tasks"])
+def test_cover_is_part_of_the_greedy_one_and_has_no_spare_holder(spark, offers_per_task):
     draw = random.Random(0)
     offers = {(item, holder) for item in range(150) for holder in draw.sample(range(60), draw.choice([2, 2, 3, 5]))}
     offers |= {(item, 7) for item in range(0, 150, 3)} | {(1000, HIGHEST_ID), (1001, LOWEST_ID), (1001, 99)}
-    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), small_market)
+    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), offers_per_task)
     assert_good_cover(column(cover, "holder"), offers)
 
 
-def test_cover_stays_close_to_greedy_on_a_chain_too_long_for_one_task(spark):
+def test_cover_stays_greedy_on_a_chain_too_long_for_one_task(spark):
     offers = {(item, holder) for item in range(4000) for holder in (item, item + 1)}
-    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), small_market=1000)
+    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), offers_per_task=3000)
     assert_good_cover(column(cover, "holder"), offers)
 
 
+def test_cover_stays_greedy_on_a_grid_beside_a_holder_too_large_for_one_task(spark):
+    places = list(product(range(50), range(49)))
+    neighbours = [(50 * a + b, 50 * a + b + 1) for a, b in places] + [(50 * b + a, 50 * b + a + 50) for a, b in places]
+    offers = {(item, holder) for item, holders in enumerate(neighbours) for holder in holders}
+    offers |= {(-item, -1) for item in range(6000)}
+    cover = small_cover(spark.createDataFrame(sorted(offers), "item bigint, holder bigint"), offers_per_task=5000)
+    assert_good_cover(column(cover, "holder"), offers)
+
+
+def test_few_ranges_cover_a_batch_and_its_stragglers_but_little_else(spark):
+    ids = [*range(10**12, 10**12 + 500), *random.Random(0).sample(range(10**12), 12), LOWEST_ID, HIGHEST_ID]
+    ranges = IdSet(spark.createDataFrame([(id,) for id in [*ids, None]], "id bigint"), "id").ranges
+    assert len(ranges) <= MAX_RANGES
+    assert all(any(low <= id <= high for low, high in ranges) for id in ids)
+    assert sum(high - low for low, high in ranges) < 10**11
+    assert IdSet(spark.range(0), "id").rows_in(spark.range(5), "id").isEmpty()
+
+
+def test_two_large_linked_groups_are_paired_once_by_several_tasks(spark):
+    members = spark.range(4000).selectExpr("id % 2 AS group", "2000 AS size", "id AS item")
+    pairs = pair_linked_groups(spark.sql("SELECT 0L AS group_a, 1L AS group_b, 2000 AS size_b"), members)
+    tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert sum(column(tasks, "count")) == 2000**2 > 2 * max(column(tasks, "count"))
+    partners = pairs.groupBy("item_a").agg(F.sum(F.hash("item_b")).alias("digest"))
+    assert column(partners, "digest") == [members.where("group = 1").agg(F.sum(F.hash("item"))).first()[0]] * 2000
+
+
 @pytest.mark.parametrize("small_group", [128, 4])
 def test_frequent_pairs_miss_none_in_large_groups(spark, small_group):
     draw = random.Random(0)

@@ -91,17 +91,40 @@ def version_chains(warehouse: Warehouse, history: History) -> DataFrame:
     """One row with the faults in a dimension's history that would make a lookup by date find no version, or two.
 
     A link is broken where a version doesn't end just as the next begins, or isn't current although it is the last.
+    Beyond that, each id must start at version 1, have no version twice, and have exactly one that is current.
     """
     versions = warehouse.read(history.versions).withColumnRenamed(history.dimension.id, "id")
-    successors = versions.selectExpr("id", "version - 1 AS version", "valid_from AS next_from", "true AS has_next")
-    chains = versions.join(successors, ["id", "version"], "left").selectExpr(
-        f"'{history.versions.name}' AS table_name",
-        "count(DISTINCT id) AS id_count",
-        "count_if(is_current) AS current_versions",
-        "count_if(NOT valid_to <=> next_from OR is_current != (has_next IS NULL)) AS broken_links",
-        "count_if(valid_to <= valid_from) AS empty_versions",
+    # One row per number, so that repeated versions don't multiply in the join.
+    numbers = versions.groupBy("id", "version").agg(
+        F.count("*").alias("copies"),
+        F.count_if("is_current").alias("current"),
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
+    )
+    successors = numbers.selectExpr("id", "version - 1 AS version", "valid_from AS next_from", "true AS has_next")
+    is_linked = "if(has_next, valid_to = next_from AND current = 0, valid_to IS NULL AND current > 0)"
+    chains = (
+        numbers.join(successors, ["id", "version"], "left")
+        .groupBy("id")
+        .agg(
+            F.sum("current").alias("current"),
+            F.min("version").alias("first_version"),
+            F.expr("sum(copies - 1) AS repeated_versions"),
+            F.expr(f"count_if(({is_linked}) IS NOT TRUE) AS broken_links"),
+            F.expr("count_if(valid_to <= valid_from) AS empty_versions"),
+        )
     )
-    return chains.withColumn("passed", F.expr("current_versions = id_count AND broken_links + empty_versions = 0"))
+    faults = {
+        **{name: f"coalesce(sum({name}), 0)" for name in ("broken_links", "empty_versions", "repeated_versions")},
+        "missing_first_versions": "count_if(NOT first_version <=> 1)",
+        "ids_without_one_current": "count_if(current != 1)",
+    }
+    return chains.selectExpr(
+        f"'{history.versions.name}' AS table_name",
+        "count(*) AS id_count",
+        "coalesce(sum(current), 0) AS current_versions",
+        *(f"{count} AS {name}" for name, count in faults.items()),
+    ).withColumn("passed", F.expr(f"{' + '.join(faults)} = 0"))
 
 
 def foreign_keys(star: StoredStar) -> DataFrame:

@@ -41,12 +41,20 @@ def test_a_repeated_source_id_is_found(faulty_warehouse):
     assert by_key(failed, "column_name", "surplus_rows") == {"shipper_id": 1}
 
 
-def test_a_missing_version_breaks_a_history(odd_sources, warehouse):
+def test_every_kind_of_gap_and_overlap_breaks_a_history(odd_sources, warehouse):
     load_history(warehouse, SUPPLIER_HISTORY, odd_sources.supplier_changes)
     versions = warehouse.table(SUPPLIER_HISTORY.versions)
-    versions.replace(versions.read().where("NOT (supplier_id = 1 AND version = 3)"))
-    chains = star_checks.version_chains(warehouse, SUPPLIER_HISTORY)
-    assert chains.select("broken_links", "passed").collect() == [(1, False)]
+    sound, is_second = versions.read(), F.expr("supplier_id = 1 AND version = 2")
+    faults = [
+        ("broken_links", sound.where(~is_second)),
+        ("broken_links", sound.withColumn("valid_to", F.timestamp_add("second", is_second.cast("int"), "valid_to"))),
+        ("repeated_versions", sound.union(sound.where(is_second))),
+        ("missing_first_versions", sound.where("NOT (supplier_id = 1 AND version = 1)")),
+        ("ids_without_one_current", sound.withColumn("is_current", F.col("is_current") | is_second)),
+    ]
+    for fault, spoiled in faults:
+        versions.replace(spoiled)
+        assert star_checks.version_chains(warehouse, SUPPLIER_HISTORY).select(fault, "passed").collect() == [(1, False)]
 
 
 def test_the_audit_tells_a_faulty_load_from_a_sound_one(odd_sources, odd_warehouse, faulty_warehouse, tmp_path):

@@ -3,7 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +12,19 @@ from spendmart.plans import audit, publish
 from spendmart.plans.maintenance import compact_warehouse
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals
-from spendmart.session import create_session
+from spendmart.session import apply_job_defaults, create_session
 from spendmart.sources.staging import StagedSources, profile, stage_extracts
 from spendmart.sources.tables import Sources
-from spendmart.storage.table import Table, unused_folders
+from spendmart.storage.table import Table, unused_paths
 from spendmart.streaming.jobs import STREAM_JOBS
-from spendmart.warehouse.build import build_warehouse, load_dimensions
+from spendmart.warehouse.build import build_warehouse
+from spendmart.warehouse.dimensions import add_missing_rows
 from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.incremental import load_batch
-from spendmart.warehouse.star import StoredStar
+from spendmart.warehouse.schema import FACT_ORDER_LINES
+from spendmart.warehouse.star import Period, StoredStar
 from spendmart.warehouse.store import Warehouse
+from spendmart.warehouse.versioned_fact import tie_lines_to_versions
 
 _FOLDERS = {
     "extracts": "folder with one subfolder of CSV files per source table",
@@ -37,7 +40,9 @@ _SHOWN_ROWS = 100
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(spark or create_session(), options) or 0
+    spark = spark or create_session()
+    apply_job_defaults(spark)
+    return options.run(spark, options) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,8 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("load-batch", _load_batch, "source", "warehouse")
     batch.add_argument("--received-before", type=datetime.fromisoformat, help="leave later rows for the next batch")
 
-    command("refresh", _refresh, "source", "warehouse")
-    command("history", _history, "source", "warehouse")
+    for name, run in (("refresh", _refresh), ("history", _history)):
+        merge = command(name, run, "source", "warehouse")
+        merge.add_argument("--cutoff", type=datetime.fromisoformat, help="leave rows from then on for the next run")
 
     stream = command("stream", _stream, "source", "warehouse")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -73,9 +79,15 @@ def _parser() -> argparse.ArgumentParser:
     check = command("check", _check, "source", "warehouse", "output")
     check.add_argument("--fail-on", nargs="+", default=[], metavar="CHECK", help="exit with 1 if these have findings")
 
-    command("report", _report, "warehouse", "output")
-    command("dashboard", _dashboard, "source", "warehouse", "output")
-    command("export", _export, "warehouse", "output")
+    for publisher in (
+        command("report", _report, "warehouse", "output"),
+        command("dashboard", _dashboard, "source", "warehouse", "output"),
+        command("export", _export, "warehouse", "output"),
+    ):
+        publisher.add_argument("--first-day", type=date.fromisoformat, help="take only lines ordered from this day on")
+        publisher.add_argument("--last-day", type=date.fromisoformat, help="take only lines ordered through this day")
+
+    command("history-report", _history_report, "warehouse", "output")
     command("sql", _sql, "warehouse").add_argument("statement")
 
     query = command("query", _query, "source")
@@ -105,20 +117,23 @@ def _build(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_batch(spark: SparkSession, options: Namespace) -> None:
-    """Load the dimensions and append the order lines that have arrived since the last batch."""
+    """Add new ids to the dimensions and append the order lines that have arrived since the last batch."""
     sources, warehouse = _source_and_warehouse(spark, options)
-    load_dimensions(sources, warehouse)
+    add_missing_rows(sources, warehouse)
     load_batch(sources, warehouse, options.received_before)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Merge the change logs into the dimensions and the fact."""
-    _show(refresh_warehouse(*_source_and_warehouse(spark, options)).groupBy("action").count())
+    """Merge new changes into the star and, unless another load feeds it, new orders and lines as well."""
+    _show(refresh_warehouse(*_source_and_warehouse(spark, options), options.cutoff).groupBy("action").count())
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
-    """Merge the change logs into the dated versions of suppliers and products."""
-    load_histories(*_source_and_warehouse(spark, options))
+    """Merge the change logs into the dated versions of suppliers and products, and tie the fact's lines to them."""
+    sources, warehouse = _source_and_warehouse(spark, options)
+    load_histories(sources, warehouse, options.cutoff)
+    if warehouse.holds(FACT_ORDER_LINES):
+        tie_lines_to_versions(sources, warehouse)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -140,21 +155,26 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish the seven standard reports."""
-    reports = publish.publish_reports(Warehouse(spark, options.warehouse), options.output)
+    reports = publish.publish_reports(Warehouse(spark, options.warehouse), options.output, _period(options))
     _show(publish.control_totals(reports))
     _show_locations(reports)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the data of the five dashboard pages."""
-    pages = publish.publish_dashboard(*_source_and_warehouse(spark, options), options.output)
+    pages = publish.publish_dashboard(*_source_and_warehouse(spark, options), options.output, _period(options))
     _show(publish.page_headlines(pages))
     _show_locations(pages)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Publish the fact with all its descriptions as one wide table."""
-    _show_locations([publish.publish_flat_lines(Warehouse(spark, options.warehouse), options.output)])
+    _show_locations([publish.publish_flat_lines(Warehouse(spark, options.warehouse), options.output, _period(options))])
+
+
+def _history_report(spark: SparkSession, options: Namespace) -> None:
+    """Publish the price changes and the spend as ordered from the stored versions."""
+    _show_locations(publish.publish_history_reports(Warehouse(spark, options.warehouse), options.output))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -178,9 +198,9 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of earlier versions, which may be deleted while no job is running."""
-    for folder in unused_folders(spark, options.folder):
-        print(folder)
+    """List the files and folders of earlier versions, which may be deleted while no job is running."""
+    for path in unused_paths(spark, options.folder):
+        print(path)
 
 
 def _source_and_warehouse(spark: SparkSession, options: Namespace) -> tuple[Sources, Warehouse]:
@@ -188,10 +208,16 @@ def _source_and_warehouse(spark: SparkSession, options: Namespace) -> tuple[Sour
     return sources, Warehouse(spark, options.warehouse)
 
 
+def _period(options: Namespace) -> Period | None:
+    if options.first_day or options.last_day:
+        return Period(options.first_day or date.min, options.last_day or date.max)
+    return None
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _show_locations(tables: Sequence[Table]) -> None:
     for table in tables:
-        print(f"{table.spec.name}:", *table.data_folders())
+        print(f"{table.spec.name}:", *table.data_paths())

@@ -9,6 +9,7 @@ from spendmart.models.clusters import rfm_clusters
 from spendmart.models.forecast import monthly_forecast
 from spendmart.models.lateness import late_risk
 from spendmart.reports.customers import rfm_figures
+from spendmart.session import entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.star import source_star
 
@@ -16,22 +17,26 @@ from spendmart.warehouse.star import source_star
 HELD_OUT_YEAR = 2024
 
 
+@entry_point
 def customer_rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers in four groups learned from recency, frequency and spend."""
     return rfm_clusters(rfm_figures(source_star(spark, source_dir)), clusters=4)
 
 
+@entry_point
 def late_shipment_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance that each order placed since the start of 2024 ships late, learned from earlier orders."""
     sources = Sources(spark, source_dir)
     return late_risk(sources.orders, sources.order_details, sources.products, date(HELD_OUT_YEAR, 1, 1))
 
 
+@entry_point
 def category_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's monthly spend in 2024 as forecast from earlier years, beside what happened."""
     return monthly_forecast(source_star(spark, source_dir), HELD_OUT_YEAR)
 
 
+@entry_point
 def predict_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """A category for every product, learned from names and prices, to fill gaps and flag misfiled products."""
     return predicted_categories(Sources(spark, source_dir).products)

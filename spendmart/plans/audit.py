@@ -11,6 +11,7 @@ from spendmart.plans.publish import publish_all
 from spendmart.quality import anomalies, reconciliation, source_checks, star_checks
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table
+from spendmart.warehouse.history import HISTORIES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
@@ -18,6 +19,7 @@ from spendmart.warehouse.store import Warehouse
 _FINDINGS = {
     "required_values": "NOT passed",
     "dimension_keys": "NOT passed",
+    "dimension_history": "NOT passed",
     "foreign_keys": "NOT passed",
     "fact_grain": "grain IN ('order_line_key', 'source_line') AND NOT holds",
     "reconciliation": f"fact_rows != if(outcome = '{reconciliation.LOADED}', line_count, 0)",
@@ -43,6 +45,8 @@ def publish_checks(sources: Sources, warehouse: Warehouse, output_dir: str) -> l
         "fact_grain": partial(star_checks.grains, star.fact),
         "reconciliation": reconcile,
     }
+    if histories := [history for history in HISTORIES if warehouse.holds(history.versions)]:
+        checks["dimension_history"] = lambda: union_all(star_checks.version_chains(warehouse, one) for one in histories)
     return publish_all(warehouse.spark, checks, output_dir)
 
 

@@ -1,13 +1,20 @@
 """Upkeep of a warehouse between loads."""
 
+from spendmart.sources.schemas import CHANGE_LOGS
 from spendmart.storage.table import Table
 from spendmart.streaming.jobs import STREAM_JOBS
 from spendmart.warehouse.history import HISTORIES
+from spendmart.warehouse.intake import file_times_table
 from spendmart.warehouse.schema import STAR_TABLES
 from spendmart.warehouse.store import Warehouse
+from spendmart.warehouse.versioned_fact import VERSIONED_FACT
 
 _GROWING_TABLES = (
     *STAR_TABLES,
+    VERSIONED_FACT,
+    *(file_times_table(log, "changed_at") for log in CHANGE_LOGS),
+    *(file_times_table("src_orders", column) for column in ("received_at", "order_date")),
+    file_times_table("src_order_details", "received_at"),
     *(spec for history in HISTORIES for spec in (history.images, history.versions)),
     *(spec for job in STREAM_JOBS.values() for spec in job.tables),
 )

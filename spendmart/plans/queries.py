@@ -1,17 +1,29 @@
 """Each run from start to finish on a source folder, in a temporary warehouse, returning what it stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.functions.dates import day_literal
+from spendmart.operators.frames import union_all
 from spendmart.plans import publish
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals, yearly_audit
+from spendmart.reports import point_in_time
+from spendmart.session import entry_point, run_together
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import scratch_path
 from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse
-from spendmart.warehouse.star import StoredStar
+from spendmart.warehouse.history import load_histories
+from spendmart.warehouse.queries import BATCH_CUTOFFS
+from spendmart.warehouse.star import Period, StoredStar
 from spendmart.warehouse.store import Warehouse
+from spendmart.warehouse.versioned_fact import tie_lines_to_versions
+
+REPORTED_PERIODS = (Period(date(2022, 11, 15), date(2023, 2, 14)), Period(date(2024, 1, 1), date(2024, 12, 31)))
 
 
+@entry_point
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, build it again as the next night's run would, and summarize its seven tables."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -20,6 +32,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_totals(StoredStar(warehouse))
 
 
+@entry_point
 def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a build halfway through the fact, start it again, and audit the finished fact year by year."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -28,20 +41,70 @@ def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly_audit(StoredStar(warehouse))
 
 
+@entry_point
 def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, merge all five change logs into it, and summarize its seven tables."""
+    """Build the warehouse, merge all six change logs into it, and summarize its seven tables."""
     sources = Sources(spark, source_dir)
     warehouse = build_temporary_warehouse(sources)
     refresh_warehouse(sources, warehouse)
     return table_totals(StoredStar(warehouse))
 
 
+@entry_point
+def run_ongoing_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after three runs that each take in new orders, lines and changes, with the run that stored each line."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    for cutoff in (*BATCH_CUTOFFS, None):
+        refresh_warehouse(sources, warehouse, cutoff)
+    star = StoredStar(warehouse)
+    goods = star.catalog.selectExpr("product_key", "supplier_id", "supplier", "category_name", "unit_price AS list_price")
+    return (
+        star.fact.join(star.employees.selectExpr("employee_key", "full_name AS employee"), "employee_key")
+        .join(star.customers.selectExpr("customer_key", "company_name AS customer"), "customer_key")
+        .join(goods, "product_key")
+        .join(star.shippers.selectExpr("shipper_key", "company_name AS shipper"), "shipper_key", "left")
+        .selectExpr(
+            "line_id", "order_id", "supplier_id", "order_date_key", "shipped_date_key", "net_amount", "supplier",
+            "customer", "shipper", "employee", "category_name", "list_price", "loaded_in_batch AS stored_since_run",
+        )
+    )
+
+
+@entry_point
 def run_spend_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the seven standard reports from the stored star and read back their control totals."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return publish.control_totals(publish.publish_reports(warehouse, scratch_path(spark, "reports")))
 
 
+@entry_point
+def run_period_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the seven standard reports for two periods from one stored star and read back their control totals."""
+    warehouse, output_dir = build_temporary_warehouse(Sources(spark, source_dir)), scratch_path(spark, "reports")
+    return union_all(
+        publish.control_totals(publish.publish_reports(warehouse, output_dir, period)).select(
+            day_literal(period.first).alias("period_start"), day_literal(period.last).alias("period_end"), "*"
+        )
+        for period in REPORTED_PERIODS
+    )
+
+
+@entry_point
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a list price in the stored history, with the demand in the 90 days before and after it."""
+    return point_in_time.price_changes(_warehouse_with_histories(Sources(spark, source_dir)))
+
+
+@entry_point
+def spend_by_stored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly spend by the category and supplier country of the day, from the fact that is tied to stored versions."""
+    sources = Sources(spark, source_dir)
+    warehouse = _warehouse_with_histories(sources)
+    tie_lines_to_versions(sources, warehouse)
+    return point_in_time.spend_by_version(warehouse)
+
+
+@entry_point
 def report_page_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the data of the five dashboard pages and read back each one's size and headline figure."""
     sources = Sources(spark, source_dir)
@@ -49,7 +112,14 @@ def report_page_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.page_headlines(publish.publish_dashboard(sources, warehouse, scratch_path(spark, "dashboard")))
 
 
+@entry_point
 def export_flat_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the fact with all its descriptions as one wide table and read the export back."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return publish.publish_flat_lines(warehouse, scratch_path(spark, "export")).read()
+
+
+def _warehouse_with_histories(sources: Sources) -> Warehouse:
+    warehouse = Warehouse.temporary(sources.spark)
+    run_together(sources.spark, lambda: build_warehouse(sources, warehouse), lambda: load_histories(sources, warehouse))
+    return warehouse

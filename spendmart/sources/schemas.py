@@ -16,6 +16,8 @@ _EMPLOYEE = """
     first_name string, last_name string, job_title string, city string, country_region string,
     reports_to_id bigint"""
 
+_SHIPPER = "company string, business_phone string"
+
 _ORDER = """
     customer_id bigint, employee_id bigint, shipper_id bigint, order_date timestamp_ntz,
     shipped_date timestamp_ntz, shipping_fee decimal(10,2), required_date date"""
@@ -32,7 +34,7 @@ EXTRACTS = {
     "src_products": f"{_ID}, {_PRODUCT}",
     "src_customers": f"{_ID}, {_CUSTOMER}",
     "src_employees": f"{_ID}, {_EMPLOYEE}",
-    "src_shippers": f"{_ID}, company string, business_phone string",
+    "src_shippers": f"{_ID}, {_SHIPPER}",
     "src_orders": f"{_ID}, {_ORDER}, {_ARRIVAL}",
     "src_order_details": f"{_ID}, {ORDER_DETAIL}, {_ARRIVAL}",
 }
@@ -43,6 +45,7 @@ CHANGE_LOGS = {
     "src_product_changes": f"{_CHANGE}, {_PRODUCT}",
     "src_customer_changes": f"{_CHANGE}, {_CUSTOMER}",
     "src_employee_changes": f"{_CHANGE}, {_EMPLOYEE}",
+    "src_shipper_changes": f"{_CHANGE}, {_SHIPPER}",
     "src_order_changes": f"{_CHANGE}, {_ORDER}, deleted boolean NOT NULL",
 }
 

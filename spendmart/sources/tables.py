@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.session import apply_job_defaults
 from spendmart.sources.schemas import SOURCE_SCHEMAS
+from spendmart.storage.files import Folder
 
 
 def _source_table(name: str) -> property:
@@ -25,10 +25,10 @@ class Sources:
     product_changes = _source_table("src_product_changes")
     customer_changes = _source_table("src_customer_changes")
     employee_changes = _source_table("src_employee_changes")
+    shipper_changes = _source_table("src_shipper_changes")
     order_changes = _source_table("src_order_changes")
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_job_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
@@ -39,6 +39,10 @@ class Sources:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def stamp(self, name: str) -> str:
+        """A text that stays the same for as long as the table's files do."""
+        return Folder(self.spark, self.folder).stamp(self.table(name).inputFiles())
+
     def refresh(self) -> None:
         """List the files anew from now on."""
         self._opened.clear()

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.session import entry_point
 from spendmart.sources.tables import Sources
 from spendmart.sourcing import groups, offers
 from spendmart.warehouse.star import SourceStar, source_star
 
 
+@entry_point
 def product_supplier_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's delimited supplier list unpacked to one row per entry."""
     sources = Sources(spark, source_dir)
     return offers.list_entries(sources.products, sources.suppliers)
 
 
+@entry_point
 def single_source_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each supplier's spend is on products that no other supplier offers."""
     sources = Sources(spark, source_dir)
@@ -20,23 +23,27 @@ def single_source_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     return offers.single_source_exposure(SourceStar(sources), listed)
 
 
+@entry_point
 def supplier_consolidation_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """A small set of suppliers that can deliver every active product, with each product assigned to one."""
     sources = Sources(spark, source_dir)
     return offers.consolidation_plan(sources.products, sources.suppliers)
 
 
+@entry_point
 def supplier_substitution_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of suppliers that are linked, directly or through others, by offering the same products."""
     sources = Sources(spark, source_dir)
     return groups.substitution_groups(sources.suppliers, offers.listed_suppliers(sources.products, sources.suppliers))
 
 
+@entry_point
 def duplicate_supplier_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Supplier records merged by shared name or phone, with each group's combined spend."""
     return groups.duplicate_groups(source_star(spark, source_dir))
 
 
+@entry_point
 def similar_supplier_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of supplier records whose names differ by at most one typo."""
     return groups.similar_names(Sources(spark, source_dir).suppliers)

@@ -1,6 +1,9 @@
 """Small files and folders on whichever file system Spark is configured for: HDFS, an object store or local disk."""
 
 import uuid
+from collections.abc import Iterable
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +45,12 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def stamp(self, file_addresses: Iterable[str]) -> str:
+        """A digest of some files in the folder that changes when one is added, removed or written anew."""
+        statuses = (self._fs.getFileStatus(self._hadoop_path(unquote(file))) for file in sorted(file_addresses))
+        described = [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
+        return sha256(repr(described).encode()).hexdigest()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

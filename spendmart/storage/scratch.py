@@ -3,8 +3,6 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +45,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

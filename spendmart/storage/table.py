@@ -1,15 +1,14 @@
 """Parquet tables whose changes appear all at once.
 
 Plain Parquet folders can't be updated, and overwriting one exposes readers to half a table. So every write goes to a
-folder of its own, and a small numbered JSON file then names the folders that make up the table::
+folder of its own, and a small numbered JSON file then names the folders and files that make up the table::
 
-    <table>/data/write=00000007-3fa1c2/...     whole rows
-    <table>/patches/write=00000008-9be04d/...  new images and removals of rows, applied when reading
-    <table>/versions/00000008.json
+    <table>/data/write=00000007-3fa1c2/...
+    <table>/versions/00000007.json
 
 A job that dies leaves the last version as it was. A version also holds the writer's progress marks, so that data and
 progress are recorded together and a repeated step can be recognized. Nothing is ever deleted: see
-:func:`unused_folders`. A table has one writer at a time.
+:func:`unused_paths`. A table has one writer at a time.
 """
 
 import json
@@ -17,6 +16,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,7 @@ from pyspark.sql.types import StructType
 
 from spendmart.operators.frames import empty_frame
 from spendmart.storage.files import Folder
-
-# Patches cost little to write but slow down reading; beyond this many, they are folded into one.
-MAX_PATCHES = 16
+from spendmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,6 +34,7 @@ class TableSpec:
     ``key`` identifies a row and is never null. ``counter`` names a surrogate key column: the table remembers its
     highest value, and rows written with a null in it get a higher one, unique but not consecutive. Rows that agree in
     ``cluster_by`` are gathered into the same files, so that not every task writes a small file into every partition.
+    With ``range_by``, each file holds one sorted range of those columns, so that nearby ids are read and changed together.
     """
 
     name: str
@@ -45,6 +44,7 @@ class TableSpec:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    range_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
@@ -59,7 +59,6 @@ class Version:
     number: int = 0
     columns: str = ""
     data: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     highest_key: int = 0
     staged: list[str] = field(default_factory=list)
     highest_staged_key: int = 0
@@ -89,7 +88,10 @@ class Table:
     @property
     def is_blank(self) -> bool:
         """True until rows have been written for the first time."""
-        return not (self.version.data or self.version.patches)
+        return not self.version.data
+
+    def has_marks(self, **marks) -> bool:
+        return all(self.marks.get(name) == value for name, value in _as_stored(marks).items())
 
     def create_if_absent(self) -> "Table":
         if self.version.number == 0:
@@ -99,41 +101,37 @@ class Table:
     def read(self) -> DataFrame:
         if self.version.number == 0:
             raise FileNotFoundError(f"There is no table at {self.folder}.")
-        rows = self._read_data(self.version.data)
-        if not self.version.patches:
-            return rows
-        patch = self._read_patches()
-        unpatched = rows.join(patch.select(*self.spec.key), list(self.spec.key), "left_anti")
-        return patch.where("NOT _removed").drop("_removed").unionByName(unpatched)
+        return self._read(self.version.data)
+
+    def record(self, **marks) -> None:
+        """Note progress that changed no rows."""
+        self._commit(marks)
 
     def replace(self, rows: DataFrame, **marks) -> None:
         """Make ``rows`` the table's whole content."""
-        name, highest_key = self._write("data", self._conform(rows), self.version.highest_key)
-        self._commit(marks, data=[name], patches=[], highest_key=highest_key)
+        self._add_to([], rows, marks)
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add rows whose keys the table doesn't hold."""
-        if self.version.patches:
-            # As whole rows they would be hidden by any earlier removal of their keys.
-            self.upsert(rows, **marks)
-            return
-        name, highest_key = self._write("data", self._conform(rows), self.version.highest_key)
-        self._commit(marks, data=[*self.version.data, name], highest_key=highest_key)
+        self._add_to(self.version.data, rows, marks)
 
-    def upsert(self, rows: DataFrame, removed: Column | None = None, **marks) -> None:
+    def upsert(self, rows: DataFrame, removed: Column | None = None, within: Column | None = None, **marks) -> None:
         """Put ``rows``, one per key, in place of those stored; where ``removed`` holds, the key is dropped instead.
 
-        The cost is that of the change, not of the table.
+        Only the files that hold one of the keys are written anew. ``within`` narrows the search for them, and must be
+        true for every stored row that is to change.
         """
-        rows = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        changes = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
         if self.is_blank:
-            self.replace(rows.where("NOT _removed"), **marks)
+            self.replace(changes.where("NOT _removed"), **marks)
             return
-        name, highest_key = self._write("patches", self._conform(rows, "_removed"), self.version.highest_key)
-        self._commit(marks, patches=[*self.version.patches, name], highest_key=highest_key)
-        if len(self.version.patches) > MAX_PATCHES:
-            folded, _ = self._write("patches", self._read_patches(), highest_key)
-            self._commit({}, patches=[folded])
+        changes, stored, key = materialize(self._conform(changes, "_removed")), self.read(), list(self.spec.key)
+        located = (stored if within is None else stored.where(within)).select(*key, "_metadata.file_path")
+        holders = located.join(changes, key, "left_semi").select("file_path").distinct()
+        stale = {_name_of(file) for (file,) in holders.collect()}
+        survivors = self._read(sorted(stale)).join(changes, key, "left_anti")
+        kept = sorted(set(map(_name_of, stored.inputFiles())) - stale)
+        self._add_to(kept, survivors.unionByName(changes.where("NOT _removed").drop("_removed")), marks)
 
     def stage(self, rows: DataFrame, **marks) -> None:
         """Store one instalment of the table's next content. Readers don't see it before :meth:`publish_staged`.
@@ -141,33 +139,36 @@ class Table:
         That content is counted from the start again. Every writing task takes a block of 2^33 keys, so the nightly
         reloads of a very large table would otherwise use them up.
         """
-        name, highest_key = self._write("data", self._conform(rows), self.version.highest_staged_key)
+        name, highest_key = self._write(rows, self.version.highest_staged_key)
         self._commit(marks, staged=[*self.version.staged, name], highest_staged_key=highest_key)
 
     def publish_staged(self, **marks) -> None:
-        content = {"data": self.version.staged, "patches": [], "highest_key": self.version.highest_staged_key}
+        content = {"data": self.version.staged, "highest_key": self.version.highest_staged_key}
         self._commit(marks, **content, staged=[], highest_staged_key=0)
 
     def compact(self) -> None:
-        """Rewrite the table as one well-clustered folder with all patches applied, unless that is what it is."""
-        if len(self.version.data) + len(self.version.patches) > 1:
+        """Rewrite the table as one well-clustered folder, unless that is what it is."""
+        if len(self.version.data) > 1:
             self.replace(self.read())
 
-    def data_folders(self) -> list[str]:
+    def data_paths(self) -> list[str]:
         """Where other tools find the rows as plain Parquet."""
-        if self.version.patches:
-            raise RuntimeError(f"Compact {self.folder} first: it has patches that other tools would miss.")
         return [f"{self.folder}/data/{name}" for name in self.version.data]
 
     def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
         casts = (f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self.spec.schema)
         return rows.selectExpr(*casts, *kept)
 
-    def _write(self, area: str, rows: DataFrame, highest_key: int) -> tuple[str, int]:
+    def _add_to(self, kept: list[str], rows: DataFrame, marks: dict) -> None:
+        name, highest_key = self._write(rows, self.version.highest_key)
+        self._commit(marks, data=[*kept, name], highest_key=highest_key)
+
+    def _write(self, rows: DataFrame, highest_key: int) -> tuple[str, int]:
         """Write a new folder, counting on from ``highest_key``; returns its name and the highest key afterwards."""
-        spec = self.spec
+        spec, rows = self.spec, self._conform(rows)
         name = f"write={self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        partition_by = list(spec.partition_by) if area == "data" else []
+        if spec.range_by:
+            rows = rows.repartitionByRange(*spec.range_by).sortWithinPartitions(*spec.range_by)
         if spec.cluster_by:
             # Unlike a plain repartition, this splits a large cluster over as many tasks as its size calls for.
             rows = rows.hint("rebalance", *spec.cluster_by)
@@ -177,36 +178,24 @@ class Table:
             # Drawn in the writing task, after the last shuffle, so that a repeated task can't hand out another's keys.
             fresh_key = F.monotonically_increasing_id() + (highest_key + 1)
             rows = rows.withColumn(spec.counter, F.coalesce(spec.counter, fresh_key))
-        rows.write.options(**spec.options).partitionBy(*partition_by).parquet(f"{self.folder}/{area}/{name}")
+        rows.write.options(**spec.options).partitionBy(*spec.partition_by).parquet(f"{self.folder}/data/{name}")
         if spec.counter:
-            written = self._read_folders(area, [name]).agg(F.max(spec.counter)).first()[0]
-            highest_key = max(highest_key, written or 0)
+            highest_key = max(highest_key, self._read([name]).agg(F.max(spec.counter)).first()[0] or 0)
         return name, highest_key
 
-    def _read_data(self, names: list[str]) -> DataFrame:
+    def _read(self, names: list[str]) -> DataFrame:
         if not names:
             return empty_frame(self.spark, self.spec.schema)
-        return self._read_folders("data", names).selectExpr(*self.spec.schema.names)
-
-    def _read_patches(self) -> DataFrame:
-        """The newest image or removal of every patched key."""
-        patches = self._read_folders("patches", self.version.patches, "_removed boolean")
-        if len(self.version.patches) > 1:
-            newest = F.max_by(F.struct(*patches.columns), "write").alias("row")
-            patches = patches.groupBy(*self.spec.key).agg(newest).select("row.*")
-        return patches.drop("write")
-
-    def _read_folders(self, area: str, names: list[str], *extra_columns: str) -> DataFrame:
-        schema = ", ".join([self.spec.columns, *extra_columns, "write string"])
-        base = f"{self.folder}/{area}"
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+        base = f"{self.folder}/data"
+        reader = self.spark.read.schema(f"{self.spec.columns}, write string").option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in names)).selectExpr(*self.spec.schema.names)
 
     def _commit(self, marks: dict, **changes) -> None:
         version = replace(
             self.version,
             number=self.version.number + 1,
             columns=" ".join(self.spec.columns.split()),
-            marks=self.marks | marks,
+            marks=self.marks | _as_stored(marks),
             **changes,
         )
         versions = Folder(self.spark, f"{self.folder}/versions")
@@ -229,15 +218,30 @@ def latest_version(spark: SparkSession, table_folder: str) -> Version:
     return Version(**json.loads(versions.read_text(_version_file(known)))) if known else Version()
 
 
-def unused_folders(spark: SparkSession, parent_folder: str) -> Iterator[str]:
+def unused_paths(spark: SparkSession, parent_folder: str) -> Iterator[str]:
     """What earlier versions and failed writes left in a folder's tables, for its owner to delete between jobs."""
     parent = Folder(spark, parent_folder)
     for table in parent.names():
-        version = latest_version(spark, f"{parent.path}/{table}")
-        used = {*version.data, *version.patches, *version.staged}
-        for area in ("data", "patches") if version.number else ():
-            writes = Folder(spark, f"{parent.path}/{table}/{area}")
-            yield from (f"{writes.path}/{name}" for name in writes.names() if name not in used)
+        if (version := latest_version(spark, f"{parent.path}/{table}")).number:
+            used = [name.split("/") for name in (*version.data, *version.staged)]
+            yield from _unused_within(spark, f"{parent.path}/{table}/data", used)
+
+
+def _unused_within(spark: SparkSession, folder: str, used: list[list[str]]) -> Iterator[str]:
+    for name in Folder(spark, folder).names():
+        used_within = [rest for first, *rest in used if first == name]
+        if not used_within:
+            yield f"{folder}/{name}"
+        elif all(used_within):
+            yield from _unused_within(spark, f"{folder}/{name}", used_within)
+
+
+def _name_of(file_address: str) -> str:
+    return unquote(file_address[file_address.rindex("write=") :])
+
+
+def _as_stored(marks: dict) -> dict:
+    return json.loads(json.dumps(marks))
 
 
 def _version_file(number: int) -> str:

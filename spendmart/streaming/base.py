@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendmart.operators.lookup import IdSet
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.store import Warehouse
@@ -31,6 +32,10 @@ class Batch:
     def mark(self) -> dict[str, int]:
         return {self.job: self.number}
 
+    def ids(self, column: str) -> IdSet:
+        """The ids in a column of the batch. The first batch brings the backlog, and later ones little by comparison."""
+        return IdSet(self.rows, column, is_small=self.number > 0)
+
     def is_new_to(self, table: Table) -> bool:
         last_applied = table.marks.get(self.job, -1)
         if last_applied > self.number:

@@ -11,9 +11,12 @@ from spendmart.functions.dates import now_literal
 from spendmart.functions.rules import available_units, is_low_on_stock
 from spendmart.operators.changes import effective_images, last_images, log_position
 from spendmart.operators.frames import join_back, union_all
+from spendmart.operators.lookup import IdSet
+from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
 from spendmart.streaming.base import Batch, StreamJob
 from spendmart.warehouse.dimensions import PRODUCT, SUPPLIER, load_dimension, with_supplier_key
+from spendmart.warehouse.keys import key_new_rows
 from spendmart.warehouse.schema import DIM_PRODUCT
 
 OPEN_ORDERS = TableSpec(
@@ -21,17 +24,20 @@ OPEN_ORDERS = TableSpec(
     """order_id bigint, customer_id bigint, employee_id bigint, order_date timestamp_ntz, required_date date,
     shipping_fee decimal(10,2), last_change_id bigint""",
     key=["order_id"],
+    range_by=["order_id"],
 )
 
 REORDER_ALERTS = TableSpec(
     "reorder_alerts",
     "product_id bigint, available_units bigint, reorder_level int, low_since timestamp_ntz",
     key=["product_id"],
+    range_by=["product_id"],
 )
 
 STOCK_LEVELS = TableSpec(
     "reorder_alerts_levels",
     "id bigint, changed_at timestamp_ntz, change_id bigint, is_low boolean, available_units bigint, reorder_level int",
+    range_by=["id", "changed_at"],
 )
 
 _PRODUCT_CHANGE = """struct<changed_at timestamp_ntz, change_id bigint, product_name string, category string,
@@ -41,6 +47,7 @@ PRODUCT_CHANGE_BOUNDS = TableSpec(
     "dim_product_change_bounds",
     f"id bigint, earliest {_PRODUCT_CHANGE}, latest {_PRODUCT_CHANGE}, is_new boolean",
     key=["id"],
+    range_by=["id"],
 )
 
 
@@ -65,8 +72,9 @@ class OpenOrders(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         # A repeated batch is written again: that changes no row, and Spark saves its state only as the rows are read.
-        current = batch.rows.withColumnsRenamed({"id": "order_id", "change_id": "last_change_id"})
-        self.warehouse.table(OPEN_ORDERS).upsert(current, removed=F.expr("deleted OR shipped_date IS NOT NULL"))
+        current = materialize(batch.rows.withColumnsRenamed({"id": "order_id", "change_id": "last_change_id"}))
+        nearby = IdSet(current, "order_id").may_hold("order_id")
+        self.warehouse.table(OPEN_ORDERS).upsert(current, F.expr("deleted OR shipped_date IS NOT NULL"), within=nearby)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(OPEN_ORDERS)
@@ -75,7 +83,8 @@ class OpenOrders(StreamJob):
 class ReorderAlerts(StreamJob):
     """Keeps an alert for each product that is at or below its reorder level, with the time since when it has been.
 
-    A late change can lengthen or cut that run anywhere, so a slim record of every stock level is kept.
+    A late change can lengthen or cut that run anywhere, so a slim record of every stock level is kept. It is laid out
+    by ranges of products, of which a batch reads only those that it touches.
     """
 
     name = "reorder_alerts"
@@ -93,9 +102,9 @@ class ReorderAlerts(StreamJob):
         if batch.is_new_to(state):
             state.append(_stock_levels(batch.rows, "changed_at", "change_id"), **batch.mark)
         if batch.is_new_to(alerts):
-            levels = union_all([state.read(), _stock_levels(self.sources.products)])
-            touched = join_back(levels, batch.rows.select("id").distinct(), "id", "left_semi")
-            alerts.upsert(_stock_status(touched), removed=~F.col("is_low"), **batch.mark)
+            ids = batch.ids("id")
+            touched = ids.rows_in(union_all([state.read(), _stock_levels(self.sources.products)]), "id")
+            alerts.upsert(_stock_status(touched), ~F.col("is_low"), within=ids.may_hold("product_id"), **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(REORDER_ALERTS)
@@ -119,13 +128,17 @@ class ProductUpsert(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         state, products = self.open_tables()
-        ids = batch.rows.select("id").distinct()
-        stored = products.read().withColumnRenamed("product_id", "id").join(ids, "id", "left_semi")
+        ids = batch.ids("id")
+        stored = ids.rows_in(products.read().withColumnRenamed("product_id", "id"), "id")
         if batch.is_new_to(state):
             changes = with_supplier_key(batch.rows, self.warehouse)
-            state.upsert(_widened_bounds(state.read().join(ids, "id", "left_semi"), changes, stored), **batch.mark)
+            bounds = _widened_bounds(ids.rows_in(state.read(), "id"), changes, stored)
+            state.upsert(bounds, within=ids.may_hold("id"), **batch.mark)
         if batch.is_new_to(products):
-            products.upsert(_product_rows(state.read().join(ids, "id", "left_semi"), stored), **batch.mark)
+            rows = materialize(_product_rows(ids.rows_in(state.read(), "id"), stored))
+            is_new = F.isnull(PRODUCT.key)
+            keyed = rows.where(~is_new).unionByName(key_new_rows(products, rows.where(is_new)))
+            products.upsert(keyed, within=ids.may_hold("product_id"), **batch.mark)
 
     def result(self) -> DataFrame:
         """The dimension with the ``last_change_id`` applied to each product."""
@@ -175,4 +188,4 @@ def _product_rows(bounds: DataFrame, stored_products: DataFrame) -> DataFrame:
         values[name] = F.col(f"latest.{source}") if name in PRODUCT.refreshed else inserted
     now = now_literal()
     values |= {PRODUCT.id: F.col("id"), "created_at": F.coalesce("stored.created_at", now), "updated_at": now}
-    return bounds.join(stored, "id", "left").withColumns(values)
+    return bounds.join(stored, "id", "left").select(*(value.alias(name) for name, value in values.items()))

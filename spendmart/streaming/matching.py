@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import day_literal
+from spendmart.functions.dates import among_days, day_literal
 from spendmart.functions.money import net_amount
 from spendmart.operators.frames import union_all
 from spendmart.session import run_together
@@ -16,6 +16,9 @@ from spendmart.streaming.base import Batch, StreamJob
 
 MATCH_WINDOW = timedelta(days=7)
 
+_RECEIPT = "day date, batch bigint, month date"
+_BY_DAY = {"partition_by": ["month"], "cluster_by": ["month"], "sort_by": ["day"]}
+
 MATCHED_LINES = TableSpec(
     "matched_order_lines",
     """line_id bigint, order_id bigint, product_id bigint, customer_id bigint, order_date timestamp_ntz,
@@ -25,14 +28,14 @@ MATCHED_LINES = TableSpec(
 
 SEEN_ORDERS = TableSpec(
     "matching_seen_orders",
-    "order_id bigint, customer_id bigint, order_date timestamp_ntz, order_at timestamp_ntz, day date, batch bigint",
-    sort_by=["day"],
+    f"order_id bigint, customer_id bigint, order_date timestamp_ntz, order_at timestamp_ntz, {_RECEIPT}",
+    **_BY_DAY,
 )
 
 WAITING_LINES = TableSpec(
     "matching_waiting_lines",
-    f"line_id bigint, {ORDER_DETAIL}, line_at timestamp_ntz, day date, batch bigint",
-    sort_by=["day"],
+    f"line_id bigint, {ORDER_DETAIL}, line_at timestamp_ntz, {_RECEIPT}",
+    **_BY_DAY,
 )
 
 
@@ -53,7 +56,8 @@ class OrderLineMatch(StreamJob):
         orders = self.sources.stream("src_orders", files_per_batch).selectExpr(
             "id AS order_id", "customer_id", "order_date", "received_at AS order_at"
         )
-        return union_all([lines, orders]).withColumn("day", F.to_date(F.coalesce("line_at", "order_at")))
+        day = F.to_date(F.coalesce("line_at", "order_at"))
+        return union_all([lines, orders]).withColumns({"day": day, "month": F.trunc(day, "month")})
 
     def apply(self, batch: Batch) -> None:
         matched, seen, waiting = self.open_tables()
@@ -85,9 +89,11 @@ class OrderLineMatch(StreamJob):
 
 
 def _within_reach(arrivals: DataFrame) -> Column:
-    """The days that ``arrivals`` can match, as literals, which let Parquet skip the stored rows of all others."""
-    reach = arrivals.agg(F.min("day") - MATCH_WINDOW.days, F.max("day") + MATCH_WINDOW.days).first()
-    return F.col("day").between(*map(day_literal, reach))
+    """The days that ``arrivals`` can match, as literals, so that the folders and pages of all others are skipped."""
+    reach = F.explode(F.sequence(F.col("day") - MATCH_WINDOW.days, F.col("day") + MATCH_WINDOW.days)).alias("day")
+    reached = arrivals.select("day").distinct().select(reach).distinct()
+    days = [day for (day,) in reached.where(F.col("day").between(*map(day_literal, (date.min, date.max)))).collect()]
+    return among_days("month", {day.replace(day=1) for day in days}) & among_days("day", days)
 
 
 def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:

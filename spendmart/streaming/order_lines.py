@@ -2,21 +2,26 @@
 
 from abc import abstractmethod
 from dataclasses import replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.dates import among_days
 from spendmart.functions.money import total
 from spendmart.functions.rules import STANDARD_SEGMENTS
-from spendmart.sources.schemas import ORDER_DETAIL
+from spendmart.operators.frames import union_all
+from spendmart.operators.lookup import IdSet
 from spendmart.sources.tables import Sources
-from spendmart.storage.scratch import cached
+from spendmart.storage.scratch import materialize
 from spendmart.storage.table import Table, TableSpec
 from spendmart.streaming.base import Batch, StreamJob
-from spendmart.warehouse.build import load_dimensions
-from spendmart.warehouse.fact import early_lines, fact_fed_by, fact_rows, orders_of, without_merged_lines
+from spendmart.warehouse.calendar import Span, widen_calendar
+from spendmart.warehouse.dimensions import add_missing_rows
+from spendmart.warehouse.fact import append_lines, fact_fed_by, orders_as_merged
+from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines, waiting_lines
 from spendmart.warehouse.schema import FACT_ORDER_LINES
-from spendmart.warehouse.star import SourceStar, StoredStar
+from spendmart.warehouse.star import SourceStar
 from spendmart.warehouse.store import Warehouse
 
 WEEKLY_SUPPLIER_SPEND = TableSpec(
@@ -24,6 +29,8 @@ WEEKLY_SUPPLIER_SPEND = TableSpec(
     """supplier_id bigint, week_start date, net_spend decimal(18,2), units bigint, line_count bigint,
     last_received_at timestamp_ntz""",
     key=["supplier_id", "week_start"],
+    cluster_by=["week_start"],
+    sort_by=["week_start"],
 )
 
 CUSTOMER_SEGMENTS = TableSpec(
@@ -31,21 +38,17 @@ CUSTOMER_SEGMENTS = TableSpec(
     """customer_id bigint, order_count bigint, lifetime_spend decimal(18,2), last_order_date date,
     customer_segment string""",
     key=["customer_id"],
+    range_by=["customer_id"],
 )
 
-COUNTED_ORDERS = TableSpec("customer_segments_orders", "order_id bigint", key=["order_id"])
-
-
-def _held_lines(job: str) -> TableSpec:
-    """The lines that are waiting after a job's latest batch, and those that this batch ``released``."""
-    columns = f"id bigint, {ORDER_DETAIL}, received_at timestamp_ntz, released boolean"
-    return TableSpec(f"{job}_held_lines", columns, key=["id"])
+COUNTED_ORDERS = TableSpec("customer_segments_orders", "order_id bigint", key=["order_id"], range_by=["order_id"])
 
 
 class OrderLineJob(StreamJob):
-    """Holds a line whose order hasn't landed yet, or lies beyond the calendar, and offers it again with every batch.
+    """Follows the orders as well, and holds a line until its order has landed and the calendar has reached it.
 
-    Set ``static_lookups`` if only the order lines grow. Nothing can then be waited for, and that work is skipped.
+    Set ``static_lookups`` if only the order lines grow. Nothing can then be waited for, and that work is skipped. The
+    choice is part of the job's checkpoint, so it can't be changed later.
     """
 
     follows = "src_order_details"
@@ -55,44 +58,76 @@ class OrderLineJob(StreamJob):
         self.static_lookups = static_lookups
 
     @abstractmethod
-    def add(self, batch: Batch) -> None:
+    def add(self, batch: Batch, span: Span) -> None:
         """Add those lines of ``batch`` that belong in the fact to the job's tables."""
 
+    def calendar_for(self, orders: Span) -> Span:
+        """The span of the calendar, given that of the orders which the job has seen."""
+        return orders
+
+    def orders_of(self, batch: Batch) -> DataFrame:
+        return batch.ids("order_id").rows_in(self.sources.orders, "id")
+
+    def waiting(self) -> DataFrame:
+        """The source lines that are being held."""
+        return waiting_lines(self.warehouse.table(held_lines_table(self.name)))
+
+    def read(self, files_per_batch: int | None) -> DataFrame:
+        lines = super().read(files_per_batch)
+        if self.static_lookups:
+            return lines
+        orders = self.sources.stream("src_orders", files_per_batch)
+        return union_all([lines, orders.select(F.struct("id", "order_date", "shipped_date").alias("header"))])
+
     def apply(self, batch: Batch) -> None:
-        held = self.warehouse.table(_held_lines(self.name))
-        if self.static_lookups and held.is_blank:
-            self.add(batch)
+        if self.static_lookups:
+            self.add(batch, self._static_span)
             return
-        # What waits is recorded first, so that a repeat of this batch abides by it even if more orders have landed.
+        held = self.warehouse.table(held_lines_table(self.name))
+        lines = batch.rows.where("header IS NULL").drop("header").withColumn("arrived_in_batch", F.lit(batch.number))
         if batch.is_new_to(held):
-            waiting = held.read().where("NOT released").drop("released")
-            early = early_lines(batch.rows.unionByName(waiting), self.sources.orders, SourceStar(self.sources).last_day)
-            released = waiting.join(early, "id", "left_anti").withColumn("released", F.lit(True))
-            held.replace(early.withColumn("released", F.lit(False)).unionByName(released), **batch.mark)
-        on_time = batch.rows.join(held.read(), "id", "left_anti")
-        self.add(replace(batch, rows=on_time.unionByName(held.read().where("released").drop("released"))))
+            orders = batch.rows.where("header IS NOT NULL").select("header.*")
+            span = self.calendar_for(Span(*held.marks.get("span", ())) | Span.of(orders))
+
+            def orders_of(some_lines: DataFrame) -> DataFrame:
+                return self.orders_of(replace(batch, rows=some_lines))
+
+            hold_early_lines(held, lines, orders, orders_of, span, **batch.mark)
+        self.add(replace(batch, rows=due_lines(held, lines)), Span(*held.marks["span"]))
+
+    @cached_property
+    def _static_span(self) -> Span:
+        return self.calendar_for(Span.of(self.sources.orders))
+
+    def _admitted(self, batch: Batch, order_ids: IdSet, span: Span, by_order: bool) -> DataFrame:
+        star = SourceStar(self.sources, span)
+        products = star.products.select("product_id", "supplier_id")
+        return star.admit(batch.rows, order_ids.rows_in(self.sources.orders, "id"), products, by_order)
 
 
 class FactLoad(OrderLineJob):
-    """Appends arriving lines to the fact. The dimensions are loaded before each batch, or once if they are static."""
+    """Appends arriving lines to the fact, after adding any new days and ids to the dimensions."""
 
     name = "fact_load"
-    tables = (FACT_ORDER_LINES, _held_lines(name))
+    tables = (FACT_ORDER_LINES, held_lines_table(name))
 
     def prepare(self) -> None:
         fact_fed_by(self.warehouse, "stream")
-        if self.static_lookups:
-            load_dimensions(self.sources, self.warehouse)
+        add_missing_rows(self.sources, self.warehouse)
+
+    def calendar_for(self, orders: Span) -> Span:
+        return widen_calendar(self.warehouse, orders)
+
+    def orders_of(self, batch: Batch) -> DataFrame:
+        fact = self.warehouse.table(FACT_ORDER_LINES)
+        return orders_as_merged(batch.ids("order_id"), self.sources.orders, self.sources, fact)
 
-    def add(self, batch: Batch) -> None:
+    def add(self, batch: Batch, span: Span) -> None:
         fact = fact_fed_by(self.warehouse, "stream")
-        if not batch.is_new_to(fact):
-            return
-        if not self.static_lookups:
-            load_dimensions(self.sources, self.warehouse)
-        lines = without_merged_lines(batch.rows, fact).withColumn("loaded_in_batch", F.lit(batch.number))
-        rows = fact_rows(StoredStar(self.warehouse), lines, orders_of(batch.rows, self.sources.orders))
-        fact.append(rows, fed_by="stream", **batch.mark)
+        if batch.is_new_to(fact):
+            add_missing_rows(self.sources, self.warehouse)
+            lines = batch.rows.withColumn("loaded_in_batch", F.lit(batch.number))
+            append_lines(self.sources, self.warehouse, fact, lines, fed_by="stream", **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(FACT_ORDER_LINES)
@@ -102,15 +137,15 @@ class WeeklySupplierSpend(OrderLineJob):
     """Keeps spend per supplier and week of the order, from Monday. A line counts for its week however late it is."""
 
     name = "weekly_supplier_spend"
-    tables = (WEEKLY_SUPPLIER_SPEND, _held_lines(name))
+    tables = (WEEKLY_SUPPLIER_SPEND, held_lines_table(name))
 
-    def add(self, batch: Batch) -> None:
+    def add(self, batch: Batch, span: Span) -> None:
         totals = self.warehouse.table(WEEKLY_SUPPLIER_SPEND)
         if not batch.is_new_to(totals):
             return
         monday = F.date_sub("order_date", F.weekday("order_date"))
         increments = (
-            _admitted(batch.rows, self.sources, by_order=False)
+            self._admitted(batch, batch.ids("order_id"), span, by_order=False)
             .groupBy("supplier_id", monday.alias("week_start"))
             .agg(
                 total("net_amount").alias("net_spend"),
@@ -119,7 +154,12 @@ class WeeklySupplierSpend(OrderLineJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        totals.upsert(_added_to(totals, increments, latest="last_received_at"), **batch.mark)
+        if totals.is_blank:
+            totals.replace(increments, **batch.mark)
+            return
+        increments = materialize(increments)
+        in_weeks = among_days("week_start", (week for (week,) in increments.select("week_start").distinct().collect()))
+        totals.upsert(_added_to(totals, in_weeks, increments, "last_received_at"), within=in_weeks, **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(WEEKLY_SUPPLIER_SPEND).read()
@@ -133,45 +173,42 @@ class CustomerSegments(OrderLineJob):
     """
 
     name = "customer_segments"
-    tables = (CUSTOMER_SEGMENTS, COUNTED_ORDERS, _held_lines(name))
+    tables = (CUSTOMER_SEGMENTS, COUNTED_ORDERS, held_lines_table(name))
 
-    def add(self, batch: Batch) -> None:
+    def add(self, batch: Batch, span: Span) -> None:
         segments, counted = self.warehouse.table(CUSTOMER_SEGMENTS), self.warehouse.table(COUNTED_ORDERS)
         if not batch.is_new_to(counted):
             return
-        orders = (
-            _admitted(batch.rows, self.sources, by_order=True)
+        order_ids = batch.ids("order_id")
+        earlier = counted.read().where(order_ids.may_hold("order_id")).withColumn("is_counted", F.lit(True))
+        orders = materialize(
+            self._admitted(batch, order_ids, span, by_order=True)
             .groupBy("order_id", "customer_id", "order_date")
             .agg(total("net_amount").alias("net"))
-            .join(counted.read().withColumn("is_counted", F.lit(True)), "order_id", "left")
+            .join(earlier, "order_id", "left")
         )
-        with cached(orders):
-            # The segments go first: a repeat of this batch must still find its orders uncounted.
-            if batch.is_new_to(segments):
-                increments = orders.groupBy("customer_id").agg(
-                    F.count_if(F.isnull("is_counted")).alias("order_count"),
-                    total("net").alias("lifetime_spend"),
-                    F.max("order_date").alias("last_order_date"),
-                )
-                updated = _added_to(segments, increments, latest="last_order_date")
-                segments.upsert(updated.withColumn("customer_segment", STANDARD_SEGMENTS.label()), **batch.mark)
-            counted.append(orders.where("is_counted IS NULL"), **batch.mark)
+        # The segments go first: a repeat of this batch must still find its orders uncounted.
+        if batch.is_new_to(segments):
+            increments = orders.groupBy("customer_id").agg(
+                F.count_if(F.isnull("is_counted")).alias("order_count"),
+                total("net").alias("lifetime_spend"),
+                F.max("order_date").alias("last_order_date"),
+            )
+            nearby = replace(batch, rows=orders).ids("customer_id").may_hold("customer_id")
+            updated = _added_to(segments, nearby, increments, "last_order_date")
+            labelled = updated.withColumn("customer_segment", STANDARD_SEGMENTS.label())
+            segments.upsert(labelled, within=nearby, **batch.mark)
+        counted.append(orders.where("is_counted IS NULL"), **batch.mark)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(CUSTOMER_SEGMENTS).read()
 
 
-def _admitted(details: DataFrame, sources: Sources, by_order: bool) -> DataFrame:
-    star = SourceStar(sources)
-    products = star.products.select("product_id", "supplier_id")
-    return star.admit(details, orders_of(details, sources.orders), products, by_order)
-
-
-def _added_to(totals: Table, increments: DataFrame, latest: str) -> DataFrame:
-    """The new totals of the keys in ``increments``. Of the column ``latest`` the later value is kept."""
+def _added_to(totals: Table, nearby: Column, increments: DataFrame, latest: str) -> DataFrame:
+    """The new totals of the keys in ``increments``, which are all ``nearby``. Of ``latest`` the later is kept."""
     key = list(totals.spec.key)
     figures = increments.drop(*key).columns
-    stored = totals.read().select(*key, F.struct(*figures).alias("stored"))
+    stored = totals.read().where(nearby).select(*key, F.struct(*figures).alias("stored"))
     combined = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in figures}
     combined[latest] = F.greatest(latest, f"stored.{latest}")
     return increments.join(stored, key, "left").withColumns(combined)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.operators.frames import union_all
+from spendmart.session import entry_point
 from spendmart.sources.tables import Sources
 from spendmart.streaming.change_feeds import OpenOrders, ProductUpsert, ReorderAlerts
 from spendmart.streaming.matching import OrderLineMatch
@@ -11,6 +13,7 @@ from spendmart.warehouse.fact import with_source_ids
 from spendmart.warehouse.store import Warehouse
 
 
+@entry_point
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact as loaded from the stream of order lines, with its surrogate keys traced back to source ids."""
     warehouse = Warehouse.temporary(spark)
@@ -21,21 +24,37 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
+def stream_waiting_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines loaded from the streams of orders and lines, and those still waiting for their order or its day."""
+    job = FactLoad(Sources(spark, source_dir), Warehouse.temporary(spark))
+    loaded = with_source_ids(job.catch_up(), job.warehouse, PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER)
+    waiting = job.waiting().selectExpr("id AS line_id", "'waiting' AS status", "order_id", "product_id")
+    return union_all([loaded.selectExpr("*", "'loaded' AS status"), waiting]).select(
+        "line_id", "status", "order_line_key", "order_id", "product_id", "customer_id", "employee_id", "supplier_id",
+        "shipper_id", "order_date_key", "shipped_date_key", "gross_amount", "net_amount", "freight",
+    )
+
+
+@entry_point
 def stream_order_line_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines that were received within a week of their order, matched from the two streams."""
     return OrderLineMatch(Sources(spark, source_dir), Warehouse.temporary(spark)).catch_up()
 
 
+@entry_point
 def stream_weekly_supplier_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each supplier's weekly spend as kept from the stream of order lines, late ones included."""
     return WeeklySupplierSpend(Sources(spark, source_dir), Warehouse.temporary(spark), static_lookups=True).catch_up()
 
 
+@entry_point
 def stream_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's order count, lifetime spend and value segment as kept from the stream of order lines."""
     return CustomerSegments(Sources(spark, source_dir), Warehouse.temporary(spark), static_lookups=True).catch_up()
 
 
+@entry_point
 def stream_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension as kept from its change stream, with the last change applied to each product."""
     warehouse = Warehouse.temporary(spark)
@@ -46,11 +65,13 @@ def stream_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def stream_reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reorder alerts that are still open after the product change stream."""
     return ReorderAlerts(Sources(spark, source_dir), Warehouse.temporary(spark)).catch_up()
 
 
+@entry_point
 def stream_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that are still unshipped after the order change stream."""
     return OpenOrders(Sources(spark, source_dir), Warehouse.temporary(spark)).catch_up()

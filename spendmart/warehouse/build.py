@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spendmart.session import run_together
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table, TableSpec
-from spendmart.warehouse.calendar import extend_calendar, order_span
-from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER, Dimension, load_dimension
-from spendmart.warehouse.fact import fact_rows
+from spendmart.warehouse.calendar import Span, extend_calendar
+from spendmart.warehouse.dimensions import Dimension, for_each_dimension, load_dimension
+from spendmart.warehouse.fact import fact_rows, lookup_marks
 from spendmart.warehouse.schema import DIM_DATE, FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
@@ -21,6 +21,8 @@ def build_warehouse(
 ) -> bool:
     """Create the star's tables if they are absent, refresh the dimensions and replace the fact.
 
+    It reads the extracts alone, so changes that were merged earlier are merged again by the next refresh.
+
     Every table records which build last finished loading it. So a build that was cut short, by a failure or on
     request, goes on from there when it is started again on the same source. Readers see the earlier fact until the
     new one is complete.
@@ -33,7 +35,11 @@ def build_warehouse(
     build = fact.marks.get("build", 0) + 1
     load_dimensions(sources, warehouse, build)
 
-    progress = fact.marks.get("unfinished") or {"cuts": _order_id_cuts(sources.orders, instalments), "done": 0}
+    progress = fact.marks.get("unfinished") or {
+        "cuts": _order_id_cuts(sources.orders, instalments),
+        "done": 0,
+        "lookups": lookup_marks(warehouse),
+    }
     ranges = list(zip([None, *progress["cuts"]], [*progress["cuts"], None]))
     pending = range(progress["done"], len(ranges))
     star = StoredStar(warehouse)
@@ -45,29 +51,21 @@ def build_warehouse(
 
 
 def load_dimensions(sources: Sources, warehouse: Warehouse, build: int | None = None) -> None:
-    """Refresh all six dimensions side by side, suppliers before products, skipping any that ``build`` has done."""
+    """Load all six dimensions from the extracts, over what they hold, skipping any that ``build`` has done."""
     load_time = datetime.now(UTC)
 
     def is_due(spec: TableSpec) -> bool:
         return build is None or warehouse.table(spec).marks.get("build") != build
 
-    def load(*dimensions: Dimension) -> None:
-        for dimension in dimensions:
-            if is_due(dimension.table):
-                load_dimension(warehouse, dimension, sources.table(dimension.extract), load_time, build=build)
+    def load(dimension: Dimension) -> None:
+        if is_due(dimension.table):
+            load_dimension(warehouse, dimension, sources.table(dimension.extract), load_time, build=build, taken={})
 
     def load_calendar() -> None:
         if is_due(DIM_DATE):
-            extend_calendar(warehouse, order_span(sources.orders), build=build)
+            extend_calendar(warehouse, Span.of(sources.orders), build=build)
 
-    run_together(
-        warehouse.spark,
-        lambda: load(SUPPLIER, PRODUCT),
-        lambda: load(CUSTOMER),
-        lambda: load(EMPLOYEE),
-        lambda: load(SHIPPER),
-        load_calendar,
-    )
+    run_together(warehouse.spark, lambda: for_each_dimension(warehouse, load), load_calendar)
 
 
 def build_temporary_warehouse(sources: Sources) -> Warehouse:
@@ -81,7 +79,7 @@ def _publish_if_complete(fact: Table, build: int) -> bool:
     progress = fact.marks["unfinished"]
     is_complete = progress["done"] > len(progress["cuts"])
     if is_complete:
-        fact.publish_staged(build=build, unfinished=None, fed_by="build")
+        fact.publish_staged(build=build, unfinished=None, fed_by="build", taken={}, **progress["lookups"])
     return is_complete
 
 

@@ -1,6 +1,9 @@
 """The calendar dimension, generated from the span of the order history."""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime, time
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.dates import date_key, fiscal_quarter, fiscal_year
@@ -8,6 +11,41 @@ from spendmart.warehouse.schema import DIM_DATE
 from spendmart.warehouse.store import Warehouse
 
 
+class Span(NamedTuple):
+    """What :func:`order_span` needs to know of the orders seen so far, as ISO days, so that a load can store it."""
+
+    first_order: str | None = None
+    last_shipment: str | None = None
+
+    @classmethod
+    def of(cls, orders: DataFrame) -> "Span":
+        return cls(*orders.selectExpr("string(date(min(order_date)))", "string(date(max(shipped_date)))").first())
+
+    def __or__(self, other: "Span") -> "Span":
+        """The span of the orders of both."""
+        firsts, lasts = (filter(None, days) for days in zip(self, other))
+        return Span(min(firsts, default=None), max(lasts, default=None))
+
+    @property
+    def last_day(self) -> str | None:
+        return self.first_order and max(filter(None, self))
+
+    @property
+    def last_moment(self) -> datetime | None:
+        return self.last_day and datetime.combine(date.fromisoformat(self.last_day), time.max)
+
+    def holds(self, day: str) -> Column:
+        """Whether the date column ``day`` lies within the span; never null."""
+        return F.col(day).between(*self._ends()).eqNullSafe(True)
+
+    def row(self, spark: SparkSession) -> DataFrame:
+        """The span as :func:`order_span` gives it."""
+        return spark.range(1, numPartitions=1).select(*self._ends()).toDF("first_day", "last_day")
+
+    def _ends(self) -> list[Column]:
+        return [F.lit(day).cast("date") for day in (self.first_order, self.last_day)]
+
+
 def order_span(orders: DataFrame) -> DataFrame:
     """One row: the ``first_day`` on which something was ordered and the ``last_day`` on which something was shipped.
 
@@ -41,7 +79,21 @@ def with_fiscal_periods(calendar: DataFrame, first_month: int) -> DataFrame:
     return calendar.withColumns({"fiscal_year": year, "fiscal_quarter": quarter})
 
 
-def extend_calendar(warehouse: Warehouse, span: DataFrame, **marks) -> None:
+def stored_span(warehouse: Warehouse) -> Span:
+    """The span of all orders that the stored calendar has been extended for."""
+    return Span(*warehouse.table(DIM_DATE).marks.get("span", ()))
+
+
+def extend_calendar(warehouse: Warehouse, span: Span, **marks) -> None:
     """Add the days of ``span`` that the stored calendar lacks. No day is ever altered or removed."""
     table = warehouse.table(DIM_DATE)
-    table.append(calendar_days(span).join(table.read().select("date_key"), "date_key", "left_anti"), **marks)
+    missing = calendar_days(span.row(warehouse.spark)).join(table.read().select("date_key"), "date_key", "left_anti")
+    table.append(missing, span=stored_span(warehouse) | span, **marks)
+
+
+def widen_calendar(warehouse: Warehouse, new_orders: Span) -> Span:
+    """Extend the calendar for some more orders, without another look at the earlier ones, and return its span."""
+    before = stored_span(warehouse)
+    if before | new_orders != before:
+        extend_calendar(warehouse, before | new_orders)
+    return before | new_orders

@@ -1,14 +1,17 @@
 """The five dimensions that mirror a source table, and their refresh by overwriting (slowly changing, type 1)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import now_literal, time_literal
+from spendmart.functions.dates import time_literal
 from spendmart.functions.text import FULL_NAME, first_supplier_id
+from spendmart.session import run_together
+from spendmart.sources.tables import Sources
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.keys import key_new_rows
 from spendmart.warehouse.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIM_SHIPPER, DIM_SUPPLIER
@@ -128,18 +131,50 @@ def load_dimension(
     Known ids keep their surrogate key and take the refreshed columns; new ids get the next keys. Products need the
     supplier dimension to be loaded first, and those whose first supplier isn't in it are skipped.
     """
-    if dimension is PRODUCT:
-        source_rows = with_supplier_key(source_rows, warehouse)
     table = warehouse.table(dimension.table)
-    stamp = time_literal(load_time) if load_time else now_literal()
-    incoming = dimension.conform(source_rows).withColumns({"created_at": stamp, "updated_at": stamp})
-
-    rows = key_new_rows(table, incoming, dimension.key)
+    incoming = _incoming(warehouse, dimension, source_rows, load_time or datetime.now(UTC))
+    rows = key_new_rows(table, incoming)
     if not table.is_blank:
         rows = _refreshed(table.read(), incoming, dimension).unionByName(rows)
     table.replace(rows, **marks)
 
 
+def add_missing_rows(sources: Sources, warehouse: Warehouse) -> None:
+    """Insert the ids of the extracts that the dimensions lack. Stored rows may be newer, and stay as they are.
+
+    A dimension isn't even read unless its extract has changed or, for products, suppliers have been added.
+    """
+    load_time = datetime.now(UTC)
+
+    def complete(dimension: Dimension) -> None:
+        table, marks = warehouse.table(dimension.table), {"inserted_extract": sources.stamp(dimension.extract)}
+        if dimension is PRODUCT:
+            marks["inserted_for_suppliers"] = warehouse.table(DIM_SUPPLIER).version.highest_key
+        if not table.has_marks(**marks):
+            missing = key_new_rows(table, _incoming(warehouse, dimension, sources.table(dimension.extract), load_time))
+            table.append(missing, **marks)
+
+    for_each_dimension(warehouse, complete)
+
+
+def for_each_dimension(warehouse: Warehouse, load: Callable[[Dimension], None]) -> None:
+    """Run a load on the five dimensions side by side, but on suppliers before products."""
+
+    def load_in_turn(dimensions: Sequence[Dimension]) -> None:
+        for dimension in dimensions:
+            load(dimension)
+
+    chains = ([SUPPLIER, PRODUCT], [CUSTOMER], [EMPLOYEE], [SHIPPER])
+    run_together(warehouse.spark, *(partial(load_in_turn, chain) for chain in chains))
+
+
+def _incoming(warehouse: Warehouse, dimension: Dimension, source_rows: DataFrame, load_time: datetime) -> DataFrame:
+    if dimension is PRODUCT:
+        source_rows = with_supplier_key(source_rows, warehouse)
+    stamp = time_literal(load_time)
+    return dimension.conform(source_rows).withColumns({"created_at": stamp, "updated_at": stamp})
+
+
 def _refreshed(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
     overwritten = [*dimension.refreshed, "updated_at"]
     updates = incoming.select(dimension.id, F.struct(*overwritten).alias("fresh"))

@@ -1,11 +1,16 @@
 """Rows of the order-line fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import date_key
+from spendmart.functions.dates import date_key, time_literal
+from spendmart.operators.changes import current_rows
+from spendmart.operators.lookup import IdSet
+from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table
+from spendmart.warehouse.calendar import stored_span
 from spendmart.warehouse.dimensions import Dimension
+from spendmart.warehouse.intake import taken_through
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
@@ -38,22 +43,30 @@ def fact_fed_by(warehouse: Warehouse, feed: str) -> Table:
     return fact
 
 
-def early_lines(details: DataFrame, orders: DataFrame, last_day: Column) -> DataFrame:
-    """The ``details`` that must wait: their order isn't among ``orders``, or is after the calendar's ``last_day``."""
-    settled = orders.where(F.isnull("order_date") | (F.to_date("order_date") <= last_day))
-    return details.where("order_id IS NOT NULL").join(settled.selectExpr("id AS order_id"), "order_id", "left_anti")
+def append_lines(sources: Sources, warehouse: Warehouse, fact: Table, details: DataFrame, **marks) -> None:
+    """Append a batch of source lines, without undoing or doubling anything that a merge has done to the fact."""
+    order_ids = IdSet(details, "order_id", is_small=not fact.is_blank)
+    if taken_through(fact, "src_order_changes"):
+        stored = fact.read().where(order_ids.may_hold("order_id")).selectExpr("line_id AS id")
+        details = details.join(stored, "id", "left_anti")
+    orders = orders_as_merged(order_ids, sources.orders, sources, fact)
+    # The marks of the first batch stay, as the lines that it left out aren't tried again before a refresh.
+    first_marks = lookup_marks(warehouse) if fact.is_blank else {}
+    fact.append(fact_rows(StoredStar(warehouse), details, orders), **first_marks, **marks)
 
 
-def without_merged_lines(details: DataFrame, fact: Table) -> DataFrame:
-    """Leave out the ``details`` that a merge of order changes has put into the fact ahead of their batch."""
-    if not fact.marks.get("merged"):
-        return details
-    return details.join(fact.read().where("loaded_in_batch IS NULL").selectExpr("line_id AS id"), "id", "left_anti")
+def orders_as_merged(order_ids: IdSet, extract: DataFrame, sources: Sources, fact: Table) -> DataFrame:
+    """Some orders as the fact knows them: those of ``extract``, with whatever changes have been merged so far."""
+    orders = order_ids.rows_in(extract, "id")
+    if merged_through := taken_through(fact, "src_order_changes"):
+        merged = sources.order_changes.where(F.col("changed_at") <= time_literal(merged_through))
+        return current_rows(orders, order_ids.rows_in(merged, "id"))
+    return orders
 
 
-def orders_of(details: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that ``details`` belong to, so that a small batch of lines doesn't resolve the keys of all orders."""
-    return orders.join(details.selectExpr("order_id AS id").distinct(), "id", "left_semi")
+def lookup_marks(warehouse: Warehouse) -> dict:
+    """How far the dimensions reach now. From this a refresh tells which rows and days the fact has yet to meet."""
+    return {"known_keys": StoredStar(warehouse).highest_keys, "span": stored_span(warehouse)}
 
 
 def with_source_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:

@@ -2,71 +2,57 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.dates import time_literal
-from spendmart.sources.schemas import ORDER_DETAIL
+from spendmart.operators.lookup import IdSet
 from spendmart.sources.tables import Sources
-from spendmart.storage.scratch import materialize
-from spendmart.storage.table import Table, TableSpec
-from spendmart.warehouse.fact import early_lines, fact_fed_by, fact_rows, orders_of, without_merged_lines
-from spendmart.warehouse.star import StoredStar
+from spendmart.storage.table import Table
+from spendmart.warehouse.calendar import Span, stored_span, widen_calendar
+from spendmart.warehouse.fact import append_lines, fact_fed_by, orders_as_merged
+from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines
+from spendmart.warehouse.intake import Intake, taken_through
 from spendmart.warehouse.store import Warehouse
 
-HELD_LINES = TableSpec("held_order_lines", f"id bigint, {ORDER_DETAIL}, arrived_in_batch int", key=["id"])
+HELD_LINES = held_lines_table("batch_load")
+
+_LINES, _ORDERS = "src_order_details", "src_orders"
 
 
 def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime | None = None) -> None:
     """Append the lines that have arrived since the last batch and before ``received_before``, by default all of them.
 
-    Lines whose order hasn't arrived by then, or lies beyond the calendar, are held and tried again with every later
-    batch. The dimensions must be loaded first. Each table records the batch together with its rows, so a batch that is
-    repeated, whether it had finished or not, adds nothing twice.
+    Only the files that hold such lines are read. The calendar grows with the arriving orders; the other dimensions must
+    be loaded first. Lines whose order hasn't arrived, or lies beyond the calendar, are held for a later batch. Each
+    table records the batch together with its rows, so a batch that is repeated, finished or not, adds nothing twice.
     """
     fact, held = fact_fed_by(warehouse, "batches"), warehouse.table(HELD_LINES)
-    previous_batch, previous_end = fact.marks.get("batch", 0), _batch_end(fact)
-    if _batch_end(held) != previous_end:
+    intake = Intake(sources, warehouse, [_LINES, _ORDERS], received_before, held)
+    if held.marks.get("batch") != fact.marks.get("batch"):
         # The previous batch stopped between its two writes.
-        _hold_early_lines(_due_lines(sources, held, previous_batch, previous_end), sources, fact, held)
+        _append_due_lines(intake, warehouse, fact, held)
 
-    end = received_before - datetime.resolution if received_before else _last_arrival(sources)
-    if end is None or (previous_end and end <= previous_end):
+    mark = intake.mark(held, _LINES, _ORDERS)
+    if held.has_marks(**mark, span=stored_span(warehouse)):
         return
-    batch, star = previous_batch + 1, StoredStar(warehouse)
-    lines = _due_lines(sources, held, batch, end).withColumn("loaded_in_batch", F.lit(batch))
-    orders = orders_of(lines, sources.orders.where(_arrived_by(end)))
-    rows = fact_rows(star, without_merged_lines(lines, fact), orders)
-    calendar_end = star.span.selectExpr("string(last_day)").first()[0]
-    fact.append(rows, fed_by="batches", batch=batch, batch_end=end.isoformat(), calendar_end=calendar_end)
-    _hold_early_lines(lines, sources, fact, held)
-
-
-def _due_lines(sources: Sources, held: Table, batch: int, end: datetime) -> DataFrame:
-    """The held lines and those that have arrived since they were stored."""
-    arrivals = sources.order_details.where(_arrived_by(end)).withColumn("arrived_in_batch", F.lit(batch))
-    if held.is_blank:
-        return arrivals
-    # Stored, because a later batch is a small part of a table that Spark has to scan in full to find it.
-    return materialize(arrivals.where(~_arrived_by(_batch_end(held))).drop("received_at").unionByName(held.read()))
-
-
-def _hold_early_lines(lines: DataFrame, sources: Sources, fact: Table, held: Table) -> None:
-    """Keep those ``lines`` of the fact's last batch that were early by the orders and the calendar of that time."""
-    end, calendar_end = _batch_end(fact), F.lit(fact.marks["calendar_end"]).cast("date")
-    held.replace(early_lines(lines, sources.orders.where(_arrived_by(end)), calendar_end), batch_end=end.isoformat())
+    batch, new_orders = held.marks.get("batch", 0) + 1, intake.new_to(held, _ORDERS)
 
+    def orders_of(lines: DataFrame) -> DataFrame:
+        return orders_as_merged(IdSet(lines, "order_id", is_small=batch > 1), intake.known(_ORDERS), sources, fact)
 
-def _last_arrival(sources: Sources) -> datetime | None:
-    arrivals = sources.orders.select("received_at").union(sources.order_details.select("received_at"))
-    return arrivals.agg(F.max("received_at")).first()[0]
+    span = widen_calendar(warehouse, Span.of(new_orders))
+    hold_early_lines(held, _arrivals(intake, fact, batch, intake.end), new_orders, orders_of, span, batch=batch, **mark)
+    _append_due_lines(intake, warehouse, fact, held)
 
 
-def _batch_end(table: Table) -> datetime | None:
-    """The last moment of arrival that the table's latest batch covered."""
-    mark = table.marks.get("batch_end")
-    return mark and datetime.fromisoformat(mark)
+def _append_due_lines(intake: Intake, warehouse: Warehouse, fact: Table, held: Table) -> None:
+    batch, end = held.marks["batch"], taken_through(held, _LINES)
+    lines = due_lines(held, _arrivals(intake, fact, batch, end)).withColumn("loaded_in_batch", F.lit(batch))
+    append_lines(intake.sources, warehouse, fact, lines, fed_by="batches", batch=batch, batch_end=end.isoformat())
 
 
-def _arrived_by(moment: datetime) -> Column:
-    return F.col("received_at") <= time_literal(moment)
+def _arrivals(intake: Intake, fact: Table, batch: int, end: datetime) -> DataFrame:
+    """Lines are told apart by time alone, so that an extract which is delivered again in new files doubles none."""
+    previous_end = fact.marks.get("batch_end")
+    lines = intake.files[_LINES].between(previous_end and datetime.fromisoformat(previous_end), end)
+    return lines.withColumn("arrived_in_batch", F.lit(batch))

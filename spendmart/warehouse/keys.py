@@ -7,25 +7,22 @@ from spendmart.operators.ordered import number_rows
 from spendmart.storage.table import Table, TableSpec
 
 
-def key_new_rows(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """Those of ``rows`` that ``table`` lacks, numbered by ascending id from just past the table's highest ``key``."""
+def key_new_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` that ``table`` lacks, numbered by ascending id from just past the table's highest key."""
     ids = list(table.spec.key)
-    if table.is_blank:
-        return number_rows(rows, ids, key)
-    stored = table.read()
-    highest_key = stored.agg(F.max(key)).first()[0] or 0
-    return number_rows(rows.join(stored.select(*ids), ids, "left_anti"), ids, key, after=highest_key)
+    missing = rows.join(table.read().select(*ids), ids, "left_anti")
+    return number_rows(missing, ids, table.spec.counter, after=table.version.highest_key)
 
 
 def key_map(entity: str) -> TableSpec:
     """A table of nothing but ids and their keys, for dimensions whose attributes are kept elsewhere."""
-    return TableSpec(f"{entity}_keys", "id bigint, key bigint, assigned_in_load int", key=["id"])
+    return TableSpec(f"{entity}_keys", "id bigint, key bigint, assigned_in_load int", key=["id"], counter="key")
 
 
 def extend_key_map(table: Table, source_rows: DataFrame) -> None:
     """Give a key to every ``id`` in ``source_rows`` that has none yet. Keys once given never change."""
     load = table.marks.get("load", 0) + 1
-    new_keys = key_new_rows(table, source_rows.select("id").distinct(), "key")
+    new_keys = key_new_rows(table, source_rows.select("id").distinct())
     table.append(new_keys.withColumn("assigned_in_load", F.lit(load)), load=load)
 
 

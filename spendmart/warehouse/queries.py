@@ -6,55 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.operators.changes import current_rows, last_images
+from spendmart.session import entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.build import build_temporary_warehouse, load_dimensions
-from spendmart.warehouse.calendar import extend_calendar, order_span
+from spendmart.warehouse.calendar import Span, extend_calendar
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER, Dimension, load_dimension
 from spendmart.warehouse.fact import with_source_ids
-from spendmart.warehouse.history import PRODUCT_HISTORY, SUPPLIER_HISTORY, load_history, with_known_supplier_id
+from spendmart.warehouse.history import (
+    PRODUCT_HISTORY,
+    SUPPLIER_HISTORY,
+    load_histories,
+    load_history,
+    with_known_supplier_id,
+)
 from spendmart.warehouse.incremental import load_batch
 from spendmart.warehouse.keys import extend_key_map, key_map, number_lines_by_arrival
 from spendmart.warehouse.order_changes import apply_order_changes
 from spendmart.warehouse.schema import DIM_DATE, FACT_ORDER_LINES
 from spendmart.warehouse.store import Warehouse
+from spendmart.warehouse.versioned_fact import lines_as_ordered, tie_lines_to_versions
 
-# When the first extract and the change logs were taken, and where the incremental load cuts the arrivals.
+# When the first extract and the change logs were taken, and where loads in several steps cut the source.
 LOAD_TIMES = (datetime(2025, 1, 1), datetime(2025, 2, 1))
 BATCH_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 7, 1))
 
 
+@entry_point
 def load_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supplier dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), SUPPLIER)
 
 
+@entry_point
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after its first load: the products whose first listed supplier exists."""
     return _after_first_load(Sources(spark, source_dir), PRODUCT)
 
 
+@entry_point
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), CUSTOMER)
 
 
+@entry_point
 def load_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), EMPLOYEE)
 
 
+@entry_point
 def load_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shipper dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), SHIPPER)
 
 
+@entry_point
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar from the first order through the last shipment."""
     warehouse = Warehouse.temporary(spark)
-    extend_calendar(warehouse, order_span(Sources(spark, source_dir).orders))
+    extend_calendar(warehouse, Span.of(Sources(spark, source_dir).orders))
     return warehouse.read(DIM_DATE)
 
 
+@entry_point
 def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after a full load, with its surrogate keys traced back to source ids."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
@@ -66,37 +81,49 @@ def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def upsert_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supplier dimension after a refresh from the change log: new suppliers, names, contacts and countries."""
     return _after_refresh(Sources(spark, source_dir), SUPPLIER)
 
 
+@entry_point
 def upsert_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after a refresh from the change log: new products, prices and discontinued flags."""
     unfilled = ("category_id", "category_description", "units_in_stock", "units_on_order")
     return _after_refresh(Sources(spark, source_dir), PRODUCT).drop(*unfilled)
 
 
+@entry_point
 def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after a refresh from the change log: new customers and names."""
     return _after_refresh(Sources(spark, source_dir), CUSTOMER)
 
 
+@entry_point
 def upsert_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after a refresh from the change log: new employees, names and titles."""
     return _after_refresh(Sources(spark, source_dir), EMPLOYEE).drop("title_of_courtesy", "hire_date", "reports_to_id")
 
 
+@entry_point
+def upsert_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipper dimension after a refresh from the change log: new carriers and names."""
+    return _after_refresh(Sources(spark, source_dir), SHIPPER)
+
+
+@entry_point
 def extend_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar of the first extract, extended to that of the changed orders, with the load that added each day."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    extend_calendar(warehouse, order_span(sources.orders))
+    extend_calendar(warehouse, Span.of(sources.orders))
     first_load = warehouse.read(DIM_DATE).selectExpr("date_key", "1 AS added_by_load")
-    extend_calendar(warehouse, order_span(current_rows(sources.orders, sources.order_changes)))
+    extend_calendar(warehouse, Span.of(current_rows(sources.orders, sources.order_changes)))
     days = warehouse.read(DIM_DATE).select("date_key", "full_date", "year", "quarter", "week_of_year", "day_of_week")
     return days.join(first_load, "date_key", "left").fillna({"added_by_load": 2})
 
 
+@entry_point
 def scd2_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated version of every supplier, from the first extract and then the change log."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -105,6 +132,7 @@ def scd2_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(SUPPLIER_HISTORY.versions).drop("version_key")
 
 
+@entry_point
 def scd2_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated version of every product, from the first extract and then the change log."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -113,6 +141,21 @@ def scd2_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(PRODUCT_HISTORY.versions).drop("version_key")
 
 
+@entry_point
+def load_versioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact line with the product and supplier versions of its time, after later changes have corrected some."""
+    sources = Sources(spark, source_dir)
+    warehouse = build_temporary_warehouse(sources)
+    for cutoff in (BATCH_CUTOFFS[0], None):
+        load_histories(sources, warehouse, cutoff)
+        tie_lines_to_versions(sources, warehouse)
+    return lines_as_ordered(warehouse).select(
+        "line_id", "product_id", "order_date_key", "net_amount", "product_version", "category_name", "list_price",
+        "supplier_id", "supplier_version", "supplier", "supplier_country", "repointed",
+    )
+
+
+@entry_point
 def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after three batches of arrivals, with the batch that loaded each line and whether it had to wait."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -125,6 +168,7 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that merging the order change log inserts into, updates in and deletes from the loaded fact."""
     sources = Sources(spark, source_dir)
@@ -136,6 +180,7 @@ def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive customer keys over two loads: the first extract, then the ids that only the change log has."""
     sources, keys = Sources(spark, source_dir), Warehouse.temporary(spark).table(key_map("customer"))
@@ -144,6 +189,7 @@ def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.read().withColumnsRenamed({"id": CUSTOMER.id, "key": CUSTOMER.key})
 
 
+@entry_point
 def assign_order_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """All order lines numbered consecutively in order of arrival."""
     return number_lines_by_arrival(Sources(spark, source_dir).order_details)

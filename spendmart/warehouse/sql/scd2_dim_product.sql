@@ -1,14 +1 @@
-WITH states AS (
-    SELECT p.id, changed_at, struct_pack(
-        product_name := product_name, category_name := category, quantity_per_unit := quantity_per_unit,
-        unit_price := list_price, reorder_level := reorder_level, discontinued := discontinued, supplier_id := s.id
-    ) AS state
-    FROM product_images p LEFT JOIN src_suppliers s ON s.id::varchar = regexp_extract(p.supplier_ids, '^[^;,]*')
-),
-openers AS (
-    FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST)
-)
-SELECT id AS product_id, (row_number() OVER in_time)::int AS version, state.*, changed_at AS valid_from,
-    lead(changed_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
-FROM openers
-WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+FROM product_versions

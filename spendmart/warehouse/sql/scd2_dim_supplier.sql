@@ -1,15 +1 @@
-WITH states AS (
-    SELECT id, changed_at, struct_pack(
-        company_name := company, contact_name := first_name || ' ' || last_name, contact_title := job_title,
-        country := country_region, region := state_province, city := city, phone := business_phone,
-        fax := fax_number, home_page := web_page
-    ) AS state
-    FROM supplier_images
-),
-openers AS (
-    FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST)
-)
-SELECT id AS supplier_id, (row_number() OVER in_time)::int AS version, state.*, changed_at AS valid_from,
-    lead(changed_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
-FROM openers
-WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+FROM supplier_versions

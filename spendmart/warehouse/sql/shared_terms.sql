@@ -54,4 +54,46 @@ product_images AS (
         coalesce(discontinued = 0 AND available_units <= reorder_level, false) AS is_low
     FROM (FROM src_product_changes UNION ALL BY NAME FROM src_products)
     QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY change_id DESC) = 1
+),
+product_versions AS (
+    WITH states AS (
+        SELECT p.id, changed_at, struct_pack(
+            product_name := product_name, category_name := category, quantity_per_unit := quantity_per_unit,
+            unit_price := list_price, reorder_level := reorder_level, discontinued := discontinued, supplier_id := s.id
+        ) AS state
+        FROM product_images p LEFT JOIN src_suppliers s ON s.id::varchar = regexp_extract(p.supplier_ids, '^[^;,]*')
+    ),
+    openers AS (
+        FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+    )
+    SELECT id AS product_id, (row_number() OVER in_time)::int AS version, state.*, changed_at AS valid_from,
+        lead(changed_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+    FROM openers
+    WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+),
+supplier_versions AS (
+    WITH states AS (
+        SELECT id, changed_at, struct_pack(
+            company_name := company, contact_name := first_name || ' ' || last_name, contact_title := job_title,
+            country := country_region, region := state_province, city := city, phone := business_phone,
+            fax := fax_number, home_page := web_page
+        ) AS state
+        FROM supplier_images
+    ),
+    openers AS (
+        FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+    )
+    SELECT id AS supplier_id, (row_number() OVER in_time)::int AS version, state.*, changed_at AS valid_from,
+        lead(changed_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+    FROM openers
+    WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
+),
+versions_of_lines AS (
+    SELECT line_id, p.version AS product_version, s.version AS supplier_version
+    FROM fact_lines f
+    JOIN src_orders o ON o.id = f.order_id
+    JOIN product_versions p ON p.product_id = f.product_id
+        AND order_date >= coalesce(p.valid_from, '-infinity') AND order_date < coalesce(p.valid_to, 'infinity')
+    LEFT JOIN supplier_versions s ON s.supplier_id = p.supplier_id
+        AND order_date >= coalesce(s.valid_from, '-infinity') AND order_date < coalesce(s.valid_to, 'infinity')
 )

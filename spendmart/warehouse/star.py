@@ -5,6 +5,8 @@ Both forms admit order lines by the same code, so every report gives the same re
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import materialize
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse import schema
-from spendmart.warehouse.calendar import calendar_days, order_span
+from spendmart.warehouse.calendar import Span, calendar_days, order_span
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER, Dimension, with_first_supplier
 from spendmart.warehouse.store import Warehouse
 
@@ -28,6 +30,26 @@ LINE_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Period:
+    """The order days from ``first`` through ``last``."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def __post_init__(self):
+        if self.last < self.first:
+            raise ValueError(f"The period {self} ends before it starts.")
+
+    def __str__(self) -> str:
+        return f"{self.first}_{self.last}"
+
+    def holds_line(self) -> Column:
+        """The years spare a reader of the fact whole folders, and the keys spare it row groups and pages."""
+        keys = (day.year * 10000 + day.month * 100 + day.day for day in (self.first, self.last))
+        return F.col("order_year").between(self.first.year, self.last.year) & F.col("order_date_key").between(*keys)
+
+
 class Star(ABC):
     """The dimensions, the ``span`` of the calendar as one row, and the fact as :meth:`lines`."""
 
@@ -122,10 +144,14 @@ def _with_amounts(details: DataFrame) -> DataFrame:
 
 
 class SourceStar(Star):
-    """The star as a view of the source tables, with their ids for keys. It needs no warehouse and is never stale."""
+    """The star as a view of the source tables, with their ids for keys. It needs no warehouse and is never stale.
 
-    def __init__(self, sources: Sources):
+    A caller that knows the ``span`` of the orders saves it a pass over them.
+    """
+
+    def __init__(self, sources: Sources, span: Span | None = None):
         self.sources = sources
+        self._known_span = span
 
     @cached_property
     def suppliers(self) -> DataFrame:
@@ -152,7 +178,7 @@ class SourceStar(Star):
 
     @cached_property
     def span(self) -> DataFrame:
-        return order_span(self.sources.orders)
+        return self._known_span.row(self.sources.spark) if self._known_span else order_span(self.sources.orders)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -190,7 +216,10 @@ def _stored(spec: TableSpec) -> cached_property:
 
 
 class StoredStar(Star):
-    """A warehouse's star as it was when this object was made, whatever is loaded afterwards."""
+    """A warehouse's star as it was when this object was made, whatever is loaded afterwards.
+
+    With a ``period``, the fact holds only the lines ordered in it. The dimensions and the calendar stay whole.
+    """
 
     suppliers = _stored(schema.DIM_SUPPLIER)
     products = _stored(schema.DIM_PRODUCT)
@@ -198,9 +227,9 @@ class StoredStar(Star):
     employees = _stored(schema.DIM_EMPLOYEE)
     shippers = _stored(schema.DIM_SHIPPER)
     calendar = _stored(schema.DIM_DATE)
-    fact = _stored(schema.FACT_ORDER_LINES)
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, period: Period | None = None):
+        self.period = period
         # The fact is opened first. Dimensions are loaded before it and only grow, so they then hold all of its keys.
         specs = reversed(schema.STAR_TABLES)
         self._tables = {spec.name: Table(warehouse.spark, warehouse.folder, spec) for spec in specs}
@@ -208,6 +237,17 @@ class StoredStar(Star):
     def read(self, spec: TableSpec) -> DataFrame:
         return self._tables[spec.name].read()
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        lines = self.read(schema.FACT_ORDER_LINES)
+        return lines.where(self.period.holds_line()) if self.period else lines
+
+    @property
+    def highest_keys(self) -> dict[str, int]:
+        """The highest surrogate key of each dimension that hands them out."""
+        specs = (spec for spec in schema.DIMENSION_TABLES if spec.counter)
+        return {spec.name: self._tables[spec.name].version.highest_key for spec in specs}
+
     @cached_property
     def span(self) -> DataFrame:
         return self.calendar.selectExpr("min(full_date) AS first_day", "max(full_date) AS last_day")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.session import apply_job_defaults
 from spendmart.storage.scratch import scratch_path
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.schema import STAR_TABLES
@@ -12,7 +11,6 @@ class Warehouse:
     """The star's tables, and those that its loads keep beside them, under one folder of a shared file system."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_job_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
@@ -25,6 +23,10 @@ class Warehouse:
         """Open a table for writing, creating it with its declared schema if it is absent."""
         return Table(self.spark, self.folder, spec).create_if_absent()
 
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether rows have ever been written to the table."""
+        return not Table(self.spark, self.folder, spec).is_blank
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table as they are now; later writes don't affect the frame."""
         return Table(self.spark, self.folder, spec).read()

@@ -9,6 +9,7 @@ from spendmart.sources.tables import Sources
 from spendmart.warehouse.build import build_temporary_warehouse
 from spendmart.warehouse.store import Warehouse
 from tests.odd_rows import odd_tables
+from tests.small_shop import shop_tables
 from tests.support import write_sources
 
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample data in three sizes: sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the samples sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -71,6 +74,12 @@ def make_sources(spark, tmp_path_factory):
     return lambda **tables: Sources(spark, write_sources(tmp_path_factory.mktemp("sources"), **tables))
 
 
+@pytest.fixture
+def small_shop(make_sources):
+    """Makes sources of the tables that :func:`tests.small_shop.shop_tables` gives."""
+    return lambda *arguments, **options: make_sources(**shop_tables(*arguments, **options))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

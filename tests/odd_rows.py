@@ -52,7 +52,7 @@ class _OrderSystem:
         tables["order_details"] = self.details({order["id"]: order["received_at"] for order in tables["orders"]})
         for rows in tables.values():
             self.random.shuffle(rows)
-        return tables
+        return tables | {"shipper_changes": self.shipper_changes(tables["shippers"])}
 
     def pick(self, *values, nulls: float = 0):
         return None if self.random.random() < nulls else self.random.choice(values)
@@ -134,12 +134,19 @@ class _OrderSystem:
         ids = [LOWEST_ID, HIGHEST_ID, *self.random.sample(range(2**40), len(lines) - 2)]
         return [{"id": id} | line for id, line in zip(ids, lines, strict=True)]
 
+    def shipper_changes(self, extract: list[dict]) -> list[dict]:
+        """The log also brings the shipper that some orders name although the extract lacks it."""
+        latecomer = {"change_id": -1, "id": UNKNOWN_ID, "changed_at": datetime(2024, 3, 1), "company": "Late"}
+        log = self.changes("shipper", extract, lambda: {"company": self.text(), "business_phone": self.text()})
+        return [*(change for change in log if change["id"] != UNKNOWN_ID), latecomer]
+
     def changes(self, entity: str, extract: list[dict], make) -> list[dict]:
         opening = {row["id"]: row for row in extract}
         log = []
         for change_id in range(min(4 * len(extract), 240)):
             id, fresh = self.reference(entity, nulls=0), make()
-            altered = {name: fresh[name] for name in self.random.sample(sorted(fresh), self.pick(0, 1, 1, 4))}
+            names = self.random.sample(sorted(fresh), min(self.pick(0, 1, 1, 4), len(fresh)))
+            altered = {name: fresh[name] for name in names}
             position = {"change_id": change_id, "id": id, "changed_at": self.moment()}
             cancellation = {"deleted": self.random.random() < 0.2} if entity == "order" else {}
             log += [opening.get(id, fresh) | altered | position | cancellation] * self.pick(*[1] * 9, 2)

@@ -1,7 +1,6 @@
 """Writing small source tables, comparing results, and making jobs fail."""
 
 import json
-import math
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -43,11 +42,15 @@ def land(folder: Path | str, name: str, rows: list[dict]) -> None:
 
 def run_sql(folder: Path | str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for ``statement`` over the source tables in ``folder`` and the shared terms."""
+    return sql_table(folder, statement).to_pylist()
+
+
+def sql_table(folder: Path | str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SOURCE_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return pa.table(database.sql(with_shared_terms(statement))).to_pylist()
+        return pa.table(database.sql(with_shared_terms(statement)))
 
 
 def defined_rows(query: Query, folder: Path | str) -> list[dict]:
@@ -85,20 +88,20 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 
 def assert_good_cover(holders: list[int], offers: set[tuple[int, int]]) -> None:
-    """``holders`` offer every item, none can be spared, and they exceed the greedy rule's by a tenth at most."""
+    """``holders`` offer every item, none can be spared, and the greedy rule takes each of them."""
     chosen = set(holders)
     held = Counter(item for item, holder in offers if holder in chosen)
     assert held.keys() == {item for item, _ in offers}
     assert sorted({holder for item, holder in offers if holder in chosen and held[item] == 1}) == sorted(holders)
 
-    greedy_count = 0
+    greedy = set()
     while offers:
         gains = Counter(holder for _, holder in offers)
         best = max(sorted(gains), key=gains.get)
         covered = {item for item, holder in offers if holder == best}
         offers = {(item, holder) for item, holder in offers if item not in covered}
-        greedy_count += 1
-    assert len(holders) <= greedy_count + math.ceil(greedy_count / 10)
+        greedy.add(best)
+    assert chosen <= greedy
 
 
 @contextmanager

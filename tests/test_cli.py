@@ -45,17 +45,27 @@ def test_from_csv_extracts_to_published_reports(spark, run, odd_sources, warehou
     assert f"|{lines} " in run("sql", statement, warehouse=warehouse.folder)
 
 
-def test_keeping_a_warehouse_current(run, odd_dir, warehouse):
+def test_keeping_a_warehouse_current(run, odd_dir, warehouse, tmp_path):
     folders = {"source": odd_dir, "warehouse": warehouse.folder}
     run("load-batch", **folders, received_before="2023-01-01")
     run("load-batch", **folders)
     assert "update" in run("refresh", **folders)
     run("history", **folders)
+    assert "price_change_impact" in run("history-report", warehouse=warehouse.folder, output=tmp_path / "output")
+    assert "dimension_history: 0 findings" in run("check", **folders, output=tmp_path / "output")
     run("stream", "open_orders", **folders)
     assert all(warehouse.read(spec).count() for spec in (FACT_ORDER_LINES, SUPPLIER_HISTORY.versions, OPEN_ORDERS))
 
     run("compact", warehouse=warehouse.folder)
-    assert "fact_order_lines/patches/" in run("unused", folder=warehouse.folder)
+    assert "fact_order_lines/data/" in run("unused", folder=warehouse.folder)
+
+
+def test_each_period_is_published_to_a_folder_of_its_own(spark, run, odd_warehouse, tmp_path):
+    for year in (2022, 2023):
+        days = {"first_day": f"{year}-01-01", "last_day": f"{year}-12-31"}
+        run("export", warehouse=odd_warehouse.folder, output=tmp_path, **days)
+    exported = read_published(spark, tmp_path / "2022-01-01_2022-12-31", "order_lines")
+    assert_same_rows(exported, odd_warehouse.read(FACT_ORDER_LINES).where("order_year = 2022").select("line_id"))
 
 
 def test_the_exit_status_tells_whether_a_chosen_check_has_findings(run, odd_dir, odd_warehouse, tmp_path):

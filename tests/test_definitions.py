@@ -2,15 +2,26 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from spendmart.catalog import QUERIES
 from spendmart.definitions import sql_definition
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, sql_table
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
+def column_kinds(table: pa.Table) -> dict[str, str]:
+    """Names and types without widths, as DuckDB makes sums wider than Spark. Whole numbers are all one kind."""
+
+    def kind(of: pa.DataType) -> str:
+        is_whole = pa.types.is_integer(of) or (pa.types.is_decimal(of) and of.scale == 0)
+        return "whole" if is_whole else "decimal" if pa.types.is_decimal(of) else str(of).removeprefix("large_")
+
+    return {field.name: kind(field.type) for field in table.schema if field.name != "order_line_key"}
+
+
 @pytest.fixture(scope="module")
 def folders(sample_dir, odd_dir, empty_dir):
     return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
@@ -20,8 +31,8 @@ def folders(sample_dir, odd_dir, empty_dir):
 def results(request, spark, folders):
     """The selected cases, started side by side: on tables this small, one query leaves most cores idle."""
 
-    def run(name: str, data: str) -> list[dict]:
-        return rows_of(QUERIES[name](spark, folders[data]))
+    def run(name: str, data: str) -> pa.Table:
+        return QUERIES[name](spark, folders[data]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -32,9 +43,10 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_returns_what_its_sql_states(results, folders, name, data):
-    query, rows = QUERIES[name], results[name, data].result()
-    is_sorted = "\nORDER BY" in sql_definition(query)
-    assert_same_rows(rows, defined_rows(query, folders[data]), ordered=is_sorted)
+    statement, found = sql_definition(QUERIES[name]), results[name, data].result()
+    expected, rows = sql_table(folders[data], statement), found.to_pylist()
+    assert_same_rows(rows, expected.to_pylist(), ordered="\nORDER BY" in statement)
+    assert column_kinds(found) == column_kinds(expected)
 
-    line_keys = [row["order_line_key"] for row in rows if "order_line_key" in row]
+    line_keys = [row["order_line_key"] for row in rows if "order_line_key" in row and row.get("status") != "waiting"]
     assert len(set(line_keys) - {None}) == len(line_keys)

@@ -2,7 +2,6 @@
 
 from contextlib import nullcontext
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +10,11 @@ from spendmart.plans.maintenance import compact_warehouse
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.warehouse import queries
 from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse, load_dimensions
+from spendmart.warehouse.held_lines import waiting_lines
 from spendmart.warehouse.incremental import HELD_LINES, load_batch
 from spendmart.warehouse.order_changes import apply_order_changes
 from spendmart.warehouse.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSION_TABLES, FACT_ORDER_LINES
+from tests.small_shop import change, day, order
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows
 
 
@@ -21,37 +22,6 @@ def lines(warehouse):
     return warehouse.read(FACT_ORDER_LINES).drop("order_line_key")
 
 
-def day(number: int) -> datetime:
-    return datetime(2024, 5, number)
-
-
-def order(id: int, placed: int, shipped: int | None, **others) -> dict:
-    dates = {"order_date": day(placed), "shipped_date": shipped and day(shipped)}
-    return {"id": id, "customer_id": 1, "employee_id": 1} | dates | others
-
-
-def change(image: dict) -> dict:
-    return {"change_id": image["id"], "changed_at": day(20)} | image
-
-
-@pytest.fixture
-def small_shop(make_sources):
-    """Sources with one row in each dimension, and one line per order that has the order's id."""
-
-    def make(orders: list[dict], product_of: dict[int, int] | None = None, **logs):
-        terms = {"unit_price": Decimal(2), "quantity": 1, "discount": Decimal(0), "received_at": day(1)}
-        bought = {row["id"]: 1 for row in orders} | (product_of or {})
-        return make_sources(
-            **{name: [{"id": 1}] for name in ("suppliers", "customers", "employees")},
-            products=[{"id": 1, "supplier_ids": "1"}],
-            orders=orders,
-            order_details=[{"id": id, "order_id": id, "product_id": product} | terms for id, product in bought.items()],
-            **logs,
-        )
-
-    return make
-
-
 def test_a_second_build_keeps_dimension_keys_and_doubles_nothing(odd_sources, odd_warehouse, warehouse):
     build_warehouse(odd_sources, warehouse)
     first = {spec.name: warehouse.read(spec) for spec in DIMENSION_TABLES}
@@ -101,10 +71,10 @@ def test_a_line_waits_for_an_order_that_arrives_at_the_cutoff_or_at_the_end_of_t
     sources = small_shop([order(id, 1, 2, received_at=arrival) for id, arrival in enumerate(arrivals)])
     load_dimensions(sources, warehouse)
     load_batch(sources, warehouse, received_before=day(9))
-    assert column(warehouse.read(HELD_LINES), "id") == [1, 2]
+    assert column(waiting_lines(warehouse.table(HELD_LINES)), "id") == [1, 2]
     load_batch(sources, warehouse)
     assert by_key(lines(warehouse), "line_id", "loaded_in_batch") == {0: 1, 1: 2, 2: 2}
-    assert warehouse.read(HELD_LINES).isEmpty()
+    assert waiting_lines(warehouse.table(HELD_LINES)).isEmpty()
 
 
 @pytest.mark.parametrize("crashes", [False, True])
@@ -112,9 +82,10 @@ def test_a_line_beyond_the_calendar_waits_for_the_next_shipment(small_shop, ware
     orders = [order(1, 1, 2, received_at=day(2)), order(2, 5, None, received_at=day(5))]
     sources = small_shop(orders)
     load_dimensions(sources, warehouse)
-    with crash_before_commit(HELD_LINES) if crashes else nullcontext():
+    with crash_before_commit(FACT_ORDER_LINES) if crashes else nullcontext():
         load_batch(sources, warehouse)
-    assert column(lines(warehouse), "line_id") == [1]
+    assert column(lines(warehouse), "line_id") == ([] if crashes else [1])
+    assert by_key(waiting_lines(warehouse.table(HELD_LINES)), "id", "waits_for") == {2: "calendar"}
 
     sources = small_shop([*orders, order(3, 1, 9, received_at=day(9), customer_id=None)])
     load_dimensions(sources, warehouse)
@@ -153,7 +124,7 @@ def test_a_merge_keeps_line_keys_and_can_be_repeated(odd_sources, warehouse):
 
     assert apply_order_changes(odd_sources, warehouse).isEmpty()
     compact_warehouse(warehouse)
-    assert not warehouse.table(FACT_ORDER_LINES).version.patches
+    assert len(warehouse.table(FACT_ORDER_LINES).version.data) == 1
     assert_same_rows(warehouse.read(FACT_ORDER_LINES), merged)
 
 

@@ -1,14 +1,17 @@
 """Properties of the physical plans that results on small tables can't show."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from spendmart.functions.dates import among_days
 from spendmart.operators.frames import join_back
+from spendmart.operators.lookup import IdSet
 from spendmart.plans.publish import STANDARD_REPORTS
 from spendmart.reports import summaries
-from spendmart.warehouse.star import SourceStar, StoredStar
+from spendmart.warehouse.star import Period, SourceStar, StoredStar
 from tests.support import settings
 
 # Under these, tables of a few kilobytes are joined like very large ones.
@@ -64,3 +67,23 @@ def test_lookups_in_the_fact_reach_the_files(odd_warehouse, final_plan):
     plan = final_plan(StoredStar(odd_warehouse).fact.where(lookup))
     assert re.search(r"PartitionFilters: .*order_year#\d+ = 2023", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(order_date_key,20230105\).*EqualTo\(customer_key,3\)", plan)
+
+
+def test_a_report_of_a_period_reads_only_its_years_and_days(odd_warehouse, final_plan):
+    star = StoredStar(odd_warehouse, Period(date(2022, 11, 15), date(2023, 2, 14)))
+    plan = final_plan(STANDARD_REPORTS["category_spend_qoq"][0](star))
+    assert re.search(r"PartitionFilters: .*order_year#\d+ >= 2022.*order_year#\d+ <= 2023", plan)
+    assert re.search(r"PushedFilters: .*\(order_date_key,20221115\).*\(order_date_key,20230214\)", plan)
+
+
+def test_the_ids_of_a_batch_reach_the_files_as_ranges(spark, odd_sources, final_plan):
+    batch = IdSet(spark.range(200, 210).union(spark.range(3, 4)), "id")
+    plan = final_plan(batch.rows_in(odd_sources.orders, "id"))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(id,3\).*GreaterThanOrEqual\(id,200\)", plan)
+
+
+def test_days_far_apart_reach_the_files_without_those_between(odd_warehouse, final_plan):
+    days = [date(2022, 1, 5), *(date(2024, 3, number) for number in range(1, 16))]
+    found = StoredStar(odd_warehouse).calendar.where(among_days("full_date", days))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(full_date,2022-01-05\)", final_plan(found))
+    assert found.count() == len(days)

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.session import JOB_DEFAULTS, apply_job_defaults, run_together
-from spendmart.storage import table as table_module
+from spendmart.session import JOB_DEFAULTS, apply_job_defaults, entry_point, run_together
+from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import materialize, shared_folder
-from spendmart.storage.table import ConcurrentWriteError, TableSpec, unused_folders
+from spendmart.storage.table import ConcurrentWriteError, TableSpec, unused_paths
+from spendmart.warehouse.store import Warehouse
 from tests.support import by_key, column
 
 PRICES = TableSpec("prices", "id bigint, price int, serial bigint", key=["id"], counter="serial")
@@ -47,29 +48,38 @@ def test_a_failed_write_changes_neither_rows_nor_marks(warehouse, prices):
     assert warehouse.table(PRICES).marks == {"load": 1}
 
 
-def test_upserts_replace_remove_and_restore_rows(warehouse, prices, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+def test_upserts_replace_remove_and_restore_rows(warehouse, prices):
     table = warehouse.table(PRICES)
     for change in ({1: 10, 2: 20, 3: 30, 9: None}, {1: 11, 2: None}, {3: None, 4: 40}, {2: 22}):
         table.upsert(prices(change), removed=F.isnull("price"))
-    assert len(table.version.patches) == 1
     table.append(prices({3: 33}))
     assert stored(warehouse) == {1: 11, 2: 22, 3: 33, 4: 40}
 
 
+def test_an_upsert_leaves_the_files_of_other_keys_in_use(spark, tmp_path, prices):
+    warehouse = Warehouse(spark, tmp_path / "100% odd name")
+    table = warehouse.table(PRICES)
+    table.replace(prices({1: 10, 2: 20}))
+    files = by_key(table.read().select("id", "_metadata.file_name"), "id", "file_name")
+    table.upsert(prices({1: 11}), within=F.col("id") < 2)
+
+    assert stored(warehouse) == {1: 11, 2: 20}
+    unused = {Path(path).name for path in unused_paths(spark, warehouse.folder)}
+    assert files[1] in unused and files[2] not in unused
+
+
 def test_a_compacted_table_is_plain_parquet(spark, warehouse, prices):
     table = warehouse.table(PRICES)
     table.replace(prices({1: 10}), load=1)
     table.upsert(prices({1: 11}))
-    with pytest.raises(RuntimeError, match="Compact"):
-        table.data_folders()
+    table.append(prices({}))
     table.compact()
-    assert by_key(spark.read.parquet(*table.data_folders()), "id", "price") == {1: 11}
+    assert by_key(spark.read.parquet(*table.data_paths()), "id", "price") == {1: 11}
     assert table.marks == {"load": 1}
 
-    unused = list(unused_folders(spark, warehouse.folder))
-    assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
-    assert not set(unused) & set(table.data_folders())
+    unused = list(unused_paths(spark, warehouse.folder))
+    assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
+    assert not set(unused) & set(table.data_paths())
 
 
 def test_the_counter_never_repeats_a_key(warehouse, prices):
@@ -118,6 +128,13 @@ def test_job_defaults_yield_to_the_sessions_owner(spark):
     assert all(session.conf.get(name) == JOB_DEFAULTS[name] for name in others)
 
 
+def test_only_entry_points_change_settings(spark, tmp_path):
+    session, name = spark.newSession(), next(iter(JOB_DEFAULTS))
+    Warehouse(Sources(session, tmp_path).spark, tmp_path)
+    assert session.conf.get(name, None) is None
+    assert entry_point(lambda started: started.conf.get(name))(session) == JOB_DEFAULTS[name]
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

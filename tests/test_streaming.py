@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from spendmart.quality.star_checks import dimension_keys
 from spendmart.streaming import queries
 from spendmart.streaming.base import StreamJob
 from spendmart.streaming.change_feeds import ProductUpsert
@@ -12,7 +13,10 @@ from spendmart.streaming.matching import SEEN_ORDERS, OrderLineMatch
 from spendmart.streaming.order_lines import CustomerSegments, FactLoad, WeeklySupplierSpend
 from spendmart.warehouse.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER, SUPPLIER
 from spendmart.warehouse.fact import with_source_ids
+from spendmart.warehouse.schema import DIMENSION_TABLES
+from spendmart.warehouse.star import StoredStar
 from tests.odd_rows import odd_tables
+from tests.small_shop import line, order
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows, land
 
 CRASH_POINTS = [pytest.param(job, spec, id=spec.name) for job in STREAM_JOBS.values() for spec in job.tables]
@@ -22,6 +26,11 @@ def assert_defined_result(job: StreamJob) -> None:
     keyed = {FactLoad: (PRODUCT, CUSTOMER, EMPLOYEE, SUPPLIER, SHIPPER), ProductUpsert: (SUPPLIER,)}.get(type(job), ())
     expected = defined_rows(getattr(queries, f"stream_{job.name}"), job.sources.folder)
     assert_same_rows(with_source_ids(job.result(), job.warehouse, *keyed), expected)
+    if isinstance(job, ProductUpsert):
+        assert column(job.result(), "product_key") == list(range(1, len(expected) + 1))
+    if isinstance(job, FactLoad):
+        statuses = defined_rows(queries.stream_waiting_fact_load, job.sources.folder)
+        assert column(job.waiting(), "id") == sorted(row["line_id"] for row in statuses if row["status"] == "waiting")
 
 
 @pytest.mark.parametrize(("job_type", "table"), CRASH_POINTS)
@@ -64,6 +73,16 @@ def test_a_running_job_loses_no_line_that_lands_before_its_order_or_any_shipment
     assert_defined_result(job)
 
 
+@pytest.mark.parametrize("job_type", [FactLoad, WeeklySupplierSpend, CustomerSegments])
+def test_a_held_line_is_released_when_only_its_order_lands(small_shop, warehouse, job_type):
+    sources = small_shop([])
+    land(sources.folder, "order_details", [line(1)])
+    job = job_type(sources, warehouse)
+    assert (job.catch_up().count(), job.waiting().count()) == (0, 1)
+    land(sources.folder, "orders", [order(1, placed=1, shipped=2)])
+    assert (job.catch_up().count(), job.waiting().count()) == (1, 0)
+
+
 def test_a_job_that_lost_its_checkpoint_stops_rather_than_skip_batches(odd_sources, warehouse):
     job = WeeklySupplierSpend(odd_sources, warehouse)
     for table in job.open_tables():
@@ -83,12 +102,16 @@ def test_a_new_product_keeps_its_key_when_its_first_change_arrives_last(make_sou
         product_changes=[change(2, 9, "renamed", 1), change(5, 8, "renamed", 1)],
     )
     keys = by_key(ProductUpsert(sources, warehouse).catch_up(), "product_id", "product_key")
+    assert keys == {5: 1, 2: 2}
     land(sources.folder, "product_changes", [change(2, 1, "original", 0), change(5, 2, "original", 0)])
     products = ProductUpsert(sources, warehouse).catch_up()
     assert by_key(products, "product_key", "product_id", "product_name", "discontinued") == {
         keys[2]: (2, "original", 1),
         keys[5]: (5, "known", 1),
     }
+    for spec in DIMENSION_TABLES:
+        warehouse.table(spec)
+    assert dimension_keys(StoredStar(warehouse)).where("NOT passed").isEmpty()
 
 
 def test_forgetting_keeps_the_orders_that_can_still_be_matched(make_sources, warehouse):

@@ -108,8 +108,9 @@ def test_before_training_the_model_is_the_word_counts(spark):
         assert row["score"] == pytest.approx(row["base_score"], rel=1e-5)
 
 
-def test_held_out_documents_of_the_sample_are_likelier_than_under_word_counts(spark, small_dir, small_corpus):
-    found = rows_of(queries.language_model_scores(spark, small_dir))
+def test_held_out_documents_of_the_sample_are_likelier_than_under_word_counts(spark, sample_dir):
+    corpus = by_key(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text").items()
+    found = rows_of(queries.language_model_scores(spark, sample_dir))
     gains = [row.pop("score") / row["base_score"] for row in found]
-    assert_same_rows(found, counted_figures(small_corpus, lambda id: zlib.crc32(str(id).encode()) % 10 == 0))
+    assert_same_rows(found, counted_figures(corpus, lambda id: zlib.crc32(str(id).encode()) % 10 == 0))
     assert np.median([gain for gain, row in zip(gains, found) if row["held_out"]]) < 0.95

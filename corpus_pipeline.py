@@ -14,13 +14,14 @@ from spendmart.llm.queries import BYTE_BPE_FILE, piece_digests, read_table, trai
 from spendmart.llm.simhash import drop_near_duplicates
 from spendmart.llm.tokenizer import tokenizer_file
 from spendmart.session import entry_point
-from spendmart.storage.scratch import materialize
+from spendmart.storage.scratch import materialize, release
 
 
 @entry_point
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that trees, learned from the labelled ones among them, take for good."""
-    return keep_good_documents(docs, train_classifier(document_statistics(docs), training_labels(spark, sf_dir)))
+    statistics = materialize(document_statistics(docs))
+    return keep_good_documents(docs, train_classifier(statistics, training_labels(spark, sf_dir)))
 
 
 @entry_point
@@ -53,5 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

@@ -99,7 +99,7 @@ def _tiles(visits: DataFrame, tile_size: int) -> DataFrame:
     crowds = visits.groupBy("anchor").agg(
         F.ceil(F.count_if("is_home") / tile_size).alias("height"), F.ceil(F.count("*") / tile_size).alias("width")
     )
-    # Nearly all anchors are one tile. The rest are stored, so that Spark sees how few they are and shuffles nothing here.
+    # Nearly all anchors are one tile. The rest are stored, so that Spark sees how few they are and saves a shuffle.
     gridded = visits.join(materialize(crowds.where("width > 1")), "anchor", "left").fillna(1, ["height", "width"])
     row, column = "pmod(xxhash64(fingerprint), height)", "pmod(xxhash64(fingerprint), width)"
     whole_row = f"sequence({row} * width, {row} * width + width - 1)"

@@ -28,6 +28,7 @@ from spendmart.storage.scratch import materialize
 SMOOTHING = 0.1
 
 _ENDING_CHARACTERS = 3
+_LONGEST_SHARED_WORD = 100
 _BYTES_PER_PASS = 8 << 20
 
 _ENCODED = {
@@ -60,7 +61,7 @@ class ModelSettings:
 
     def __post_init__(self):
         if self.common_words + self.endings >= 1 << 16 or self.shared_words < self.common_words:
-            raise ValueError("There can be 65,535 words and endings at most, and common words must be among the shared.")
+            raise ValueError("Common words must be among the shared ones, and with the endings 65,535 at most.")
 
 
 def score_documents(
@@ -121,7 +122,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> list:
         """The columns of ``_ENCODED``: 16-bit symbols, and sums over all tokens that lack only the rare words' counts.
 
-        ``log_counts`` adds up the log10 of smoothed counts, and ``log_shares`` that of each token's share of its symbol.
+        ``log_counts`` sums the log10 of smoothed counts, and ``log_shares`` that of each token's share of its symbol.
         """
         words, offsets = lowered_words(texts)
         numbered = words.dictionary_encode()
@@ -162,7 +163,8 @@ def _vocabulary(counts: DataFrame, documents: int, settings: ModelSettings) -> V
     ending = F.crc32(F.right("word", F.lit(_ENDING_CHARACTERS))) % settings.endings
     counts = counts.withColumn("ending", ending)
     # Very long words go through the join however frequent they are, which bounds the bytes of the shared ones.
-    shared = counts.where(F.length("word") <= 100).orderBy(F.desc("count"), "word").limit(settings.shared_words).toArrow()
+    by_frequency = counts.where(F.length("word") <= _LONGEST_SHARED_WORD).orderBy(F.desc("count"), "word")
+    shared = by_frequency.limit(settings.shared_words).toArrow()
     common = shared.slice(0, settings.common_words)
     common_masses = common["count"].to_numpy() + SMOOTHING
 

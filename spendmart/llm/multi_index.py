@@ -15,7 +15,7 @@ _LLOYD_ROUNDS = 10
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids of the ``first`` and ``second`` halves. Cell ``i * len(second) + j`` pairs the i-th and the j-th."""
+    """The centroids of both halves. Cell ``i * len(second) + j`` pairs ``first[i]`` with ``second[j]``."""
 
     first: np.ndarray
     second: np.ndarray

@@ -66,7 +66,7 @@ def build_index(
 
 
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.96, sample: int = 256) -> int:
-    """How many filled cells a search must probe to find that share of the true neighbours of a ``sample`` of queries."""
+    """How many filled cells must be probed to find that share of the true neighbours of a ``sample`` of queries."""
     asked = bounded_sample(queries, F.col("vec_id"), sample, queries.count())
     truth = _exact_neighbours(index, asked, k).select("query_id", "cell").toArrow()
     query_ids, cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), [1]
@@ -86,8 +86,8 @@ def search(
     """The ``k`` nearest entries that each query finds in ``probes`` filled cells, or in more if these hold too few.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go to
-    the lower id. An entry with the query's own id is no candidate. Repeated entries are separate candidates, and queries
-    with the same id share one ranking. A task meets about ``shard_rows`` entries and ``task_queries`` queries at once.
+    the lower id. An entry with the query's own id is no candidate. Repeated entries count separately, and queries with
+    the same id share one ranking. A task meets about ``shard_rows`` entries and ``task_queries`` queries at once.
     """
     codebooks, sizes = index.codebooks, index.cell_sizes
     starts = offsets_of(sizes)[:-1]

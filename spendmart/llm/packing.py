@@ -26,7 +26,9 @@ from spendmart.storage.scratch import materialize
 
 _ID_BYTES = 4
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
-_SEQUENCES = pa.schema({"token_ids": pa.binary(), "n_tokens": pa.int64(), "pieces": pa.list_(_PIECE), "is_open": pa.bool_()})
+_SEQUENCES = pa.schema(
+    {"token_ids": pa.binary(), "n_tokens": pa.int64(), "pieces": pa.list_(_PIECE), "is_open": pa.bool_()}
+)
 _SEQUENCES_PER_BATCH = 512
 _ROOM = attrgetter("room")
 

@@ -77,7 +77,9 @@ def quality_scores(statistics: DataFrame, forest: Forest) -> DataFrame:
     return statistics.select("doc_id", score("statistics").alias("score"))
 
 
-def keep_good_documents(docs: DataFrame, forest: Forest, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, forest: Forest, min_score: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` that reach ``min_score``. They are judged where they lie, so no text is shuffled."""
 
     @F.arrow_udf("double")

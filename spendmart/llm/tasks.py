@@ -18,7 +18,8 @@ def text_or_empty(text_column: str) -> Column:
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
     """Just ``doc_id``, a ``text`` that is never null, and ``others``, so that no further column can be in the way."""
-    return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text"), *others)
+    doc_id = F.col(id_column).cast("bigint").alias("doc_id")
+    return docs.select(doc_id, text_or_empty(text_column).alias("text"), *others)
 
 
 def map_texts(texts: DataFrame, compute: Callable[[pa.Array], Sequence], columns: dict[str, str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Counting tokens under a unigram vocabulary, without ever producing them (Kudo, 2018).
 
 The best segmentation of a word's first n characters doesn't depend on what follows. So distinct words are put into a
-trie, each node gets the forward score and token count of its prefix when it is made, and all words that share the prefix
-share that work. The count of a word is the one at its last node.
+trie, each node gets the forward score and token count of its prefix when it is made, and all words with that prefix
+share the work. The count of a word is the one at its last node.
 """
 
 import math
@@ -35,7 +35,8 @@ def read_piece_scores(model_path: str) -> dict[str, float]:
     if not all(score.is_integer() for score in scores.values()):
         return scores
     total = sum(1 / rank for rank in range(1, len(scores) + 1))
-    return {piece: -math.log(rank * total) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
+    by_rank = sorted(scores, key=scores.get, reverse=True)
+    return {piece: -math.log(rank * total) for rank, piece in enumerate(by_rank, 1)}
 
 
 def count_tokens(
@@ -44,7 +45,7 @@ def count_tokens(
     """Each document's ``doc_id``, ``n_pre_tokens``, and the ``n_tokens`` of its likeliest segmentation into pieces.
 
     As in SentencePiece, a space is put before the text, and a pre-token is a word with the spaces before it. An unknown
-    character takes one token per byte. Of equally likely segmentations the shortest counts. An empty text has no tokens.
+    character takes one token per byte. Of equally likely segmentations the shortest counts. Empty texts count 0.
     """
     counter = per_worker(docs.sparkSession, _word_counter, dict(piece_scores))
 

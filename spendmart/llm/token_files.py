@@ -72,7 +72,8 @@ def write_token_files(
                 figures = write_shard(stream, chain([first], pending), percentile, shard_tokens)
             yield pa.record_batch({"file": [name]} | {key: pa.array([n], pa.int64()) for key, n in figures.items()})
 
-    ordered = id_and_text(docs, id_column, text_column).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = id_and_text(docs, id_column, text_column)
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = materialize(ordered.mapInArrow(write_shards, _SHARD_COLUMNS))
     placed = scan(shards, [], ["file"], end=running_sum("n_tokens"))
     placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{target.path}/manifest")

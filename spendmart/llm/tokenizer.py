@@ -52,7 +52,8 @@ class WordwiseEncoder:
     def __init__(self, definition: dict, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._word_ids = WordMemo(encode_words)
         in_added_tokens = {character for token in definition["added_tokens"] for character in token["content"]}
-        self._is_punctuation = np.isin(np.arange(256), [ord(sign) for sign in set(string.punctuation) - in_added_tokens])
+        punctuation = set(string.punctuation) - in_added_tokens
+        self._is_punctuation = np.array([chr(byte) in punctuation for byte in range(256)])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, offsets = cut_texts(texts, self._starts_word)

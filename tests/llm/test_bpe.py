@@ -45,7 +45,8 @@ def test_a_tokenizer_of_another_kind_is_refused():
 def test_documents_survive_encoding_and_decoding(spark, tokenizer_path, library_ids, rows):
     encoded = encode_documents(documents(spark, rows), tokenizer_path)
     assert_same_rows(encoded, [{"doc_id": id, "token_ids": library_ids(text)} for id, text in rows])
-    assert_same_rows(decode_documents(encoded, tokenizer_path), [{"doc_id": id, "text": text or ""} for id, text in rows])
+    decoded = decode_documents(encoded, tokenizer_path)
+    assert_same_rows(decoded, [{"doc_id": id, "text": text or ""} for id, text in rows])
 
 
 def test_null_and_impossible_ids_are_skipped(spark, tokenizer_path):
@@ -59,4 +60,5 @@ def test_the_digests_are_those_of_the_librarys_ids(spark, small_dir, small_corpu
         ids_digest, text_digest = (sha256(data.encode()).hexdigest() for data in (",".join(map(str, ids)), text))
         return {"n_tokens": len(ids), "ids_sha256": ids_digest, "decoded_sha256": text_digest}
 
-    assert_same_rows(queries.bpe_round_trip(spark, small_dir), [{"doc_id": id} | digests(text) for id, text in small_corpus])
+    expected = [{"doc_id": id} | digests(text) for id, text in small_corpus]
+    assert_same_rows(queries.bpe_round_trip(spark, small_dir), expected)

@@ -36,8 +36,8 @@ def expected_digests(turns: list[tuple]) -> list[dict]:
     def digests(own: list[tuple]) -> dict:
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         trained = "".join(text for *_, role, text in own if role == "assistant")
-        hashes = {"turns_sha256": sha256(transcript.encode()).hexdigest(), "loss_sha256": sha256(trained.encode()).hexdigest()}
-        return {"n_turns": len(own), "loss_chars": len(trained)} | hashes
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (transcript, trained))
+        return {"n_turns": len(own), "turns_sha256": of_turns, "loss_chars": len(trained), "loss_sha256": of_loss}
 
     return [{"conv_id": id} | digests(sorted(own)) for id, own in conversations.items()]
 

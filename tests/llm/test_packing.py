@@ -11,6 +11,8 @@ from spendmart.llm.tasks import offsets_of
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import rows_of
 
+SHORT_DOCUMENTS = [(900 + words, prose(words, words)) for words in range(40)]
+
 
 def document(doc_id: int, length: int) -> Piece:
     return Piece(doc_id, 0, length, np.arange(length))
@@ -48,7 +50,7 @@ def test_every_id_is_placed_once_in_bounded_space_and_with_bounded_padding(lengt
         assert len(pieces) == sum(-(-length // 32) for length in lengths)
 
 
-@pytest.mark.parametrize("rows", [odd_documents() + [(900 + n, prose(n, n)) for n in range(40)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [odd_documents() + SHORT_DOCUMENTS, []], ids=["odd", "empty"])
 def test_sequences_hold_exactly_the_ids_of_the_documents(spark, tokenizer_path, library_ids, rows):
     packing = Packing(sequence_length=100, open_windows=3, max_padding=4, merge_fan_in=2, pad_id=9)
     sequences = rows_of(pack_documents(documents(spark, rows, partitions=6), tokenizer_path, packing))
@@ -60,7 +62,8 @@ def test_sequences_hold_exactly_the_ids_of_the_documents(spark, tokenizer_path,
         assert edges == offsets_of([piece["length"] for piece in pieces]).tolist()
         assert ids[edges[-1] :] == ([] if edges[-1].bit_count() == 1 else [9] * (100 - edges[-1]))
         for piece, start, end in zip(pieces, edges, edges[1:]):
-            placed.update((piece["doc_id"], piece["doc_tokens"], *item) for item in enumerate(ids[start:end], piece["start"]))
+            numbered = enumerate(ids[start:end], piece["start"])
+            placed.update((piece["doc_id"], piece["doc_tokens"], *item) for item in numbered)
 
     encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in rows]
     assert placed == Counter((doc_id, len(ids), *item) for doc_id, ids in encoded for item in enumerate(ids))

@@ -44,7 +44,8 @@ def test_descending_all_trees_together_equals_walking_each(ring):
     def leaf_of(row: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= 7:
             return forest.leaf[tree, node - 7]
-        return leaf_of(row, tree, 2 * node + (2 if row[forest.feature[tree, node]] > forest.threshold[tree, node] else 1))
+        goes_right = row[forest.feature[tree, node]] > forest.threshold[tree, node]
+        return leaf_of(row, tree, 2 * node + (2 if goes_right else 1))
 
     log_odds = np.array([forest.bias + sum(leaf_of(row, tree) for tree in range(5)) for row in values[:200]])
     assert forest.probabilities(values[:200]) == pytest.approx(1 / (1 + np.exp(-log_odds)))
@@ -68,7 +69,8 @@ def test_statistics_describe_each_whole_text_by_itself():
 
 def test_junk_goes_and_prose_stays_whatever_else_is_in_the_tables(spark):
     corpus = [(1000 + id, (junk if id % 4 == 0 else prose)(id, 40 + id)) for id in range(240)]
-    labels = [(id, int(id % 4 != 0)) for id, _ in corpus[:100]] + [(1001, None), (None, 0), (5, 7), (9999, 0), (1003, 1)]
+    labels = [(id, int(id % 4 != 0)) for id, _ in corpus[:100]]
+    labels += [(1001, None), (None, 0), (5, 7), (9999, 0), (1003, 1)]
     docs = documents(spark, corpus + odd_documents())
     statistics = materialize(document_statistics(docs))
     forest = train_classifier(statistics, labels_of(spark, labels), max_rows=60)

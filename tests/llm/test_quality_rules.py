@@ -87,7 +87,8 @@ def test_without_trusted_words_likeness_rejects_nothing(spark, rows):
 
 
 def test_the_sample_keeps_its_good_documents_and_few_bad_ones(spark, sample_dir):
-    verdicts = queries.quality_verdicts(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    verdicts = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     shares = verdicts.where("quality = 0 OR NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept)) AS kept"))
     kept = by_key(shares, "quality", "kept")
     assert kept[1] == 1 and kept[0] < 0.2

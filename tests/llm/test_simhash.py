@@ -44,7 +44,8 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     values = {value for _, value in marked}
     group = {value: members for members in groups_of(values, all_near_pairs(values, 4)) for value in members}
     named = [(id, value) for id, value in marked if id is not None]
-    return [(id, own, min((other for other, value in named if value in group[own]), default=None)) for id, own in marked]
+    lowest = {own: min((id for id, value in named if value in group[own]), default=None) for own in values}
+    return [(id, own, lowest[own]) for id, own in marked]
 
 
 @given(texts=strategies.lists(awkward_text, min_size=1, max_size=5), size=strategies.integers(1, 5))
@@ -81,7 +82,8 @@ def test_anchors_connect_just_what_comparing_all_pairs_does(spark, max_distance,
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_groups_equal_those_of_comparing_all_documents(spark, rows):
-    expected = [{"doc_id": id, "fingerprint": signed(bits), "component_id": low} for id, bits, low in expected_groups(rows)]
+    groups = expected_groups(rows)
+    expected = [{"doc_id": id, "fingerprint": signed(bits), "component_id": lowest} for id, bits, lowest in groups]
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 

@@ -12,16 +12,19 @@ from spendmart.llm.token_files import Shard, read_token_files, write_shard, writ
 from tests.llm.support import documents, odd_documents
 from tests.support import assert_same_rows, column, settings
 
+widths_and_counts = strategies.tuples(strategies.integers(0, 32), strategies.integers(1, 400))
+
 
 def stored_rows(rows: list[tuple], library_ids) -> list[dict]:
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     encoded = [np.array([*library_ids(text), 0], "<u4") for _, text in in_order]
     starts = offsets_of(list(map(len, encoded))).tolist()
-    return [{"doc_id": row[0], "start": at, "token_ids": ids.tobytes()} for row, at, ids in zip(in_order, starts, encoded)]
+    placed = zip(in_order, starts, encoded)
+    return [{"doc_id": id, "start": start, "token_ids": ids.tobytes()} for (id, _), start, ids in placed]
 
 
 @given(
-    runs=strategies.lists(strategies.tuples(strategies.integers(0, 32), strategies.integers(1, 400)), min_size=1, max_size=6),
+    runs=strategies.lists(widths_and_counts, min_size=1, max_size=6),
     percentile=strategies.sampled_from([0, 50, 90, 99, 100]),
 )
 def test_blocks_of_any_width_decode_to_their_values(runs, percentile):

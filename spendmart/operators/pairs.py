@@ -72,10 +72,8 @@ def pair_members(members: DataFrame, block_size: int = SMALL_GROUP) -> DataFrame
     Only for groups whose pairs are all wanted. A large group is cut into blocks that different tasks pair up, by the
     column ``size``, which may be null for small groups.
     """
-    in_all_blocks = members.withColumn("block", _all_blocks("size", block_size))
-    in_own_block = members.withColumn("block", _own_block(block_size))
-    same_block = F.expr("group_a = group_b AND block_a = block_b AND item_a < item_b")
-    return _suffixed(in_all_blocks, "a").join(_suffixed(in_own_block, "b"), same_block).drop("block_a", "block_b")
+    first_members = _suffixed(members, "a").selectExpr("*", "group_a AS group_b", "size_a AS size_b")
+    return _with_members_of_b(first_members, members, block_size).where("item_a < item_b")
 
 
 def pair_linked_groups(links: DataFrame, members: DataFrame, block_size: int = SMALL_GROUP) -> DataFrame:
@@ -84,20 +82,15 @@ def pair_linked_groups(links: DataFrame, members: DataFrame, block_size: int = S
     The columns of ``members`` are those of :func:`pair_members` and get the same suffixes. The second group is cut into
     blocks that different tasks pair up.
     """
-    first_members = links.join(_suffixed(members, "a"), "group_a")
-    in_all_blocks = first_members.withColumn("block_b", _all_blocks("size_b", block_size)).drop("size_b")
-    in_own_block = _suffixed(members.withColumn("block", _own_block(block_size)), "b")
-    # The number is given because Spark would merge the blocks by their few bytes, not knowing what they grow into.
-    spread = in_all_blocks.repartition(shuffle_partitions(links.sparkSession), "group_b", "block_b")
-    return spread.join(in_own_block.hint("merge"), ["group_b", "block_b"]).drop("block_b")
-
+    return _with_members_of_b(links.join(_suffixed(members, "a"), "group_a"), members, block_size)
 
-def _all_blocks(size: str, block_size: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), _block_count(size, block_size) - 1))
 
-
-def _own_block(block_size: int) -> Column:
-    return F.pmod(F.xxhash64("item"), _block_count("size", block_size))
+def _with_members_of_b(rows: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    in_all_blocks = rows.withColumn("block_b", F.explode(F.sequence(F.lit(0), _block_count("size_b", block_size) - 1)))
+    in_own_block = members.withColumn("block", F.pmod(F.xxhash64("item"), _block_count("size", block_size)))
+    # The number is given because Spark would merge the blocks by their few bytes, not knowing what they grow into.
+    spread = in_all_blocks.drop("size_b").repartition(shuffle_partitions(rows.sparkSession), "group_b", "block_b")
+    return spread.join(_suffixed(in_own_block, "b").hint("merge"), ["group_b", "block_b"]).drop("block_b")
 
 
 def _block_count(size: str, block_size: int) -> Column:

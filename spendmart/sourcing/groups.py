@@ -50,7 +50,8 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     ).where(F.length("text") >= MIN_NAME_LENGTH)
     names = materialize(records.groupBy("text").agg(F.min("record.id").alias("item"), F.count("*").alias("size")))
 
-    members = materialize(records.join(names, "text").selectExpr("item AS group", "size", "record.id AS item", "record"))
+    named = records.join(names, "text")
+    members = materialize(named.selectExpr("item AS group", "size", "record.id AS item", "record"))
     links = one_edit_pairs(names.select("item", "text")).selectExpr("item_a AS group_a", "item_b AS group_b")
     equal = pair_members(members.where("size > 1"))
     near = pair_linked_groups(links.join(names.selectExpr("item AS group_b", "size AS size_b"), "group_b"), members)

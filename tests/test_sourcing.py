@@ -1,7 +1,9 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from spendmart.sourcing import queries
-from tests.support import assert_good_cover, by_key, run_sql
+from tests.support import assert_good_cover, by_key, column, run_sql
 
 
 def test_the_plan_gives_every_active_product_to_one_of_few_suppliers(spark, any_dir):
@@ -28,3 +30,15 @@ def test_duplicates_are_linked_through_names_and_phones_in_turn(spark, make_sour
     suppliers = [{"id": id, "company": name, "business_phone": phone} for id, (name, phone) in enumerate(records)]
     groups = queries.duplicate_supplier_groups(spark, make_sources(suppliers=suppliers).folder)
     assert by_key(groups, "supplier_id", "group_id") == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5}
+
+
+def test_two_common_names_a_typo_apart_give_every_pair_once_from_several_tasks(spark, make_sources):
+    # Names made up for the test.
+    suppliers = [{"id": id, "company": ("Velmora Foods", "Velmora Goods")[id % 2]} for id in range(2400)]
+    pairs = queries.similar_supplier_names(spark, make_sources(suppliers=suppliers).folder).where("distance = 1")
+    checksum = F.sum((F.col("supplier_a") * 2400 + F.col("supplier_b")) * F.col("supplier_b")).alias("checksum")
+    tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("pairs"), checksum)
+
+    counts = column(tasks, "pairs")
+    assert sum(counts) == 1200**2 > 2 * max(counts)
+    assert sum(column(tasks, "checksum")) == sum((a * 2400 + b) * b for a in range(2400) for b in range(a + 1, 2400, 2))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.frames import join_back
-from spendmart.storage.scratch import materialize
+from spendmart.storage.scratch import materialize, release
 
 # A task works on this many Arrow batches at a time: two million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 200
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     mergers = []
     while not edges.isEmpty():
         mergers.append(materialize(_lowest_within_reach(edges, seed=len(mergers))))
-        edges = materialize(_simplified(_contracted(edges, mergers[-1])))
+        earlier, edges = edges, materialize(_simplified(_contracted(edges, mergers[-1])))
+        release(earlier)
 
     components = (mergers.pop() if mergers else edges).toDF("node", "component")
     for merger in reversed(mergers):

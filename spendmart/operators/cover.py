@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendmart.operators.frames import join_back, union_all
 from spendmart.operators.ordered import following, hot_groups, previous, scan
-from spendmart.storage.scratch import materialize
+from spendmart.storage.scratch import materialize, release
 
 OFFERS_PER_TASK = 200_000
 
@@ -28,14 +28,15 @@ def small_cover(offers: DataFrame, offers_per_task: int = OFFERS_PER_TASK) -> Da
     chain of holders that each wait for the one before advances by about ``offers_per_task`` in a pass.
     """
     hot_items = hot_groups(offers, ["item"])
-    taken, open_offers = [offers.select("holder").limit(0)], offers
+    taken, open_offers = [offers.select("holder").limit(0)], offers.select("item", "holder")
     while open_count := open_offers.count():
         queues = materialize(_queues(open_offers, hot_items))
         by_holder = queues.repartitionByRange(math.ceil(open_count / offers_per_task), "holder", "item")
         # A holder with too many items for one task is never settled there, so the leaders are found by aggregation too.
         leaders = queues.groupBy("holder").agg(F.count("ahead").alias("rivals")).where("rivals = 0").select("holder")
         taken.append(materialize(leaders.union(by_holder.mapInArrow(_take_in_turn, "holder bigint")).distinct()))
-        open_offers = materialize(_still_open(open_offers, taken[-1]))
+        earlier, open_offers = open_offers, materialize(_still_open(open_offers, taken[-1]))
+        release(queues, earlier)
     return _without_spares(offers, union_all(taken))
 
 
@@ -54,7 +55,7 @@ def _take_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         offered[turns[0]].add(offer["item"])
         rivals[offer["item"]].update(turns)
     whole = {turn: items for turn, items in offered.items() if len(items) == -turn[0]}
-    first_unsettled = {item: min((t for t in turns if t not in whole), default=_NEVER) for item, turns in rivals.items()}
+    first_unsettled = {item: min(turns.difference(whole), default=_NEVER) for item, turns in rivals.items()}
 
     queue, covered, taken = sorted(whole.items()), set(), []
     while queue:

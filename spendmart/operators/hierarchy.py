@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.frames import join_back
-from spendmart.storage.scratch import materialize
+from spendmart.storage.scratch import materialize, release
 
 _TOTAL = "decimal(38,2)"
 
@@ -23,7 +23,8 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     seen, targets = None, _progress(state)[0]
     settled = not targets
     while not settled:
-        state = materialize(_doubled(state))
+        earlier, state = state, materialize(_doubled(state))
+        release(earlier)
         seen, (targets, lowered) = targets, _progress(state)
         # When no fewer nodes are in sight than before, only loops are left; "lowest" then has to travel around them.
         settled = not targets or (targets == seen and not lowered)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
     # A run consists of many small plans; these cut the time spent on building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -74,5 +76,5 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Returns their results in order. All steps run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -16,6 +16,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_own = False
 
     @property
     def uri(self) -> str:
@@ -34,6 +35,13 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._fs.deleteOnExit(self._root)
+        self._is_own = True
+
+    def remove(self, name: str) -> None:
+        """Remove an entry of a folder that this object made with :meth:`create_for_this_run`."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} wasn't made by this run.")
+        self._fs.delete(self._child(name), True)
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, without hidden ones; none if the folder is absent."""
@@ -48,7 +56,7 @@ class Folder:
     def stamp(self, file_addresses: Iterable[str]) -> str:
         """A digest of some files in the folder that changes when one is added, removed or written anew."""
         statuses = (self._fs.getFileStatus(self._hadoop_path(unquote(file))) for file in sorted(file_addresses))
-        described = [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
+        described = [(file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in statuses]
         return sha256(repr(described).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:

@@ -3,24 +3,25 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.storage.files import Folder
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, Folder] = {}
 _lock = threading.Lock()
 
+_stored_as: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_in_block: ContextVar[list[DataFrame]] = ContextVar("stored_in_block")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside a folder that belongs to this application and ends with it."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _run_folders:
-            folder = Folder(spark, f"{shared_folder(spark)}/spendmart-{uuid.uuid4().hex}")
-            folder.create_for_this_run()
-            _run_folders[application] = folder.path
-    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,4 +45,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_as[stored] = path.rpartition("/")[2]
+    _stored_in_block.get([]).append(stored)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that :func:`materialize` returned, once nothing needs them. Others are left alone."""
+    for rows in frames:
+        if name := _stored_as.pop(rows, None):
+            _run_folder(rows.sparkSession).remove(name)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Release all that is materialized within a block, so that a job which never ends doesn't fill the folder."""
+    token = _stored_in_block.set(stored := [])
+    try:
+        yield
+    finally:
+        _stored_in_block.reset(token)
+        release(*stored)
+
+
+def _run_folder(spark: SparkSession) -> Folder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _run_folders:
+            folder = Folder(spark, f"{shared_folder(spark)}/spendmart-{uuid.uuid4().hex}")
+            folder.create_for_this_run()
+            _run_folders[application] = folder
+    return _run_folders[application]

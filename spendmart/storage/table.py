@@ -34,7 +34,7 @@ class TableSpec:
     ``key`` identifies a row and is never null. ``counter`` names a surrogate key column: the table remembers its
     highest value, and rows written with a null in it get a higher one, unique but not consecutive. Rows that agree in
     ``cluster_by`` are gathered into the same files, so that not every task writes a small file into every partition.
-    With ``range_by``, each file holds one sorted range of those columns, so that nearby ids are read and changed together.
+    With ``range_by``, each file of a write holds one sorted range of those columns, which keeps nearby ids together.
     """
 
     name: str

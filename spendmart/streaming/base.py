@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmart.operators.lookup import IdSet
 from spendmart.sources.tables import Sources
+from spendmart.storage.scratch import released_afterwards
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.store import Warehouse
 
@@ -94,4 +95,5 @@ class StreamJob(ABC):
 
     def _apply(self, rows: DataFrame, number: int) -> None:
         self.sources.refresh()
-        self.apply(Batch(rows, number, self.name))
+        with released_afterwards():
+            self.apply(Batch(rows, number, self.name))

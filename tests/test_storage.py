@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spendmart.session import JOB_DEFAULTS, apply_job_defaults, entry_point, run_together
 from spendmart.sources.tables import Sources
-from spendmart.storage.scratch import materialize, shared_folder
+from spendmart.storage.scratch import materialize, release, released_afterwards, shared_folder
 from spendmart.storage.table import ConcurrentWriteError, TableSpec, unused_paths
 from spendmart.warehouse.store import Warehouse
 from tests.support import by_key, column
@@ -114,6 +114,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_results_are_ever_removed(spark, tmp_path):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, lasting = spark.read.parquet(str(tmp_path / "input")), materialize(spark.range(3))
+    with released_afterwards():
+        (passing,) = run_together(spark, lambda: materialize(given))
+    folders = list(map(folder_of, (given, lasting, passing)))
+    assert [folder.exists() for folder in folders] == [True, True, False]
+    release(given, lasting)
+    assert [folder.exists() for folder in folders] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

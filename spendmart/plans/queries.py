@@ -57,7 +57,9 @@ def run_ongoing_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     for cutoff in (*BATCH_CUTOFFS, None):
         refresh_warehouse(sources, warehouse, cutoff)
     star = StoredStar(warehouse)
-    goods = star.catalog.selectExpr("product_key", "supplier_id", "supplier", "category_name", "unit_price AS list_price")
+    goods = star.catalog.selectExpr(
+        "product_key", "supplier_id", "supplier", "category_name", "unit_price AS list_price"
+    )
     return (
         star.fact.join(star.employees.selectExpr("employee_key", "full_name AS employee"), "employee_key")
         .join(star.customers.selectExpr("customer_key", "company_name AS customer"), "customer_key")

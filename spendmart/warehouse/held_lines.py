@@ -35,7 +35,8 @@ def hold_early_lines(
     tried = union_all([lines.where("order_id IS NOT NULL"), waiting.where(is_retried)])
 
     days = orders_of(tried).selectExpr("id AS order_id", "date(order_date) AS order_day", "true AS has_order")
-    obstacle = F.when(F.isnull("has_order"), "order").when(F.isnotnull("order_day") & ~span.holds("order_day"), "calendar")
+    is_off_calendar = F.isnotnull("order_day") & ~span.holds("order_day")
+    obstacle = F.when(F.isnull("has_order"), "order").when(is_off_calendar, "calendar")
     decided = tried.join(days, "order_id", "left").where(obstacle.isNotNull() | F.isnotnull("waits_for"))
     held.replace(union_all([decided.withColumn("waits_for", obstacle), waiting.where(~is_retried)]), span=span, **marks)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.llm.expressions import let
+from spendmart.operators.ordered import hot_groups, row_number, scan
 
 # Spark finds a character position by scanning from the start, so spans are looked up in pages of this many.
 _PAGE = 4096
@@ -83,7 +84,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns_per_part: int = 4096,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text per conversation.
 
@@ -91,8 +92,8 @@ def format_conversations(
     points from 0, of each text of ``trained_roles``. The whole text is parsed once more, and the job fails rather than
     give one that doesn't read back as its turns.
 
-    Turns are rendered where they lie, and meet only to be joined. With ``turns_per_part``, a conversation is cut into
-    parts by turn number, so that one of any length fits into rows and tasks; without it, ``part`` is 0.
+    Turns are rendered where they lie, and meet only to be joined. A conversation of more than ``turns_per_part`` comes
+    as several rows, with ``part`` counting from 0, so that one of any length is spread over rows and tasks.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -100,15 +101,17 @@ def format_conversations(
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rendered = turns.select(
         "conv_id",
-        (F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)).cast("bigint").alias("part"),
         "turn",
         template.render(role, text).alias("rendered"),
         role.isin(list(trained_roles)).alias("is_trained"),
         F.xxhash64(role, text).alias("digest"),
     )
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), template.parse(F.col("rendered")))
-    placed = rendered.withColumn("end", F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    order = [F.asc_nulls_last("turn"), template.parse(F.col("rendered"))]
+    numbered = scan(rendered, ["conv_id"], order, hot_groups(turns, ["conv_id"]), number=row_number())
+    so_far = Window.partitionBy("conv_id", "part").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    in_parts = numbered.withColumn("part", F.expr(f"(number - 1) div {turns_per_part}"))
+    placed = in_parts.withColumn("end", F.sum(F.length("rendered")).over(so_far))
     span = F.struct(
         (F.col("end") - F.length("rendered") + F.instr("rendered", "\n")).cast("int").alias("start"),
         (F.col("end") - len(template.closing) - 1).cast("int").alias("end"),
@@ -130,20 +133,37 @@ def format_conversations(
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Sizes and SHA-256 digests of the turns and of the text under the loss mask, as read back from formatted rows."""
-    read_back = formatted.select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        F.array_join(template.texts_under(F.col("formatted"), F.col("loss_spans")), "").alias("loss_text"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    """Sizes and SHA-256 digests of each conversation's turns and masked text, as read back from formatted rows.
+
+    Parts are read back separately, but their text then meets in one task, as a digest can't be put together from parts.
+    """
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.col("parts")[name], "")
+
+    def lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    part = F.struct(
+        "part",
+        F.array_join(F.transform("turns", lines), "").alias("transcript"),
+        F.array_join(template.texts_under(F.col("formatted"), F.col("loss_spans")), "").alias("masked"),
+    )
+    conversations = (
+        formatted.withColumn("turns", template.parse(F.col("formatted")))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+        )
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "n_turns",
+        F.sha2(joined("transcript"), 256).alias("turns_sha256"),
+        F.length(joined("masked")).cast("bigint").alias("loss_chars"),
+        F.sha2(joined("masked"), 256).alias("loss_sha256"),
         "formatted_chars",
     )
 

@@ -65,9 +65,11 @@ def test_only_conflicting_content_is_escaped_and_the_mask_covers_just_the_text(s
 
 
 def test_the_parts_of_a_long_conversation_make_up_the_whole(spark):
-    turns = frame(spark, [(1, number, "assistant", str(number)) for number in range(250)], TURNS)
-    parts = by_key(format_conversations(turns, turns_per_part=100), "part", "formatted")
-    assert parts[0] + parts[1] + parts[2] == format_conversations(turns).first().formatted
+    turns = [(1, 1000 * number, "assistant", str(number)) for number in range(250)]
+    formatted = format_conversations(frame(spark, turns, TURNS), turns_per_part=100)
+    parts = by_key(formatted, "part", "formatted")
+    assert parts[0] + parts[1] + parts[2] == "".join(f"<turn>assistant\n{number}</turn>\n" for number in range(250))
+    assert_same_rows(conversation_digests(formatted), expected_digests(turns))
 
 
 def test_a_template_that_can_not_hold_a_text_fails_the_job(spark):

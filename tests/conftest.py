@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,11 +8,12 @@ import pytest
 from spendmart.operators.ordered import HOT_GROUP_MIN_ROWS
 from spendmart.session import create_session
 from spendmart.sources.tables import Sources
+from spendmart.storage.files import Folder
 from spendmart.warehouse.build import build_temporary_warehouse
 from spendmart.warehouse.store import Warehouse
 from tests.odd_rows import odd_tables
 from tests.small_shop import shop_tables
-from tests.support import write_sources
+from tests.support import write_or_crash, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -68,13 +71,13 @@ def odd_warehouse(odd_sources) -> Warehouse:
     return build_temporary_warehouse(odd_sources)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_sources(spark, tmp_path_factory):
     """Makes sources from rows given as dictionaries, by table name without its ``src_``."""
     return lambda **tables: Sources(spark, write_sources(tmp_path_factory.mktemp("sources"), **tables))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def small_shop(make_sources):
     """Makes sources of the tables that :func:`tests.small_shop.shop_tables` gives."""
     return lambda *arguments, **options: make_sources(**shop_tables(*arguments, **options))
@@ -83,3 +86,33 @@ def small_shop(make_sources):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def crashable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write_new", write_or_crash)
+        yield
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory):
+    """Starts a module's tests at once, as a job on tiny tables leaves most cores idle. Each then awaits its outcome.
+
+    Only for tests that change no session setting. Property tests keep to their turn.
+    """
+
+    def argument(test: pytest.Function, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "warehouse":
+            return Warehouse(spark, tmp_path_factory.mktemp(name))
+        return tmp_path_factory.mktemp(name) if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    for test in request.session.items:
+        if test.module is request.module and not hasattr(test.function, "hypothesis"):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            test.runtest = pool.submit(test.function, **arguments).result
+    yield
+    pool.shutdown(cancel_futures=True)

@@ -19,6 +19,9 @@ from spendmart.definitions import sql_definition, with_shared_terms
 from spendmart.sources.schemas import SOURCE_SCHEMAS
 from spendmart.storage.files import Folder
 from spendmart.storage.table import TableSpec
+from spendmart.warehouse.store import Warehouse
+
+_DOOMED_FOLDERS: set[str] = set()
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
@@ -120,19 +123,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def crash_before_commit(spec: TableSpec) -> Iterator[None]:
+def crash_before_commit(warehouse: Warehouse, spec: TableSpec) -> Iterator[None]:
     """Make the job in the block die after it has written rows for ``spec`` but before they count."""
-    write_new = Folder.write_new
+    versions = f"{warehouse.folder}/{spec.name}/versions"
+    _DOOMED_FOLDERS.add(versions)
+    try:
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+    finally:
+        _DOOMED_FOLDERS.remove(versions)
 
-    def write_or_crash(folder: Folder, name: str, text: str) -> None:
-        creates_table = json.loads(text)["number"] == 1
-        if folder.path.endswith(f"/{spec.name}/versions") and not creates_table:
-            raise OSError("simulated crash")
-        write_new(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Folder, "write_new", write_or_crash)
-        yield
+def write_or_crash(folder: Folder, name: str, text: str, write_new=Folder.write_new) -> None:
+    """Stands in for :meth:`Folder.write_new` during the tests."""
+    if folder.path in _DOOMED_FOLDERS and json.loads(text)["number"] > 1:
+        raise OSError("simulated crash")
+    write_new(folder, name, text)
 
 
 @cache

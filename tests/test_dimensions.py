@@ -9,6 +9,8 @@ from spendmart.warehouse.fact import with_source_ids
 from spendmart.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIM_SHIPPER
 from tests.support import by_key, column
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 JANUARY, FEBRUARY = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
 

@@ -17,6 +17,8 @@ from spendmart.warehouse.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSION_TABL
 from tests.small_shop import change, day, order
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def lines(warehouse):
     return warehouse.read(FACT_ORDER_LINES).drop("order_line_key")
@@ -32,13 +34,13 @@ def test_a_second_build_keeps_dimension_keys_and_doubles_nothing(odd_sources, od
 
 
 def test_an_interrupted_build_shows_no_partial_fact_and_redoes_nothing(odd_sources, odd_warehouse, warehouse):
-    with crash_before_commit(DIM_PRODUCT):
+    with crash_before_commit(warehouse, DIM_PRODUCT):
         build_warehouse(odd_sources, warehouse, instalments=3)
     suppliers = warehouse.table(DIM_SUPPLIER).version
 
     assert not build_warehouse(odd_sources, warehouse, instalments=3, stop_after=1)
     first_instalment = warehouse.table(FACT_ORDER_LINES).version.staged
-    with crash_before_commit(FACT_ORDER_LINES):
+    with crash_before_commit(warehouse, FACT_ORDER_LINES):
         build_warehouse(odd_sources, warehouse)
     assert lines(warehouse).isEmpty()
 
@@ -54,7 +56,7 @@ def test_batches_add_each_line_once_despite_crashes_and_repeats(odd_sources, war
     load_dimensions(odd_sources, warehouse)
     load_batch(odd_sources, warehouse, first)
     first_batch = warehouse.read(FACT_ORDER_LINES)
-    with crash_before_commit(table):
+    with crash_before_commit(warehouse, table):
         load_batch(odd_sources, warehouse, second)
     for cutoff in (second, first, second, None, None):
         load_batch(odd_sources, warehouse, cutoff)
@@ -82,7 +84,7 @@ def test_a_line_beyond_the_calendar_waits_for_the_next_shipment(small_shop, ware
     orders = [order(1, 1, 2, received_at=day(2)), order(2, 5, None, received_at=day(5))]
     sources = small_shop(orders)
     load_dimensions(sources, warehouse)
-    with crash_before_commit(FACT_ORDER_LINES) if crashes else nullcontext():
+    with crash_before_commit(warehouse, FACT_ORDER_LINES) if crashes else nullcontext():
         load_batch(sources, warehouse)
     assert column(lines(warehouse), "line_id") == ([] if crashes else [1])
     assert by_key(waiting_lines(warehouse.table(HELD_LINES)), "id", "waits_for") == {2: "calendar"}

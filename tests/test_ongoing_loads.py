@@ -19,6 +19,8 @@ from spendmart.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIMENSION_TABL
 from tests.small_shop import change, day, line, order
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows, land
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def stored_lines(warehouse) -> list[int]:
     return column(warehouse.read(FACT_ORDER_LINES), "line_id")
@@ -56,7 +58,7 @@ def test_runs_that_crash_or_are_repeated_lose_double_and_rekey_nothing(odd_sourc
     refresh_warehouse(odd_sources, warehouse, first)
     first_keys = by_key(warehouse.read(FACT_ORDER_LINES), "line_id", "order_line_key")
     for table in (DIM_PRODUCT, FACT_ORDER_LINES):
-        with crash_before_commit(table):
+        with crash_before_commit(warehouse, table):
             refresh_warehouse(odd_sources, warehouse, second)
     for cutoff in (second, first, second, None):
         refresh_warehouse(odd_sources, warehouse, cutoff)

@@ -8,6 +8,8 @@ from spendmart.warehouse.build import build_temporary_warehouse
 from spendmart.warehouse.star import SourceStar, StoredStar
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 REPORTS = [
     suppliers.spend_concentration,
     suppliers.shipping_performance,

@@ -19,6 +19,8 @@ from tests.odd_rows import odd_tables
 from tests.small_shop import line, order
 from tests.support import assert_same_rows, by_key, column, crash_before_commit, defined_rows, land
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CRASH_POINTS = [pytest.param(job, spec, id=spec.name) for job in STREAM_JOBS.values() for spec in job.tables]
 
 
@@ -49,7 +51,7 @@ def test_shuffled_batches_and_a_crash_give_the_defined_result(make_sources, ware
     deliver(0)
     job_type(sources, warehouse).catch_up()
     deliver(1)
-    with crash_before_commit(table):
+    with crash_before_commit(warehouse, table):
         job_type(sources, warehouse).catch_up()
     deliver(2)
     job = job_type(sources, warehouse)

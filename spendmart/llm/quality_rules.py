@@ -21,7 +21,7 @@ _SYMBOL = "[#*$%&|<>]"
 # Log ratios are kept as whole numbers of this unit, so that their sum doesn't depend on the order of adding.
 _NATS_PER_UNIT = 1e-4
 
-# Up to this many trusted ids, 32 MB, are sent to every executor. More are joined to the texts by a shuffle.
+# Up to this many trusted ids, some 64 bytes each in a hash table, are sent to every executor. More take a shuffle.
 MAX_BROADCAST_IDS = 4_000_000
 
 

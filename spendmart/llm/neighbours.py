@@ -6,6 +6,7 @@ the data, so it is measured: a sample of the queries is first answered by brute
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,10 +74,12 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     # Copies of a query count once, lest a flood of easy ones hide what the others need.
     vectors, firsts = np.unique(_matrix(asked["vector"], index.codebooks.dimensions), axis=0, return_index=True)
     for query_id, vector in zip(asked["vec_id"].to_numpy()[firsts], vectors):
-        order = np.fromiter(index.codebooks.traverse(vector), np.int64)
-        depth = np.empty_like(order)
-        depth[order] = np.cumsum(index.cell_sizes[order] > 0)
-        depths.extend(depth[cells[query_ids == query_id]])
+        wanted = Counter(cells[query_ids == query_id].tolist())
+        filled_cells = (cell for cell in index.codebooks.traverse(vector) if index.cell_sizes[cell])
+        for depth, cell in enumerate(filled_cells, 1):
+            depths += [depth] * wanted.pop(cell, 0)
+            if not wanted:
+                break
     return int(np.quantile(depths, recall, method="higher"))
 
 

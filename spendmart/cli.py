@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.catalog import QUERIES
 from spendmart.plans import audit, publish
-from spendmart.plans.maintenance import compact_warehouse
+from spendmart.plans.maintenance import compact_warehouse, unused_paths
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals
 from spendmart.session import apply_job_defaults, create_session
 from spendmart.sources.staging import StagedSources, profile, stage_extracts
 from spendmart.sources.tables import Sources
-from spendmart.storage.table import Table, unused_paths
+from spendmart.storage.table import Table
 from spendmart.streaming.jobs import STREAM_JOBS
 from spendmart.warehouse.build import build_warehouse
 from spendmart.warehouse.dimensions import add_missing_rows

@@ -1,7 +1,7 @@
 """Plain SQL that states what each query returns.
 
 The SQL is written for DuckDB and for being read, with no regard for scale. No job runs it: it documents the rules, and
-the tests hold the Spark jobs against it.
+the tests hold the Spark jobs against it. It is part of the source tree only, not of a built package.
 """
 
 from collections.abc import Callable

@@ -8,14 +8,15 @@ folder of its own, and a small numbered JSON file then names the folders and fil
 
 A job that dies leaves the last version as it was. A version also holds the writer's progress marks, so that data and
 progress are recorded together and a repeated step can be recognized. Nothing is ever deleted: see
-:func:`unused_paths`. A table has one writer at a time.
+:func:`spendmart.plans.maintenance.unused_paths`. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from itertools import accumulate, dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,7 +131,7 @@ class Table:
         holders = located.join(changes, key, "left_semi").select("file_path").distinct()
         stale = {_name_of(file) for (file,) in holders.collect()}
         survivors = self._read(sorted(stale)).join(changes, key, "left_anti")
-        kept = sorted(set(map(_name_of, stored.inputFiles())) - stale)
+        kept = _names_without(stale, set(self.version.data), map(_name_of, stored.inputFiles()))
         self._add_to(kept, survivors.unionByName(changes.where("NOT _removed").drop("_removed")), marks)
 
     def stage(self, rows: DataFrame, **marks) -> None:
@@ -218,22 +219,15 @@ def latest_version(spark: SparkSession, table_folder: str) -> Version:
     return Version(**json.loads(versions.read_text(_version_file(known)))) if known else Version()
 
 
-def unused_paths(spark: SparkSession, parent_folder: str) -> Iterator[str]:
-    """What earlier versions and failed writes left in a folder's tables, for its owner to delete between jobs."""
-    parent = Folder(spark, parent_folder)
-    for table in parent.names():
-        if (version := latest_version(spark, f"{parent.path}/{table}")).number:
-            used = [name.split("/") for name in (*version.data, *version.staged)]
-            yield from _unused_within(spark, f"{parent.path}/{table}/data", used)
+def _names_without(stale: set[str], names: set[str], files: Iterable[str]) -> list[str]:
+    """``names`` less some of the ``files`` within them. A folder that loses nothing stays one name."""
+    broken = {step for file in stale for step in _way_to(file)}
+    ways = (dropwhile(lambda step: step not in names, _way_to(file)) for file in files if file not in stale)
+    return sorted({next(step for step in way if step not in broken) for way in ways})
 
 
-def _unused_within(spark: SparkSession, folder: str, used: list[list[str]]) -> Iterator[str]:
-    for name in Folder(spark, folder).names():
-        used_within = [rest for first, *rest in used if first == name]
-        if not used_within:
-            yield f"{folder}/{name}"
-        elif all(used_within):
-            yield from _unused_within(spark, f"{folder}/{name}", used_within)
+def _way_to(file: str) -> Iterable[str]:
+    return accumulate(file.split("/"), "{}/{}".format)
 
 
 def _name_of(file_address: str) -> str:

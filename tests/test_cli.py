@@ -8,6 +8,7 @@ from spendmart.sources.staging import write_extract
 from spendmart.streaming.change_feeds import OPEN_ORDERS
 from spendmart.warehouse.history import SUPPLIER_HISTORY
 from spendmart.warehouse.schema import FACT_ORDER_LINES
+from spendmart.warehouse.store import Warehouse
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -39,6 +40,8 @@ def test_from_csv_extracts_to_published_reports(spark, run, odd_sources, warehou
     assert_same_rows(published, defined_rows(reports.sales_rep_yoy, odd_sources.folder))
 
     lines = warehouse.read(FACT_ORDER_LINES).count()
+    run("load-batch", "--staged", source=staging, warehouse=tmp_path / "by batches")
+    assert Warehouse(spark, tmp_path / "by batches").read(FACT_ORDER_LINES).count() == lines
     exported = run("export", warehouse=warehouse.folder, output=output).split()[-1]
     assert spark.read.parquet(exported).count() == lines
     statement = "SELECT count(*) FROM fact_order_lines JOIN dim_supplier USING (supplier_key)"

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.plans.maintenance import unused_paths
 from spendmart.session import JOB_DEFAULTS, apply_job_defaults, entry_point, run_together
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import materialize, release, released_afterwards, shared_folder
-from spendmart.storage.table import ConcurrentWriteError, TableSpec, unused_paths
+from spendmart.storage.table import ConcurrentWriteError, TableSpec
 from spendmart.warehouse.store import Warehouse
 from tests.support import by_key, column
 
@@ -61,9 +62,13 @@ def test_an_upsert_leaves_the_files_of_other_keys_in_use(spark, tmp_path, prices
     table = warehouse.table(PRICES)
     table.replace(prices({1: 10, 2: 20}))
     files = by_key(table.read().select("id", "_metadata.file_name"), "id", "file_name")
-    table.upsert(prices({1: 11}), within=F.col("id") < 2)
+    table.append(prices({3: 30}))
+    untouched_folder = table.version.data[-1]
+    for price in (11, 12):
+        table.upsert(prices({1: price}), within=F.col("id") < 2)
 
-    assert stored(warehouse) == {1: 11, 2: 20}
+    assert stored(warehouse) == {1: 12, 2: 20, 3: 30}
+    assert untouched_folder in table.version.data
     unused = {Path(path).name for path in unused_paths(spark, warehouse.folder)}
     assert files[1] in unused and files[2] not in unused
 

@@ -44,7 +44,7 @@ def test_an_outlier_becomes_an_exception_instead_of_widening_its_block():
 
 def test_any_range_of_a_shard_can_be_read_and_a_cut_off_shard_is_refused():
     ids = np.random.default_rng(0).zipf(1.3, 3000).clip(0, 2**32 - 1).astype("<u4")
-    pending = iter([(pa.array([number]), part, offsets_of([len(part)])) for number, part in enumerate(np.split(ids, 6))])
+    pending = iter([(pa.array([id]), part, offsets_of([len(part)])) for id, part in enumerate(np.split(ids, 6))])
     stream = pa.BufferOutputStream()
     assert write_shard(stream, pending, percentile=90, enough=2400)["n_tokens"] == 2500
     assert len(list(pending)) == 1

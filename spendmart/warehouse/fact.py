@@ -44,11 +44,10 @@ def fact_fed_by(warehouse: Warehouse, feed: str) -> Table:
 
 
 def append_lines(sources: Sources, warehouse: Warehouse, fact: Table, details: DataFrame, **marks) -> None:
-    """Append a batch of source lines, without undoing or doubling anything that a merge has done to the fact."""
+    """Append those of a batch's source lines that the fact lacks; a merge may have loaded some ahead of their batch."""
     order_ids = IdSet(details, "order_id", is_small=not fact.is_blank)
-    if taken_through(fact, "src_order_changes"):
-        stored = fact.read().where(order_ids.may_hold("order_id")).selectExpr("line_id AS id")
-        details = details.join(stored, "id", "left_anti")
+    stored = fact.read().where(order_ids.may_hold("order_id")).selectExpr("line_id AS id")
+    details = details.join(stored, "id", "left_anti")
     orders = orders_as_merged(order_ids, sources.orders, sources, fact)
     # The marks of the first batch stay, as the lines that it left out aren't tried again before a refresh.
     first_marks = lookup_marks(warehouse) if fact.is_blank else {}

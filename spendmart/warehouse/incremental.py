@@ -10,7 +10,7 @@ from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table
 from spendmart.warehouse.calendar import Span, stored_span, widen_calendar
 from spendmart.warehouse.fact import append_lines, fact_fed_by, orders_as_merged
-from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines
+from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines, waiting_lines
 from spendmart.warehouse.intake import Intake, taken_through
 from spendmart.warehouse.store import Warehouse
 
@@ -22,9 +22,10 @@ _LINES, _ORDERS = "src_order_details", "src_orders"
 def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime | None = None) -> None:
     """Append the lines that have arrived since the last batch and before ``received_before``, by default all of them.
 
-    Only the files that hold such lines are read. The calendar grows with the arriving orders; the other dimensions must
-    be loaded first. Lines whose order hasn't arrived, or lies beyond the calendar, are held for a later batch. Each
-    table records the batch together with its rows, so a batch that is repeated, finished or not, adds nothing twice.
+    Only the files that hold such lines are read. A file that lands late counts whatever its lines are dated, and lines
+    that are delivered again are recognized. The calendar grows with the arriving orders; the other dimensions must be
+    loaded first. Lines whose order hasn't arrived, or lies beyond the calendar, are held for a later batch. Each table
+    records the batch together with its rows, so a batch that is repeated, finished or not, adds nothing twice.
     """
     fact, held = fact_fed_by(warehouse, "batches"), warehouse.table(HELD_LINES)
     intake = Intake(sources, warehouse, [_LINES, _ORDERS], received_before, held)
@@ -41,18 +42,18 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
         return orders_as_merged(IdSet(lines, "order_id", is_small=batch > 1), intake.known(_ORDERS), sources, fact)
 
     span = widen_calendar(warehouse, Span.of(new_orders))
-    hold_early_lines(held, _arrivals(intake, fact, batch, intake.end), new_orders, orders_of, span, batch=batch, **mark)
+    new_lines = _arrivals(intake, fact, batch, intake.end).join(waiting_lines(held), "id", "left_anti")
+    hold_early_lines(held, new_lines, new_orders, orders_of, span, batch=batch, **mark)
     _append_due_lines(intake, warehouse, fact, held)
 
 
 def _append_due_lines(intake: Intake, warehouse: Warehouse, fact: Table, held: Table) -> None:
-    batch, end = held.marks["batch"], taken_through(held, _LINES)
-    lines = due_lines(held, _arrivals(intake, fact, batch, end)).withColumn("loaded_in_batch", F.lit(batch))
-    append_lines(intake.sources, warehouse, fact, lines, fed_by="batches", batch=batch, batch_end=end.isoformat())
+    """Bring the fact as far as the held lines have come."""
+    batch, taken = held.marks["batch"], fact.marks.get("taken", {}) | held.marks["taken"]
+    arrivals = _arrivals(intake, fact, batch, taken_through(held, _LINES))
+    lines = due_lines(held, arrivals).withColumn("loaded_in_batch", F.lit(batch))
+    append_lines(intake.sources, warehouse, fact, lines, fed_by="batches", batch=batch, taken=taken)
 
 
 def _arrivals(intake: Intake, fact: Table, batch: int, end: datetime) -> DataFrame:
-    """Lines are told apart by time alone, so that an extract which is delivered again in new files doubles none."""
-    previous_end = fact.marks.get("batch_end")
-    lines = intake.files[_LINES].between(previous_end and datetime.fromisoformat(previous_end), end)
-    return lines.withColumn("arrived_in_batch", F.lit(batch))
+    return intake.new_to(fact, _LINES, end).withColumn("arrived_in_batch", F.lit(batch))

@@ -116,6 +116,15 @@ def test_a_later_batch_opens_no_old_lines_and_writes_no_dimension(small_shop, wa
     assert versions(warehouse, DIMENSION_TABLES) == dimensions
 
 
+def test_a_batch_takes_backdated_lines_and_doubles_none_that_come_again(small_shop, warehouse):
+    sources = small_shop([order(1, 9, 10)], product_of={2: 1})
+    batch_load(sources, warehouse)
+    again = [line(1), line(2)]
+    deliver(sources, orders=[order(2, 3, 4)], order_details=[*again, line(3, order_id=1)])
+    batch_load(sources, warehouse)
+    assert by_key(warehouse.read(FACT_ORDER_LINES), "line_id", "loaded_in_batch") == {1: 1, 2: 2, 3: 2}
+
+
 def test_a_refresh_rewrites_only_the_files_of_changes_that_are_new_however_they_are_dated(small_shop, warehouse):
     def of_year(year: int, **others) -> dict:
         placed = datetime(year, 5, 1)

@@ -1,4 +1,5 @@
 import re
+import struct
 
 import pytest
 from hypothesis import given, strategies
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from spendmart.llm import queries
 from spendmart.llm.token_counts import ForwardTrie, PieceTable, count_tokens, read_piece_scores
 from spendmart.llm.tokenizer import tokenizer_file
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose
 from tests.support import assert_same_rows, by_key
 
 letters = strategies.text("abé", min_size=1, max_size=4)
@@ -26,6 +27,21 @@ def best_count(text: str, scores: dict[str, float]) -> int:
     return best[-1][1]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A SentencePiece model file with these pieces, byte fallback and no normalization, as protocol buffer fields."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    ordinary = (piece(text.replace(" ", "▁"), score, 1) for text, score in scores.items())
+    fallbacks = (piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))
+    byte_fallback, keep_spaces = field(2, b"\x98\x02\x01"), field(3, b"\x20\x00")
+    return b"".join([piece("<unk>", 0, 2), *fallbacks, *ordinary, byte_fallback, keep_spaces])
+
+
 @given(
     scores=strategies.dictionaries(letters, strategies.integers(-6, -1).map(float), min_size=1, max_size=12),
     words=strategies.lists(strategies.text("abé", max_size=12), max_size=12),
@@ -41,6 +57,14 @@ def test_the_likeliest_segmentation_need_not_be_the_shortest():
     assert (trie.insert("ab"), trie.insert("ba")) == (2, 1)
 
 
+def test_with_a_unigram_model_the_counts_are_those_of_sentencepiece(tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(read_piece_scores(tokenizer_file(queries.SENTENCEPIECE_FILE))))
+    model, trie = SentencePieceProcessor(model_file=str(path)), ForwardTrie(PieceTable(read_piece_scores(str(path))))
+    for text in [*ODD_TEXTS[2:-2], *(prose(seed, 40) for seed in range(20))]:
+        assert trie.insert(f" {text}".replace("▁", " ")) == len(model.encode(text))
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_counts_equal_segmenting_whole_texts(spark, rows):
     scores = read_piece_scores(tokenizer_file(queries.SENTENCEPIECE_FILE))

@@ -1,5 +1,6 @@
 """Running array code on Spark's partitions, a bounded slice of rows at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -40,6 +41,7 @@ def slices(
     for batch in batches:
         for start, end in runs(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -58,6 +60,8 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *data) -> Callab
     def get():
         slot = shared.value
         if "built" not in slot:
+            # What an earlier job built in this worker may still be waiting for the collector.
+            gc.collect()
             slot["built"] = build(*slot["data"])
         return slot["built"]
 

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from spendmart.llm.tasks import offsets_of
 
-# What a worker remembers of the words it has met: over a million of them with their token ids.
-MEMO_BYTES = 40 << 20
+# What a worker remembers of the words it has met: about 700,000 of them with their token ids.
+MEMO_BYTES = 24 << 20
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +57,8 @@ class WordMemo:
             recent = np.argsort(self._ages, kind="stable")[: len(self._ages) * 3 // 4]
             self._words, self._results = self._words.take(recent), self._results.take(recent)
             self._ages = self._ages[recent]
+        # Growing the memo copies it, and Arrow would keep the old copies' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return results
 
     def _places_of(self, distinct: pa.Array) -> np.ndarray:

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from spendmart.warehouse.calendar import extend_calendar, order_span
+from spendmart.warehouse.calendar import Span, extend_calendar
 from spendmart.warehouse.dimensions import PRODUCT, SHIPPER, SUPPLIER, load_dimension
 from spendmart.warehouse.fact import with_source_ids
 from spendmart.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIM_SHIPPER
@@ -54,13 +54,13 @@ def test_a_product_stays_with_the_first_supplier_it_was_loaded_with(make_sources
 def test_the_calendar_runs_from_first_order_to_last_shipment(make_sources, warehouse, placed, shipped, days):
     orders = make_sources(orders=[{"id": 1, "order_date": placed, "shipped_date": shipped}]).orders
     for _ in range(2):
-        extend_calendar(warehouse, order_span(orders))
+        extend_calendar(warehouse, Span.of(orders))
         assert column(warehouse.read(DIM_DATE), "date_key") == days
 
 
 def test_calendar_weeks_follow_iso_8601_while_years_do_not(make_sources, warehouse):
     order = {"id": 1, "order_date": datetime(2019, 12, 29), "shipped_date": datetime(2019, 12, 30)}
-    extend_calendar(warehouse, order_span(make_sources(orders=[order]).orders))
+    extend_calendar(warehouse, Span.of(make_sources(orders=[order]).orders))
     calendar = warehouse.read(DIM_DATE)
     days = by_key(calendar, "full_date", "year", "week_of_year", "day_of_week", "day_name", "is_weekend")
     assert days == {date(2019, 12, 29): (2019, 52, 1, "Sunday", 1), date(2019, 12, 30): (2019, 1, 2, "Monday", 0)}

@@ -9,6 +9,7 @@ share the threshold out, in such a way that a near pair stays within the share o
 by a code of its own.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -32,6 +33,9 @@ TILE_SIZE = 2048
 
 _MAX_PENDING_LINKS = 500_000
 
+# An estimate of how many comparisons within a task cost as much as shuffling one fingerprint to one anchor.
+_COMPARISONS_PER_VISIT = 1000
+
 
 @dataclass(frozen=True)
 class BlockCode:
@@ -53,6 +57,16 @@ class BlockCode:
     def columns(self) -> list[int]:
         return [bit % (2**self.check_bits - 1) + 1 for bit in range(self.width)]
 
+    @property
+    def anchor_count(self) -> int:
+        return 2 ** (self.width - self.check_bits)
+
+    @property
+    def mean_visits(self) -> float:
+        """How many anchors are within reach of a word, on average."""
+        ball = sum(math.comb(self.width, distance) for distance in range(COVERING_RADIUS + self.threshold + 1))
+        return ball / 2**self.check_bits
+
     def flips(self) -> list[list[int]]:
         """By syndrome, the masks that lead from a word to the codewords within its reach, the nearest first."""
         columns, masks = self.columns, [[] for _ in range(2**self.check_bits)]
@@ -85,6 +99,16 @@ def block_codes(max_distance: int, blocks: int) -> list[BlockCode]:
     return [BlockCode(int(own[0]), len(own), len(excess) - 1) for own, excess in zip(bits, excesses) if len(excess)]
 
 
+def cheapest_blocks(fingerprints: int, max_distance: int) -> int:
+    """Two or three blocks, whichever takes less work. Two shuffle more, but leave far fewer residents at an anchor."""
+
+    def work_per_fingerprint(blocks: int) -> float:
+        codes = block_codes(max_distance, blocks)
+        return sum(code.mean_visits * (_COMPARISONS_PER_VISIT + fingerprints / code.anchor_count) for code in codes)
+
+    return min((2, 3), key=work_per_fingerprint)
+
+
 def near_links(fingerprints: DataFrame, max_distance: int, blocks: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Edges ``(a, b)`` between distinct ``fingerprint`` values that connect just what pairs within the distance do.
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from spendmart.llm.anchors import near_links
-from spendmart.llm.tasks import id_and_text, map_texts, offsets_of, ranges
+from spendmart.llm.anchors import cheapest_blocks, near_links
+from spendmart.llm.tasks import id_and_text, map_texts, offsets_of, ranges, text_or_empty
 from spendmart.llm.words import lowered_words
 from spendmart.operators.components import connected_components
 from spendmart.operators.frames import join_back
@@ -21,7 +21,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    blocks: int = 3,
+    blocks: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -29,34 +29,60 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits at most. Only distinct fingerprints are
     searched, so exact copies cost nothing. ``blocks`` doesn't affect the result: three send a fingerprint to about 30
-    anchors, and two to 180 that are far emptier, which pays from about a billion fingerprints on.
+    anchors, and two to 180 that are far emptier. By default it is whichever costs less for this many fingerprints.
 
     Texts without words have the fingerprint 0, which links like any other. Repeated rows are repeated in the result.
     A null id is never the lowest, so ``component_id`` is null only for a group without any id.
     """
-    texts = id_and_text(docs, id_column, text_column)
-    marked = materialize(map_texts(texts, lambda some: [fingerprints(some, shingle_words)], {"fingerprint": "bigint"}))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_copy")))
-
-    components = connected_components(near_links(distinct, max_distance, blocks)).toDF("fingerprint", "component")
-    members = materialize(distinct.join(components, "fingerprint", "left"))
-    linked, alone = members.where("component IS NOT NULL"), members.where("component IS NULL")
-    lowest = linked.groupBy("component").agg(F.min("first_copy").alias("component_id"))
-    groups = join_back(linked, lowest, "component").select("fingerprint", "component_id")
-    groups = groups.union(alone.select("fingerprint", "first_copy"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    marked = _fingerprinted(id_and_text(docs, id_column, text_column), shingle_words)
+    grouped = _with_lowest_of_group(marked, "doc_id", max_distance, blocks)
+    return grouped.selectExpr("doc_id", "fingerprint", "lowest AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """``docs`` with all their columns, but of each of the :func:`near_duplicate_groups` only the lowest id.
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    blocks: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Exactly one row of ``docs``, with all its columns, for each of the :func:`near_duplicate_groups`.
 
-    Rows equal in id and text stay once. Documents are removed by id, so those that share one stay if any of them does,
-    and those without one always stay.
+    The lowest id stays, and a row without an id only if its group has none. Rows that share an id are told apart by a
+    hash of their text, which also breaks their tie. Rows equal in id and text stay once.
     """
-    groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **options)
-    is_spare = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_spare")
-    spare = materialize(groups.groupBy("doc_id").agg(is_spare).where("is_spare").select("doc_id"))
-    return docs.join(spare, docs[id_column] == spare["doc_id"], "left_anti").dropDuplicates([id_column, text_column])
+    doc_id, text_hash = docs[id_column].cast("bigint"), F.xxhash64(docs[text_column])
+    identity = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), text_hash.alias("text_hash"))
+    marked = _fingerprinted(docs.select(identity, text_or_empty(text_column)).toDF("identity", "text"), shingle_words)
+    verdicts = (
+        _with_lowest_of_group(marked, "identity", max_distance, blocks)
+        .groupBy("identity")
+        .agg(F.expr("bool_or(identity = lowest) AS stays"), F.count("*").alias("repeats"))
+    )
+
+    # Both lists are stored, so that Spark knows their size and moves no text if they are small enough to send around.
+    exceptions = materialize(verdicts.where("NOT stays OR repeats > 1"))
+    repeated = materialize(exceptions.where("stays"))
+    single_rows = docs.join(exceptions, identity == exceptions["identity"], "left_anti")
+    repeated_rows = docs.join(repeated, identity == repeated["identity"], "left_semi")
+    return single_rows.union(repeated_rows.dropDuplicates([id_column, text_column]))
+
+
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(map_texts(texts, lambda some: [fingerprints(some, shingle_words)], {"fingerprint": "bigint"}))
+
+
+def _with_lowest_of_group(marked: DataFrame, key: str, max_distance: int, blocks: int | None) -> DataFrame:
+    """Add ``lowest``, the lowest ``key`` among all rows whose ``fingerprint`` is linked to a row's own."""
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("lowest")))
+    links = near_links(distinct, max_distance, blocks or cheapest_blocks(distinct.count(), max_distance))
+    components = connected_components(links).toDF("fingerprint", "component")
+    members = materialize(distinct.join(components, "fingerprint", "left"))
+    linked, alone = members.where("component IS NOT NULL"), members.where("component IS NULL")
+    lowest = linked.groupBy("component").agg(F.min("lowest").alias("lowest"))
+    groups = join_back(linked.drop("lowest"), lowest, "component").unionByName(alone)
+    return marked.join(groups.drop("component"), "fingerprint")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -32,9 +32,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
-    "anchor", "bucket", "cell", "component", "count", "end", "fingerprint", "held_out", "is_open", "is_trusted", "kept",
-    "label", "n_tokens", "n_words", "part", "row", "score", "start", "statistics", "token_ids", "vector", "word",
-    "words",
+    "anchor", "bucket", "cell", "component", "count", "end", "fingerprint", "held_out", "identity", "is_open",
+    "is_trusted", "kept", "label", "lowest", "n_tokens", "n_words", "part", "repeats", "row", "score", "start",
+    "statistics", "stays", "token_ids", "vector", "word", "words",
 )
 
 awkward_text = strategies.lists(

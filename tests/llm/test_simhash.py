@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 from functools import reduce
 from operator import xor
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spendmart.llm import queries
-from spendmart.llm.anchors import COVERING_RADIUS, block_codes, near_links
+from spendmart.llm.anchors import COVERING_RADIUS, block_codes, cheapest_blocks, near_links
 from spendmart.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, awkward_text, documents, odd_documents, prose, words_of
 from tests.support import assert_same_rows, column
@@ -62,6 +64,11 @@ def test_the_codes_cover_every_word_and_share_out_the_whole_threshold(max_distan
     codes = block_codes(max_distance, blocks)
     assert sum(code.threshold + 1 for code in codes) > max_distance
     assert all(masks[0].bit_count() <= COVERING_RADIUS for code in codes for masks in code.flips())
+    assert all(code.mean_visits == fmean(map(len, code.flips())) for code in codes)
+
+
+def test_billions_of_fingerprints_get_the_emptier_anchors():
+    assert [cheapest_blocks(count, 4) for count in (0, 10**8, 10**10)] == [3, 3, 2]
 
 
 @pytest.mark.parametrize(("max_distance", "blocks", "tile_size"), [(4, 3, 2048), (4, 3, 16), (4, 2, 64), (6, 4, 64)])
@@ -101,3 +108,12 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [None, 7, 20, 30]
+
+
+def test_shared_and_missing_ids_neither_save_a_copy_nor_cost_an_original(spark):
+    first, second, third, fourth, fifth = (prose(seed, 80) for seed in range(5))
+    shared_ids = [(1, first), (2, first), (2, second), (3, third), (3, third.upper()), (3, third)]
+    missing_ids = [(None, first), (None, fourth), (None, fourth.upper()), (None, fifth), (None, fifth)]
+    kept = drop_near_duplicates(documents(spark, [*shared_ids, *missing_ids])).collect()
+    expected = [(1, first), (2, second), (3, third), (None, fourth), (None, fifth)]
+    assert Counter((row.doc_id, row.text.lower()) for row in kept) == Counter(expected)

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -69,6 +69,15 @@ def released_afterwards() -> Iterator[None]:
         release(*stored)
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and release all that it materialized on the way."""
+    with released_afterwards():
+        result = materialize(step())
+        _stored_in_block.get().pop()
+    _stored_in_block.get([]).append(result)
+    return result
+
+
 def _run_folder(spark: SparkSession) -> Folder:
     application = spark.sparkContext.applicationId
     with _lock:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spendmart.plans.maintenance import unused_paths
 from spendmart.session import JOB_DEFAULTS, apply_job_defaults, entry_point, run_together
 from spendmart.sources.tables import Sources
-from spendmart.storage.scratch import materialize, release, released_afterwards, shared_folder
+from spendmart.storage.scratch import materialize, materialize_step, release, released_afterwards, shared_folder
 from spendmart.storage.table import ConcurrentWriteError, TableSpec
 from spendmart.warehouse.store import Warehouse
 from tests.support import by_key, column
@@ -20,6 +20,10 @@ def prices(spark):
     return lambda by_id: spark.createDataFrame([(*item, None) for item in by_id.items()], PRICES.columns)
 
 
+def folder_of(rows) -> Path:
+    return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+
 def stored(warehouse) -> dict:
     return by_key(warehouse.read(PRICES), "id", "price")
 
@@ -120,9 +124,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_only_intermediate_results_are_ever_removed(spark, tmp_path):
-    def folder_of(rows) -> Path:
-        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
-
     spark.range(3).write.parquet(str(tmp_path / "input"))
     given, lasting = spark.read.parquet(str(tmp_path / "input")), materialize(spark.range(3))
     with released_afterwards():
@@ -133,6 +134,20 @@ def test_only_intermediate_results_are_ever_removed(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [True, False, False]
 
 
+def test_a_step_leaves_only_its_result_which_belongs_to_the_block_around_it(spark):
+    interim = []
+
+    def step():
+        interim.append(materialize(spark.range(3)))
+        return interim[0].where("id > 0")
+
+    with released_afterwards():
+        result = materialize_step(step)
+        assert not folder_of(interim[0]).exists()
+        assert column(result, "id") == [1, 2]
+    assert not folder_of(result).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

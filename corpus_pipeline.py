@@ -5,6 +5,8 @@ rows of their input with every column as it was. Null and empty texts fail the q
 once, and no documents give no sequences.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.llm.packing import pack_documents
@@ -14,7 +16,7 @@ from spendmart.llm.queries import BYTE_BPE_FILE, piece_digests, read_table, trai
 from spendmart.llm.simhash import drop_near_duplicates
 from spendmart.llm.tokenizer import tokenizer_file
 from spendmart.session import entry_point
-from spendmart.storage.scratch import materialize, release
+from spendmart.storage.scratch import materialize, materialize_step, release
 
 
 @entry_point
@@ -51,9 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Once a result is written, the stage's input and working data are freed, so the run ends with its result alone.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs

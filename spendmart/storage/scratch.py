@@ -36,15 +36,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, page_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once and return a frame that reads the stored result.
 
     This cuts the lineage of iterative jobs and fixes values that a recomputation could change. Parquet is used
-    rather than ``checkpoint()`` because readers can then skip columns, and joins are planned on the true size.
+    rather than ``checkpoint()`` because readers can then skip columns, and joins are planned on the true size. Small
+    pages of ``page_rows`` let them skip rows too, if a filter wants only a short stretch of each file.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    options = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+    rows.write.options(**options).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored_as[stored] = path.rpartition("/")[2]
     _stored_in_block.get([]).append(stored)

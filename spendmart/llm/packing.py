@@ -162,8 +162,12 @@ def _merged(leftovers: DataFrame, tasks: int, packing: Packing) -> DataFrame:
 
 
 def _stored(sequences: DataFrame, round_number: int) -> DataFrame:
-    """Stored, so that texts are tokenized once, and no repeated task can pack or number anything differently."""
-    return materialize(sequences.withColumn("sequence_id", F.monotonically_increasing_id() + (round_number << 57)))
+    """Stored, so that texts are tokenized once, and no repeated task can pack or number anything differently.
+
+    The open windows lie at the end of each file. With small pages, the next round reads them without all the rest.
+    """
+    numbered = sequences.withColumn("sequence_id", F.monotonically_increasing_id() + (round_number << 57))
+    return materialize(numbered, page_rows=_SEQUENCES_PER_BATCH)
 
 
 def _whole_documents(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Piece]:

@@ -10,20 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.llm.packing import pack_documents
-from spendmart.llm.quality_classifier import document_statistics, keep_good_documents, train_classifier
+from spendmart.llm.quality_classifier import keep_good_documents, train_on_documents
 from spendmart.llm.quality_rules import keep_passing_documents, likeness_weights
 from spendmart.llm.queries import BYTE_BPE_FILE, piece_digests, read_table, training_labels, trusted_ids
 from spendmart.llm.simhash import drop_near_duplicates
 from spendmart.llm.tokenizer import tokenizer_file
 from spendmart.session import entry_point
-from spendmart.storage.scratch import materialize, materialize_step, release
+from spendmart.storage.scratch import materialize_step, release
 
 
 @entry_point
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that trees, learned from the labelled ones among them, take for good."""
-    statistics = materialize(document_statistics(docs))
-    return keep_good_documents(docs, train_classifier(statistics, training_labels(spark, sf_dir)))
+    return keep_good_documents(docs, train_on_documents(docs, training_labels(spark, sf_dir)))
 
 
 @entry_point

@@ -19,6 +19,9 @@ from spendmart.llm.tasks import (
     text_or_empty,
 )
 from spendmart.llm.words import lowered_words, utf8_bytes
+from spendmart.storage.scratch import materialize
+
+MAX_TRAINING_ROWS = 50_000
 
 # Kinds of characters whose shares of a text's bytes are statistics. All other bytes belong to non-ASCII characters.
 _CHARACTER_KINDS = {
@@ -54,19 +57,36 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def train_classifier(
-    statistics: DataFrame, labels: DataFrame, max_rows: int = 50_000, boosting: Boosting = Boosting()
+    statistics: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, boosting: Boosting = Boosting()
 ) -> Forest:
     """Learn the ``label``, 1 for good and 0 for bad, that ``labels`` gives some of the documents by ``doc_id``.
 
     The trees are fitted on at most ``max_rows`` labelled rows, drawn by the hash of their id. Null ids, other labels
     and labels without a document are ignored; an id with both labels counts for each.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").distinct()
-    examples = statistics.join(known, "doc_id")
-    sample = bounded_sample(examples, F.col("doc_id"), max_rows, examples.count())
+    sample = _labelled_sample(statistics, labels, max_rows)
     return fit_forest(_matrix(sample["statistics"].combine_chunks()), sample["label"].to_numpy(), boosting)
 
 
+def train_on_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    boosting: Boosting = Boosting(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Forest:
+    """The trees that :func:`train_classifier` would give, for callers that don't need the statistics of all ``docs``.
+
+    The sample is drawn from the ids alone, so only its texts are described. Those ids, ``max_rows`` at most, are sent
+    to every executor.
+    """
+    texts = id_and_text(docs, id_column, text_column)
+    drawn = docs.sparkSession.createDataFrame(_labelled_sample(texts.select("doc_id"), labels, max_rows))
+    statistics = materialize(document_statistics(texts.join(F.broadcast(drawn), "doc_id", "left_semi")))
+    return train_classifier(statistics, labels, max_rows, boosting)
+
+
 def quality_scores(statistics: DataFrame, forest: Forest) -> DataFrame:
     """Each document's ``doc_id`` and ``score``, the chance that it is good. Empty texts are scored like any other."""
 
@@ -96,6 +116,12 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
+def _labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> pa.Table:
+    known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").distinct()
+    examples = rows.join(known, "doc_id")
+    return bounded_sample(examples, F.col("doc_id"), max_rows, examples.count())
+
+
 def _character_shares(texts: pa.Array) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
     counts = np.stack([np.bincount(data[start:end], minlength=256) for start, end in zip(offsets, offsets[1:])])

@@ -13,6 +13,7 @@ from spendmart.llm.quality_classifier import (
     quality_scores,
     text_statistics,
     train_classifier,
+    train_on_documents,
 )
 from spendmart.storage.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, junk, odd_documents, prose
@@ -87,6 +88,7 @@ def test_junk_goes_and_prose_stays_whatever_else_is_in_the_tables(spark):
 
     again = train_classifier(statistics.repartition(5), labels_of(spark, labels[::-1]), max_rows=60)
     assert again.leaf.tolist() == forest.leaf.tolist()
+    assert train_on_documents(docs, labels_of(spark, labels), max_rows=60).leaf.tolist() == forest.leaf.tolist()
 
 
 def test_no_documents_give_no_scores(spark):

@@ -35,6 +35,9 @@ MAGIC = b"PFORIDS1"
 _SHARD_COLUMNS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 _IDS_PER_READ = 1 << 19
 
+# Spark collects a sample of the keys to find range bounds, so these hold only this much of a text.
+_RANGE_BOUND_CHARACTERS = 32
+
 # Some documents: their doc_ids, their token ids end to end, and their offsets among those.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -73,7 +76,9 @@ def write_token_files(
             yield pa.record_batch({"file": [name]} | {key: pa.array([n], pa.int64()) for key, n in figures.items()})
 
     texts = id_and_text(docs, id_column, text_column)
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ranges may also end within one id, so that a flood of null or repeated ids is spread over tasks.
+    ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_BOUND_CHARACTERS)))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     shards = materialize(ordered.mapInArrow(write_shards, _SHARD_COLUMNS))
     placed = scan(shards, [], ["file"], end=running_sum("n_tokens"))
     placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{target.path}/manifest")

@@ -9,7 +9,7 @@ from spendmart.llm import queries
 from spendmart.llm.patched_blocks import BLOCK_SIZE, HEADER, decode_blocks, encode_blocks
 from spendmart.llm.tasks import offsets_of
 from spendmart.llm.token_files import Shard, read_token_files, write_shard, write_token_files
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_same_rows, column, settings
 
 widths_and_counts = strategies.tuples(strategies.integers(0, 32), strategies.integers(1, 400))
@@ -74,6 +74,14 @@ def test_the_files_hold_every_document_in_order(spark, tmp_path, tokenizer_path,
         write_token_files(documents(spark, rows), folder, tokenizer_path)
 
 
+def test_documents_that_all_lack_an_id_are_spread_over_shards_in_order(spark, tmp_path, tokenizer_path, library_ids):
+    rows = [(None, prose(seed, 20)) for seed in range(100)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(documents(spark, rows), tmp_path, tokenizer_path)
+    assert max(column(manifest, "n_docs")) < len(rows) / 3
+    assert_same_rows(read_token_files(spark, tmp_path), stored_rows(rows, library_ids))
+
+
 def test_the_sample_reads_back_with_the_checksums_of_the_librarys_ids(spark, small_dir, small_corpus, library_ids):
     expected = stored_rows(small_corpus, library_ids)
     for row in expected:

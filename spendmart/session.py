@@ -48,19 +48,19 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return spark
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Set those of ``JOB_DEFAULTS`` that have no explicit value in the session."""
-    for name, value in JOB_DEFAULTS.items():
+def apply_job_defaults(spark: SparkSession, further: dict[str, str] | None = None) -> None:
+    """Set those of ``JOB_DEFAULTS``, and of ``further`` defaults, that have no explicit value in the session."""
+    for name, value in (JOB_DEFAULTS | (further or {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
-def entry_point[Job: Callable](job: Job) -> Job:
-    """Mark a function that starts a whole job in the given session, and so applies ``JOB_DEFAULTS`` first."""
+def entry_point[Job: Callable](job: Job, further: dict[str, str] | None = None) -> Job:
+    """Mark a function that starts a whole job in the given session, and so calls :func:`apply_job_defaults` first."""
 
     @wraps(job)
     def run(spark: SparkSession, *arguments, **options):
-        apply_job_defaults(spark)
+        apply_job_defaults(spark, further)
         return job(spark, *arguments, **options)
 
     return run

@@ -13,31 +13,31 @@ from spendmart.llm.packing import pack_documents
 from spendmart.llm.quality_classifier import keep_good_documents, train_on_documents
 from spendmart.llm.quality_rules import keep_passing_documents, likeness_weights
 from spendmart.llm.queries import BYTE_BPE_FILE, piece_digests, read_table, training_labels, trusted_ids
+from spendmart.llm.settings import corpus_job
 from spendmart.llm.simhash import drop_near_duplicates
 from spendmart.llm.tokenizer import tokenizer_file
-from spendmart.session import entry_point
 from spendmart.storage.scratch import materialize_step, release
 
 
-@entry_point
+@corpus_job
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that trees, learned from the labelled ones among them, take for good."""
     return keep_good_documents(docs, train_on_documents(docs, training_labels(spark, sf_dir)))
 
 
-@entry_point
+@corpus_job
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are long enough, don't repeat themselves, and read like those labelled as good."""
     return keep_passing_documents(docs, likeness_weights(docs, trusted_ids(spark, sf_dir)))
 
 
-@entry_point
+@corpus_job
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose fingerprints over runs of four words are linked within four bits."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
-@entry_point
+@corpus_job
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and return each piece with its place and its token ids."""
     return piece_digests(pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)), "token_ids")

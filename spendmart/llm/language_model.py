@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.gru import END, Network, Trainer
-from spendmart.llm.tasks import id_and_text, map_texts, offsets_of, per_worker, slices, sums_between
+from spendmart.llm.tasks import gathered, id_and_text, map_texts, offsets_of, per_worker, slices, sums_between
 from spendmart.llm.words import lowered_words, utf8_bytes
 from spendmart.storage.scratch import materialize
 
@@ -152,7 +152,7 @@ class Vocabulary:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, max_bytes=_BYTES_PER_PASS):
+        for rows in _passes(batches, "text"):
             yield pa.record_batch(lowered_words(rows["text"])[0].value_counts().flatten(), ["word", "count"])
 
     partial_counts = texts.select("text").mapInArrow(count, "word string, count bigint")
@@ -192,7 +192,7 @@ def _train_round(share: DataFrame, network: Network, learning_rate: float, setti
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, tokens = Trainer(network, learning_rate, settings.steps, settings.lanes), 0
-        for rows in slices(batches, "symbols", _BYTES_PER_PASS):
+        for rows in _passes(batches, "symbols"):
             symbols, _ = _symbols(rows)
             trainer.learn(symbols)
             tokens += len(symbols)
@@ -214,7 +214,7 @@ def _network_scores(encoded: DataFrame, network: Network) -> DataFrame:
     """Replace ``symbols`` by ``log_symbols``, their log10 probability."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "symbols", _BYTES_PER_PASS):
+        for rows in _passes(batches, "symbols"):
             logs = network.log_likelihoods(*_symbols(rows)) / math.log(10)
             yield rows.drop_columns("symbols").append_column("log_symbols", pa.array(logs))
 
@@ -227,6 +227,11 @@ def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return words.groupBy("row").agg(F.count("count").alias("rare_known"), F.sum(log_count).alias("rare_log_counts"))
 
 
+def _passes(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Larger slices than Spark sends: the more documents a pass has, the more share a count or a step."""
+    return slices(gathered(batches, _BYTES_PER_PASS), column, _BYTES_PER_PASS)
+
+
 def _symbols(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(rows["symbols"])
     return data.view("<u2"), offsets // 2

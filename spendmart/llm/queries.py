@@ -13,11 +13,11 @@ from spendmart.llm.language_model import score_documents
 from spendmart.llm.packing import pack_documents
 from spendmart.llm.quality_classifier import document_statistics, quality_scores, train_classifier
 from spendmart.llm.quality_rules import assess_documents, likeness_weights
+from spendmart.llm.settings import corpus_job
 from spendmart.llm.simhash import near_duplicate_groups
 from spendmart.llm.token_counts import count_tokens, read_piece_scores
 from spendmart.llm.token_files import read_token_files, write_token_files
 from spendmart.llm.tokenizer import tokenizer_file
-from spendmart.session import entry_point
 from spendmart.storage.scratch import materialize, scratch_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -46,14 +46,14 @@ def piece_digests(sequences: DataFrame, *others: str) -> DataFrame:
     )
 
 
-@entry_point
+@corpus_job
 def simhash_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's fingerprint over runs of four words, and the lowest id that links of up to four bits reach."""
     groups = near_duplicate_groups(read_table(spark, corpus_dir, "documents"), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-@entry_point
+@corpus_job
 def quality_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from the labels of those that aren't held out."""
     statistics = materialize(document_statistics(read_table(spark, corpus_dir, "documents")))
@@ -61,7 +61,7 @@ def quality_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
-@entry_point
+@corpus_job
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's length, repetition and likeness to those labelled as good, and whether it is kept."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return verdicts.select(*verdicts.drop("likeness").columns, "likeness")
 
 
-@entry_point
+@corpus_job
 def stored_token_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     folder = scratch_path(spark, "token-files")
@@ -79,14 +79,14 @@ def stored_token_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@corpus_job
 def unigram_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's tokens in its likeliest segmentation into the pieces of the SentencePiece vocabulary."""
     piece_scores = read_piece_scores(tokenizer_file(SENTENCEPIECE_FILE))
     return count_tokens(read_table(spark, corpus_dir, "documents"), piece_scores)
 
 
-@entry_point
+@corpus_job
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The number and digest of each document's BPE ids, and the digest of the text that they decode to."""
     return encode_and_decode(read_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_BPE_FILE)).selectExpr(
@@ -97,7 +97,7 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@corpus_job
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The twenty nearest neighbours, among all vectors, of those whose id is divisible by twenty."""
     index = neighbours.build_index(neighbours.usable_vectors(read_table(spark, corpus_dir, "embeddings")))
@@ -105,13 +105,13 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return neighbours.search(index, queries, k, neighbours.probes_for_recall(index, queries, k))
 
 
-@entry_point
+@corpus_job
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into sequences of 1,024 tokens."""
     return piece_digests(pack_documents(read_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_BPE_FILE)))
 
 
-@entry_point
+@corpus_job
 def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's log probability under a recurrent model and under word counts, learned from nine tenths."""
     return score_documents(read_table(spark, corpus_dir, "documents"), held_out=_in_fold(0, 10))

@@ -44,6 +44,19 @@ def slices(
         pa.default_memory_pool().release_unused()
 
 
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined for as long as they stay within both limits together."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        if held and (size + batch.nbytes > max_bytes or rows + len(batch) > max_rows):
+            yield pa.concat_batches(held)
+            held, size, rows = [], 0, 0
+        held.append(batch)
+        size, rows = size + batch.nbytes, rows + len(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of items whose ``sizes`` add up to ``limit`` at most, or of single items."""
     offsets, start = offsets_of(sizes), 0

@@ -18,8 +18,6 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A megabyte of Parquet holds about 100,000 order lines, which is enough work for a task.
     "spark.sql.files.openCostInBytes": "1m",
-    # A batch on its way to Python is held on both sides, outside the heap, so wide rows go in smaller ones.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streaming state grows with the orders, so it stays off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

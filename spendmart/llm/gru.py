@@ -18,6 +18,9 @@ END = 0
 _SCORED_PER_WINDOW = 16_384
 _MAX_SCORED_STEPS = 256
 
+# Logits up to this size can be exponentiated and added up in single precision as they are.
+_SAFE_LOGIT = 60
+
 
 class Weights:
     """All parameters as one ``flat`` vector, and named views of it."""
@@ -136,20 +139,28 @@ class Network:
         order = np.argsort(classes, kind="stable")
         states, targets, classes = states.take(order, axis=0), targets[order], classes[order]
         sorted_errors = np.zeros_like(states) if gradient else None
+        # A unit that is always 1 lets the matrix product add the biases too.
+        with_one = np.vstack([states.T, np.ones(len(states), np.float32)]).copy()
+        layers = {
+            "class": np.hstack([weights.to_class, weights.class_bias]),
+            "symbol": np.hstack([weights.to_symbol, weights.symbol_bias]),
+        }
+        # States lie between -1 and 1, so the weights alone bound the logits.
+        may_overflow = any(np.linalg.norm(matrix, np.inf) > _SAFE_LOGIT for matrix in layers.values())
 
         def choose(layer: str, own: slice, rows: slice, choices: np.ndarray) -> np.ndarray:
-            matrix, bias = getattr(weights, f"to_{layer}")[own], getattr(weights, f"{layer}_bias")[own]
-            chosen, logits = (choices, np.arange(len(choices))), matrix @ states[rows].T
-            logits += bias
-            logits -= logits.max(axis=0)
-            chosen_logits, odds = logits[chosen], np.exp(logits, out=logits)
-            totals = odds.sum(axis=0)
+            logits, count = layers[layer][own] @ with_one[:, rows], len(choices)
+            if may_overflow:
+                logits -= logits.max(axis=0)
+            chosen = choices.astype(np.intp) * count + np.arange(count)
+            chosen_logits, odds = logits.take(chosen), np.exp(logits, out=logits)
+            totals = np.ones(len(odds), np.float32) @ odds
             if gradient:
                 odds *= 1 / totals
-                odds[chosen] -= 1
+                odds.ravel()[chosen] -= 1
                 getattr(gradient, f"to_{layer}")[own] = odds @ states[rows]
-                getattr(gradient, f"{layer}_bias")[own, 0] = odds.sum(axis=1)
-                sorted_errors[rows] += odds.T @ matrix
+                getattr(gradient, f"{layer}_bias")[own, 0] = odds @ with_one[-1, rows]
+                sorted_errors[rows] += odds.T @ getattr(weights, f"to_{layer}")[own]
             return chosen_logits - np.log(totals)
 
         logs = choose("class", slice(None), slice(None), classes)

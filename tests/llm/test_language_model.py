@@ -65,6 +65,15 @@ def test_documents_of_many_windows_are_scored_as_if_read_alone_in_one_go(network
     assert found == pytest.approx([stepwise_log_likelihood(network, text) for text in texts], rel=1e-5)
 
 
+@pytest.mark.parametrize("shift", [-200, -50, 50, 200])
+def test_logits_beyond_single_precision_give_the_same_chances(network, shift):
+    shifted, text = network.with_weights(network.weights.flat), np.array([*range(1, SYMBOLS), END])
+    shifted.weights.class_bias += shift
+    shifted.weights.symbol_bias += shift
+    found = shifted.log_likelihoods(text, offsets_of([len(text)]))
+    assert found == pytest.approx([stepwise_log_likelihood(network, text)], rel=1e-4)
+
+
 def test_the_gradient_equals_finite_differences(network):
     draw = np.random.default_rng(1)
     window = (*draw.integers(SYMBOLS, size=(2, 6, 4)), draw.normal(size=(network.units, 4)).astype(np.float32))

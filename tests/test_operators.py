@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,8 +76,11 @@ def test_hot_groups_are_found_and_spread_over_tasks(skewed):
 
 def test_a_hot_group_is_sliced_however_few_bytes_it_takes(spark):
     rows = spark.range(5000).withColumn("team", F.expr("if(id % 3 = 0, 0, id)"))
-    stored_slices = ordered.scan(rows, ["team"], ["id"], place=ordered.row_number()).inputFiles()
+    stored = map(pq.read_table, ordered.scan(rows, ["team"], ["id"], place=ordered.row_number()).inputFiles())
+    # The input is stored too, but without further columns.
+    stored_slices = [file for file in stored if file.column_names != rows.columns]
     assert len(stored_slices) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(id for file in stored_slices for id in file["id"].to_pylist()) == list(range(0, 5000, 3))
 
 
 def test_rows_are_numbered_without_gaps(skewed):

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.storage.table import TableSpec
+from spendmart.warehouse.build import build_warehouse
+from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.store import Warehouse
+from spendmart.warehouse.versioned_fact import lines_as_ordered, tie_lines_to_versions
 from tests.small_shop import order
 from tests.support import by_key, settings
 
@@ -67,3 +70,13 @@ def test_an_upsert_shuffles_only_the_keys_of_the_rows_that_stay(spark, tmp_path,
 def test_an_upsert_with_too_many_places_to_broadcast_gives_the_same_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("spendmart.storage.places.MAX_BROADCAST_BLOCKS", 1)
     upsert_many_prices(spark, tmp_path)
+
+
+def test_a_hot_product_costs_no_further_copy_of_all_lines(small_shop, warehouse, written):
+    sources = small_shop([order(id, 1, 2) for id in range(30)])
+    build_warehouse(sources, warehouse)
+    load_histories(sources, warehouse)
+    tie_lines_to_versions(sources, warehouse)
+    assert ["_slice" in frame.columns for frame in written if "_is_event" in frame.columns] == [True, True]
+    tied = by_key(lines_as_ordered(warehouse), "line_id", "product_version", "supplier_version")
+    assert tied == dict.fromkeys(range(30), (1, 1))

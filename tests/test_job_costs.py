@@ -1,19 +1,22 @@
 """What the jobs shuffle, store and give to one task, which results on small tables can't show."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendmart.plans.refresh import refresh_warehouse
+from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.build import build_warehouse
 from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.store import Warehouse
-from spendmart.warehouse.versioned_fact import lines_as_ordered, tie_lines_to_versions
+from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
 from tests.small_shop import order
-from tests.support import by_key, settings
+from tests.support import assert_same_rows, by_key, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,3 +83,23 @@ def test_a_hot_product_costs_no_further_copy_of_all_lines(small_shop, warehouse,
     assert ["_slice" in frame.columns for frame in written if "_is_event" in frame.columns] == [True, True]
     tied = by_key(lines_as_ordered(warehouse), "line_id", "product_version", "supplier_version")
     assert tied == dict.fromkeys(range(30), (1, 1))
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+
+
+def codecs_of(warehouse: Warehouse, spec: TableSpec) -> set[str]:
+    """How a table compresses a row that is written to it."""
+    warehouse.table(spec).replace(warehouse.spark.range(1).selectExpr(*(f"NULL {name}" for name in spec.schema.names)))
+    files = map(pq.read_metadata, files_of(warehouse.read(spec)))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_versioned_lines_are_stored_densely_and_without_loss(spark, warehouse):
+    assert codecs_of(warehouse, VERSIONED_FACT) == {"ZSTD"}
+    extreme = "if(id % 2 = 0, 9223372036854775807 - id, id - 9223372036854775807) AS order_id"
+    lines = spark.range(20_000, numPartitions=1).selectExpr("id", extreme, "nullif(id, 7)::decimal(12,2) AS net")
+    plain, dense = materialize(lines), materialize(lines, dense=True)
+    assert_same_rows(dense, lines)
+    assert files_of(dense)[0].stat().st_size < files_of(plain)[0].stat().st_size / 2

@@ -16,6 +16,7 @@ from spendmart.reports import (
     suppliers,
 )
 from spendmart.session import entry_point
+from spendmart.sources.sizing import sized_entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.star import source_star
 from spendmart.warehouse.store import Warehouse
@@ -239,7 +240,7 @@ def report_kpi_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.headline_measures(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def spend_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend for every combination of category, supplier country and year, with all subtotals."""
     return summaries.spend_cube(source_star(spark, source_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.money import in_cents, ratio, total_of_cents
+from spendmart.session import shuffle_partitions
 from spendmart.warehouse.star import Star
 
 
@@ -71,12 +72,17 @@ def spend_cube(star: Star) -> DataFrame:
         6, NULL, NULL
     ) AS (subset, category_name, supplier_country)"""
     cell = ["subset", "category_name", "supplier_country"]
-    per_year = (
+    per_order = (
         star.lines("category_name", "supplier_country", by_order=True)
-        .withColumns({"year": F.year("order_date"), "net": in_cents("net_amount")})
-        .selectExpr("order_id", "year", "net", in_every_subset)
+        .groupBy("order_id", F.year("order_date").alias("year"), "category_name", "supplier_country")
+        .agg(F.sum(in_cents("net_amount")).alias("net"), F.count("*").alias("lines"))
+    )
+    # Given no number, Spark would merge partitions by their bytes, though each row is about to become four groups.
+    per_year = (
+        per_order.repartition(shuffle_partitions(per_order.sparkSession), "order_id", "year")
+        .selectExpr("order_id", "year", "net", "lines", in_every_subset)
         .groupBy(*cell, "year")
-        .agg(F.sum("net").alias("net"), F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"))
+        .agg(F.sum("net").alias("net"), F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"))
     )
     cube = per_year.groupingSets([[*cell, "year"], cell], *cell, "year").agg(
         total_of_cents("net").alias("net_spend"),

@@ -53,6 +53,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files within a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def stamp(self, file_addresses: Iterable[str]) -> str:
         """A digest of some files in the folder that changes when one is added, removed or written anew."""
         statuses = (self._fs.getFileStatus(self._hadoop_path(unquote(file))) for file in sorted(file_addresses))

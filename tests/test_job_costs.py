@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendmart.plans.refresh import refresh_warehouse
+from spendmart.reports.queries import spend_cube
+from spendmart.session import shuffle_partitions
+from spendmart.sources.sizing import size_tasks
 from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.build import build_warehouse
@@ -16,7 +19,7 @@ from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.store import Warehouse
 from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
 from tests.small_shop import order
-from tests.support import assert_same_rows, by_key, settings
+from tests.support import assert_same_rows, by_key, defined_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -103,3 +106,29 @@ def test_versioned_lines_are_stored_densely_and_without_loss(spark, warehouse):
     plain, dense = materialize(lines), materialize(lines, dense=True)
     assert_same_rows(dense, lines)
     assert files_of(dense)[0].stat().st_size < files_of(plain)[0].stat().st_size / 2
+
+
+@pytest.fixture
+def outgrown_session(spark, odd_dir, monkeypatch):
+    """A session of two shuffle partitions, in which the odd tables count as enough for five."""
+    size = sum(file.stat().st_size for file in Path(odd_dir).glob("*/*.parquet"))
+    monkeypatch.setattr("spendmart.sources.sizing.SOURCE_BYTES_PER_PARTITION", size // 5 + 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def test_partitions_follow_the_source_unless_the_owner_has_chosen(outgrown_session, odd_dir, tmp_path):
+    def partitions_for(folder) -> int:
+        size_tasks(outgrown_session, folder)
+        return shuffle_partitions(outgrown_session)
+
+    assert [partitions_for(folder) for folder in (tmp_path, odd_dir, tmp_path)] == [2, 5, 5]
+    outgrown_session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "3")
+    assert partitions_for(odd_dir) == 3
+
+
+def test_the_cube_counts_orders_in_as_many_tasks_as_the_source_calls_for(outgrown_session, odd_dir, shuffles):
+    cube = spend_cube(outgrown_session, odd_dir)
+    assert any(", 5), REPARTITION_BY_NUM" in how for how in shuffles(cube, "order_id"))
+    assert_same_rows(cube, defined_rows(spend_cube, odd_dir))

@@ -18,7 +18,7 @@ from spendmart.warehouse.build import build_warehouse
 from spendmart.warehouse.history import load_histories
 from spendmart.warehouse.store import Warehouse
 from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
-from tests.small_shop import order
+from tests.small_shop import change, order
 from tests.support import assert_same_rows, by_key, defined_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -132,3 +132,15 @@ def test_the_cube_counts_orders_in_as_many_tasks_as_the_source_calls_for(outgrow
     cube = spend_cube(outgrown_session, odd_dir)
     assert any(", 5), REPARTITION_BY_NUM" in how for how in shuffles(cube, "order_id"))
     assert_same_rows(cube, defined_rows(spend_cube, odd_dir))
+
+
+def test_a_refresh_finds_the_lines_of_changed_orders_without_shuffling_the_fact(
+    spark, small_shop, warehouse, written, shuffles
+):
+    sources = small_shop([order(1, 1, 3), order(2, 1, 3)], order_changes=[change(order(2, 1, 2, deleted=False))])
+    build_warehouse(sources, warehouse)
+    with settings(spark, NO_BROADCAST):
+        assert by_key(refresh_warehouse(sources, warehouse), "line_id", "action") == {2: "update"}
+        (differences,) = (frame for frame in written if "action" in frame.columns)
+        assert shuffles(differences, "old")
+        assert not shuffles(differences, "order_line_key")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from spendmart.plans.publish import publish_flat_lines
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.reports.queries import spend_cube
 from spendmart.session import shuffle_partitions
@@ -144,3 +145,10 @@ def test_a_refresh_finds_the_lines_of_changed_orders_without_shuffling_the_fact(
         (differences,) = (frame for frame in written if "action" in frame.columns)
         assert shuffles(differences, "old")
         assert not shuffles(differences, "order_line_key")
+
+
+def test_the_export_does_not_shuffle_its_finished_rows(odd_warehouse, tmp_path, written, shuffles):
+    export = publish_flat_lines(odd_warehouse, tmp_path).read()
+    assert not shuffles(written[-1], "line_id", "product_name")
+    places = export.select("order_year", "_metadata.file_path").distinct().collect()
+    assert places and all(f"/order_year={year}/" in file for year, file in places)

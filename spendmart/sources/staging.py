@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# One task reads a whole file, and as text a table is several times as large as in Parquet.
+MAX_RECORDS_PER_FILE = 250_000
+
 _RAW = "raw_record"
 
 
@@ -46,7 +49,8 @@ class StagedSources(Sources):
 
 def write_extract(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder as CSV files that :func:`stage_extracts` reads back unchanged."""
-    rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(folder)
+    writer = rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(folder)
 
 
 def stage_extracts(spark: SparkSession, extracts_dir: str, staging_dir: str) -> StagedSources:

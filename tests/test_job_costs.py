@@ -13,6 +13,7 @@ from spendmart.plans.refresh import refresh_warehouse
 from spendmart.reports.queries import spend_cube
 from spendmart.session import shuffle_partitions
 from spendmart.sources.sizing import size_tasks
+from spendmart.sources.staging import write_extract
 from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.build import build_warehouse
@@ -152,3 +153,10 @@ def test_the_export_does_not_shuffle_its_finished_rows(odd_warehouse, tmp_path,
     assert not shuffles(written[-1], "line_id", "product_name")
     places = export.select("order_year", "_metadata.file_path").distinct().collect()
     assert places and all(f"/order_year={year}/" in file for year, file in places)
+
+
+def test_a_large_extract_comes_in_files_of_bounded_size(spark, tmp_path):
+    write_extract(spark.range(600_000, numPartitions=1), str(tmp_path / "extract"))
+    files = [file.read_text().splitlines() for file in (tmp_path / "extract").glob("*.csv")]
+    assert sorted(len(records) for _, *records in files) == [100_000, 250_000, 250_000]
+    assert {header for header, *_ in files} == {"id"}

@@ -4,6 +4,7 @@ Each begins with its primary key, followed by what identifies the row in the sou
 or required values; :mod:`spendmart.quality` tests for them instead.
 """
 
+from spendmart.storage.scratch import DENSE_PARQUET
 from spendmart.storage.table import TableSpec
 
 
@@ -67,7 +68,7 @@ FACT_ORDER_LINES = TableSpec(
     partition_by=["order_year"],
     cluster_by=["order_date_key"],
     sort_by=["order_date_key", "supplier_key", "product_key"],
-    options={"parquet.bloom.filter.adaptive.enabled": "true"} | _BLOOM_FILTERS,
+    options={"parquet.bloom.filter.adaptive.enabled": "true"} | _BLOOM_FILTERS | DENSE_PARQUET,
 )
 
 DIMENSION_TABLES = (DIM_SUPPLIER, DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, DIM_SHIPPER, DIM_DATE)

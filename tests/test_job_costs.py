@@ -18,6 +18,7 @@ from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
 from spendmart.warehouse.build import build_warehouse
 from spendmart.warehouse.history import load_histories
+from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.store import Warehouse
 from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
 from tests.small_shop import change, order
@@ -160,3 +161,7 @@ def test_a_large_extract_comes_in_files_of_bounded_size(spark, tmp_path):
     files = [file.read_text().splitlines() for file in (tmp_path / "extract").glob("*.csv")]
     assert sorted(len(records) for _, *records in files) == [100_000, 250_000, 250_000]
     assert {header for header, *_ in files} == {"id"}
+
+
+def test_the_fact_is_stored_densely(warehouse):
+    assert codecs_of(warehouse, FACT_ORDER_LINES) == {"ZSTD"}

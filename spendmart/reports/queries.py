@@ -15,194 +15,193 @@ from spendmart.reports import (
     summaries,
     suppliers,
 )
-from spendmart.session import entry_point
 from spendmart.sources.sizing import sized_entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.star import source_star
 from spendmart.warehouse.store import Warehouse
 
 
-@entry_point
+@sized_entry_point
 def supplier_spend_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers ranked by net spend with their share and cumulative share, for vendor consolidation."""
     return suppliers.spend_concentration(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def supplier_days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average, shortest and longest days from order to shipment per supplier, slowest first."""
     return suppliers.days_to_ship(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def supplier_late_shipment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers by the share of their lines that shipped after the required day."""
     return suppliers.late_shipment_rate(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend, rank, reach, lateness and discount leakage of every supplier."""
     return suppliers.scorecard(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def supplier_rolling_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each supplier's monthly spend, and its spend and customers over the trailing twelve months."""
     return suppliers.rolling_spend(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def supplier_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each supplier's prices moved from one year to the next, on like-for-like purchases."""
     return suppliers.price_index(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def category_spend_qoq(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and units per category and quarter, with quarter-over-quarter growth."""
     return categories.quarterly_spend(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def fiscal_quarter_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category spend by quarter of a fiscal year that starts in July, to date and against the year before."""
     return categories.fiscal_spend(source_star(spark, source_dir), first_month=7)
 
 
-@entry_point
+@sized_entry_point
 def category_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's seasonal index for the twelve months of the year."""
     return categories.seasonality(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def category_supplier_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each category's yearly spend depends on a few suppliers."""
     return categories.supplier_concentration(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def top_suppliers_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three leading suppliers of each category and year, and their rank the year before."""
     return categories.top_suppliers(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def price_volume_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's yearly change in spend, split into volume, price and assortment effects."""
     return categories.price_volume_bridge(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def product_reorder_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active products with their supplier and reorder level beside how much was ordered."""
     return products.reorder_volume(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest net revenue."""
     return products.top_by_revenue(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def discount_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue given away in discounts, by product, by category and overall."""
     return products.discount_leakage(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products classed A, B or C by their place in their category's cumulative spend."""
     return products.abc_classes(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products that share at least five orders, with their lift."""
     return products.bought_together(Sources(spark, source_dir).order_details)
 
 
-@entry_point
+@sized_entry_point
 def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers segmented by lifetime spend and order count, with the days since their last order."""
     return customers.value_segments(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend against all others."""
     return customers.rfm_scores(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each starting quarter return in later quarters, and what they spend."""
     return customers.cohort_retention(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How customers move between value segments from one year end to the next."""
     return customers.segment_migration(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's ordering rhythm, and whether the current silence is longer than any before."""
     return customers.order_gaps(Sources(spark, source_dir).orders)
 
 
-@entry_point
+@sized_entry_point
 def sales_rep_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sales employee's net sales, orders and order value, year over year."""
     return employees.yearly_sales(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def sales_by_reporting_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales rolled up the management hierarchy."""
     star = source_star(spark, source_dir)
     return employees.sales_by_reporting_line(star, star.sources.employees)
 
 
-@entry_point
+@sized_entry_point
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order with its lines added up and its freight counted once."""
     sources = Sources(spark, source_dir)
     return orders.totals(sources.orders, sources.order_details)
 
 
-@entry_point
+@sized_entry_point
 def allocate_freight_to_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's shipping fee spread over its lines to the cent, so that freight can be summed by line."""
     sources = Sources(spark, source_dir)
     return orders.freight_per_line(sources.orders, sources.order_details)
 
 
-@entry_point
+@sized_entry_point
 def shipper_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carriers compared per year by orders, freight, days to ship and late orders."""
     sources = Sources(spark, source_dir)
     return orders.shipper_performance(sources.orders, sources.shippers)
 
 
-@entry_point
+@sized_entry_point
 def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders and value waiting to ship on every day, and how many were overdue."""
     sources = Sources(spark, source_dir)
     return orders.open_backlog(sources.orders, sources.order_details)
 
 
-@entry_point
+@sized_entry_point
 def products_at_reorder_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active products at or below their reorder level, by supplier."""
     star = source_star(spark, source_dir)
     return inventory.at_reorder_level(star.sources.products, star)
 
 
-@entry_point
+@sized_entry_point
 def stock_days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days each active product's current stock lasts at the rate of the last 90 days."""
     sources = Sources(spark, source_dir)
@@ -210,14 +209,14 @@ def stock_days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.days_of_cover(current_products, sources.orders, sources.order_details)
 
 
-@entry_point
+@sized_entry_point
 def low_stock_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every period during which a product stayed at or below its reorder level."""
     sources = Sources(spark, source_dir)
     return inventory.low_stock_spells(all_images(sources.products, sources.product_changes))
 
 
-@entry_point
+@sized_entry_point
 def list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed prices against the list price in force when each order was placed, per product and year."""
     sources = Sources(spark, source_dir)
@@ -225,7 +224,7 @@ def list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_in_time.list_price_variance(sources.orders, sources.order_details, product_images)
 
 
-@entry_point
+@sized_entry_point
 def spend_as_of_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend by the category and supplier country that held when each order was placed."""
     sources = Sources(spark, source_dir)
@@ -234,7 +233,7 @@ def spend_as_of_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_in_time.spend_as_ordered(sources.orders, sources.order_details, product_images, supplier_images)
 
 
-@entry_point
+@sized_entry_point
 def report_kpi_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's headline measures by month, by year and overall."""
     return summaries.headline_measures(source_star(spark, source_dir))
@@ -246,7 +245,7 @@ def spend_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.spend_cube(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated customers per category for months, years and all time, from stored monthly sketches."""
     sketches = Warehouse.temporary(spark).table(estimates.CUSTOMER_SKETCHES)
@@ -254,13 +253,13 @@ def approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.customer_reach(sketches.read())
 
 
-@entry_point
+@sized_entry_point
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of line value per category and year, to set approval limits."""
     return estimates.line_value_quantiles(source_star(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products on at least 0.1% of all order lines, found with bounded memory."""
     return estimates.frequent_products(Sources(spark, source_dir).order_details)

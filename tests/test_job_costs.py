@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmart.plans.publish import publish_flat_lines
 from spendmart.plans.refresh import refresh_warehouse
-from spendmart.reports.queries import spend_cube
+from spendmart.reports.queries import spend_cube, supplier_spend_concentration
 from spendmart.session import shuffle_partitions
 from spendmart.sources.sizing import size_tasks
 from spendmart.sources.staging import write_extract
@@ -165,3 +165,12 @@ def test_a_large_extract_comes_in_files_of_bounded_size(spark, tmp_path):
 
 def test_the_fact_is_stored_densely(warehouse):
     assert codecs_of(warehouse, FACT_ORDER_LINES) == {"ZSTD"}
+
+
+def test_orders_per_supplier_are_counted_in_as_many_tasks_as_the_source_calls_for(
+    outgrown_session, odd_dir, written, shuffles
+):
+    ranking = supplier_spend_concentration(outgrown_session, odd_dir)
+    by_order = shuffles(written[-1], "order_id")
+    assert by_order and all(", 5), " in how for how in by_order)
+    assert_same_rows(ranking, defined_rows(supplier_spend_concentration, odd_dir))

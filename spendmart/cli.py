@@ -13,6 +13,7 @@ from spendmart.plans.maintenance import compact_warehouse, unused_paths
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals
 from spendmart.session import apply_job_defaults, create_session
+from spendmart.sources.sizing import size_tasks
 from spendmart.sources.staging import StagedSources, profile, stage_extracts
 from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table
@@ -204,6 +205,7 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def _source_and_warehouse(spark: SparkSession, options: Namespace) -> tuple[Sources, Warehouse]:
+    size_tasks(spark, options.source)
     sources = (StagedSources if options.staged else Sources)(spark, options.source)
     return sources, Warehouse(spark, options.warehouse)
 

@@ -10,7 +10,8 @@ from spendmart.plans import publish
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.star_checks import table_totals, yearly_audit
 from spendmart.reports import point_in_time
-from spendmart.session import entry_point, run_together
+from spendmart.session import run_together
+from spendmart.sources.sizing import sized_entry_point
 from spendmart.sources.tables import Sources
 from spendmart.storage.scratch import scratch_path
 from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse
@@ -23,7 +24,7 @@ from spendmart.warehouse.versioned_fact import tie_lines_to_versions
 REPORTED_PERIODS = (Period(date(2022, 11, 15), date(2023, 2, 14)), Period(date(2024, 1, 1), date(2024, 12, 31)))
 
 
-@entry_point
+@sized_entry_point
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, build it again as the next night's run would, and summarize its seven tables."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -32,7 +33,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_totals(StoredStar(warehouse))
 
 
-@entry_point
+@sized_entry_point
 def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a build halfway through the fact, start it again, and audit the finished fact year by year."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -41,7 +42,7 @@ def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly_audit(StoredStar(warehouse))
 
 
-@entry_point
+@sized_entry_point
 def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, merge all six change logs into it, and summarize its seven tables."""
     sources = Sources(spark, source_dir)
@@ -50,7 +51,7 @@ def refresh_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_totals(StoredStar(warehouse))
 
 
-@entry_point
+@sized_entry_point
 def run_ongoing_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after three runs that each take in new orders, lines and changes, with the run that stored each line."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -72,14 +73,14 @@ def run_ongoing_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def run_spend_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the seven standard reports from the stored star and read back their control totals."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return publish.control_totals(publish.publish_reports(warehouse, scratch_path(spark, "reports")))
 
 
-@entry_point
+@sized_entry_point
 def run_period_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the seven standard reports for two periods from one stored star and read back their control totals."""
     warehouse, output_dir = build_temporary_warehouse(Sources(spark, source_dir)), scratch_path(spark, "reports")
@@ -91,13 +92,13 @@ def run_period_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a list price in the stored history, with the demand in the 90 days before and after it."""
     return point_in_time.price_changes(_warehouse_with_histories(Sources(spark, source_dir)))
 
 
-@entry_point
+@sized_entry_point
 def spend_by_stored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly spend by the category and supplier country of the day, from the fact that is tied to stored versions."""
     sources = Sources(spark, source_dir)
@@ -106,7 +107,7 @@ def spend_by_stored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_in_time.spend_by_version(warehouse)
 
 
-@entry_point
+@sized_entry_point
 def report_page_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the data of the five dashboard pages and read back each one's size and headline figure."""
     sources = Sources(spark, source_dir)
@@ -114,7 +115,7 @@ def report_page_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.page_headlines(publish.publish_dashboard(sources, warehouse, scratch_path(spark, "dashboard")))
 
 
-@entry_point
+@sized_entry_point
 def export_flat_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the fact with all its descriptions as one wide table and read the export back."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.operators.frames import union_all
 from spendmart.quality import anomalies, reconciliation, source_checks, star_checks
-from spendmart.session import entry_point, run_together
+from spendmart.session import run_together
+from spendmart.sources.sizing import sized_entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.build import build_temporary_warehouse, build_warehouse, load_dimensions
 from spendmart.warehouse.history import HISTORIES, load_histories
@@ -13,43 +14,43 @@ from spendmart.warehouse.star import StoredStar
 from spendmart.warehouse.store import Warehouse
 
 
-@entry_point
+@sized_entry_point
 def check_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nulls in every source column that feeds a required warehouse column."""
     return source_checks.missing_values(Sources(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def check_lengths_and_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source values that are too long for their warehouse column or outside its domain."""
     return source_checks.values_out_of_bounds(Sources(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def find_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """The missing parent ids that source rows point to, so that they can be repaired before a load."""
     return source_checks.orphan_references(Sources(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def stale_dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension values that have fallen behind the source because the refresh never overwrites them."""
     return source_checks.stale_values(Sources(spark, source_dir))
 
 
-@entry_point
+@sized_entry_point
 def double_entered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines that exactly repeat another line of their order, and the spend they may overstate."""
     return anomalies.double_entries(Sources(spark, source_dir).order_details)
 
 
-@entry_point
+@sized_entry_point
 def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines billed at ten times, or a tenth of, their product's median price."""
     return anomalies.price_outliers(Sources(spark, source_dir).order_details)
 
 
-@entry_point
+@sized_entry_point
 def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls and repeats in the primary keys and source ids of the loaded dimensions."""
     warehouse = Warehouse.temporary(spark)
@@ -57,7 +58,7 @@ def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_checks.dimension_keys(StoredStar(warehouse))
 
 
-@entry_point
+@sized_entry_point
 def check_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps, overlaps and missing current versions in the loaded histories of suppliers and products."""
     warehouse = Warehouse.temporary(spark)
@@ -65,21 +66,21 @@ def check_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(star_checks.version_chains(warehouse, history) for history in HISTORIES)
 
 
-@entry_point
+@sized_entry_point
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine foreign keys of the loaded star, with the rows that break each."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return star_checks.foreign_keys(StoredStar(warehouse))
 
 
-@entry_point
+@sized_entry_point
 def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which keys identify a row of the loaded fact, and how often the others repeat."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
     return star_checks.grains(warehouse.read(FACT_ORDER_LINES))
 
 
-@entry_point
+@sized_entry_point
 def reconcile_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source order line counted as loaded or as left out for a named reason, against the stored fact."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)

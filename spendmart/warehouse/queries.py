@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.operators.changes import current_rows, last_images
-from spendmart.session import entry_point
+from spendmart.sources.sizing import sized_entry_point
 from spendmart.sources.tables import Sources
 from spendmart.warehouse.build import build_temporary_warehouse, load_dimensions
 from spendmart.warehouse.calendar import Span, extend_calendar
@@ -31,37 +31,37 @@ LOAD_TIMES = (datetime(2025, 1, 1), datetime(2025, 2, 1))
 BATCH_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 7, 1))
 
 
-@entry_point
+@sized_entry_point
 def load_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supplier dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), SUPPLIER)
 
 
-@entry_point
+@sized_entry_point
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after its first load: the products whose first listed supplier exists."""
     return _after_first_load(Sources(spark, source_dir), PRODUCT)
 
 
-@entry_point
+@sized_entry_point
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), CUSTOMER)
 
 
-@entry_point
+@sized_entry_point
 def load_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), EMPLOYEE)
 
 
-@entry_point
+@sized_entry_point
 def load_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shipper dimension after its first load."""
     return _after_first_load(Sources(spark, source_dir), SHIPPER)
 
 
-@entry_point
+@sized_entry_point
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar from the first order through the last shipment."""
     warehouse = Warehouse.temporary(spark)
@@ -69,7 +69,7 @@ def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(DIM_DATE)
 
 
-@entry_point
+@sized_entry_point
 def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after a full load, with its surrogate keys traced back to source ids."""
     warehouse = build_temporary_warehouse(Sources(spark, source_dir))
@@ -81,38 +81,38 @@ def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def upsert_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supplier dimension after a refresh from the change log: new suppliers, names, contacts and countries."""
     return _after_refresh(Sources(spark, source_dir), SUPPLIER)
 
 
-@entry_point
+@sized_entry_point
 def upsert_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after a refresh from the change log: new products, prices and discontinued flags."""
     unfilled = ("category_id", "category_description", "units_in_stock", "units_on_order")
     return _after_refresh(Sources(spark, source_dir), PRODUCT).drop(*unfilled)
 
 
-@entry_point
+@sized_entry_point
 def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after a refresh from the change log: new customers and names."""
     return _after_refresh(Sources(spark, source_dir), CUSTOMER)
 
 
-@entry_point
+@sized_entry_point
 def upsert_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after a refresh from the change log: new employees, names and titles."""
     return _after_refresh(Sources(spark, source_dir), EMPLOYEE).drop("title_of_courtesy", "hire_date", "reports_to_id")
 
 
-@entry_point
+@sized_entry_point
 def upsert_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shipper dimension after a refresh from the change log: new carriers and names."""
     return _after_refresh(Sources(spark, source_dir), SHIPPER)
 
 
-@entry_point
+@sized_entry_point
 def extend_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar of the first extract, extended to that of the changed orders, with the load that added each day."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -123,7 +123,7 @@ def extend_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return days.join(first_load, "date_key", "left").fillna({"added_by_load": 2})
 
 
-@entry_point
+@sized_entry_point
 def scd2_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated version of every supplier, from the first extract and then the change log."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -132,7 +132,7 @@ def scd2_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(SUPPLIER_HISTORY.versions).drop("version_key")
 
 
-@entry_point
+@sized_entry_point
 def scd2_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated version of every product, from the first extract and then the change log."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -141,7 +141,7 @@ def scd2_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(PRODUCT_HISTORY.versions).drop("version_key")
 
 
-@entry_point
+@sized_entry_point
 def load_versioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact line with the product and supplier versions of its time, after later changes have corrected some."""
     sources = Sources(spark, source_dir)
@@ -155,7 +155,7 @@ def load_versioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after three batches of arrivals, with the batch that loaded each line and whether it had to wait."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
@@ -168,7 +168,7 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that merging the order change log inserts into, updates in and deletes from the loaded fact."""
     sources = Sources(spark, source_dir)
@@ -180,7 +180,7 @@ def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@entry_point
+@sized_entry_point
 def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive customer keys over two loads: the first extract, then the ids that only the change log has."""
     sources, keys = Sources(spark, source_dir), Warehouse.temporary(spark).table(key_map("customer"))
@@ -189,7 +189,7 @@ def assign_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.read().withColumnsRenamed({"id": CUSTOMER.id, "key": CUSTOMER.key})
 
 
-@entry_point
+@sized_entry_point
 def assign_order_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """All order lines numbered consecutively in order of arrival."""
     return number_lines_by_arrival(Sources(spark, source_dir).order_details)

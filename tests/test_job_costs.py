@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmart.plans.publish import publish_flat_lines
 from spendmart.plans.refresh import refresh_warehouse
+from spendmart.quality.queries import reconcile_fact_load
 from spendmart.reports.queries import spend_cube, supplier_spend_concentration
 from spendmart.session import shuffle_partitions
 from spendmart.sources.sizing import size_tasks
@@ -174,3 +175,10 @@ def test_orders_per_supplier_are_counted_in_as_many_tasks_as_the_source_calls_fo
     by_order = shuffles(written[-1], "order_id")
     assert by_order and all(", 5), " in how for how in by_order)
     assert_same_rows(ranking, defined_rows(supplier_spend_concentration, odd_dir))
+
+
+def test_lines_are_reconciled_in_as_many_tasks_as_the_source_calls_for(outgrown_session, odd_dir, shuffles):
+    outcomes = reconcile_fact_load(outgrown_session, odd_dir)
+    by_line = shuffles(outcomes, "line_id")
+    assert by_line and all(", 5), " in how for how in by_line)
+    assert_same_rows(outcomes, defined_rows(reconcile_fact_load, odd_dir))

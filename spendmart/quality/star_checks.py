@@ -57,10 +57,12 @@ def table_totals(star: StoredStar) -> DataFrame:
 
     def summarize(spec: TableSpec) -> DataFrame:
         source_id = spec.key[0]
+        # Counted apart, or every key would take its own copy of the other figures through the shuffle.
+        distinct_keys = star.read(spec).agg(F.count_distinct(_primary_key(spec))).scalar()
         figures = [
             F.lit(spec.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(_primary_key(spec)).alias("distinct_keys"),
+            distinct_keys.alias("distinct_keys"),
             F.min(source_id).cast("bigint").alias("min_id"),
             F.max(source_id).cast("bigint").alias("max_id"),
         ]

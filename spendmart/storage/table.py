@@ -13,7 +13,7 @@ progress are recorded together and a repeated step can be recognized. Nothing is
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from itertools import accumulate, dropwhile
@@ -37,6 +37,8 @@ class TableSpec:
     highest value, and rows written with a null in it get a higher one, unique but not consecutive. Rows that agree in
     ``cluster_by`` are gathered into the same files, so that not every task writes a small file into every partition.
     With ``range_by``, each file of a write holds one sorted range of those columns, which keeps nearby ids together.
+    ``derived`` gives the columns that follow from others of the row. They are worked out in the writing task, whatever
+    was passed for them, so that no shuffle on the way has to carry them.
     """
 
     name: str
@@ -48,6 +50,7 @@ class TableSpec:
     sort_by: Sequence[str] = ()
     range_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    derived: Callable[[], dict[str, Column]] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -191,6 +194,8 @@ class Table:
             rows = rows.unionByName(clustered)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        if spec.derived:
+            rows = rows.withColumns(spec.derived())
         if spec.counter:
             # Drawn in the writing task, after the last shuffle, so that a repeated task can't hand out another's keys.
             fresh_key = F.monotonically_increasing_id() + (highest_key + 1)

@@ -4,6 +4,9 @@ Each begins with its primary key, followed by what identifies the row in the sou
 or required values; :mod:`spendmart.quality` tests for them instead.
 """
 
+from pyspark.sql import functions as F
+
+from spendmart.functions.money import LINE_AMOUNT, gross_amount, net_amount
 from spendmart.storage.scratch import DENSE_PARQUET
 from spendmart.storage.table import TableSpec
 
@@ -69,6 +72,11 @@ FACT_ORDER_LINES = TableSpec(
     cluster_by=["order_date_key"],
     sort_by=["order_date_key", "supplier_key", "product_key"],
     options={"parquet.bloom.filter.adaptive.enabled": "true"} | _BLOOM_FILTERS | DENSE_PARQUET,
+    derived=lambda: {
+        "order_id_dd": F.col("order_id"),
+        "gross_amount": gross_amount(LINE_AMOUNT),
+        "net_amount": net_amount(LINE_AMOUNT),
+    },
 )
 
 DIMENSION_TABLES = (DIM_SUPPLIER, DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, DIM_SHIPPER, DIM_DATE)

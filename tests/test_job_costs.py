@@ -182,3 +182,15 @@ def test_lines_are_reconciled_in_as_many_tasks_as_the_source_calls_for(outgrown_
     by_line = shuffles(outcomes, "line_id")
     assert by_line and all(", 5), " in how for how in by_line)
     assert_same_rows(outcomes, defined_rows(reconcile_fact_load, odd_dir))
+
+
+def assert_amounts_are_stored_but_never_shuffled(warehouse, load: DataFrame, shuffles) -> None:
+    derived = ("order_id_dd", "gross_amount", "net_amount")
+    assert shuffles(load, "unit_price")
+    assert not any(shuffles(load, name) for name in derived)
+    assert by_key(warehouse.read(FACT_ORDER_LINES), "line_id", *derived) == {7: (7, 2, 2)}
+
+
+def test_a_build_works_out_the_amounts_after_its_last_shuffle(small_shop, warehouse, written, shuffles):
+    build_warehouse(small_shop([order(7, 1, 2)]), warehouse)
+    assert_amounts_are_stored_but_never_shuffled(warehouse, written[-1], shuffles)

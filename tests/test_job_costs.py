@@ -17,8 +17,9 @@ from spendmart.sources.sizing import size_tasks
 from spendmart.sources.staging import write_extract
 from spendmart.storage.scratch import materialize
 from spendmart.storage.table import TableSpec
-from spendmart.warehouse.build import build_warehouse
+from spendmart.warehouse.build import build_warehouse, load_dimensions
 from spendmart.warehouse.history import load_histories
+from spendmart.warehouse.incremental import load_batch
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.store import Warehouse
 from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
@@ -194,3 +195,10 @@ def assert_amounts_are_stored_but_never_shuffled(warehouse, load: DataFrame, shu
 def test_a_build_works_out_the_amounts_after_its_last_shuffle(small_shop, warehouse, written, shuffles):
     build_warehouse(small_shop([order(7, 1, 2)]), warehouse)
     assert_amounts_are_stored_but_never_shuffled(warehouse, written[-1], shuffles)
+
+
+def test_a_batch_works_out_the_amounts_after_its_last_shuffle(small_shop, warehouse, written, shuffles):
+    sources = small_shop([order(7, 1, 2)])
+    load_dimensions(sources, warehouse)
+    load_batch(sources, warehouse)
+    assert_amounts_are_stored_but_never_shuffled(warehouse, written[-1], shuffles)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendmart.plans.publish import publish_flat_lines
 from spendmart.plans.refresh import refresh_warehouse
 from spendmart.quality.queries import reconcile_fact_load
+from spendmart.reports.point_in_time import price_changes
 from spendmart.reports.queries import spend_cube, supplier_spend_concentration
 from spendmart.session import shuffle_partitions
 from spendmart.sources.sizing import size_tasks
@@ -202,3 +203,12 @@ def test_a_batch_works_out_the_amounts_after_its_last_shuffle(small_shop, wareho
     load_dimensions(sources, warehouse)
     load_batch(sources, warehouse)
     assert_amounts_are_stored_but_never_shuffled(warehouse, written[-1], shuffles)
+
+
+def test_daily_sales_meet_the_price_changes_in_one_shuffle(small_shop, warehouse, shuffles):
+    sources = small_shop([order(1, 1, 2)])
+    build_warehouse(sources, warehouse)
+    load_histories(sources, warehouse)
+    impact = price_changes(warehouse)
+    assert len(shuffles(impact, "product_id", "cents")) == 1
+    assert not shuffles(impact, "product_id", "sum")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.frames import union_all
+from spendmart.operators.lookup import sift, without
 from spendmart.sources.schemas import ORDER_DETAIL
 from spendmart.storage.table import Table, TableSpec
 from spendmart.warehouse.calendar import Span
@@ -22,21 +23,36 @@ def held_lines_table(load: str) -> TableSpec:
 
 
 def hold_early_lines(
-    held: Table, lines: DataFrame, orders: DataFrame, orders_of: Callable[[DataFrame], DataFrame], span: Span, **marks
+    held: Table,
+    lines: DataFrame,
+    orders: DataFrame,
+    orders_of: Callable[[DataFrame], DataFrame],
+    span: Span,
+    skip_waiting: bool = False,
+    **marks,
 ) -> None:
     """Record what waits once a batch of ``lines`` and ``orders`` has arrived and the calendar covers ``span``.
 
     ``orders_of`` looks up the orders of some lines. Those that lack theirs are tried again only when it arrives, so
-    lines whose order never comes don't cost a lookup in every batch.
+    lines whose order never comes don't cost a lookup in every batch. With ``skip_waiting``, a line that is delivered
+    again while it waits is held only once.
     """
     arrived = orders.selectExpr("id AS order_id", "true AS has_arrived")
     waiting = waiting_lines(held).join(arrived, "order_id", "left")
     is_retried = F.expr("has_arrived IS NOT NULL OR waits_for = 'calendar'")
-    tried = union_all([lines.where("order_id IS NOT NULL"), waiting.where(is_retried)])
+    lines, retried = lines.where("order_id IS NOT NULL"), waiting.where(is_retried)
 
-    days = orders_of(tried).selectExpr("id AS order_id", "date(order_date) AS order_day", "true AS has_order")
+    their_orders = orders_of(union_all([lines, retried]))
+    days = their_orders.selectExpr("id AS order_id", "date(order_date) AS order_day", "true AS has_order")
     is_off_calendar = F.isnotnull("order_day") & ~span.holds("order_day")
     obstacle = F.when(F.isnull("has_order"), "order").when(is_off_calendar, "calendar")
+
+    # Whether a line waits depends on its order alone, so only the lines of orders with an obstacle need be moved.
+    blocked = lines.select("order_id").distinct().join(days, "order_id", "left").where(obstacle.isNotNull())
+    early = sift(lines, blocked, "order_id")
+    if skip_waiting:
+        early = early.join(waiting_lines(held), "id", "left_anti")
+    tried = union_all([early, retried])
     decided = tried.join(days, "order_id", "left").where(obstacle.isNotNull() | F.isnotnull("waits_for"))
     held.replace(union_all([decided.withColumn("waits_for", obstacle), waiting.where(~is_retried)]), span=span, **marks)
 
@@ -44,7 +60,7 @@ def hold_early_lines(
 def due_lines(held: Table, lines: DataFrame) -> DataFrame:
     """What the latest batch is to load: those of its ``lines`` that needn't wait, and the ones that it released."""
     released = held.read().where("waits_for IS NULL").drop("waits_for")
-    return lines.select(released.columns).join(held.read(), "id", "left_anti").unionByName(released)
+    return without(lines.select(released.columns), held.read(), "id").unionByName(released)
 
 
 def waiting_lines(held: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from spendmart.sources.tables import Sources
 from spendmart.storage.table import Table
 from spendmart.warehouse.calendar import Span, stored_span, widen_calendar
 from spendmart.warehouse.fact import append_lines, fact_fed_by, orders_as_merged
-from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines, waiting_lines
+from spendmart.warehouse.held_lines import due_lines, held_lines_table, hold_early_lines
 from spendmart.warehouse.intake import Intake, taken_through
 from spendmart.warehouse.store import Warehouse
 
@@ -42,8 +42,8 @@ def load_batch(sources: Sources, warehouse: Warehouse, received_before: datetime
         return orders_as_merged(IdSet(lines, "order_id", is_small=batch > 1), intake.known(_ORDERS), sources, fact)
 
     span = widen_calendar(warehouse, Span.of(new_orders))
-    new_lines = _arrivals(intake, fact, batch, intake.end).join(waiting_lines(held), "id", "left_anti")
-    hold_early_lines(held, new_lines, new_orders, orders_of, span, batch=batch, **mark)
+    new_lines = _arrivals(intake, fact, batch, intake.end)
+    hold_early_lines(held, new_lines, new_orders, orders_of, span, skip_waiting=True, batch=batch, **mark)
     _append_due_lines(intake, warehouse, fact, held)
 
 

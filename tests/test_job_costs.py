@@ -24,7 +24,7 @@ from spendmart.warehouse.incremental import load_batch
 from spendmart.warehouse.schema import FACT_ORDER_LINES
 from spendmart.warehouse.store import Warehouse
 from spendmart.warehouse.versioned_fact import VERSIONED_FACT, lines_as_ordered, tie_lines_to_versions
-from tests.small_shop import change, order
+from tests.small_shop import change, day, line, order, shop_tables
 from tests.support import assert_same_rows, by_key, defined_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -205,6 +205,43 @@ def test_a_batch_works_out_the_amounts_after_its_last_shuffle(small_shop, wareho
     assert_amounts_are_stored_but_never_shuffled(warehouse, written[-1], shuffles)
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch, capsys):
+    """Gives the number of rows with some column that have been shuffled so far to write order lines."""
+    stages, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        if "order_id" in writer._df.columns:
+            writer._df.collect()
+            writer._df.explain("formatted")
+            plan = capsys.readouterr().out
+            moved = dict(re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput(.*)", plan))
+            sizes = re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([^)]+)", plan)
+            stages.extend((re.findall(r"(\w+)#", moved[stage]), float(rows)) for stage, rows in sizes)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda column: sum(rows for columns, rows in stages if column in columns)
+
+
+def test_batches_pick_their_lines_and_orders_without_shuffling_them_all(spark, make_sources, warehouse, shuffled_rows):
+    orders = [order(id, 1, 2, received_at=day(1 if id < 198 else 9)) for id in range(400)]
+    details = [line(id, received_at=day(1 if id < 200 else 9)) for id in range(402)]
+    again = [line(id, received_at=day(9)) for id in (0, 199)]
+    sources = make_sources(**shop_tables(orders, order_details=details + again))
+    load_dimensions(sources, warehouse)
+    with settings(spark, NO_BROADCAST):
+        for cutoff in (day(5), None):
+            load_batch(sources, warehouse, cutoff)
+
+    batches = by_key(warehouse.read(FACT_ORDER_LINES), "line_id", "arrived_in_batch", "loaded_in_batch")
+    assert batches == {id: (1 if id < 200 else 2, 1 if id < 198 else 2) for id in range(400)}
+    # By product, order and day. The second batch also goes by id, as not even its repeats may be broadcast.
+    needed = 3 * 400 + 200
+    assert needed <= shuffled_rows("quantity") < needed + 50
+    assert shuffled_rows("shipping_fee") == 0
+
+
 def test_daily_sales_meet_the_price_changes_in_one_shuffle(small_shop, warehouse, shuffles):
     sources = small_shop([order(1, 1, 2)])
     build_warehouse(sources, warehouse)

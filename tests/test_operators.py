@@ -15,7 +15,7 @@ from spendmart.operators import ordered
 from spendmart.operators.components import connected_components
 from spendmart.operators.cover import OFFERS_PER_TASK, small_cover
 from spendmart.operators.hierarchy import roll_up
-from spendmart.operators.lookup import MAX_RANGES, IdSet
+from spendmart.operators.lookup import MAX_FILTER_WORDS, MAX_RANGES, IdSet, sift, without
 from spendmart.operators.pairs import frequent_pairs, one_edit_pairs, pair_members
 from spendmart.operators.quantiles import exact_quantiles
 from tests.odd_rows import HIGHEST_ID, LOWEST_ID
@@ -167,6 +167,18 @@ def test_few_ranges_cover_a_batch_and_its_stragglers_but_little_else(spark):
     assert IdSet(spark.range(0), "id").rows_in(spark.range(5), "id").isEmpty()
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(MAX_FILTER_WORDS, 0), (1, 1001)], ids=["roomy", "overfull"])
+def test_sifting_loses_no_match_and_leaving_out_is_exact(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr("spendmart.operators.lookup.MAX_FILTER_WORDS", words)
+    listed, others = [*range(0, 2000, 2), 4, LOWEST_ID], [*range(1, 1996, 2), 5, HIGHEST_ID, None]
+    rows, ids = (spark.createDataFrame([(id,) for id in some], "id bigint") for some in (listed + others, listed))
+    found = Counter(id for (id,) in sift(rows, ids, "id").collect())
+    assert found >= Counter(listed)
+    assert found.total() <= len(listed) + most_others
+    with_null = ids.union(rows.where("id IS NULL"))
+    assert Counter(id for (id,) in without(rows, with_null, "id").collect()) == Counter(others)
+
+
 @pytest.mark.parametrize("small_group", [128, 4])
 def test_frequent_pairs_miss_none_in_large_groups(spark, small_group):
     draw = random.Random(0)
